@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alongside.days import Days
 from alongside.functions.geo import gridcode, normalized_gridcode, valid_coordinates
 from alongside.functions.ids import encounter_id
 from alongside.functions.times import utc_day, utc_month, whole_minutes
@@ -49,6 +50,19 @@ def audit_raw_table(raw: DataFrame) -> DataFrame:
     )
 
 
+def summarize_days(raw: DataFrame, days: Days) -> DataFrame:
+    """Totals and extreme ids for each of `days`, empty ones too: a short fingerprint to check a backfill by."""
+    totals = raw.groupBy(utc_day("start_time").alias("day")).agg(
+        F.count("*").alias("raw_rows"),
+        F.count_distinct("vessel_1_seg_id").alias("segments"),
+        F.sum(whole_minutes()).alias("total_minutes"),
+        F.min("encounter_id").alias("min_id"),
+        F.max("encounter_id").alias("max_id"),
+    )
+    calendar = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("day"))
+    return calendar.join(totals, "day", "left").fillna(0)
+
+
 def account_for_drops(
     raw: DataFrame, segment_map: DataFrame, measures: DataFrame, bad_segments: DataFrame, merging: Merging = Merging()
 ) -> DataFrame:

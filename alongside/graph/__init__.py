@@ -15,3 +15,9 @@ def both_directions(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     others = [name for name in edges.columns if name not in ("source", "target")]
     return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)), *others)
+
+
+def degrees(edges: DataFrame, weight: str | None = None) -> DataFrame:
+    """(node, degree): the number of each node's undirected edges, or the total of their `weight`."""
+    total = F.count("*") if weight is None else F.sum(weight)
+    return both_directions(edges).groupBy(F.col("source").alias("node")).agg(total.alias("degree"))

@@ -107,11 +107,16 @@ def merge_encounters(eligible: DataFrame, merging: Merging = Merging()) -> DataF
         )
         .withColumnsRenamed({"low_id": "vessel_1_id", "high_id": "vessel_2_id"})
     )
-    if merging.min_minutes is not None:
-        encounters = encounters.where(micros_between("start_time", "end_time") >= merging.min_minutes * MINUTE)
     first_segments = F.col("vessel_1_seg_ids")[0], F.col("vessel_2_seg_ids")[0]
     identified = encounters.withColumn("encounter_id", encounter_id(*first_segments, "start_time", merging.id_prefix))
-    return identified.select(ENCOUNTERS.names)
+    return long_enough(identified.select(ENCOUNTERS.names), merging)
+
+
+def long_enough(encounters: DataFrame, merging: Merging) -> DataFrame:
+    """The encounters that last the minimum time, if there is one."""
+    if merging.min_minutes is None:
+        return encounters
+    return encounters.where(micros_between("start_time", "end_time") >= merging.min_minutes * MINUTE)
 
 
 def from_both_sides(encounters: DataFrame) -> DataFrame:

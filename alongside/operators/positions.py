@@ -14,6 +14,8 @@ from alongside.operators.ordered import with_hour
 
 # Up to this speed a vessel is taken to lie still, so a report needs no course.
 STATIONARY_KNOTS = 0.35
+# The speed that a transmitter sends when it has none.
+SPEED_NOT_AVAILABLE = 102.3
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:
@@ -38,6 +40,11 @@ def rejected_reports(reports: DataFrame) -> DataFrame:
     return reports.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def known_speed() -> Column:
+    """The speed, or null for the "not available" code. Detection takes that code at face value; models must not."""
+    return F.when(F.abs("speed") < SPEED_NOT_AVAILABLE, F.col("speed"))
+
+
 def to_fixes(reports: DataFrame) -> DataFrame:
     """Collapse the usable reports of each segment and instant into one fix, by medians.
 

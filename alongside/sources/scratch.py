@@ -31,13 +31,13 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, store them until the application ends, and return the stored copy.
 
     This cuts the lineage like `checkpoint()`. Being Parquet, the copy can also be read column by column,
     and its true size is known when Spark decides whether it is small enough to broadcast.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{_temporary_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from alongside import schemas
 from alongside.days import Days
-from alongside.functions.times import utc_day
+from alongside.functions.times import to_epoch_seconds, utc_day, utc_month
 from alongside.sources import files
 from alongside.sources.table import MonthlyTable, read_parquet
 
@@ -46,3 +46,13 @@ def consolidate_day_shards(
     record = {"sources": {"shards": f"{folder}/{prefix}*"}, "last_processed": days.describe()}
     table.replace_days(days, read_day_shards(spark, folder, prefix, schema, days), record)
     return table
+
+
+def with_epoch_times(rows: DataFrame) -> DataFrame:
+    """Consolidated encounters with their month, and with both times also as epoch seconds."""
+    return rows.select(
+        "shard",
+        utc_month("start_time").alias("start_month"),
+        *[to_epoch_seconds(f"{end}_time").alias(f"{end}_seconds") for end in ("start", "end")],
+        *[name for name in rows.columns if name != "shard"],
+    )
