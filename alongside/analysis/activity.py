@@ -92,7 +92,11 @@ def busy_periods(encounters: DataFrame, min_partners: int = 2) -> DataFrame:
         .where(F.col("partners") >= min_partners)
         .withColumn("period", F.count_if(was_quiet).over(in_time))
         .groupBy("vessel_id", "period")
-        .agg(F.min("at").alias("period_start"), F.max("until").alias("period_end"), F.max("partners").alias("peak_partners"))
+        .agg(
+            F.min("at").alias("period_start"),
+            F.max("until").alias("period_end"),
+            F.max("partners").alias("peak_partners"),
+        )
     )
     return (
         _by_day(periods, "period_start", "period_end")
@@ -133,13 +137,19 @@ def stratified_sample(encounters: DataFrame, per_stratum: int = 20) -> DataFrame
     hours = micros_between("start_time", "end_time") / HOUR
     band = F.when(hours < 6, "short").when(hours < 24, "medium").otherwise("long")
     rows = materialize(
-        encounters.select(*ENCOUNTER_KEY, "encounter_id", utc_month("start_time").alias("start_month"), band.alias("duration_band"))
+        encounters.select(
+            *ENCOUNTER_KEY, "encounter_id", utc_month("start_time").alias("start_month"), band.alias("duration_band")
+        )
     )
     return (
         rows.withColumn("draw", F.row_number().over(Window.partitionBy(*stratum).orderBy("encounter_id", *VESSELS)))
         .where(F.col("draw") <= per_stratum)
         .join(rows.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum)
-        .select(*rows.columns, "stratum_size", (F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))).alias("weight"))
+        .select(
+            *rows.columns,
+            "stratum_size",
+            (F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))).alias("weight"),
+        )
     )
 
 

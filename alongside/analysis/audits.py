@@ -120,7 +120,11 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: S
     before = old.select(*keys, F.struct(*compared).alias("old"))
     after = new.select(*keys, F.struct(*compared).alias("new"))
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    return before.join(after, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change_kind", kind)
+    return (
+        before.join(after, list(keys), "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .withColumn("change_kind", kind)
+    )
 
 
 def compare_raw_tables(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -130,7 +134,10 @@ def compare_raw_tables(old: DataFrame, new: DataFrame) -> DataFrame:
         *keys,
         "change_kind",
         *[F.col(f"{state}.end_time").alias(f"{state}_end_time") for state in ("old", "new")],
-        *[sum(F.col(f"{state}.{count}") for count in POINT_COUNTS).alias(f"{state}_points") for state in ("old", "new")],
+        *[
+            sum(F.col(f"{state}.{count}") for count in POINT_COUNTS).alias(f"{state}_points")
+            for state in ("old", "new")
+        ],
     )
 
 

@@ -16,7 +16,10 @@ EVENTS = schema_of(
     required("other_vessel_id", TEXT, "The vessel that it met."),
     ENCOUNTERS["start_time"],
     required("side", INT, "1 or 2: which vessel of the encounter this is."),
-    *[ENCOUNTERS[name] for name in ("encounter_id", "end_time", "mean_latitude", "mean_longitude", "median_speed_knots")],
+    *[
+        ENCOUNTERS[name]
+        for name in ("encounter_id", "end_time", "mean_latitude", "mean_longitude", "median_speed_knots")
+    ],
     *[VESSEL_REGISTRY[name] for name in ("shipname", "flag", "vessel_class")],
     optional("other_shipname", TEXT, "Name of the other vessel."),
     optional("other_flag", TEXT, "Country code of the other vessel."),
@@ -61,7 +64,9 @@ def rank_carriers(events: DataFrame, top: int = 10, max_knots: float = 2) -> Dat
             F.count_if(F.col("flag") != F.col("other_flag")).alias("foreign_encounters"),
         )
     )
-    ranked = totals.select("start_month", F.row_number().over(most_time_first).alias("carrier_rank"), *totals.columns[1:])
+    ranked = totals.select(
+        "start_month", F.row_number().over(most_time_first).alias("carrier_rank"), *totals.columns[1:]
+    )
     return ranked.where(F.col("carrier_rank") <= top)
 
 

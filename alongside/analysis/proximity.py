@@ -125,10 +125,17 @@ def find_hotspots(encounters: DataFrame, radius_km: float = 2, min_encounters: i
     # The key makes the node unique, and the id in front of it decides which node is least.
     node = F.concat_ws("|", "encounter_id", F.md5(F.to_json(F.struct(*ENCOUNTER_KEY))))
     places = materialize(
-        encounters.select(*ENCOUNTER_KEY, node.alias("node"), F.col("mean_latitude").alias("lat"), F.col("mean_longitude").alias("lon"))
+        encounters.select(
+            *ENCOUNTER_KEY,
+            node.alias("node"),
+            F.col("mean_latitude").alias("lat"),
+            F.col("mean_longitude").alias("lon"),
+        )
     )
     density = huddle_contacts(places, places, radius_km, "node").groupBy("node").agg(F.sum("contacts").alias("close"))
-    places = materialize(places.join(density.select("node", (F.col("close") >= min_encounters).alias("is_core")), "node"))
+    places = materialize(
+        places.join(density.select("node", (F.col("close") >= min_encounters).alias("is_core")), "node")
+    )
 
     cores = places.where("is_core")
     reached = materialize(huddle_contacts(places, cores, radius_km, "node").select("node", "huddle").distinct())

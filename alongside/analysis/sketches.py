@@ -32,7 +32,9 @@ def sketch_cells(reports: DataFrame) -> DataFrame:
     """One mergeable summary of the transmitters per 1-degree cell and day."""
     return (
         reports.where(F.col("ssvid").isNotNull())
-        .groupBy(utc_day("ts").alias("day"), *[F.floor(axis).cast("int").alias(f"{axis}_cell") for axis in ("lat", "lon")])
+        .groupBy(
+            utc_day("ts").alias("day"), *[F.floor(axis).cast("int").alias(f"{axis}_cell") for axis in ("lat", "lon")]
+        )
         # The ids are hashed first because the sketch would ignore an empty one.
         .agg(F.count("*").alias("reports"), F.hll_sketch_agg(F.xxhash64("ssvid"), HLL_BITS).alias("sketch"))
     )
@@ -44,12 +46,16 @@ def roll_up_cells(sketches: DataFrame, cell_degrees: Sequence[int] = (1, 30)) ->
     return (
         sketches.withColumn("cell_degrees", F.explode(F.lit(list(cell_degrees))))
         .withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-        .groupBy(size, "period", *[floor_div(F.col(cell), size).cast("int").alias(cell) for cell in ("lat_cell", "lon_cell")])
+        .groupBy(
+            size, "period", *[floor_div(F.col(cell), size).cast("int").alias(cell) for cell in ("lat_cell", "lon_cell")]
+        )
         .agg(F.sum("reports").alias("reports"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("transmitters"))
     )
 
 
-def interval_percentiles(reports: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), grid: Grid = Grid()) -> DataFrame:
+def interval_percentiles(
+    reports: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), grid: Grid = Grid()
+) -> DataFrame:
     """Per day, estimated percentiles of the time between a segment's reports, and how often it is too long to bridge."""
     seconds = seconds_between("previous.ts", "ts")
     estimates = F.percentile_approx(seconds, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)

@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame, locality: Column | None = None) -> Da
         return labels.drop("links")
 
     root_edges = stars.join(linking, "node").where(F.col("root") != F.col("component"))
-    roots = connected_components(both_directions(root_edges.select("root", "component").distinct().toDF("source", "target")))
+    roots = connected_components(
+        both_directions(root_edges.select("root", "component").distinct().toDF("source", "target"))
+    )
     return labels.join(roots.toDF("component", "joined"), "component", "left").select(
         "node", F.coalesce("joined", "component").alias("component")
     )

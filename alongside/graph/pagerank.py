@@ -33,7 +33,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
     shares = arcs.join(nodes.withColumnRenamed("node", "source"), "source").select(
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("strength")).alias("share")
     )
-    links = materialize(shares.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True))
+    links = materialize(
+        shares.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True)
+    )
 
     teleport = (1 - damping) / count
     guess = teleport + damping * F.col("strength") / total_strength
@@ -43,7 +45,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
         if step % STEPS_PER_PASS == 0:
             state = materialize(state)
             if state.where(F.abs("residual") > tolerance * teleport).isEmpty():
-                return state.join(nodes, "node").select("node", (F.col("before") + F.col("residual")).alias("score"), "strength")
+                return state.join(nodes, "node").select(
+                    "node", (F.col("before") + F.col("residual")).alias("score"), "strength"
+                )
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
@@ -56,5 +60,9 @@ def _advance(links: DataFrame, state: DataFrame, damping: float, teleport: float
     return (
         links.join(state, "node")
         .groupBy(F.col("target").alias("node"))
-        .agg((before + momentum * (updated - before)).alias("score"), score.alias("before"), (updated - score).alias("residual"))
+        .agg(
+            (before + momentum * (updated - before)).alias("score"),
+            score.alias("before"),
+            (updated - score).alias("residual"),
+        )
     )

@@ -20,7 +20,9 @@ def trace_contacts(contacts: DataFrame, origins: DataFrame) -> DataFrame:
     """
     arcs = both_directions(materialize(contacts))
     reached = materialize(
-        origins.toDF("node").distinct().withColumns({"since": F.lit(_ALWAYS), "min_hops": F.lit(0), "improved_in": F.lit(0)})
+        origins.toDF("node")
+        .distinct()
+        .withColumns({"since": F.lit(_ALWAYS), "min_hops": F.lit(0), "improved_in": F.lit(0)})
     )
     hops = 0
     while not (frontier := reached.where(F.col("improved_in") == hops)).isEmpty():
@@ -34,6 +36,12 @@ def trace_contacts(contacts: DataFrame, origins: DataFrame) -> DataFrame:
         reached = materialize(
             reached.union(arrivals)
             .groupBy("node")
-            .agg(earliest["since"].alias("since"), F.min("min_hops").alias("min_hops"), earliest["improved_in"].alias("improved_in"))
+            .agg(
+                earliest["since"].alias("since"),
+                F.min("min_hops").alias("min_hops"),
+                earliest["improved_in"].alias("improved_in"),
+            )
         )
-    return reached.where(F.col("min_hops") > 0).select("node", F.timestamp_micros("since").alias("reached_at"), "min_hops")
+    return reached.where(F.col("min_hops") > 0).select(
+        "node", F.timestamp_micros("since").alias("reached_at"), "min_hops"
+    )

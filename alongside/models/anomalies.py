@@ -33,13 +33,25 @@ def score_anomalies(events: DataFrame) -> DataFrame:
             F.inline(F.array(*[_observation(name, *parts) for name, parts in aspects.items()])),
         )
     )
-    per_aspect = [F.avg(F.when(F.col("aspect") == name, F.col("surprise"))).alias(f"{name}_surprise") for name in aspects]
-    scored = observations.join(_surprises(observations), ["aspect", "context", "value"]).groupBy(*ENCOUNTER_KEY, "encounter_id").agg(*per_aspect)
+    per_aspect = [
+        F.avg(F.when(F.col("aspect") == name, F.col("surprise"))).alias(f"{name}_surprise") for name in aspects
+    ]
+    scored = (
+        observations.join(_surprises(observations), ["aspect", "context", "value"])
+        .groupBy(*ENCOUNTER_KEY, "encounter_id")
+        .agg(*per_aspect)
+    )
 
     parts = {name: F.col(f"{name}_surprise") for name in aspects}
     largest = F.greatest(*[F.struct(part.alias("bits"), F.lit(name).alias("aspect")) for name, part in parts.items()])
     total = sum(F.greatest(part, F.lit(0.0)) for part in parts.values())
-    return scored.select(*ENCOUNTER_KEY, "encounter_id", total.alias("anomaly_score"), largest["aspect"].alias("main_reason"), *parts.values())
+    return scored.select(
+        *ENCOUNTER_KEY,
+        "encounter_id",
+        total.alias("anomaly_score"),
+        largest["aspect"].alias("main_reason"),
+        *parts.values(),
+    )
 
 
 def _aspects() -> dict[str, tuple[list[Column], list[Column]]]:
@@ -58,7 +70,9 @@ def _aspects() -> dict[str, tuple[list[Column], list[Column]]]:
 
 
 def _observation(aspect: str, context: list[Column], value: list[Column]) -> Column:
-    return F.struct(F.lit(aspect).alias("aspect"), F.xxhash64(*context).alias("context"), F.xxhash64(*value).alias("value"))
+    return F.struct(
+        F.lit(aspect).alias("aspect"), F.xxhash64(*context).alias("context"), F.xxhash64(*value).alias("value")
+    )
 
 
 def _surprises(observations: DataFrame) -> DataFrame:
@@ -77,4 +91,6 @@ def _surprises(observations: DataFrame) -> DataFrame:
         .select(*counts.columns, (-F.log2(frequency)).alias("bits"))
     )
     averages = bits.groupBy("aspect").agg((F.sum(F.col("bits") * F.col("count")) / F.sum("count")).alias("average"))
-    return bits.join(averages, "aspect").select("aspect", "context", "value", (F.col("bits") - F.col("average")).alias("surprise"))
+    return bits.join(averages, "aspect").select(
+        "aspect", "context", "value", (F.col("bits") - F.col("average")).alias("surprise")
+    )

@@ -38,14 +38,21 @@ def describe_segments(reports: DataFrame) -> DataFrame:
     )
     seconds = seconds_between("first_ts", "last_ts")
     features = {
-        **{name: F.col(name) for name in ("reports", "spread_km", "mean_speed", "speed_spread", "incomplete_share", "siblings")},
+        **{
+            name: F.col(name)
+            for name in ("reports", "spread_km", "mean_speed", "speed_spread", "incomplete_share", "siblings")
+        },
         "seconds": seconds,
         "mean_interval": F.try_divide(seconds, F.col("reports") - 1),
         "report_share": F.col("reports") / F.col("all_reports"),
         "km_from_main": vector_length([F.col(axis) - F.col(f"main.{axis}") for axis in AXES]),
-        "seconds_inside_main": F.least(seconds_between("main.first_ts", "first_ts"), seconds_between("last_ts", "main.last_ts")),
+        "seconds_inside_main": F.least(
+            seconds_between("main.first_ts", "first_ts"), seconds_between("last_ts", "main.last_ts")
+        ),
     }
-    return segments.join(transmitters, "ssvid", "left").select("seg_id", *[as_feature(value).alias(name) for name, value in features.items()])
+    return segments.join(transmitters, "ssvid", "left").select(
+        "seg_id", *[as_feature(value).alias(name) for name, value in features.items()]
+    )
 
 
 def score_segments(reports: DataFrame, bad_segments: DataFrame, folder: str) -> DataFrame:
@@ -56,16 +63,30 @@ def score_segments(reports: DataFrame, bad_segments: DataFrame, folder: str) ->
     """
     described = describe_segments(reports)
     listed = bad_segments.select("seg_id", F.lit(True).alias("listed")).distinct()
-    segments = materialize(described.join(listed, "seg_id", "left").fillna(False).withColumn("data_split", holdout_split("seg_id")))
+    segments = materialize(
+        described.join(listed, "seg_id", "left").fillna(False).withColumn("data_split", holdout_split("seg_id"))
+    )
 
     path = f"{folder}/model"
-    examples = segments.where("data_split = 'train'").withColumn("verdict", F.when(F.col("listed"), "bad").otherwise("good"))
+    examples = segments.where("data_split = 'train'").withColumn(
+        "verdict", F.when(F.col("listed"), "bad").otherwise("good")
+    )
     trained = train_forest(examples, "seg_id", described.columns[1:], "verdict", path)
     score = F.coalesce(F.try_element_at("chances", F.lit("bad")), F.lit(0.0))
-    scores = materialize(apply_forest(segments, path if trained else None).select("seg_id", "data_split", "listed", score.alias("score")))
+    scores = materialize(
+        apply_forest(segments, path if trained else None).select("seg_id", "data_split", "listed", score.alias("score"))
+    )
 
     test = scores.where("data_split = 'test'").select(F.col("listed").cast("double").alias("label"), "score")
-    report = test.agg(F.count_if(F.col("label") == 1).alias("test_listed"), F.count_if(F.col("label") == 0).alias("test_unlisted")).first().asDict()
+    report = (
+        test.agg(
+            F.count_if(F.col("label") == 1).alias("test_listed"), F.count_if(F.col("label") == 0).alias("test_unlisted")
+        )
+        .first()
+        .asDict()
+    )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    write_report(reports.sparkSession, folder, {**report, "roc_area": evaluator.evaluate(test) if all(report.values()) else None})
+    write_report(
+        reports.sparkSession, folder, {**report, "roc_area": evaluator.evaluate(test) if all(report.values()) else None}
+    )
     return scores

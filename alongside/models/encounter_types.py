@@ -34,7 +34,10 @@ def cluster_encounters(encounters: DataFrame, folder: str, clusters: int = 4) ->
     rows = materialize(encounters.select(*ENCOUNTER_KEY, *measures).toDF(*ENCOUNTER_KEY, *FEATURES))
     scaling = rows.agg(*[_mean_and_deviation(name).alias(name) for name in FEATURES]).first().asDict(recursive=True)
     scaled = rows.withColumns(
-        {name: (F.col(name) - scale["mean"]) / scale["deviation"] if scale["deviation"] else F.lit(0.0) for name, scale in scaling.items()}
+        {
+            name: (F.col(name) - scale["mean"]) / scale["deviation"] if scale["deviation"] else F.lit(0.0)
+            for name, scale in scaling.items()
+        }
     )
     centres = sorted(_refine(scaled, _starting_centres(scaled, clusters), clusters), key=lambda centre: centre[::-1])
     write_report(encounters.sparkSession, folder, {"scaling": scaling, "centres": centres})
@@ -65,12 +68,16 @@ def _starting_centres(scaled: DataFrame, clusters: int) -> list[list[float]]:
     histogram = sorted(scaled.groupBy(*bins).agg(_centroid(), F.count("*").alias("rows")).collect())
     if len(histogram) <= clusters:
         return [row["centroid"] for row in histogram]
-    points, weights = np.array([row["centroid"] for row in histogram]), np.array([row["rows"] for row in histogram], dtype=float)
+    points, weights = np.array([row["centroid"] for row in histogram]), np.array(
+        [row["rows"] for row in histogram], dtype=float
+    )
     random = np.random.default_rng(0)
     return min(_weighted_kmeans(points, weights, clusters, random) for _ in range(RESTARTS))[1]
 
 
-def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, list]:
+def _weighted_kmeans(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> tuple[float, list]:
     """The cost and the centres of one run from a k-means++ start."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -93,7 +100,12 @@ def _refine(scaled: DataFrame, centres: list[list[float]], clusters: int) -> lis
     """Lloyd's passes over all rows. While a cluster is missing, the row farthest from its centre founds one."""
     for _ in range(MAX_PASSES if centres else 0):
         farthest = F.max(F.struct("nearest.distance", F.array(*FEATURES))).alias("farthest")
-        groups = sorted(scaled.withColumn("nearest", _nearest(centres)).groupBy("nearest.cluster").agg(_centroid(), farthest).collect())
+        groups = sorted(
+            scaled.withColumn("nearest", _nearest(centres))
+            .groupBy("nearest.cluster")
+            .agg(_centroid(), farthest)
+            .collect()
+        )
         moved = max(np.abs(np.subtract(group["centroid"], centres[group["cluster"]])).max() for group in groups)
         distance, outlier = max(group["farthest"] for group in groups)
         founds_cluster = len(groups) < clusters and distance > 1e-24

@@ -48,7 +48,9 @@ def forecast_cases(fixes: DataFrame) -> DataFrame:
     cases = (
         with_adjacent(fixes, "seg_id", ["lat", "lon"])
         .where(horizon.between(MIN_SECONDS, MAX_SECONDS))
-        .withColumns({"reported": _vector(sailed * F.sin("course_rad"), sailed * F.cos("course_rad")), "recent": last_leg})
+        .withColumns(
+            {"reported": _vector(sailed * F.sin("course_rad"), sailed * F.cos("course_rad")), "recent": last_leg}
+        )
     )
     reported, recent = F.col("reported"), F.col("recent")
     plausible = _length(recent) <= 50 * KM_PER_SECOND_PER_KNOT * horizon
@@ -84,7 +86,10 @@ def fit_forecast(cases: DataFrame) -> DataFrame:
     # The priors pull a rare situation towards plain dead reckoning, and keep the equations solvable.
     a, b, d = moment(reported, reported, 1.0), moment(reported, recent), moment(recent, recent, 1.0)
     p, q = moment(reported, actual, 1.0), moment(recent, actual)
-    solution = [((p * d - q * b) / (a * d - b * b)).alias("reported_weight"), ((q * a - p * b) / (a * d - b * b)).alias("recent_weight")]
+    solution = [
+        ((p * d - q * b) / (a * d - b * b)).alias("reported_weight"),
+        ((q * a - p * b) / (a * d - b * b)).alias("recent_weight"),
+    ]
 
     guessed = cases.withColumn("predicted", reported)
     for _ in range(FITTING_PASSES):
@@ -116,7 +121,9 @@ def backtest_forecast(fixes: DataFrame, cutoff: datetime, folder: str) -> DataFr
     spark, cases = fixes.sparkSession, materialize(forecast_cases(fixes))
     model = fit_forecast(cases.where(F.col("next.ts") < cutoff))
     model.write.parquet(f"{folder}/model")
-    forecasts = apply_forecast(cases.where(F.col("ts") >= cutoff), spark.read.schema(model.schema).parquet(f"{folder}/model"))
+    forecasts = apply_forecast(
+        cases.where(F.col("ts") >= cutoff), spark.read.schema(model.schema).parquet(f"{folder}/model")
+    )
     means = [F.avg(F.least(name, F.lit(ERROR_CAP_KM))).alias(f"mean_{name}") for name in ("error_km", "stay_error_km")]
     write_report(spark, folder, forecasts.agg(F.count("*").alias("cases"), *means).first().asDict())
     return forecasts
@@ -124,7 +131,9 @@ def backtest_forecast(fixes: DataFrame, cutoff: datetime, folder: str) -> DataFr
 
 def _with_prediction(cases: DataFrame, model: DataFrame) -> DataFrame:
     # The model has one row for each of at most 4 * 2 * 3 situations.
-    weighted = cases.join(F.broadcast(model), "situation", "left").fillna({"reported_weight": 1.0, "recent_weight": 0.0})
+    weighted = cases.join(F.broadcast(model), "situation", "left").fillna(
+        {"reported_weight": 1.0, "recent_weight": 0.0}
+    )
     parts = [_scaled(F.col(guess), F.col(f"{guess}_weight")) for guess in ("reported", "recent")]
     return weighted.withColumn("predicted", _sum(*parts))
 

@@ -38,7 +38,9 @@ def train_forest(examples: DataFrame, key: str, features: Sequence[str], label:
     stages = [
         StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="alphabetAsc", handleInvalid="keep"),
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        RandomForestClassifier(labelCol="label_index", numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=2, seed=SEED),
+        RandomForestClassifier(
+            labelCol="label_index", numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=2, seed=SEED
+        ),
     ]
     Pipeline(stages=stages).fit(ordered).save(path)
     return True

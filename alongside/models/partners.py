@@ -55,7 +55,10 @@ def backtest_partners(encounters: DataFrame, cutoff: datetime, folder: str, pick
         .join(later, _COUPLE, "left")
         .fillna(False)
     )
-    hits = [F.count_if(F.col("met_later") & (F.col("method") == name)).alias(f"{name}_hits") for name in ("model", "baseline")]
+    hits = [
+        F.count_if(F.col("met_later") & (F.col("method") == name)).alias(f"{name}_hits")
+        for name in ("model", "baseline")
+    ]
     write_report(encounters.sparkSession, folder, chosen.agg(*hits).first().asDict())
     return chosen.where(F.col("method") == "model").select("vessel_id", "pick_rank", "partner_id", "score", "met_later")
 
@@ -78,7 +81,13 @@ def _memberships(past: DataFrame) -> DataFrame:
         .groupBy("vessel_id", "circle", "weight")
         .count()
         .join(past.groupBy("vessel_id").agg(F.count_distinct("partner_id").alias("partners")), "vessel_id")
-        .select("circle", "vessel_id", "partners", (F.col("weight") * visits).alias("attachment"), (visits * F.col("partners")).alias("activity"))
+        .select(
+            "circle",
+            "vessel_id",
+            "partners",
+            (F.col("weight") * visits).alias("attachment"),
+            (visits * F.col("partners")).alias("activity"),
+        )
     )
     totals = members.groupBy("circle").agg(F.sum("activity").alias("total"), F.count("*").alias("members"))
     ranked = with_rank(members, "circle", [F.desc("activity"), "vessel_id"]).join(totals, "circle")
@@ -88,7 +97,9 @@ def _memberships(past: DataFrame) -> DataFrame:
 def _shortlists(memberships: DataFrame, picks: int) -> DataFrame:
     """Each vessel with enough of the top of its circles that `picks` remain after itself and its partners."""
     depth = F.least("members", F.col("partners") + 1 + picks)
-    wanted = memberships.select("vessel_id", "circle", "attachment", F.explode(F.sequence(F.lit(1), depth)).alias("rank"))
+    wanted = memberships.select(
+        "vessel_id", "circle", "attachment", F.explode(F.sequence(F.lit(1), depth)).alias("rank")
+    )
     offered = memberships.select("circle", "rank", F.col("vessel_id").alias("partner_id"), "prominence")
     return (
         wanted.join(offered.hint("merge"), ["circle", "rank"])

@@ -45,7 +45,11 @@ def describe_movement(tracks: DataFrame) -> DataFrame:
         "log_interval": F.avg(F.log(seconds)),
         "silent_share": F.sum(F.when(seconds >= 3600, seconds).otherwise(0)) / F.sum(seconds),
     }
-    return with_steps(tracks).groupBy("vessel_id").agg(*[as_feature(value).alias(name) for name, value in features.items()])
+    return (
+        with_steps(tracks)
+        .groupBy("vessel_id")
+        .agg(*[as_feature(value).alias(name) for name, value in features.items()])
+    )
 
 
 def classify_vessels(tracks: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
@@ -60,14 +64,20 @@ def classify_vessels(tracks: DataFrame, registry: DataFrame, folder: str) -> Dat
     vessels = materialize(movement.join(known, "vessel_id", "left").withColumn("data_split", split))
 
     path = f"{folder}/model"
-    trained = train_forest(vessels.where("data_split = 'train'"), "vessel_id", movement.columns[1:], "known_class", path)
+    trained = train_forest(
+        vessels.where("data_split = 'train'"), "vessel_id", movement.columns[1:], "known_class", path
+    )
     likeliest = F.array_max(F.arrays_zip(F.map_values("chances"), F.map_keys("chances")))
     predictions = materialize(
         apply_forest(vessels, path if trained else None).select(
-            "vessel_id", "data_split", "known_class", likeliest["1"].alias("predicted_class"), likeliest["0"].alias("confidence")
+            "vessel_id", "data_split", "known_class", likeliest["1"].alias(
+                "predicted_class"
+            ), likeliest["0"].alias("confidence")
         )
     )
     right = (F.col("predicted_class") == F.col("known_class")).cast("int")
-    quality = predictions.where("data_split = 'test'").agg(F.count("*").alias("test_vessels"), F.avg(right).alias("accuracy"))
+    quality = predictions.where("data_split = 'test'").agg(
+        F.count("*").alias("test_vessels"), F.avg(right).alias("accuracy")
+    )
     write_report(tracks.sparkSession, folder, quality.first().asDict())
     return predictions

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import circular_mean, haversine_km, knots
 from alongside.functions.ids import encounter_id
 from alongside.functions.times import MINUTE, micros_between, seconds_between
+from alongside.operators.medians import middle_of
 from alongside.operators.neighbors import nearest_neighbors
 from alongside.operators.positions import to_fixes, usable_reports
 from alongside.operators.resample import Grid, resample
 from alongside.schemas import RAW_ENCOUNTERS
 
+# A group with this key has at most one row per grid instant of a day.
+PAIR_DAY = ("seg_id", "day", "near_seg_id")
+
 
 @dataclass(frozen=True)
 class Detection:
@@ -76,8 +80,8 @@ def summarize_runs(runs: DataFrame, min_minutes: float, id_prefix: str = "") ->
             F.max("ts").alias("end_time"),
             F.avg("lat").alias("mean_latitude"),
             circular_mean("lon").alias("mean_longitude"),
-            F.median("distance_km").alias("median_distance_km"),
-            F.median("leg_knots").alias("median_speed_knots"),
+            _median("distance_km").alias("median_distance_km"),
+            _median("leg_knots").alias("median_speed_knots"),
             F.min_by("lat", "ts").alias("start_lat"),
             F.min_by("lon", "ts").alias("start_lon"),
             F.max_by("lat", "ts").alias("end_lat"),
@@ -92,8 +96,9 @@ def summarize_runs(runs: DataFrame, min_minutes: float, id_prefix: str = "") ->
     )
 
 
-# A group with this key has at most one row per grid instant of a day.
-PAIR_DAY = ("seg_id", "day", "near_seg_id")
+def _median(name: str) -> Column:
+    """For the few points of a run, sorting a list is faster than the general aggregate."""
+    return middle_of(F.sort_array(F.collect_list(name)))
 
 
 def _point_count(density: str) -> Column:

@@ -7,29 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alongside.functions import ColumnOrName
+
 # Resolution of the histogram that locates a median: bands are about 0.4% wide.
 BANDS_PER_LOG_UNIT = 256
 
 
-def median_of_counts(values: Column, counts: Column) -> Column:
-    """The median of a short array whose elements occur `counts` times each."""
-    pairs = F.zip_with(values, counts, lambda value, count: F.struct(value.alias("value"), count.alias("n")))
-    ranked = F.sort_array(F.filter(pairs, lambda pair: pair["value"].isNotNull()))
-    total = F.aggregate(ranked, F.lit(0).cast("long"), lambda so_far, pair: so_far + pair["n"])
-
-    def state(surplus: Column, lower: Column, upper: Column) -> Column:
-        return F.struct(surplus.alias("surplus"), lower.alias("lower"), upper.alias("upper"))
-
-    # `surplus` is the number of values still to come minus the number passed.
-    def advance(at: Column, pair: Column) -> Column:
-        return state(
-            at["surplus"] - 2 * pair["n"],
-            F.when(at["surplus"] > 0, pair["value"]).otherwise(at["lower"]),
-            F.when(at["surplus"] >= 0, pair["value"]).otherwise(at["upper"]),
-        )
-
-    nothing = F.lit(None).cast("double")
-    return F.aggregate(ranked, state(total, nothing, nothing), advance, lambda at: (at["lower"] + at["upper"]) / 2)
+def middle_of(ranked: ColumnOrName) -> Column:
+    """The median of a sorted array without nulls; null if it is empty."""
+    size = F.size(ranked)
+    return (F.get(ranked, F.shiftright(size - 1, 1)) + F.get(ranked, F.shiftright(size, 1))) / 2
 
 
 def median_by(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

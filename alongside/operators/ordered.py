@@ -27,17 +27,16 @@ def with_adjacent(rows: DataFrame, key: str, columns: Sequence[str] = ()) -> Dat
     """
     values = F.struct("ts", *columns)
     in_hour = Window.partitionBy(key, "hour").orderBy("ts")
-    in_key = Window.partitionBy(key).orderBy("ts")
-    linked = with_hour(rows).withColumns(
-        {"previous": F.lag(values).over(in_hour), "next": F.lead(values).over(in_hour), "at_edge": _at_edge(in_hour)}
-    )
-    edges = linked.where("at_edge").withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(values).over(in_key)),
-            "next": F.coalesce("next", F.lead(values).over(in_key)),
-        }
+    # The first and last rows of all hours share a lane. The rows between have both neighbours already.
+    in_lane = Window.partitionBy(key, "lane").orderBy("ts")
+    lane = F.when(~_at_edge(in_hour), F.col("hour"))
+    sides = {"previous": F.lag(values), "next": F.lead(values)}
+    return (
+        with_hour(rows)
+        .withColumns({"lane": lane, **{name: side.over(in_hour) for name, side in sides.items()}})
+        .withColumns({name: F.coalesce(name, side.over(in_lane)) for name, side in sides.items()})
+        .drop("lane")
     )
-    return linked.where(~F.col("at_edge")).unionByName(edges).drop("at_edge")
 
 
 def stretches(

@@ -19,10 +19,15 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     """
     members = materialize(members.select("owner", "item").distinct())
     # The size and 128 bits of hash stand for a set's contents.
-    fingerprint = F.struct(F.count("*").alias("size"), *[F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash_{seed}") for seed in (1, 2)])
+    fingerprint = F.struct(
+        F.count("*").alias("size"),
+        *[F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash_{seed}") for seed in (1, 2)],
+    )
     sets = members.groupBy("owner").agg(fingerprint.alias("contents")).where(F.col("contents.size") >= min_size)
     owners = materialize(
-        sets.join(sets.groupBy("contents").agg(F.min("owner").alias("set")), "contents").select("owner", "set", "contents.size")
+        sets.join(sets.groupBy("contents").agg(F.min("owner").alias("set")), "contents").select(
+            "owner", "set", "contents.size"
+        )
     )
     distinct_sets = owners.where(F.col("owner") == F.col("set"))
 
@@ -32,14 +37,21 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         items.join(items.groupBy("item").count(), "item")
         .select("item", "set", "size", (F.col("size") - F.row_number().over(rarest_first) + 1).alias("remaining"))
     )
-    identical = distinct_sets.select("set", F.col("set").alias("other_set"), F.col("size").alias("shared"), F.lit(1.0).alias("similarity"))
+    identical = distinct_sets.select(
+        "set", F.col("set").alias("other_set"), F.col("size").alias("shared"), F.lit(1.0).alias("similarity")
+    )
     return (
         _verified(_candidates(ranked, threshold), ranked, threshold)
         .unionByName(identical)
         .join(owners.select("set", "owner"), "set")
         .join(owners.select(F.col("set").alias("other_set"), F.col("owner").alias("other_owner")), "other_set")
         .where((F.col("set") != F.col("other_set")) | (F.col("owner") < F.col("other_owner")))
-        .select(F.least("owner", "other_owner").alias("owner_1"), F.greatest("owner", "other_owner").alias("owner_2"), "shared", "similarity")
+        .select(
+            F.least("owner", "other_owner").alias("owner_1"),
+            F.greatest("owner", "other_owner").alias("owner_2"),
+            "shared",
+            "similarity",
+        )
     )
 
 
@@ -48,7 +60,9 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     size, other_size = F.col("size"), F.col("other_size")
     share_needed = threshold / (1 + threshold)
     smaller = ranked.where(_at_least("remaining", 2 * share_needed * size))
-    larger = ranked.where(_at_least("remaining", threshold * size)).toDF("item", "other_set", "other_size", "other_remaining")
+    larger = ranked.where(_at_least("remaining", threshold * size)).toDF(
+        "item", "other_set", "other_size", "other_remaining"
+    )
     return (
         smaller.join(larger, "item")
         .where((size < other_size) | ((size == other_size) & (F.col("set") < F.col("other_set"))))

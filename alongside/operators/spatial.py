@@ -84,7 +84,9 @@ def pairs_sharing_a_cell(copies: DataFrame, id_column: str, by: Sequence[str] =
     first_shared = F.col("overhang").bitwiseAND(F.col("near_overhang")) == 0
     matches = [*_same_cell(by), first_shared, F.col(id_column) < F.col(f"near_{id_column}")]
     helpers = ["cell", "overhang", "occupancy"]
-    return copies.join(as_near(copies).hint("merge"), matches).drop(*helpers, *[f"near_{name}" for name in (*helpers, *by)])
+    return copies.join(as_near(copies).hint("merge"), matches).drop(
+        *helpers, *[f"near_{name}" for name in (*helpers, *by)]
+    )
 
 
 def close_pairs(copies: DataFrame, radius_km: float, id_column: str, by: Sequence[str] = ()) -> DataFrame:

@@ -87,7 +87,9 @@ def loitering(
         .groupBy("vessel_id", "hour", "ts", "lat", "lon", "speed")
         .agg(F.when((F.col("speed") < max_knots) & clear_of_ports, True).alias("idle"))
     )
-    sums = {"lat": F.col("lat"), "sin": F.sin(F.radians("lon")), "cos": F.cos(F.radians("lon")), "speed": F.col("speed")}
+    sums = {
+        "lat": F.col("lat"), "sin": F.sin(F.radians("lon")), "cos": F.cos(F.radians("lon")), "speed": F.col("speed")
+    }
     return (
         stretches(rows, "vessel_id", "idle", sums, break_after=max_pause_minutes * MINUTE)
         .where(micros_between("start_time", "end_time") >= min_minutes * MINUTE)
@@ -158,13 +160,17 @@ def shared_silences(gaps: DataFrame, radius_km: float = 10, min_minutes: float =
             haversine_km("off_lat", "off_lon", "near_off_lat", "near_off_lon").alias("off_distance_km"),
             haversine_km("on_lat", "on_lon", "near_on_lat", "near_on_lon").alias("on_distance_km"),
         )
-        .where((F.col("overlap_minutes") >= min_minutes) & (F.greatest("off_distance_km", "on_distance_km") <= radius_km))
+        .where(
+            (F.col("overlap_minutes") >= min_minutes) & (F.greatest("off_distance_km", "on_distance_km") <= radius_km)
+        )
     )
 
 
 def place_in_voyages(encounters: DataFrame, visits: DataFrame) -> DataFrame:
     """For each side of an encounter, the port that its vessel last left and the one that it entered next."""
-    sides = materialize(from_both_sides(encounters).select(*ENCOUNTER_KEY, "side", "encounter_id", "vessel_id", "end_time"))
+    sides = materialize(
+        from_both_sides(encounters).select(*ENCOUNTER_KEY, "side", "encounter_id", "vessel_id", "end_time")
+    )
     visits = materialize(visits)
 
     def visit_beside(moment: str, visit_time: str, port_name: str, time_name: str, forward: bool) -> DataFrame:

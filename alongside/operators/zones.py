@@ -2,44 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alongside.operators.intervals import with_span
 from alongside.sources.scratch import materialize
 
 # Zones are indexed by tiles that are low, so that few edges cross one, and wide, so that there are few tiles.
 BANDS_PER_DEGREE = 4
-TILE_WIDTH_DEGREES = 8
+TILE_WIDTH_DEGREES = 32
+# More than the floating-point error in where an edge crosses a latitude.
+SLACK_DEGREES = 1e-9
 
 
 def zone_index(zones: DataFrame) -> DataFrame:
-    """Cut each zone's `ring` into latitude bands, and store it for `join_zones`.
+    """Cut each zone's `ring` into pieces, and store them for `join_zones`.
 
-    A point is then tested against the few edges in its own band instead of against the whole outline.
+    Within a latitude band, the outline's edges form a few clumps with clear water between them, which is
+    wholly inside or wholly outside. A piece is a clump and the water east of it, if that is inside. A point in
+    clear water needs no test, and one in a clump is tested against that clump's edges alone.
     """
-    ring = F.col("ring")
-
-    def edge(vertex: Column, following: Column) -> Column:
-        ends = F.sort_array(F.array(*[F.struct(end["lat"].alias("lat"), end["lon"].alias("lon")) for end in (vertex, following)]))
-        return F.struct(ends[0].alias("south"), ends[1].alias("north"))
-
-    edge_count = F.size(ring) - 1
-    bands = (
+    edge_count, band = F.size("ring") - 1, ["zone_id", "zone_kind", "band"]
+    ends = [F.struct(f"{end}.lat", f"{end}.lon") for end in ("tail", "head")]
+    edges = (
         zones.where(edge_count > 0)
-        .select("zone_id", "zone_kind", F.inline(F.zip_with(F.slice(ring, 1, edge_count), F.slice(ring, 2, edge_count), edge)))
-        .where(F.col("south.lat") < F.col("north.lat"))
+        .withColumns({"tail": F.slice("ring", 1, edge_count), "head": F.slice("ring", 2, edge_count)})
+        .select("zone_id", "zone_kind", F.inline(F.arrays_zip("tail", "head")))
+        .withColumns({"south": F.least(*ends), "north": F.greatest(*ends)})
         .withColumn("band", F.explode(F.sequence(_band(F.col("south.lat")), _band(F.col("north.lat")))))
-        .groupBy("zone_id", "zone_kind", "band")
+    )
+    west, east = F.least("south.lon", "north.lon") - SLACK_DEGREES, F.greatest("south.lon", "north.lon") + SLACK_DEGREES
+    base = F.col("band") / BANDS_PER_DEGREE
+    eastwards = Window.partitionBy(*band).orderBy("span")
+    pieces = (
+        with_span(edges, band, west, east, gap=0)
+        .groupBy(*band, "span")
         .agg(
             F.collect_list(F.struct("south", "north")).alias("edges"),
-            F.min(F.least("south.lon", "north.lon")).alias("west"),
-            F.max(F.greatest("south.lon", "north.lon")).alias("east"),
+            F.min(west).alias("west"),
+            F.max(east).alias("east"),
+            F.count_if((F.col("south.lat") <= base) & (base < F.col("north.lat"))).alias("crossings"),
         )
+        .withColumn("inside_beyond", F.sum("crossings").over(eastwards) % 2 == 1)
+        .withColumn("until", F.when(F.col("inside_beyond"), F.lead("west").over(eastwards)).otherwise(F.col("east")))
+        .withColumn("tile", F.explode(F.sequence(_tile(F.col("west")), _tile(F.col("until")))))
     )
-    return materialize(bands.withColumn("tile", F.explode(F.sequence(_tile(F.col("west")), _tile(F.col("east"))))))
+    return materialize(pieces.drop("span", "crossings"))
 
 
-def join_zones(points: DataFrame, index: DataFrame, lat: str = "lat", lon: str = "lon", how: str = "inner") -> DataFrame:
+def join_zones(
+    points: DataFrame, index: DataFrame, lat: str = "lat", lon: str = "lon", how: str = "inner"
+) -> DataFrame:
     """One row per point and zone that holds it, with `zone_id` and `zone_kind`. `how` is 'inner' or 'left'.
 
     A point is inside if an odd number of edges cross its latitude strictly east of it. An edge owns its
@@ -52,11 +65,12 @@ def join_zones(points: DataFrame, index: DataFrame, lat: str = "lat", lon: str =
         crossing = south["lon"] + (y - south["lat"]) * (north["lon"] - south["lon"]) / (north["lat"] - south["lat"])
         return (south["lat"] <= y) & (y < north["lat"]) & (crossing > x)
 
+    crosses_oddly = F.size(F.filter("edges", crosses_to_the_east)) % 2 == 1
     inside = [
         F.col("band") == _band(y),
         F.col("tile") == _tile(x),
-        x.between(F.col("west"), F.col("east")),
-        F.size(F.filter("edges", crosses_to_the_east)) % 2 == 1,
+        (F.col("west") <= x) & (x < F.col("until")),
+        (x >= F.col("east")) | (crosses_oddly != F.col("inside_beyond")),
     ]
     return points.join(index, inside, how).select(*points.columns, "zone_id", "zone_kind")
 

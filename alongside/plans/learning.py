@@ -31,12 +31,16 @@ def bad_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_segments(inputs.reports(spark, data_dir), bad_segments, new_path(spark, "bad_segment_model"))
 
 
-def position_forecast_model(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 2, tzinfo=UTC)) -> DataFrame:
+def position_forecast_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 2, tzinfo=UTC)
+) -> DataFrame:
     """Forecasts of the next fix from `cutoff` on, by a model that has seen only what came before."""
     return backtest_forecast(inputs.fixes(spark, data_dir), cutoff, new_path(spark, "forecast_model"))
 
 
-def partner_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1, tzinfo=UTC)) -> DataFrame:
+def partner_prediction(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+) -> DataFrame:
     """Five likely new partners for each vessel seen before `cutoff`, and whether they met after it."""
     return backtest_partners(inputs.encounters(spark, data_dir), cutoff, new_path(spark, "partner_model"))
 
@@ -48,7 +52,9 @@ def encounter_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each encounter is and mainly why, to order an analyst's queue."""
-    return score_anomalies(to_events(inputs.encounters(spark, data_dir), inputs.load(spark, data_dir, "vessel_registry")))
+    return score_anomalies(
+        to_events(inputs.encounters(spark, data_dir), inputs.load(spark, data_dir, "vessel_registry"))
+    )
 
 
 def segment_stitching(spark: SparkSession, data_dir: str) -> DataFrame:

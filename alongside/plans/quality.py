@@ -35,7 +35,9 @@ def direction_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters that appear, vanish or change once the pending reassignments of segments are applied."""
-    reassigned = apply_changes(inputs.load(spark, data_dir, "segment_info"), inputs.load(spark, data_dir, "segment_changes"))
+    reassigned = apply_changes(
+        inputs.load(spark, data_dir, "segment_info"), inputs.load(spark, data_dir, "segment_changes")
+    )
     new = merge_encounters(inputs.eligible(spark, data_dir, assignments=reassigned), inputs.PUBLISHED)
     return audits.compare_releases(inputs.encounters(spark, data_dir), new)
 

@@ -65,7 +65,9 @@ def decode_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     )
     well_typed = functools.reduce(operator.and_, map(_has_type, schema))
     times = [F.col(field.name).try_cast("double") for field in schema if field.dataType == TIME]
-    beyond = functools.reduce(operator.or_, [~time.between(_FIRST_SECOND, _LAST_SECOND) for time in times], F.lit(False))
+    beyond = functools.reduce(
+        operator.or_, [~time.between(_FIRST_SECOND, _LAST_SECOND) for time in times], F.lit(False)
+    )
     status = (
         F.when(~F.col("_is_json"), "malformed")
         .when(F.col("_form").isNull(), "bad_shape")

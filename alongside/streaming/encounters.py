@@ -17,7 +17,9 @@ from alongside.sources.scratch import materialize
 from alongside.sources.table import MonthlyTable, Table, by_day
 from alongside.streaming.job import MAX_DELAY, Batch, StreamJob, is_on_time
 
-ELIGIBLE_ROWS = schemas.schema_of(*schemas.RAW_ENCOUNTERS, schemas.ENCOUNTERS["vessel_1_id"], schemas.ENCOUNTERS["vessel_2_id"])
+ELIGIBLE_ROWS = schemas.schema_of(
+    *schemas.RAW_ENCOUNTERS, schemas.ENCOUNTERS["vessel_1_id"], schemas.ENCOUNTERS["vessel_2_id"]
+)
 
 
 class LiveDetection(StreamJob):
@@ -90,10 +92,14 @@ class LiveMerge(StreamJob):
         if days is None:
             return
         batch.append(self.history, new)
-        touched = with_pair(new).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
+        touched = (
+            with_pair(new).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
+        )
         meetings, days = self._meetings_around(touched, days)
 
-        redone = with_pair(meetings).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
+        redone = (
+            with_pair(meetings).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
+        )
         months = list(filter(days.touch, self.table.partitions))
         untouched = _overlapping(self.table.read(months), redone, "left_anti")
         batch.replace(self.table, months, untouched.unionByName(long_enough(meetings, self.merging)))
@@ -115,10 +121,14 @@ class LiveMerge(StreamJob):
         start, end = rows.agg(F.min(F.unix_micros("start_time")), F.max(F.unix_micros("end_time"))).first()
         if start is None:
             return None
-        return Days(EPOCH + timedelta((start - self.merging.gap) // DAY), EPOCH + timedelta((end + self.merging.gap) // DAY))
+        return Days(
+            EPOCH + timedelta((start - self.merging.gap) // DAY), EPOCH + timedelta((end + self.merging.gap) // DAY)
+        )
 
 
 def _overlapping(encounters: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of encounters with their pair's one (since, until) span."""
     same_pair = (F.col("vessel_1_id") == F.col("low_id")) & (F.col("vessel_2_id") == F.col("high_id"))
-    return encounters.join(spans, same_pair & (F.col("start_time") < F.col("until")) & (F.col("since") < F.col("end_time")), how)
+    return encounters.join(
+        spans, same_pair & (F.col("start_time") < F.col("until")) & (F.col("since") < F.col("end_time")), how
+    )

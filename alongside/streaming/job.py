@@ -44,7 +44,9 @@ class Batch:
     rows: DataFrame
     number: int
 
-    def replace(self, table: Table, partitions: Iterable[str], rows: DataFrame, properties: Mapping | None = None) -> None:
+    def replace(
+        self, table: Table, partitions: Iterable[str], rows: DataFrame, properties: Mapping | None = None
+    ) -> None:
         if table.properties.get("batch", -1) < self.number:
             table.replace(partitions, rows, {**(properties or {}), "batch": self.number})
 
@@ -113,7 +115,7 @@ class StreamJob(ABC):
 class WindowedJob(StreamJob):
     """A job whose `transform` is one windowed aggregation, which releases a window once it is complete.
 
-    Its aggregates must be ones whose state is their value, such as counts and maxima.
+    It must group by named columns, and use aggregates whose state is their value, such as counts and maxima.
     """
 
     #: The grouping columns and the aggregates that `transform` returns, in order.

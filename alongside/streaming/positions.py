@@ -76,8 +76,10 @@ class CellTraffic(WindowedJob):
         self.table = Table(spark, f"{folder}/traffic", CELL_TRAFFIC, by_day("window_start"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        cell = [F.floor(F.col(axis) * 10).cast("int").alias(f"{axis}_cell") for axis in ("lat", "lon")]
-        visits = on_time_reports(feed).groupBy(F.window("ts", "1 hour", "30 minutes"), *cell, "seg_id")
+        cell = {f"{axis}_cell": F.floor(F.col(axis) * 10).cast("int") for axis in ("lat", "lon")}
+        visits = (
+            on_time_reports(feed).withColumns(cell).groupBy(F.window("ts", "1 hour", "30 minutes"), *cell, "seg_id")
+        )
         return visits.agg(F.count("*"), F.min("speed")).toDF(*self.columns)
 
     def store(self, batch: Batch) -> None:

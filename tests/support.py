@@ -72,7 +72,9 @@ def raw_row(seg_1: str, seg_2: str, start: datetime, minutes: int, **more) -> di
 
 def meeting(vessel_1: str, vessel_2: str, start: datetime, minutes: int, **more) -> dict:
     """A row of the merged table in which each vessel has one segment, named like itself."""
-    sides = {"vessel_1_id": vessel_1, "vessel_2_id": vessel_2, "vessel_1_seg_ids": [vessel_1], "vessel_2_seg_ids": [vessel_2]}
+    sides = {
+        "vessel_1_id": vessel_1, "vessel_2_id": vessel_2, "vessel_1_seg_ids": [vessel_1], "vessel_2_seg_ids": [vessel_2]
+    }
     return raw_row(vessel_1, vessel_2, start, minutes, **{**sides, **more})
 
 
@@ -116,7 +118,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     names = [name for name in actual.column_names if name not in inexact] + inexact
-    ours, theirs = (sorted(zip(*table.select(names).to_pydict().values()), key=_sort_key) for table in (actual, expected))
+    ours, theirs = (
+        sorted(zip(*table.select(names).to_pydict().values()), key=_sort_key) for table in (actual, expected)
+    )
     for name, found, wanted in zip(names, zip(*ours), zip(*theirs)):
         if name in inexact:
             agree = np.isclose(np.array(found, float), np.array(wanted, float), rtol=0, atol=tolerance, equal_nan=True)
