@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import cartesian_km
 from alongside.functions.times import seconds_between
 from alongside.graph.components import connected_components
+from alongside.operators.density import density_clusters
 from alongside.operators.resample import Grid
 from alongside.operators.spatial import (
     AXES,
@@ -95,7 +96,7 @@ def find_rafts(points: DataFrame, radius_km: float = 0.5, min_segments: int = 3)
     node = F.concat_ws("|", F.unix_seconds("ts"), "seg_id")
     copies = spread_for_pairs(points, radius_km, ["ts"]).where(F.col("occupancy") > 1)
     company = materialize(copies.select("ts", node.alias("node"), "lat", "lon").distinct())
-    contacts = materialize(huddle_contacts(company, company, radius_km, "node", ["ts"]))
+    contacts = materialize(huddle_contacts(company, radius_km, "node", ["ts"]))
 
     edges = contacts.select("ts", F.col("node").alias("source"), F.col("huddle").alias("target"))
     components = connected_components(edges.where(F.col("source") != F.col("target")), locality=F.col("ts"))
@@ -124,26 +125,9 @@ def find_hotspots(encounters: DataFrame, radius_km: float = 2, min_encounters: i
     """
     # The key makes the node unique, and the id in front of it decides which node is least.
     node = F.concat_ws("|", "encounter_id", F.md5(F.to_json(F.struct(*ENCOUNTER_KEY))))
-    places = materialize(
-        encounters.select(
-            *ENCOUNTER_KEY,
-            node.alias("node"),
-            F.col("mean_latitude").alias("lat"),
-            F.col("mean_longitude").alias("lon"),
-        )
-    )
-    density = huddle_contacts(places, places, radius_km, "node").groupBy("node").agg(F.sum("contacts").alias("close"))
-    places = materialize(
-        places.join(density.select("node", (F.col("close") >= min_encounters).alias("is_core")), "node")
-    )
-
-    cores = places.where("is_core")
-    reached = materialize(huddle_contacts(places, cores, radius_km, "node").select("node", "huddle").distinct())
-    components = connected_components(reached.join(cores, "node", "left_semi").toDF("source", "target"))
-    hotspots = (
-        reached.join(components.toDF("huddle", "component"), "huddle")
-        .groupBy("node")
-        .agg(F.substring_index(F.min("component"), "|", 1).alias("hotspot_id"))
-    )
-    kind = F.when(F.col("is_core"), "core").when(F.col("hotspot_id").isNotNull(), "border").otherwise("noise")
-    return places.join(hotspots, "node", "left").select(*ENCOUNTER_KEY, kind.alias("point_kind"), "hotspot_id")
+    place = F.col("mean_latitude").alias("lat"), F.col("mean_longitude").alias("lon")
+    places = materialize(encounters.select(*ENCOUNTER_KEY, node.alias("node"), *place))
+    kind = F.when(F.col("is_core"), "core").when(F.col("cluster").isNotNull(), "border").otherwise("noise")
+    hotspot_id = F.substring_index("cluster", "|", 1)
+    clustered = places.join(density_clusters(places, radius_km, min_encounters), "node")
+    return clustered.select(*ENCOUNTER_KEY, kind.alias("point_kind"), hotspot_id.alias("hotspot_id"))

@@ -68,7 +68,7 @@ def count_neighbors(points: DataFrame, radius_km: float) -> DataFrame:
     company = materialize(copies.where(in_company).select(columns).distinct())
     # A point in company is among its own contacts; a lone one has no contacts at all.
     return (
-        huddle_contacts(company, company, radius_km, "seg_id", ["ts"])
+        huddle_contacts(company, radius_km, "seg_id", ["ts"])
         .unionByName(copies.where(first_copy).select("seg_id", "ts"), allowMissingColumns=True)
         .groupBy("seg_id", "ts")
         .agg(F.coalesce(F.sum("contacts") - 1, F.lit(0)).alias("neighbor_count"))

@@ -25,6 +25,8 @@ CELL_RADII = 6
 SLACK_KM = 1e-9
 # Huddles are this many times narrower than the radius, so most lie wholly in or out of reach.
 HUDDLES_PER_RADIUS = 8
+# The pairs of a fuller cell than this are shared among several tasks.
+ROWS_PER_LANE = 2000
 
 
 def cell_of(place: Sequence[Column], size_km: float, by: Sequence[str] = ()) -> Column:
@@ -32,6 +34,11 @@ def cell_of(place: Sequence[Column], size_km: float, by: Sequence[str] = ()) ->
     return _cell_key([F.floor(axis / size_km) for axis in place], by)
 
 
+def cube_of(size_km: float) -> Column:
+    """The indices of the cube that holds (lat, lon). Unlike a cell key, they are never those of another cube."""
+    return F.struct([F.floor(value / size_km).alias(axis) for axis, value in zip(AXES, cartesian_km())])
+
+
 def spread_over_cells(
     rows: DataFrame, low: Sequence[Column], high: Sequence[Column], size_km: float, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -76,22 +83,27 @@ def spread_for_pairs(points: DataFrame, radius_km: float, by: Sequence[str] = ()
 
 
 def pairs_sharing_a_cell(copies: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each unordered pair of rows whose boxes share a cell, once, from the output of `spread_over_cells`.
+    """Each unordered pair of rows whose boxes share a cell, once, from copies that have their `occupancy`.
 
     The row with the greater id has its columns prefixed with 'near_'. Of the cells that two boxes share,
     only the first is one in which they overhang on no common axis, so no pass is needed to remove repeats.
+    A very full cell is salted: one side is dealt out over its lanes, and the other is repeated in each.
     """
+    lanes = F.ceil(F.col("occupancy") / ROWS_PER_LANE)
+    dealt = copies.withColumn("lane", F.pmod(F.xxhash64(id_column), lanes))
+    repeated = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    left, right = (side.withColumn("cell", F.col("cell").bitwiseXOR(F.col("lane"))) for side in (dealt, repeated))
+
     first_shared = F.col("overhang").bitwiseAND(F.col("near_overhang")) == 0
     matches = [*_same_cell(by), first_shared, F.col(id_column) < F.col(f"near_{id_column}")]
-    helpers = ["cell", "overhang", "occupancy"]
-    return copies.join(as_near(copies).hint("merge"), matches).drop(
-        *helpers, *[f"near_{name}" for name in (*helpers, *by)]
-    )
+    pairs = left.join(as_near(right).hint("merge"), matches)
+    helpers = ["cell", "lane", "overhang", "occupancy"]
+    return pairs.drop(*helpers, *[f"near_{name}" for name in (*helpers, *by)])
 
 
 def close_pairs(copies: DataFrame, radius_km: float, id_column: str, by: Sequence[str] = ()) -> DataFrame:
     """The pairs in the result of `spread_for_pairs` that are at most `radius_km` apart, with `distance_km`."""
-    return _with_distance(pairs_sharing_a_cell(copies, id_column, by).where(_is_within(radius_km)))
+    return _with_distance(pairs_sharing_a_cell(copies, id_column, by).where(is_within(radius_km)))
 
 
 def pairs_within(points: DataFrame, radius_km: float, id_column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -117,26 +129,22 @@ def join_within(
     size_km = cell_size_km(radius_km, cell_radii)
     copies = as_near(spread_within(targets, cartesian_km(), radius_km, size_km, by).drop("overhang"))
     placed = points.withColumn("cell", cell_of(cartesian_km(), size_km, by))
-    joined = placed.join(copies, [*_same_cell(by), _is_within(radius_km)], how)
+    joined = placed.join(copies, [*_same_cell(by), is_within(radius_km)], how)
     return _with_distance(joined).drop("cell", *[f"near_{name}" for name in ("cell", *by)])
 
 
-def huddle_contacts(
-    points: DataFrame, targets: DataFrame, radius_km: float, id_column: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Count the targets within `radius_km` of each point without listing them one by one.
+def huddle_contacts(points: DataFrame, radius_km: float, id_column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count the points within `radius_km` of each point, itself included, without listing them one by one.
 
-    Targets in one small cube form a *huddle*, named after its least id; they are all within the radius of
+    The points in one small cube form a *huddle*, named after its least id; they are all within the radius of
     each other. A huddle that is wholly in or out of a point's reach is settled by its bounding box, and
     only the rest are opened, so a dense crowd costs far less than its pairs.
 
     Returns `by`, the point's id, `huddle` and `contacts`, which is positive. A point and a huddle can have
-    several rows, whose contacts add up. A point that is also a target is among its own contacts.
+    several rows, whose contacts add up.
     """
-    cube_km = radius_km / HUDDLES_PER_RADIUS
-    cube = F.struct([F.floor(F.col(axis) / cube_km).alias(axis) for axis in AXES])
     coordinates = dict(zip(AXES, cartesian_km()))
-    members = targets.withColumns(coordinates).withColumn("cube", cube)
+    members = points.withColumns(coordinates).withColumn("cube", cube_of(radius_km / HUDDLES_PER_RADIUS))
     huddles = members.groupBy(*by, "cube").agg(
         F.min(id_column).alias("huddle"),
         F.count("*").alias("contacts"),
@@ -164,7 +172,7 @@ def huddle_contacts(
         candidates.where(~wholly_in)
         .drop("contacts")
         .join(sites.agg(F.count("*").alias("contacts")).hint("merge"), [*by, "cube"])
-        .where(_is_within(radius_km))
+        .where(is_within(radius_km))
     )
     columns = [*by, id_column, "huddle", "contacts"]
     return candidates.where(wholly_in).select(columns).unionByName(opened.select(columns))
@@ -196,8 +204,8 @@ def _same_cell(by: Sequence[str]) -> list[Column]:
     return [F.col("cell") == F.col("near_cell"), *agree]
 
 
-def _is_within(radius_km: float) -> Column:
-    """The difference in latitude rules out most candidates before any trigonometry."""
+def is_within(radius_km: float) -> Column:
+    """Whether (lat, lon) and (near_lat, near_lon) are that close. Latitude alone rules out most, cheaply."""
     max_degrees = math.degrees((radius_km + SLACK_KM) / EARTH_RADIUS_KM)
     beyond_pole = (F.abs("lat") > 90) | (F.abs("near_lat") > 90)
     plausible = (F.abs(F.col("lat") - F.col("near_lat")) <= max_degrees) | beyond_pole

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from alongside import schemas
 from alongside.analysis.proximity import close_passes, find_hotspots, find_rafts
 from alongside.functions.geo import FARTHEST_KM
+from alongside.operators import spatial
+from alongside.operators.density import density_clusters
 from alongside.operators.neighbors import (
     count_neighbors,
     nearest_neighbors,
@@ -21,7 +23,17 @@ from alongside.operators.neighbors import (
 )
 from alongside.operators.spatial import join_within, pairs_within
 from alongside.operators.zones import join_zones, zone_index
-from tests.support import KM_PER_DEGREE, at, components_of, distance_km, frame, meeting, records, tuples
+from tests.support import (
+    KM_PER_DEGREE,
+    assert_same_rows,
+    at,
+    components_of,
+    distance_km,
+    frame,
+    meeting,
+    records,
+    tuples,
+)
 
 POINTS = "seg_id string, day long, ts timestamp, lat double, lon double"
 
@@ -65,6 +77,13 @@ def test_pairs_are_found_once_and_only_at_the_same_instant(spark, awkward_places
     assert tuples(pairs, "seg_id", "near_seg_id") == sorted(expected)
 
 
+def test_salting_a_full_cell_changes_no_pair(spark, awkward_places, monkeypatch):
+    points = points_frame(spark, awkward_places)
+    unsalted = pairs_within(points, 1.0, "seg_id", ["ts"])
+    monkeypatch.setattr(spatial, "ROWS_PER_LANE", 7)
+    assert_same_rows(pairs_within(points, 1.0, "seg_id", ["ts"]), unsalted)
+
+
 def test_a_left_distance_join_keeps_points_without_a_target(spark, awkward_places):
     targets = dict(itertools.islice(awkward_places.items(), 0, None, 9))
     joined = join_within(points_frame(spark, awkward_places), points_frame(spark, targets), 0.7, how="left")
@@ -147,6 +166,18 @@ def test_hotspots_follow_the_definition_of_density_clusters(spark, awkward_place
     assert tuples(found, "vessel_1_id", "point_kind", "hotspot_id") == expected
 
 
+def test_two_clumps_are_one_cluster_exactly_if_their_nearest_points_are_close(spark):
+    rows = []
+    for number, gap_km in enumerate([0.999, 1.001] * 4):
+        for step in range(5):
+            behind_km = 0.002 * (4 - step)
+            rows += [(f"{number}a{step}", number - behind_km / KM_PER_DEGREE, 7.0)]
+            rows += [(f"{number}b{step}", number + (gap_km + behind_km) / KM_PER_DEGREE, 7.0)]
+    clusters = density_clusters(frame(spark, rows, "node string, lat double, lon double"), 1.0, 5)
+    expected = [(node, True, f"{node[:2]}0" if int(node[0]) % 2 else f"{node[0]}a0") for node, *_ in sorted(rows)]
+    assert tuples(clusters) == expected
+
+
 def test_a_crossing_between_two_instants_is_a_close_pass(spark):
     before = {"east": (0.0, 179.99), "west": (0.001, -179.97), "escort": (0.02, 179.99), "jump": (0.0, 179.5)}
     after = {"east": (0.0, -179.97), "west": (0.001, 179.99), "escort": (0.02, -179.97), "jump": (0.0, -179.48)}
