@@ -18,6 +18,7 @@ from alongside.jobs import run_record
 from alongside.operators.detection import Detection, detect_encounters
 from alongside.operators.positions import usable_reports
 from alongside.sources.readers import TransmitterFilter, read_positions
+from alongside.sources.scratch import scratch_scope
 from alongside.sources.table import MonthlyTable
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,12 @@ class DetectJob:
         return self._replace(self.table(spark), days)
 
     def backfill(
-        self, spark: SparkSession, days: Days, days_per_step: int = 1, max_steps: int | None = None, afresh: bool = False
+        self,
+        spark: SparkSession,
+        days: Days,
+        days_per_step: int = 1,
+        max_steps: int | None = None,
+        afresh: bool = False,
     ) -> list[date]:
         """Work through a range of days in steps, and return the days that are still to do.
 
@@ -89,8 +95,9 @@ class DetectJob:
 
     def _replace(self, table: MonthlyTable, days: Days, properties: Mapping | None = None) -> MonthlyTable:
         reports = read_positions(table.spark, self.sources, days, self.transmitters)
-        encounters = detect_encounters(reports, self.detection)
-        table.replace_days(days, encounters, {**self._record(days), **(properties or {})})
+        with scratch_scope(table.spark):
+            encounters = detect_encounters(reports, self.detection)
+            table.replace_days(days, encounters, {**self._record(days), **(properties or {})})
         log.info("replaced raw encounters from %s to %s in %s", days.first, days.last, self.target)
         return table
 

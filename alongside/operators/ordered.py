@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from alongside.functions.times import DAY, HOUR, floor_div, micros_between, period
 
+# The hour implies the day. Naming both lets Spark use a partitioning by day that is already there.
+CLOCK_HOUR = ("day", "hour")
+
 
 def with_hour(rows: DataFrame) -> DataFrame:
-    """Add `hour`, the number of the clock hour of `ts`. An existing column is kept, and so its partitioning."""
-    return rows if "hour" in rows.columns else rows.withColumn("hour", period("ts", HOUR))
+    """Add `day` and `hour` of `ts`, counted from the epoch, unless they are there already."""
+    if set(CLOCK_HOUR) <= set(rows.columns):
+        return rows
+    return rows.withColumns({"day": period("ts", DAY), "hour": period("ts", HOUR)})
 
 
 def with_adjacent(rows: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +31,7 @@ def with_adjacent(rows: DataFrame, key: str, columns: Sequence[str] = ()) -> Dat
     They are null at the two ends. `ts` must be unique within a key.
     """
     values = F.struct("ts", *columns)
-    in_hour = Window.partitionBy(key, "hour").orderBy("ts")
+    in_hour = Window.partitionBy(key, *CLOCK_HOUR).orderBy("ts")
     # The first and last rows of all hours share a lane. The rows between have both neighbours already.
     in_lane = Window.partitionBy(key, "lane").orderBy("ts")
     lane = F.when(~_at_edge(in_hour), F.col("hour"))
@@ -55,12 +60,12 @@ def stretches(
             continues &= micros_between(F.lag(end).over(order), start) < break_after
         return F.lag(end).over(order).isNotNull() & ~continues
 
-    in_hour = Window.partitionBy(key, "hour").orderBy("ts")
+    in_hour = Window.partitionBy(key, *CLOCK_HOUR).orderBy("ts")
     pieces = (
         with_hour(rows)
         .withColumns({"breaks": breaks(in_hour, "ts", "ts"), "at_edge": _at_edge(in_hour)})
         .withColumn("piece", F.count_if("breaks").over(in_hour))
-        .groupBy(key, "hour", "piece", label)
+        .groupBy(key, *CLOCK_HOUR, "piece", label)
         .agg(
             F.min("ts").alias("start_time"),
             F.max("ts").alias("end_time"),

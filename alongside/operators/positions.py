@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import valid_coordinates
 from alongside.functions.times import to_millisecond
 from alongside.operators.medians import median_by, middle_of
-from alongside.operators.ordered import with_hour
+from alongside.operators.ordered import CLOCK_HOUR, with_hour
 from alongside.sources.scratch import materialize
 
 # Up to this speed a vessel is taken to lie still, so a report needs no course.
 STATIONARY_KNOTS = 0.35
 # The speed that a transmitter sends when it has none.
 SPEED_NOT_AVAILABLE = 102.3
-# No working transmitter sends this many reports in an hour.
+# No working transmitter sends this many reports in a day, but a stuck clock or a looping relay can.
 FLOOD_REPORTS = 200_000
 
 # The time comes first because Spark's sorts decide most comparisons by the first key alone.
-_INSTANT = ["ts", "seg_id", "hour"]
+_INSTANT = ["ts", "seg_id", *CLOCK_HOUR]
 _MEASURES = ["lat", "lon", "speed", "east", "north"]
 
 
@@ -56,56 +56,52 @@ def known_speed() -> Column:
 def to_fixes(reports: DataFrame, flood: int = FLOOD_REPORTS) -> DataFrame:
     """Collapse the usable reports of each segment and instant into one fix, by medians.
 
-    Returns seg_id, hour, ts, lat, lon, speed and course_rad. `course_rad` is the direction of the (median
-    cosine, median sine) vector. An instant gives no fix if it has no speed, or if it has no course while the
-    vessel is moving.
+    Returns seg_id, day, hour, ts, lat, lon, speed and course_rad. `course_rad` is the direction of the
+    (median cosine, median sine) vector. An instant gives no fix if it has no speed, or if it has no course
+    while the vessel is moving.
 
-    Work is divided by segment and clock hour, a partitioning that the following steps use again. If a thin
-    sample shows an hour with more than about `flood` reports, a plan is used that holds for any skew. The
-    sample only chooses the plan; both give the same, exact result.
+    Work is divided by segment and day, a partitioning that resampling uses again. If a thin sample shows a
+    segment with more than about `flood` reports in a day, it is divided by instant instead, and no task
+    gathers even one instant of that size. The sample only chooses the plan; the result is the same.
     """
     course = F.radians("course")
-    readings = with_hour(reports).select(*_INSTANT, "lat", "lon", "speed", F.sin(course), F.cos(course))
-    readings = readings.toDF(*_INSTANT, *_MEASURES)
-    if _large_groups(readings, ["seg_id", "hour"], flood).isEmpty():
-        medians = _medians_in_memory(readings.repartition("seg_id", "hour"))
+    readings = with_hour(reports).select(
+        *_INSTANT, "lat", "lon", "speed", F.sin(course).alias("east"), F.cos(course).alias("north")
+    )
+    if _large_groups(readings, ["seg_id", "day"], flood).isEmpty():
+        medians = _medians_in_memory(readings.repartition("seg_id", "day"))
+    elif (stuck := materialize(_large_groups(readings, _INSTANT, flood))).isEmpty():
+        medians = _medians_in_memory(readings)
     else:
-        # A stuck clock or a looping relay can put any number of reports on a single instant.
-        stuck = materialize(_large_groups(readings, _INSTANT, flood))
         ordinary = _medians_in_memory(readings.join(stuck, _INSTANT, "left_anti"))
         medians = ordinary.unionByName(_medians_distributed(readings.join(stuck, _INSTANT, "left_semi")))
-    has_heading = F.col("east").isNotNull() | (F.col("speed") <= STATIONARY_KNOTS)
+
+    complete = F.col("speed").isNotNull() & (F.col("east").isNotNull() | (F.col("speed") <= STATIONARY_KNOTS))
     course_rad = F.coalesce(F.atan2("east", "north"), F.lit(0.0)).alias("course_rad")
-    return medians.where(F.col("speed").isNotNull() & has_heading).select(
-        "seg_id", "hour", "ts", "lat", "lon", "speed", course_rad
-    )
+    return medians.where(complete).select("seg_id", *CLOCK_HOUR, "ts", "lat", "lon", "speed", course_rad)
 
 
 def _large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """The keys with more than about `size` rows, judged from a sample that holds some fifty of so many."""
     share = min(1.0, 50 / size)
-    return (
-        rows.select(*keys)
-        .sample(share, seed=0)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") > share * size)
-        .drop("count")
-    )
+    sampled = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return sampled.where(F.col("count") > share * size).drop("count")
 
 
 def _medians_in_memory(readings: DataFrame) -> DataFrame:
     """Medians from each instant's sorted readings. This is several times faster than five `median` aggregates."""
     unknown, heard = F.lit(math.inf), F.col("heard")
     reading = F.struct([F.coalesce(name, unknown).alias(name) for name in _MEASURES])
-    instants = readings.groupBy(_INSTANT).agg(F.collect_list(reading).alias("heard"))
     # Nearly all instants have one reading, and need no sorting.
     several = F.size(heard) > 1
     ranked = [F.when(several, F.sort_array(F.array_remove(heard[name], unknown))).alias(name) for name in _MEASURES]
-    medians = [F.nvl2(name, middle_of(name), F.nullif(f"only.{name}", unknown)).alias(name) for name in _MEASURES]
-    # `inline` keeps later filters from being rewritten into copies of these expressions.
-    return instants.select(*_INSTANT, heard[0].alias("only"), *ranked).select(
-        *_INSTANT, F.inline(F.array(F.struct(medians))).alias(*_MEASURES)
+    medians = [F.nvl2(name, middle_of(name), F.nullif(f"only.{name}", unknown)) for name in _MEASURES]
+    return (
+        readings.groupBy(_INSTANT)
+        .agg(F.collect_list(reading).alias("heard"))
+        .select(*_INSTANT, heard[0].alias("only"), *ranked)
+        # `inline` keeps later filters from being rewritten into copies of these expressions.
+        .select(*_INSTANT, F.inline(F.array(F.struct(medians))).alias(*_MEASURES))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from alongside.functions.geo import dead_reckon, unwrap_longitude, wrap_longitude
 from alongside.functions.times import DAY, SECOND, ceil_div, floor_div, period
-from alongside.operators.ordered import with_hour
+from alongside.operators.ordered import CLOCK_HOUR, with_hour
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def _fixes_next_to_grid(fixes: DataFrame, step: int) -> DataFrame:
     This runs within clock hours, and leaves a few hundred fixes at most for the day of even the busiest
     segment.
     """
-    in_hour = Window.partitionBy("seg_id", "hour").orderBy("ts")
+    in_hour = Window.partitionBy("seg_id", *CLOCK_HOUR).orderBy("ts")
     slot = F.col("slot")
     enclosed = F.lag(slot, 2).over(in_hour).eqNullSafe(slot) & F.lead(slot).over(in_hour).eqNullSafe(slot)
     return (
@@ -97,10 +97,10 @@ def _grid_instants(fixes: DataFrame, grid: Grid) -> DataFrame:
     step, gap = grid.step_seconds * SECOND, grid.max_gap_seconds * SECOND
     reach = gap if grid.extrapolate else 0
     fix_at, previous_at, midnight = F.col("fix_at"), F.col("previous_at"), F.col("day") * DAY
-    in_day = Window.partitionBy("seg_id", "day").orderBy("fix_at")
+    in_day = Window.partitionBy("seg_id", "day").orderBy("hour", "ts")
 
     legs = (
-        fixes.withColumns({"day": period("ts", DAY), "fix_at": F.unix_micros("ts")})
+        fixes.withColumn("fix_at", F.unix_micros("ts"))
         .withColumns(
             {
                 "number": F.row_number().over(in_day),

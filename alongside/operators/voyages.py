@@ -9,7 +9,7 @@ from alongside.functions.blocks import blocks_around, blocks_tiling
 from alongside.functions.geo import cartesian_km, haversine_km
 from alongside.functions.times import DAY, HOUR, MINUTE, micros_between, period, seconds_between
 from alongside.operators.merging import from_both_sides
-from alongside.operators.ordered import as_of, stretches, with_adjacent, with_hour
+from alongside.operators.ordered import CLOCK_HOUR, as_of, stretches, with_adjacent, with_hour
 from alongside.operators.spatial import as_near, cell_of, cell_size_km, join_within, spread_within
 from alongside.schemas import ENCOUNTER_KEY
 from alongside.sources.scratch import materialize
@@ -27,16 +27,16 @@ def vessel_of_segment(segment_map: DataFrame) -> DataFrame:
 def join_segments(fixes: DataFrame, segment_map: DataFrame, bad_segments: DataFrame) -> DataFrame:
     """One row per vessel and instant, from the fixes of its good segments; the least segment id wins a tie.
 
-    Returns vessel_id, hour, ts, seg_id, lat, lon and speed, partitioned by vessel and hour.
+    Returns vessel_id, day, hour, ts, seg_id, lat, lon and speed, partitioned by vessel and hour.
     """
     vessels = vessel_of_segment(segment_map).join(bad_segments, "seg_id", "left_anti")
-    by_segment = Window.partitionBy("vessel_id", "hour").orderBy("ts", "seg_id")
+    by_segment = Window.partitionBy("vessel_id", *CLOCK_HOUR).orderBy("ts", "seg_id")
     return (
         with_hour(fixes)
         .join(vessels, "seg_id")
         .withColumn("repeated", F.lag("ts").over(by_segment).eqNullSafe(F.col("ts")))
         .where(~F.col("repeated"))
-        .select("vessel_id", "hour", "ts", "seg_id", "lat", "lon", "speed")
+        .select("vessel_id", *CLOCK_HOUR, "ts", "seg_id", "lat", "lon", "speed")
     )
 
 
@@ -57,7 +57,7 @@ def port_visits(tracks: DataFrame, ports: DataFrame, radius_km: float = 3, min_m
     """
     nearest = F.min(F.struct("distance_km", "near_port_id"))["near_port_id"]
     at_port = (
-        _join_ports(tracks, ports, radius_km).groupBy("vessel_id", "hour", "ts").agg(nearest.alias("port_id"))
+        _join_ports(tracks, ports, radius_km).groupBy("vessel_id", *CLOCK_HOUR, "ts").agg(nearest.alias("port_id"))
     )
     return (
         stretches(at_port, "vessel_id", "port_id")
@@ -84,7 +84,7 @@ def loitering(
     clear_of_ports = F.bool_and(F.col("distance_km").isNull() | (F.col("distance_km") >= min_port_km))
     rows = (
         _join_ports(tracks, ports, min_port_km)
-        .groupBy("vessel_id", "hour", "ts", "lat", "lon", "speed")
+        .groupBy("vessel_id", *CLOCK_HOUR, "ts", "lat", "lon", "speed")
         .agg(F.when((F.col("speed") < max_knots) & clear_of_ports, True).alias("idle"))
     )
     sums = {

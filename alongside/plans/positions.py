@@ -21,7 +21,7 @@ def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fix per segment and instant, however many receivers heard it."""
-    return inputs.fixes(spark, data_dir).drop("hour")
+    return inputs.fixes(spark, data_dir).drop("day", "hour")
 
 
 def interpolate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,18 +20,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-
-
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside `parent`. It, and nothing else, is removed when the application ends."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new folder inside `parent`. It, and nothing else, is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

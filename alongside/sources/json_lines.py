@@ -47,32 +47,24 @@ def decode_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     fields), 'bad_type', 'out_of_range' (a time outside the years 1 to 9999) and 'ok'. The decoded columns
     are null unless it is 'ok'.
     """
-    line, parsed = F.col(text), F.col("_parsed")
-    keys = F.json_object_keys(line)
-    form = F.when(F.sort_array(keys) == F.lit(sorted(schema.names)), "object").when(
-        F.json_array_length(line) == len(schema), "array"
-    )
-    shaped = lines.withColumns({"_is_json": _is_json(line), "_form": form, "_parsed": F.try_parse_json(line)})
-
-    is_object = F.col("_form") == "object"
-    variants = shaped.withColumns(
+    line, members, elements = F.col(text), F.col("_members"), F.col("_elements")
+    parsed = lines.withColumn("_value", _parse(line)).withColumns(
         {
-            name: F.when(is_object, F.try_variant_get(parsed, f"$['{name}']", "variant")).otherwise(
-                F.try_variant_get(parsed, f"$[{place}]", "variant")
-            )
-            for place, name in enumerate(schema.names)
+            "_members": F.col("_value").try_cast("map<string, variant>"),
+            "_elements": F.col("_value").try_cast("array<variant>"),
         }
     )
-    well_typed = functools.reduce(operator.and_, map(_has_type, schema))
-    times = [F.col(field.name).try_cast("double") for field in schema if field.dataType == TIME]
-    beyond = functools.reduce(
-        operator.or_, [~time.between(_FIRST_SECOND, _LAST_SECOND) for time in times], F.lit(False)
+    variants = parsed.withColumns(
+        {name: F.coalesce(members[name], F.get(elements, place)) for place, name in enumerate(schema.names)}
     )
+    field_count = F.when(members.isNotNull(), F.size(members)).otherwise(F.size(elements))
+    well_shaped = _all(field_count == len(schema), *map(F.isnotnull, schema.names))
+    times = [F.col(field.name).try_cast("double") for field in schema if field.dataType == TIME]
     status = (
-        F.when(~F.col("_is_json"), "malformed")
-        .when(F.col("_form").isNull(), "bad_shape")
-        .when(~well_typed.eqNullSafe(True), "bad_type")
-        .when(beyond, "out_of_range")
+        F.when(F.col("_value").isNull(), _why_not_parsed(line, schema))
+        .when(~well_shaped, "bad_shape")
+        .when(~_all(*map(_has_type, schema)), "bad_type")
+        .when(~_all(*[time.between(_FIRST_SECOND, _LAST_SECOND) for time in times]), "out_of_range")
         .otherwise("ok")
     )
     values = [F.when(F.col("status") == "ok", _typed(field)).alias(field.name) for field in schema]
@@ -92,15 +84,33 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return decoded.select(F.inline(F.array(record)))
 
 
-def _is_json(line: Column) -> Column:
-    """Whether a line is exactly one JSON value.
+def _parse(line: Column) -> Column:
+    """A line as a variant; null unless it is exactly one JSON value without repeated keys.
+
+    Spark's parser stops at the end of the first value. So the line is parsed inside an array, followed by its
+    own hash, which comes out as the second element only if nothing else follows the value.
+    """
+    seal = F.xxhash64(line)
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def _why_not_parsed(line: Column, schema: StructType) -> Column:
+    """The status of a line that `_parse` refuses, which is valid JSON after all if it only repeats a key.
 
-    The pattern checks the tokens and Spark's parser their arrangement. That parser stops at the end of the
-    first value, so the line is wrapped in both kinds of bracket: stray text cannot close both.
+    Spark's lenient parser accepts repeated keys. It checks the arrangement of the tokens, inside both kinds of
+    bracket since stray text cannot close both, and a pattern checks the tokens themselves.
     """
     in_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     in_object = F.json_object_keys(F.concat(F.lit('{"":'), line, F.lit("}"))).isNotNull()
-    return F.coalesce(line.rlike(_JSON_TOKENS) & in_array & in_object, F.lit(False))
+    right_keys = F.sort_array(F.json_object_keys(line)) == F.lit(sorted(schema.names))
+    well_shaped = right_keys | (F.json_array_length(line) == len(schema))
+    fault = F.when(well_shaped, "bad_type").otherwise("bad_shape")
+    return F.when(in_array & in_object & line.rlike(_JSON_TOKENS), fault).otherwise("malformed")
+
+
+def _all(*conditions: Column) -> Column:
+    return functools.reduce(operator.and_, conditions, F.lit(True))
 
 
 def _has_type(field: StructField) -> Column:

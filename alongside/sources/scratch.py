@@ -8,10 +8,15 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alongside.sources import files
+from alongside.sources.files import TemporaryFolder
+
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,17 +37,30 @@ def new_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, store them until the application ends, and return the stored copy.
+    """Compute `rows` once and return a stored copy, which lasts as long as the `scratch_scope` or the application.
 
     This cuts the lineage like `checkpoint()`. Being Parquet, the copy can also be read column by column,
     and its true size is known when Spark decides whether it is small enough to broadcast.
     """
     spark = spark or rows.sparkSession
-    path = f"{_temporary_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _scope_folder.get() or _application_folder(shared_folder(spark))
+    path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block when it ends, so that long jobs and streams pile nothing up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
 @functools.cache
-def _temporary_folder(parent: str) -> str:
-    return files.make_temporary_folder(SparkSession.active(), parent)
+def _application_folder(parent: str) -> TemporaryFolder:
+    return TemporaryFolder(SparkSession.active(), parent)

@@ -112,6 +112,12 @@ class Table:
         files.publish_text(self.spark, f"{self.path}/_versions/{version:010d}.json", text)
         self._state = json.loads(text)
 
+    def compact(self, max_folders: int = 50) -> None:
+        """Rewrite the partitions that appends have scattered over more than `max_folders` folders."""
+        scattered = [name for name, folders in self._state["folders"].items() if len(folders) > max_folders]
+        if scattered:
+            self.replace(scattered, self.read(scattered))
+
     def superseded(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes, which this version does not use."""
         used = {folder for folders in self._state["folders"].values() for folder in folders}

@@ -33,7 +33,7 @@ class LiveDetection(StreamJob):
         super().__init__(spark, folder)
         self.detection = detection
         self.waiting = Table(spark, f"{folder}/open_days", schemas.POSITIONS, by_day("ts"))
-        self.late = Table(spark, f"{folder}/late_reports", schemas.RECEIVED_POSITIONS)
+        self.late = Table(spark, f"{folder}/late_reports", schemas.RECEIVED_POSITIONS, by_day("received_at"))
         self.table = MonthlyTable(spark, f"{folder}/raw_encounters", schemas.RAW_ENCOUNTERS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -92,16 +92,9 @@ class LiveMerge(StreamJob):
         if days is None:
             return
         batch.append(self.history, new)
-        touched = (
-            with_pair(new).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
-        )
-        meetings, days = self._meetings_around(touched, days)
-
-        redone = (
-            with_pair(meetings).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
-        )
+        meetings, days = self._meetings_around(_spans(new), days)
         months = list(filter(days.touch, self.table.partitions))
-        untouched = _overlapping(self.table.read(months), redone, "left_anti")
+        untouched = _overlapping(self.table.read(months), _spans(meetings), "left_anti")
         batch.replace(self.table, months, untouched.unionByName(long_enough(meetings, self.merging)))
 
     def _meetings_around(self, touched: DataFrame, days: Days) -> tuple[DataFrame, Days]:
@@ -121,14 +114,17 @@ class LiveMerge(StreamJob):
         start, end = rows.agg(F.min(F.unix_micros("start_time")), F.max(F.unix_micros("end_time"))).first()
         if start is None:
             return None
-        return Days(
-            EPOCH + timedelta((start - self.merging.gap) // DAY), EPOCH + timedelta((end + self.merging.gap) // DAY)
-        )
+        first, last = (start - self.merging.gap) // DAY, (end + self.merging.gap) // DAY
+        return Days(EPOCH + timedelta(first), EPOCH + timedelta(last))
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    """Per vessel pair, the time `since` its first row starts and `until` its last one ends."""
+    return with_pair(rows).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
 
 
 def _overlapping(encounters: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of encounters with their pair's one (since, until) span."""
+    """Semi or anti join of encounters with their pair's span."""
     same_pair = (F.col("vessel_1_id") == F.col("low_id")) & (F.col("vessel_2_id") == F.col("high_id"))
-    return encounters.join(
-        spans, same_pair & (F.col("start_time") < F.col("until")) & (F.col("since") < F.col("end_time")), how
-    )
+    same_time = (F.col("start_time") < F.col("until")) & (F.col("since") < F.col("end_time"))
+    return encounters.join(spans, same_pair & same_time, how)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from alongside.functions.times import HOUR, SECOND, micros_between, to_millisecond
 from alongside.operators.positions import usable_reports
 from alongside.sources import files
-from alongside.sources.scratch import materialize
+from alongside.sources.scratch import materialize, scratch_scope
 from alongside.sources.table import Table
 
 # A report is on time if it is received no later than this after it was made.
@@ -52,6 +52,7 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame, properties: Mapping | None = None) -> None:
         self.replace(table, [], rows, properties)
+        table.compact()
 
     def append_new(self, table: Table, rows: DataFrame) -> list[str]:
         """Add the distinct rows that the table lacks. Only their partitions are read, and those are returned."""
@@ -106,10 +107,11 @@ class StreamJob(ABC):
         return self.table.read()
 
     def _receive(self, rows: DataFrame, number: int) -> None:
-        # The copy is read through the job's own session, as the stream's has adaptive execution switched off.
-        stored = materialize(rows, self.spark)
-        if not stored.isEmpty():
-            self.store(Batch(stored, number))
+        with scratch_scope(self.spark):
+            # The copy is read through the job's own session, as the stream's has adaptive execution switched off.
+            stored = materialize(rows, self.spark)
+            if not stored.isEmpty():
+                self.store(Batch(stored, number))
 
 
 class WindowedJob(StreamJob):

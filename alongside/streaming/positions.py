@@ -33,7 +33,7 @@ class LineIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = Table(spark, f"{folder}/positions", DECODED_POSITIONS, by_day("ts"))
-        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINED_LINES)
+        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINED_LINES, by_day("received_at"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return decode_positions(feed)
@@ -77,9 +77,8 @@ class CellTraffic(WindowedJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         cell = {f"{axis}_cell": F.floor(F.col(axis) * 10).cast("int") for axis in ("lat", "lon")}
-        visits = (
-            on_time_reports(feed).withColumns(cell).groupBy(F.window("ts", "1 hour", "30 minutes"), *cell, "seg_id")
-        )
+        window = F.window("ts", "1 hour", "30 minutes")
+        visits = on_time_reports(feed).withColumns(cell).groupBy(window, *cell, "seg_id")
         return visits.agg(F.count("*"), F.min("speed")).toDF(*self.columns)
 
     def store(self, batch: Batch) -> None:
