@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alongside.functions.geo import cartesian_km
 from alongside.functions.times import seconds_between
 from alongside.graph.components import connected_components
 from alongside.operators.density import density_clusters
+from alongside.operators.neighbors import neighbor_contacts
 from alongside.operators.resample import Grid
 from alongside.operators.spatial import (
     AXES,
     cell_size_km,
-    huddle_contacts,
     join_within,
     pairs_sharing_a_cell,
-    spread_for_pairs,
     spread_over_cells,
     vector_length,
     with_occupancy,
@@ -51,7 +50,7 @@ def close_passes(points: DataFrame, radius_km: float = 0.5, max_step_km: float =
     drift = [F.col(f"near_{move}") - F.col(move) for move in moves]
     closest_share = F.try_divide(-sum(o * d for o, d in zip(offset, drift)), sum(d * d for d in drift))
 
-    def separation(share):
+    def separation(share: Column | float) -> Column:
         return vector_length([o + d * share for o, d in zip(offset, drift)])
 
     return (
@@ -92,22 +91,20 @@ def match_tracks(points: DataFrame, other_points: DataFrame, radius_km: float =
 
 def find_rafts(points: DataFrame, radius_km: float = 0.5, min_segments: int = 3) -> DataFrame:
     """The groups of segments that chains of links of at most `radius_km` hold together at one instant."""
-    # All nodes of an instant share a prefix, so a component's least node is that of its least segment.
-    node = F.concat_ws("|", F.unix_seconds("ts"), "seg_id")
-    copies = spread_for_pairs(points, radius_km, ["ts"]).where(F.col("occupancy") > 1)
-    company = materialize(copies.select("ts", node.alias("node"), "lat", "lon").distinct())
-    contacts = materialize(huddle_contacts(company, radius_km, "node", ["ts"]))
-
-    edges = contacts.select("ts", F.col("node").alias("source"), F.col("huddle").alias("target"))
-    components = connected_components(edges.where(F.col("source") != F.col("target")), locality=F.col("ts"))
-    degrees = contacts.groupBy("ts", "node").agg((F.sum("contacts") - 1).alias("degree")).where(F.col("degree") > 0)
-    seg_id = F.substr("node", F.instr("node", "|") + 1)
+
+    def node(seg_id: str) -> Column:
+        return F.concat_ws("|", F.unix_seconds("ts"), seg_id)
+
+    contacts = materialize(neighbor_contacts(points, radius_km))
+    edges = contacts.select("ts", node("seg_id").alias("source"), node("huddle").alias("target"))
     return (
-        degrees.join(components, "node")
-        .groupBy("ts", "component")
+        contacts.groupBy("ts", "seg_id")
+        .agg(F.sum("contacts").alias("degree"))
+        .join(connected_components(edges, locality=F.col("ts")), F.col("node") == node("seg_id"))
+        .groupBy("component", "ts")
         .agg(
-            F.min(seg_id).alias("raft_id"),
-            F.sort_array(F.collect_list(seg_id)).alias("seg_ids"),
+            F.min("seg_id").alias("raft_id"),
+            F.sort_array(F.collect_list("seg_id")).alias("seg_ids"),
             F.count("*").alias("segments"),
             (F.sum("degree") / 2).cast("long").alias("links"),
         )

@@ -85,6 +85,8 @@ def merge_encounters(eligible: DataFrame, merging: Merging = Merging()) -> DataF
 
     Means are weighted by duration, and medians are medians of the rows' medians. Since a meeting is usually
     seen from both sides, the summed point counts are about twice those of one side.
+
+    The plan reads `eligible` twice, so input that is costly to compute should be stored first.
     """
     seconds = seconds_between("start_time", "end_time")
     sides = ("vessel_1_id", "vessel_1_seg_id", "vessel_2_id", "vessel_2_seg_id")

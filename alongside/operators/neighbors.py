@@ -1,4 +1,8 @@
-"""Exact nearest-neighbour search whose cost stays in proportion to its output, in crowds too."""
+"""Exact neighbours of grid points, at a cost that stays in proportion to the output in crowds too.
+
+Where cells are thinly filled, the close pairs are simply listed. Among the points of crowded cells that would
+take quadratic time, so each operator has another way for those.
+"""
 
 from __future__ import annotations
 
@@ -36,18 +40,15 @@ def nearest_neighbors(points: DataFrame, radius_km: float, limit: int) -> DataFr
 
     One row per point and neighbour: the point's columns, the neighbour's with the prefix 'near_',
     `distance_km` and `rank`, with ties going to the smaller segment id. Partitioned by segment and day.
-
-    Where cells are thinly filled, all pairs within the radius are listed and ranked. In crowded cells that
-    would take quadratic time, so their points search outwards from a small radius and stop as soon as they
-    have enough neighbours.
+    A point in a crowd searches outwards from a small radius, and stops as soon as it has enough.
     """
-    copies = materialize(spread_for_pairs(points, radius_km, _INSTANT).where(F.col("occupancy") > 1))
     crowd = max(CROWD_FACTOR * limit, MIN_CROWD)
-    if copies.where(F.col("occupancy") > crowd).isEmpty():
-        candidates = _both_ways(close_pairs(copies, radius_km, "seg_id", _INSTANT), points.columns)
-    else:
-        in_company = copies.groupBy(points.columns).agg((F.max("occupancy") > crowd).alias("crowded"))
-        candidates = _candidates_in_crowds(materialize(in_company), radius_km, limit, crowd)
+    candidates, crowded = _pairs_outside_crowds(points, radius_km, crowd)
+    if crowded is not None:
+        radii_km = radii_up_to(_uncrowded_radius_km(crowded, radius_km, crowd), radius_km, factor=2)
+        # A point finds itself as well, hence one more.
+        found = widening_search(crowded, crowded, radii_km, limit + 1, ["seg_id", "ts"], "seg_id", _INSTANT)
+        candidates = candidates.unionByName(found.where(F.col("seg_id") != F.col("near_seg_id")).drop("rank"))
     return _ranked(candidates.repartition("seg_id", "day"), ["seg_id", *_INSTANT], "near_seg_id", limit)
 
 
@@ -60,18 +61,28 @@ def nest_neighbors(points: DataFrame, neighbors: DataFrame) -> DataFrame:
     return points.join(nested, ["seg_id", "ts"], "left").withColumn("neighbors", F.coalesce("neighbors", F.array()))
 
 
+def neighbor_contacts(points: DataFrame, radius_km: float) -> DataFrame:
+    """(seg_id, ts, huddle, contacts) rows that account for all neighbours within `radius_km`, without a cap.
+
+    A point's contacts add up to its number of neighbours. `huddle` is a neighbour, or in a crowd a segment that
+    stands for several, so that the rows connect the same segments as the close pairs do.
+    """
+    pairs, crowded = _pairs_outside_crowds(points.select("seg_id", *_INSTANT, "lat", "lon"), radius_km, MIN_CROWD)
+    contacts = pairs.select("seg_id", "ts", F.col("near_seg_id").alias("huddle"), F.lit(1).alias("contacts"))
+    if crowded is None:
+        return contacts
+    less_itself = crowded.select("seg_id", "ts", F.col("seg_id").alias("huddle"), F.lit(-1).alias("contacts"))
+    return contacts.unionByName(huddle_contacts(crowded, radius_km, "seg_id", ["ts"])).unionByName(less_itself)
+
+
 def count_neighbors(points: DataFrame, radius_km: float) -> DataFrame:
     """For each grid point, `neighbor_count`: all other segments within `radius_km` at the same instant."""
-    columns = ["seg_id", "ts", "lat", "lon"]
-    in_company, first_copy = F.col("occupancy") > 1, F.col("overhang") == 0
-    copies = materialize(spread_for_pairs(points.select(columns), radius_km, ["ts"]).where(in_company | first_copy))
-    company = materialize(copies.where(in_company).select(columns).distinct())
-    # A point in company is among its own contacts; a lone one has no contacts at all.
+    points = materialize(points.select("seg_id", *_INSTANT, "lat", "lon"))
     return (
-        huddle_contacts(company, radius_km, "seg_id", ["ts"])
-        .unionByName(copies.where(first_copy).select("seg_id", "ts"), allowMissingColumns=True)
+        neighbor_contacts(points, radius_km)
+        .unionByName(points.select("seg_id", "ts", F.lit(0).alias("contacts")), allowMissingColumns=True)
         .groupBy("seg_id", "ts")
-        .agg(F.coalesce(F.sum("contacts") - 1, F.lit(0)).alias("neighbor_count"))
+        .agg(F.sum("contacts").alias("neighbor_count"))
     )
 
 
@@ -90,11 +101,8 @@ def widening_search(
     enough targets within one radius has found its nearest, and takes no part in the wider searches.
     """
     # Of the targets at one spot, only the first few by id can be among any point's nearest.
-    at_spot = Window.partitionBy(*by, "lat", "lon").orderBy(target_id)
-    targets = materialize(
-        targets.withColumn("rank", F.row_number().over(at_spot)).where(F.col("rank") <= limit).drop("rank")
-    )
-    point = Window.partitionBy(*point_key)
+    place_at_spot = F.row_number().over(Window.partitionBy(*by, "lat", "lon").orderBy(target_id))
+    targets = materialize(targets.withColumn("rank", place_at_spot).where(F.col("rank") <= limit).drop("rank"))
 
     def search(pending: DataFrame, radius_km: float) -> DataFrame:
         pairs = join_within(pending, targets, radius_km, by, cell_radii=CROWD_CELL_RADII)
@@ -102,7 +110,7 @@ def widening_search(
 
     results = []
     for radius_km in radii_km[:-1]:
-        found = search(points, radius_km).withColumn("found", F.count("*").over(point))
+        found = search(points, radius_km).withColumn("found", F.count("*").over(Window.partitionBy(*point_key)))
         results.append(materialize(found.where(F.col("found") == limit).drop("found")))
         points = materialize(points.join(results[-1].where(F.col("rank") == 1), list(point_key), "left_anti"))
         if points.isEmpty():
@@ -118,6 +126,23 @@ def radii_up_to(first_km: float, last_km: float, factor: float) -> list[float]:
     return [last_km / factor**step for step in range(steps, -1, -1)]
 
 
+def _pairs_outside_crowds(points: DataFrame, radius_km: float, crowd: int) -> tuple[DataFrame, DataFrame | None]:
+    """The close pairs, from both ends, except those of two crowded points; and the crowded points, if any.
+
+    A point is crowded if it has a copy in a cell with more than `crowd`. A pair is found in one cell only, so
+    leaving those cells out loses only pairs of two crowded points.
+    """
+    copies = materialize(spread_for_pairs(points, radius_km, _INSTANT).where(F.col("occupancy") > 1))
+    in_crowd = F.col("occupancy") > crowd
+    if copies.where(in_crowd).isEmpty():
+        return _both_ways(close_pairs(copies, radius_km, "seg_id", _INSTANT), points.columns), None
+
+    crowded = materialize(copies.where(in_crowd).select(points.columns).distinct())
+    marks = crowded.select("seg_id", "ts", F.lit(True).alias("crowded"))
+    pairs = close_pairs(copies.where(~in_crowd).join(marks, ["seg_id", "ts"], "left"), radius_km, "seg_id", _INSTANT)
+    return _both_ways(pairs.where(F.col("crowded").isNull() | F.col("near_crowded").isNull()), points.columns), crowded
+
+
 def _both_ways(pairs: DataFrame, point_columns: Sequence[str]) -> DataFrame:
     """Each unordered pair as seen from either point."""
     own = [name for name in point_columns if name not in _INSTANT]
@@ -126,20 +151,6 @@ def _both_ways(pairs: DataFrame, point_columns: Sequence[str]) -> DataFrame:
     return pairs.select(*_INSTANT, "distance_km", F.inline(F.array(F.struct(*own, *near), reverse)))
 
 
-def _candidates_in_crowds(points: DataFrame, radius_km: float, limit: int, crowd: int) -> DataFrame:
-    """Pairs that include every point's nearest neighbours, when some points are marked as `crowded`."""
-    calm, crowded = (points.where(F.col("crowded") == flag).drop("crowded") for flag in (False, True))
-    targets = points.drop("crowded")
-    radii_km = radii_up_to(_uncrowded_radius_km(crowded, radius_km, crowd), radius_km, 2)
-    # A point finds itself as well, hence one more.
-    searched = widening_search(crowded, targets, radii_km, limit + 1, ["seg_id", "ts"], "seg_id", _INSTANT)
-    return (
-        join_within(calm, targets, radius_km, _INSTANT)
-        .unionByName(searched.drop("rank"))
-        .where(F.col("seg_id") != F.col("near_seg_id"))
-    )
-
-
 def _uncrowded_radius_km(points: DataFrame, radius_km: float, crowd: int) -> float:
     """A radius so small that none of its cells holds more than `crowd` different spots."""
     spots = points.select("ts", "lat", "lon").distinct()

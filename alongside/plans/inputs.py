@@ -11,6 +11,7 @@ from alongside.operators.positions import to_fixes, usable_reports
 from alongside.operators.resample import Grid, resample
 from alongside.operators.voyages import join_segments
 from alongside.sources.readers import segment_map
+from alongside.sources.scratch import materialize
 
 TABLES = {
     "ais_positions": schemas.BROADCAST_POSITIONS,
@@ -83,4 +84,5 @@ def encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detected_encounters(spark: SparkSession, data_dir: str, known_fixes: DataFrame) -> DataFrame:
     """The encounters that a set of fixes gives, for queries that relate them to those fixes."""
-    return merge_encounters(eligible(spark, data_dir, detect_in_fixes(known_fixes)), PUBLISHED)
+    raw = materialize(detect_in_fixes(known_fixes))
+    return merge_encounters(eligible(spark, data_dir, raw), PUBLISHED)

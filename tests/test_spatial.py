@@ -95,12 +95,18 @@ def test_a_left_distance_join_keeps_points_without_a_target(spark, awkward_place
     assert tuples(joined, "seg_id", "near_seg_id") == expected
 
 
-def test_neighbour_counts_have_no_cap_and_include_zeros(spark, awkward_places):
+@pytest.fixture(params=[4, 30, 1000])
+def any_crowd_size(request, monkeypatch):
+    """Run with most, a few and none of the cells counting as crowded."""
+    monkeypatch.setattr("alongside.operators.neighbors.MIN_CROWD", request.param)
+
+
+def test_neighbour_counts_have_no_cap_and_include_zeros(spark, awkward_places, any_crowd_size):
     counts = count_neighbors(points_frame(spark, awkward_places), 0.5)
     assert tuples(counts, "seg_id", "neighbor_count") == [(a, len(b)) for a, b in within(awkward_places, 0.5).items()]
 
 
-def test_nested_neighbours_are_nearest_first(spark, awkward_places):
+def test_nested_neighbours_are_nearest_first(spark, awkward_places, any_crowd_size):
     points = points_frame(spark, awkward_places)
     nested = nest_neighbors(points, nearest_neighbors(points, 0.5, 3))
     found = tuples(nested.select("seg_id", F.col("neighbors.seg_id").alias("nearest")))
@@ -133,7 +139,7 @@ def test_a_widening_search_reaches_the_far_side_of_the_globe(spark, awkward_plac
     assert tuples(found, "seg_id", "rank", "near_seg_id") == expected
 
 
-def test_rafts_are_the_chains_of_close_segments(spark, awkward_places):
+def test_rafts_are_the_chains_of_close_segments(spark, awkward_places, any_crowd_size):
     links = [(a, b) for a, others in within(awkward_places, 0.5).items() for _, b in others if a < b]
     labels = components_of(links)
     rafts = {raft: sorted(name for name in labels if labels[name] == raft) for raft in set(labels.values())}
