@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alongside.days import Days
-from alongside.functions.geo import gridcode, normalized_gridcode, valid_coordinates
+from alongside.functions.geo import valid_coordinates
 from alongside.functions.ids import encounter_id
 from alongside.functions.times import utc_day, utc_month, whole_minutes
 from alongside.operators.intervals import union_of
@@ -74,7 +74,6 @@ def account_for_drops(
         .groupBy("seg_id")
         .agg(F.bool_or("bad"))
     )
-    code = normalized_gridcode if merging.normalize_gridcodes else gridcode
     outcome = (
         F.when(F.col("bad_1") | F.col("bad_2"), "bad_segment")
         .when(F.col("bad_1").isNull() | F.col("bad_2").isNull(), "no_vessel")
@@ -85,7 +84,7 @@ def account_for_drops(
         .otherwise("kept")
     )
     return (
-        raw.withColumn("gridcode", code("mean_latitude", "mean_longitude"))
+        raw.withColumn("gridcode", merging.gridcode())
         .join(standing.toDF("vessel_1_seg_id", "bad_1"), "vessel_1_seg_id", "left")
         .join(standing.toDF("vessel_2_seg_id", "bad_2"), "vessel_2_seg_id", "left")
         .join(measures, "gridcode", "left")

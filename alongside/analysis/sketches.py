@@ -56,7 +56,7 @@ def roll_up_cells(sketches: DataFrame, cell_degrees: Sequence[int] = (1, 30)) ->
 def interval_percentiles(
     reports: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), grid: Grid = Grid()
 ) -> DataFrame:
-    """Per day, estimated percentiles of the time between a segment's reports, and how often it is too long to bridge."""
+    """Per day, estimated percentiles of the time between a segment's reports, and how often it is too long."""
     seconds = seconds_between("previous.ts", "ts")
     estimates = F.percentile_approx(seconds, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     return (

@@ -104,7 +104,7 @@ class DetectJob:
     def _record(self, days: Days) -> dict:
         transmitters = self.transmitters
         if isinstance(transmitters, DataFrame):
-            transmitters = str(transmitters)
+            transmitters = f"DataFrame {transmitters.semanticHash()}"
         elif transmitters is not None and not isinstance(transmitters, str):
             transmitters = list(transmitters)
         return run_record(

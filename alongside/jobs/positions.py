@@ -21,7 +21,7 @@ def screen_reports(reports: DataFrame, quarantine: str) -> DataFrame:
     """Store the unusable reports, with the reason, in the table at `quarantine`, and return the rest."""
     reason = schemas.required("reason", schemas.TEXT, "Why the report cannot be used.")
     table = Table(reports.sparkSession, quarantine, schemas.schema_of(*reports.schema, reason))
-    table.overwrite(rejected_reports(reports))
+    table.overwrite(rejected_reports(reports).hint("rebalance"))
     return usable_reports(reports)
 
 

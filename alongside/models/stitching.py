@@ -6,6 +6,8 @@ of the same transmitter that begins soonest and nearest after it ends, if a ship
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,46 +18,54 @@ from alongside.operators.spatial import join_within
 from alongside.operators.voyages import vessel_of_segment
 from alongside.sources.scratch import materialize
 
-# In choosing among continuations, an hour of silence weighs as much as this distance.
-KM_PER_SILENT_HOUR = 5.0
+# The cost of a link is its length plus this much for each hour of silence.
+KM_PER_SILENT_HOUR = 5
+# The search widens through these costs, so that many ships with one id in one harbour are not all compared.
+COST_STEPS_KM = (5, 50, 300)
 # Positions may be off by this much.
 POSITION_NOISE_KM = 1.0
+MAX_KNOTS = 30
 
 
-def link_segments(reports: DataFrame, max_hours: int = 48, max_km: float = 250, max_knots: float = 30) -> DataFrame:
-    """(previous_seg_id, seg_id, gap_hours, gap_km) for the segments that are each other's best continuation."""
+def link_segments(reports: DataFrame) -> DataFrame:
+    """(previous_seg_id, seg_id, gap_hours, gap_km) for the segments that are each other's cheapest continuation."""
     place = F.struct("ts", "lat", "lon")
-    segments = materialize(
+    # The last report of a segment looks ahead in time (+1), and its first report looks back (-1).
+    both_ends = F.create_map(F.lit(1), F.max(place), F.lit(-1), F.min(place))
+    ends = materialize(
         reports.groupBy("seg_id")
-        .agg(F.min("ssvid").alias("ssvid"), F.min(place).alias("first"), F.max(place).alias("last"))
+        .agg(F.min("ssvid").alias("ssvid"), both_ends.alias("ends"))
         .where(F.col("ssvid").isNotNull())
+        .select("seg_id", "ssvid", F.explode("ends").alias("looks", "place"))
+        .select("seg_id", "ssvid", "looks", "place.*")
     )
-    block = period("ts", max_hours * HOUR)
-    starts = segments.select("seg_id", "ssvid", "first.*").withColumn("block", block)
-    ends = segments.select("seg_id", "ssvid", "last.*").withColumn("block", F.explode(F.array(block, block + 1)))
+    undecided, choices = ends, []
+    for max_cost_km in COST_STEPS_KM:
+        choices.append(materialize(_cheapest_links(undecided, ends, max_cost_km)))
+        undecided = undecided.join(choices[-1], ["seg_id", "looks"], "left_anti")
 
-    hours, km = micros_between("near_ts", "ts") / HOUR, F.col("distance_km")
-    reachable = F.when(hours > 0, knots(km - POSITION_NOISE_KM, hours * 3600) <= max_knots)
-    link = F.struct(
-        (hours * KM_PER_SILENT_HOUR + km).alias("cost"),
-        F.col("near_seg_id").alias("previous_seg_id"),
-        "seg_id",
-        hours.alias("gap_hours"),
-        km.alias("gap_km"),
-    )
-    # Each link is put before both of its ends, and stands if both choose it.
+    chosen = functools.reduce(DataFrame.unionByName, choices)
+    ahead = chosen.where("looks = 1").select(F.col("seg_id").alias("previous_seg_id"), F.col("choice").alias("seg_id"))
+    back = chosen.where("looks = -1").select(F.col("choice").alias("previous_seg_id"), "seg_id", "gap_hours", "gap_km")
+    return back.join(ahead, ["previous_seg_id", "seg_id"], "left_semi")
+
+
+def _cheapest_links(undecided: DataFrame, ends: DataFrame, max_cost_km: int) -> DataFrame:
+    """For each undecided end, its `choice` among the opposite ends that cost at most `max_cost_km` to reach."""
+    block, looks = period("ts", max_cost_km * HOUR // KM_PER_SILENT_HOUR), F.col("looks")
+    opposite = ends.withColumn("block", F.explode(F.array(block, block + looks))).withColumn("looks", -looks)
+    keys = ["ssvid", "looks", "block"]
+    hours, km = F.col("gap_hours"), F.col("gap_km")
     return (
-        join_within(starts, ends, max_km, ["ssvid", "block"], cell_radii=2)
-        .where(reachable & (hours <= max_hours))
-        .withColumn("link", link)
-        .select("link", F.posexplode(F.array("near_seg_id", "seg_id")).alias("end", "chooser"))
-        .groupBy("end", "chooser")
-        .agg(F.min("link").alias("link"))
-        .groupBy("link")
-        .count()
-        .where(F.col("count") == 2)
-        .select("link.*")
-        .drop("cost")
+        join_within(undecided.withColumn("block", block), opposite, max_cost_km, keys, cell_radii=3)
+        .withColumnsRenamed({"distance_km": "gap_km", "near_seg_id": "choice"})
+        .withColumn("gap_hours", looks * micros_between("ts", "near_ts") / HOUR)
+        .withColumn("cost", hours * KM_PER_SILENT_HOUR + km)
+        .where(F.when(hours > 0, knots(km - POSITION_NOISE_KM, hours * 3600) <= MAX_KNOTS))
+        .where(F.col("cost") <= max_cost_km)
+        .groupBy("seg_id", "looks")
+        .agg(F.min(F.struct("cost", "choice", "gap_hours", "gap_km")).alias("link"))
+        .select("seg_id", "looks", "link.*")
     )
 
 

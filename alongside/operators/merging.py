@@ -43,6 +43,11 @@ class Merging:
         """The gap in microseconds."""
         return math.ceil(self.gap_hours * HOUR)
 
+    def gridcode(self) -> Column:
+        """The code under which a raw encounter's cell is looked up."""
+        code = normalized_gridcode if self.normalize_gridcodes else gridcode
+        return code("mean_latitude", "mean_longitude")
+
 
 def eligible_encounters(
     raw: DataFrame,
@@ -51,27 +56,34 @@ def eligible_encounters(
     bad_segments: DataFrame | None = None,
     merging: Merging = Merging(),
 ) -> DataFrame:
-    """The raw encounters at sea and away from port, with `vessel_1_id`, `vessel_2_id` and `gridcode`.
+    """The raw encounters at sea and away from port, with `vessel_1_id`, `vessel_2_id`, `gridcode` and `copies`.
 
-    Rows with a bad or unassigned segment, or in a cell without measures, drop out. A segment that is in the
-    map several times gives a row for each entry.
+    Rows with a bad or unassigned segment, or in a cell without measures, drop out. A row counts once for each
+    combination of its two segments' entries in the map. Different vessels give different rows, while repeated
+    entries only raise `copies`, so that a faulty map cannot inflate the work.
     """
-    vessels = segment_map.where(F.col("vessel_id").isNotNull())
+    assigned = segment_map.where(F.col("vessel_id").isNotNull())
     if bad_segments is not None:
         # Taking bad segments out of the map spares the much larger raw table two joins.
-        vessels = vessels.join(bad_segments, "seg_id", "left_anti")
+        assigned = assigned.join(bad_segments, "seg_id", "left_anti")
         if merging.null_rejects_all and not bad_segments.where(F.col("seg_id").isNull()).isEmpty():
-            vessels = vessels.limit(0)
-    open_sea = measures.where(
-        (F.col("distance_from_port_m") >= merging.min_port_distance_km * 1000) & (F.col("distance_from_shore_m") > 0)
+            assigned = assigned.limit(0)
+    vessels = assigned.groupBy("seg_id", "vessel_id").count()
+    off_port = F.col("distance_from_port_m") >= merging.min_port_distance_km * 1000
+    open_sea = measures.where(off_port & (F.col("distance_from_shore_m") > 0)).select("gridcode")
+    return (
+        raw.withColumn("gridcode", merging.gridcode())
+        .join(open_sea, "gridcode")
+        .join(vessels.toDF("vessel_1_seg_id", "vessel_1_id", "entries_1"), "vessel_1_seg_id")
+        .join(vessels.toDF("vessel_2_seg_id", "vessel_2_id", "entries_2"), "vessel_2_seg_id")
+        .withColumn("copies", F.col("entries_1") * F.col("entries_2"))
+        .select(*raw.columns, "vessel_1_id", "vessel_2_id", "gridcode", "copies")
     )
-    code = normalized_gridcode if merging.normalize_gridcodes else gridcode
-    rows = raw.withColumn("gridcode", code("mean_latitude", "mean_longitude"))
-    rows = rows.join(open_sea.select("gridcode"), "gridcode")
-    for side in ("vessel_1", "vessel_2"):
-        of_side = vessels.select(F.col("seg_id").alias(f"{side}_seg_id"), F.col("vessel_id").alias(f"{side}_id"))
-        rows = rows.join(of_side, f"{side}_seg_id")
-    return rows.select(*raw.columns, "vessel_1_id", "vessel_2_id", "gridcode")
+
+
+def write_out_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row as often as its `copies` say."""
+    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def with_pair(rows: DataFrame) -> DataFrame:
@@ -88,7 +100,8 @@ def merge_encounters(eligible: DataFrame, merging: Merging = Merging()) -> DataF
 
     The plan reads `eligible` twice, so input that is costly to compute should be stored first.
     """
-    seconds = seconds_between("start_time", "end_time")
+    copies = F.col("copies") if "copies" in eligible.columns else F.lit(1)
+    seconds = seconds_between("start_time", "end_time") * copies
     sides = ("vessel_1_id", "vessel_1_seg_id", "vessel_2_id", "vessel_2_seg_id")
     row_order = ("start_time", "end_time", *sides, "start_lat", "start_lon", "end_lat", "end_lon")
     opening = F.min(F.struct(*row_order))
@@ -102,10 +115,9 @@ def merge_encounters(eligible: DataFrame, merging: Merging = Merging()) -> DataF
             *[closing[name].alias(name) for name in ("end_time", "end_lat", "end_lon")],
             (F.sum(seconds * F.col("mean_latitude")) / F.greatest(F.sum(seconds), F.lit(1.0))).alias("mean_latitude"),
             circular_mean("mean_longitude", seconds).alias("mean_longitude"),
-            F.median("median_distance_km").alias("median_distance_km"),
-            F.median("median_speed_knots").alias("median_speed_knots"),
+            *[F.percentile(name, 0.5, copies).alias(name) for name in ("median_distance_km", "median_speed_knots")],
             *[F.sort_array(F.collect_set(_of_vessel(n, "seg_id"))).alias(f"vessel_{n}_seg_ids") for n in (1, 2)],
-            *[F.sum(_of_vessel(n, "point_count")).alias(f"vessel_{n}_point_count") for n in (1, 2)],
+            *[F.sum(_of_vessel(n, "point_count") * copies).alias(f"vessel_{n}_point_count") for n in (1, 2)],
         )
         .withColumnsRenamed({"low_id": "vessel_1_id", "high_id": "vessel_2_id"})
     )

@@ -100,7 +100,8 @@ def as_of(moments: DataFrame, records: DataFrame, key: str, *, forward: bool = F
     position = -F.unix_micros("ts") if forward else F.unix_micros("ts")
     place = [key, floor_div(position, DAY).alias("day"), position.alias("position")]
     questions = moments.select(key, "ts").distinct().select(*place, "ts")
-    answers = records.select(*place, F.struct(position.alias("position"), "record").alias("found"))
+    winners = records.groupBy(key, "ts").agg(F.max("record").alias("record"))
+    answers = winners.select(*place, F.struct(position.alias("position"), "record").alias("found"))
     timeline = questions.unionByName(answers, allowMissingColumns=True)
 
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -128,6 +128,9 @@ def join_within(
     """
     size_km = cell_size_km(radius_km, cell_radii)
     copies = as_near(spread_within(targets, cartesian_km(), radius_km, size_km, by).drop("overhang"))
+    # Spark's size estimates overlook the copying, and could have it broadcast far too much. So fixed targets
+    # are stored, which shows their true size, and those that come with a time or other key are always shuffled.
+    copies = copies.hint("merge") if by else materialize(copies)
     placed = points.withColumn("cell", cell_of(cartesian_km(), size_km, by))
     joined = placed.join(copies, [*_same_cell(by), is_within(radius_km)], how)
     return _with_distance(joined).drop("cell", *[f"near_{name}" for name in ("cell", *by)])
@@ -178,6 +181,14 @@ def huddle_contacts(points: DataFrame, radius_km: float, id_column: str, by: Seq
     return candidates.where(wholly_in).select(columns).unionByName(opened.select(columns))
 
 
+def is_within(radius_km: float) -> Column:
+    """Whether (lat, lon) and (near_lat, near_lon) are that close. Latitude alone rules out most, cheaply."""
+    max_degrees = math.degrees((radius_km + SLACK_KM) / EARTH_RADIUS_KM)
+    beyond_pole = (F.abs("lat") > 90) | (F.abs("near_lat") > 90)
+    plausible = (F.abs(F.col("lat") - F.col("near_lat")) <= max_degrees) | beyond_pole
+    return plausible & (haversine_km("lat", "lon", "near_lat", "near_lon") <= radius_km)
+
+
 def cell_size_km(radius_km: float, cell_radii: float = CELL_RADII) -> float:
     if radius_km <= 0:
         raise ValueError("the radius must be positive")
@@ -204,13 +215,5 @@ def _same_cell(by: Sequence[str]) -> list[Column]:
     return [F.col("cell") == F.col("near_cell"), *agree]
 
 
-def is_within(radius_km: float) -> Column:
-    """Whether (lat, lon) and (near_lat, near_lon) are that close. Latitude alone rules out most, cheaply."""
-    max_degrees = math.degrees((radius_km + SLACK_KM) / EARTH_RADIUS_KM)
-    beyond_pole = (F.abs("lat") > 90) | (F.abs("near_lat") > 90)
-    plausible = (F.abs(F.col("lat") - F.col("near_lat")) <= max_degrees) | beyond_pole
-    return plausible & (haversine_km("lat", "lon", "near_lat", "near_lon") <= radius_km)
-
-
 def _with_distance(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("distance_km", haversine_km("lat", "lon", "near_lat", "near_lon"))

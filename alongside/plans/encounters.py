@@ -11,7 +11,7 @@ from alongside.jobs.detect import DetectJob
 from alongside.jobs.merge import MergeJob
 from alongside.jobs.reassign import segment_map_table, update_segment_map
 from alongside.operators.detection import Detection, detect_encounters
-from alongside.operators.merging import Merging
+from alongside.operators.merging import Merging, write_out_copies
 from alongside.operators.resample import Grid
 from alongside.plans import inputs
 from alongside.sources.scratch import new_path
@@ -59,7 +59,7 @@ def closest_partner_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_raw_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw encounters at sea, away from port and free of bad segments, with their vessels."""
-    return inputs.eligible(spark, data_dir)
+    return write_out_copies(inputs.eligible(spark, data_dir))
 
 
 def merge_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,12 @@ def merge_encounters_multi_source(spark: SparkSession, data_dir: str) -> DataFra
     return job.run(spark).read()
 
 
+def merge_encounters_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table with the meetings on the equator and at longitudes 0 and 180 that plain cell codes lose."""
+    merging = replace(inputs.PUBLISHED, normalize_gridcodes=True)
+    return replace(merge_job(spark, data_dir), merging=merging).run(spark).read()
+
+
 def encounters_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs in turn: from position reports, through a stored raw table, to the merged table."""
     detect = detect_job(spark, data_dir)

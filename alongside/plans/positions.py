@@ -11,7 +11,7 @@ from alongside.operators import neighbors
 from alongside.operators.resample import CORRECTED_GRID, Grid
 from alongside.operators.spatial import pairs_within
 from alongside.plans import inputs
-from alongside.sources.scratch import new_path
+from alongside.sources.scratch import materialize, new_path
 
 
 def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,14 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, radius_km: float = 0.5
     )
 
 
+def annotated_points(spark: SparkSession, data_dir: str, radius_km: float = 1.0, limit: int = 100) -> DataFrame:
+    """Every grid point, lone ones too, with the ids and distances of its nearest other segments as two arrays."""
+    points = materialize(inputs.points(spark, data_dir))
+    nearest = neighbors.nearest_neighbors(points.drop("speed", "point_density"), radius_km, limit)
+    arrays = {"neighbor_seg_ids": F.col("neighbors.seg_id"), "neighbor_distances_km": F.col("neighbors.distance_km")}
+    return neighbors.nest_neighbors(points, nearest).withColumns(arrays).drop("day", "neighbors")
+
+
 def neighbor_counts(spark: SparkSession, data_dir: str, days: Days = ALL_TIME) -> DataFrame:
     """The stored table of how many other segments are within 0.5 km of each grid point, zero included."""
     sources = [inputs.path_of(data_dir, "ais_positions")]

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alongside.analysis import audits, feed_quality, sketches, sweeps
 from alongside.jobs.reassign import apply_changes
+from alongside.operators.detection import Detection, detect_in_fixes
 from alongside.operators.merging import merge_encounters
+from alongside.operators.resample import CORRECTED_GRID
 from alongside.plans import inputs
 from alongside.sources.readers import open_location, segment_map
-from alongside.sources.scratch import new_path
+from alongside.sources.scratch import materialize, new_path
 from alongside.sources.table import Table
 
 
@@ -35,9 +37,8 @@ def direction_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters that appear, vanish or change once the pending reassignments of segments are applied."""
-    reassigned = apply_changes(
-        inputs.load(spark, data_dir, "segment_info"), inputs.load(spark, data_dir, "segment_changes")
-    )
+    changes = inputs.load(spark, data_dir, "segment_changes")
+    reassigned = apply_changes(inputs.load(spark, data_dir, "segment_info"), changes)
     new = merge_encounters(inputs.eligible(spark, data_dir, assignments=reassigned), inputs.PUBLISHED)
     return audits.compare_releases(inputs.encounters(spark, data_dir), new)
 
@@ -67,6 +68,12 @@ def detection_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.sweep_detection(inputs.points(spark, data_dir))
 
 
+def grid_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw encounters that would appear, vanish or change with true headings and the short way across 180."""
+    fixes = materialize(inputs.fixes(spark, data_dir))
+    return audits.compare_raw_tables(detect_in_fixes(fixes), detect_in_fixes(fixes, Detection(grid=CORRECTED_GRID)))
+
+
 def merge_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the merge gives with gaps of 1, 4 and 24 hours and minimums of 0, 120 and 480 minutes."""
     return sweeps.sweep_merging(inputs.eligible(spark, data_dir))

@@ -25,8 +25,8 @@ FORMULAS = {
     ),
     "id_of": (
         "md5(unhex(array_to_string([printf('%02x', if(unicode(letter) < 256, unicode(letter), 63)) FOR letter IN"
-        " string_split('encounter|' || {0} || '|' || {1} || strftime(make_timestamp(epoch_us({2})), '|%Y-%m-%d %H:%M:%S'),"
-        " '')], '')))"
+        " string_split('encounter|' || {0} || '|' || {1}"
+        " || strftime(make_timestamp(epoch_us({2})), '|%Y-%m-%d %H:%M:%S'), '')], '')))"
     ),
 }
 

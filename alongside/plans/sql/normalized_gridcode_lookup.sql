@@ -1,9 +1,4 @@
-WITH coded AS (
-    SELECT encounter_id, greatest(-89.99::DOUBLE, least(89.99::DOUBLE, mean_latitude)) AS clipped,
-        'lon:' || cell_text(mean_longitude) || '_lat:' AS prefix, prefix || cell_text(mean_latitude) AS plain_gridcode,
-        replace(replace(prefix || cell_text(clipped), '-000.00', '+000.00'), '+180.00', '-180.00') AS gridcode
-    FROM raw_encounters)
+WITH known AS (SELECT gridcode FROM spatial_measures)
 SELECT encounter_id, plain_gridcode, gridcode, distance_from_shore_m, distance_from_port_m,
-    gridcode IN (SELECT gridcode FROM spatial_measures) AND plain_gridcode NOT IN (SELECT gridcode FROM spatial_measures)
-        AS recovered
-FROM coded LEFT JOIN spatial_measures USING (gridcode)
+    gridcode IN (FROM known) AND plain_gridcode NOT IN (FROM known) AS recovered
+FROM ($_coded) LEFT JOIN spatial_measures USING (gridcode)

@@ -42,7 +42,7 @@ def read(
 
 def open_location(spark: SparkSession, location: str) -> DataFrame:
     """All columns of a location, as stored."""
-    if not _is_path(location):
+    if not _is_path(spark, location):
         return spark.table(location)
     table = Table(spark, location, StructType())
     if table.exists:
@@ -84,7 +84,7 @@ def keep_transmitters(reports: DataFrame, chosen: TransmitterFilter) -> DataFram
 
 def read_raw_encounters(spark: SparkSession, location: str, days: Days = ALL_TIME) -> DataFrame:
     """The raw encounters that start on the given days. Other months of a monthly table are not opened."""
-    if _is_path(location):
+    if _is_path(spark, location):
         table = MonthlyTable(spark, location, schemas.RAW_ENCOUNTERS)
         if table.exists:
             schemas.check_columns(table.stored_schema, table.schema, allow_extra=True)
@@ -111,8 +111,8 @@ def split_source(source: str) -> tuple[str | None, str]:
     return (feed, location) if separator else (None, source)
 
 
-def _is_path(location: str) -> bool:
-    return "/" in location or location.endswith(".parquet")
+def _is_path(spark: SparkSession, location: str) -> bool:
+    return not (re.fullmatch(r"[A-Za-z_]\w*(\.\w+){0,2}", location) and spark.catalog.tableExists(location))
 
 
 def _declared(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -36,6 +36,8 @@ class Layout:
     partition: str
     value: Callable[[], Column]
     order: str
+    #: Rows that agree on this go to the same files, so that each file covers a narrow range of the order.
+    cluster: Callable[[], Column] | None = None
 
 
 def by_day(time: str) -> Layout:
@@ -131,7 +133,9 @@ class Table:
         if self.layout:
             # Rebalancing joins small partitions and splits large ones, so no partition is one task's job.
             name = self.layout.partition
-            placed = rows.withColumn(name, self.layout.value()).hint("rebalance", name)
+            cluster = (self.layout.cluster or self.layout.value)()
+            placed = rows.withColumns({name: self.layout.value(), "_cluster": cluster})
+            placed = placed.hint("rebalance", "_cluster").drop("_cluster")
             writer = placed.sortWithinPartitions(name, self.layout.order).write.partitionBy(name)
         # Spark's default timestamp encoding has no statistics, which would make the sort useless to scans.
         with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
@@ -151,7 +155,7 @@ class MonthlyTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "start_time"):
         partition = f"{time.removesuffix('_time')}_month"
-        super().__init__(spark, path, schema, Layout(partition, lambda: utc_month(time), time))
+        super().__init__(spark, path, schema, Layout(partition, lambda: utc_month(time), time, lambda: utc_day(time)))
         self.time = time
 
     def read_days(self, days: Days) -> DataFrame:

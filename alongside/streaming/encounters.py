@@ -18,7 +18,10 @@ from alongside.sources.table import MonthlyTable, Table, by_day
 from alongside.streaming.job import MAX_DELAY, Batch, StreamJob, is_on_time
 
 ELIGIBLE_ROWS = schemas.schema_of(
-    *schemas.RAW_ENCOUNTERS, schemas.ENCOUNTERS["vessel_1_id"], schemas.ENCOUNTERS["vessel_2_id"]
+    *schemas.RAW_ENCOUNTERS,
+    schemas.required("vessel_1_id", schemas.TEXT, "Vessel of segment 1."),
+    schemas.required("vessel_2_id", schemas.TEXT, "Vessel of segment 2."),
+    schemas.required("copies", schemas.LONG, "How often the row counts, by the repeats in the segment map."),
 )
 
 

@@ -7,7 +7,6 @@ from collections.abc import Hashable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -116,18 +115,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _column_types(actual) == _column_types(expected)
     assert actual.num_rows == expected.num_rows
-    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    inexact = [name for name, kind in _column_types(actual) if kind.endswith("double")]
     names = [name for name in actual.column_names if name not in inexact] + inexact
-    ours, theirs = (
-        sorted(zip(*table.select(names).to_pydict().values()), key=_sort_key) for table in (actual, expected)
-    )
-    for name, found, wanted in zip(names, zip(*ours), zip(*theirs)):
-        if name in inexact:
-            agree = np.isclose(np.array(found, float), np.array(wanted, float), rtol=0, atol=tolerance, equal_nan=True)
-        else:
-            agree = np.array([a == b for a, b in zip(found, wanted)])
-        first = agree.argmin()
-        assert agree.all(), f"{name} differs in {(~agree).sum()} rows, such as {ours[first]} and {theirs[first]}"
+    ours, theirs = (sorted(zip(*rows.select(names).to_pydict().values()), key=_sort_key) for rows in (actual, expected))
+    for found, wanted in zip(ours, theirs):
+        assert _alike(found, wanted, tolerance), f"{dict(zip(names, found))} is not {dict(zip(names, wanted))}"
+
+
+def _alike(found: object, wanted: object, tolerance: float) -> bool:
+    if found == wanted:
+        return True
+    if isinstance(found, list | tuple) and isinstance(wanted, list | tuple):
+        return len(found) == len(wanted) and all(_alike(a, b, tolerance) for a, b in zip(found, wanted))
+    return isinstance(found, float) and isinstance(wanted, float) and abs(found - wanted) <= tolerance
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:

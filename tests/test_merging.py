@@ -1,19 +1,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from alongside import schemas
 from alongside.operators.merging import Merging, eligible_encounters, merge_encounters
-from alongside.streaming.encounters import ELIGIBLE_ROWS
 from tests.support import at, frame, raw_row, records, tuples
 
 
 def merge(spark, rows, merging=Merging()):
     """Merge raw rows in which a segment's first letter is its vessel."""
-    with_vessels = [
-        {**row, "vessel_1_id": row["vessel_1_seg_id"][0], "vessel_2_id": row["vessel_2_seg_id"][0]} for row in rows
-    ]
-    return merge_encounters(frame(spark, with_vessels, ELIGIBLE_ROWS), merging)
+    vessels = {f"vessel_{side}_id": F.substring(f"vessel_{side}_seg_id", 1, 1) for side in (1, 2)}
+    return merge_encounters(frame(spark, rows, schemas.RAW_ENCOUNTERS).withColumns(vessels), merging)
 
 
 def test_a_pause_of_exactly_the_gap_separates_and_the_minimum_is_inclusive(spark):
@@ -53,6 +51,14 @@ def test_a_vessel_meeting_itself_is_kept_with_its_sides_swapped(spark):
     assert tuples(merged, "vessel_1_seg_ids", "vessel_2_seg_ids") == [(["a2"], ["a1"])]
 
 
+def test_repeats_in_the_segment_map_count_without_multiplying_rows(spark):
+    raw = [raw_row("a1", "b1", at(), 60, median_speed_knots=3.0), raw_row("a2", "b1", at(), 60)]
+    vessels = frame(spark, [("a1", "a"), ("b1", "b")] * 50_000 + [("a2", "a")], schemas.SEGMENT_MAP)
+    measures = frame(spark, [("lon:+001.00_lat:+001.00", 5e4, 5e4)], schemas.SPATIAL_MEASURES)
+    merged = merge_encounters(eligible_encounters(frame(spark, raw, schemas.RAW_ENCOUNTERS), vessels, measures))
+    assert tuples(merged, "vessel_1_point_count", "median_speed_knots") == [(50_001 * 50_000, 3.0)]
+
+
 @pytest.fixture(scope="module")
 def eligible_ids(spark):
     cells = {
