@@ -131,25 +131,20 @@ def density_tiles(encounters: DataFrame, resolutions: Sequence[int] = (1, 10, 10
 def stratified_sample(encounters: DataFrame, per_stratum: int = 20) -> DataFrame:
     """A repeatable sample from each month and duration band, with weights that add up to the whole.
 
-    The ids are hashes, so taking a stratum's first ids is as good as drawing at random.
+    The ids are hashes, so taking a stratum's first ids is as good as drawing at random. Spark keeps only
+    each task's first few before it shuffles, so a large stratum costs no more than a small one.
     """
     stratum = ["start_month", "duration_band"]
     hours = micros_between("start_time", "end_time") / HOUR
     band = F.when(hours < 6, "short").when(hours < 24, "medium").otherwise("long")
-    rows = materialize(
-        encounters.select(
-            *ENCOUNTER_KEY, "encounter_id", utc_month("start_time").alias("start_month"), band.alias("duration_band")
-        )
-    )
+    banded = encounters.withColumns({"start_month": utc_month("start_time"), "duration_band": band})
+    rows = materialize(banded.select(*ENCOUNTER_KEY, "encounter_id", *stratum))
+    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return (
         rows.withColumn("draw", F.row_number().over(Window.partitionBy(*stratum).orderBy("encounter_id", *VESSELS)))
         .where(F.col("draw") <= per_stratum)
         .join(rows.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum)
-        .select(
-            *rows.columns,
-            "stratum_size",
-            (F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))).alias("weight"),
-        )
+        .select(*rows.columns, "stratum_size", weight.alias("weight"))
     )
 
 

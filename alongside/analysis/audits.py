@@ -132,11 +132,10 @@ def compare_raw_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     return differences(old, new, keys, ["end_time", *POINT_COUNTS]).select(
         *keys,
         "change_kind",
-        *[F.col(f"{state}.end_time").alias(f"{state}_end_time") for state in ("old", "new")],
-        *[
-            sum(F.col(f"{state}.{count}") for count in POINT_COUNTS).alias(f"{state}_points")
-            for state in ("old", "new")
-        ],
+        F.col("old.end_time").alias("old_end_time"),
+        F.col("new.end_time").alias("new_end_time"),
+        sum(F.col("old")[count] for count in POINT_COUNTS).alias("old_points"),
+        sum(F.col("new")[count] for count in POINT_COUNTS).alias("new_points"),
     )
 
 
@@ -156,7 +155,10 @@ def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
         .select(
             *ENCOUNTER_KEY,
             "change_kind",
-            *[F.col(f"{state}.{name}").alias(f"{state}_{name}") for name in compared[:2] for state in ("old", "new")],
+            F.col("old.encounter_id").alias("old_encounter_id"),
+            F.col("new.encounter_id").alias("new_encounter_id"),
+            F.col("old.end_time").alias("old_end_time"),
+            F.col("new.end_time").alias("new_end_time"),
             "id_in_both",
         )
     )

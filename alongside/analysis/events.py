@@ -11,15 +11,14 @@ from alongside.operators.ordered import as_of
 from alongside.schemas import ENCOUNTERS, INT, TEXT, VESSEL_REGISTRY, optional, required, schema_of
 from alongside.sources.scratch import materialize
 
+_COPIED = ("encounter_id", "end_time", "mean_latitude", "mean_longitude", "median_speed_knots")
+
 EVENTS = schema_of(
     required("vessel_id", TEXT, "The vessel that the event concerns."),
     required("other_vessel_id", TEXT, "The vessel that it met."),
     ENCOUNTERS["start_time"],
     required("side", INT, "1 or 2: which vessel of the encounter this is."),
-    *[
-        ENCOUNTERS[name]
-        for name in ("encounter_id", "end_time", "mean_latitude", "mean_longitude", "median_speed_knots")
-    ],
+    *[ENCOUNTERS[name] for name in _COPIED],
     *[VESSEL_REGISTRY[name] for name in ("shipname", "flag", "vessel_class")],
     optional("other_shipname", TEXT, "Name of the other vessel."),
     optional("other_flag", TEXT, "Country code of the other vessel."),
@@ -32,7 +31,9 @@ def to_events(encounters: DataFrame, registry: DataFrame) -> DataFrame:
 
     Of records valid from the same time the highest `record_id` counts. Flags are trimmed and upper-cased.
     """
-    sides = materialize(from_both_sides(encounters).select(EVENTS.names[: EVENTS.names.index("shipname")]))
+    sides = materialize(
+        from_both_sides(encounters).select("vessel_id", "other_vessel_id", "start_time", "side", *_COPIED)
+    )
     flag = F.nullif(F.upper(F.trim("flag")), F.lit(""))
     records = registry.select(
         "vessel_id",
@@ -64,10 +65,8 @@ def rank_carriers(events: DataFrame, top: int = 10, max_knots: float = 2) -> Dat
             F.count_if(F.col("flag") != F.col("other_flag")).alias("foreign_encounters"),
         )
     )
-    ranked = totals.select(
-        "start_month", F.row_number().over(most_time_first).alias("carrier_rank"), *totals.columns[1:]
-    )
-    return ranked.where(F.col("carrier_rank") <= top)
+    rank = F.row_number().over(most_time_first).alias("carrier_rank")
+    return totals.select("start_month", rank, *totals.columns[1:]).where(F.col("carrier_rank") <= top)
 
 
 def cross_tabulate(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from alongside.functions.geo import haversine_km, knots
 from alongside.functions.times import seconds_between
 from alongside.operators.medians import median_by
 from alongside.operators.ordered import with_adjacent, with_hour
+from alongside.operators.positions import MAX_PLAUSIBLE_KNOTS
 from alongside.sources.scratch import materialize
 
 
@@ -55,7 +56,7 @@ def _largest_overlapping(segments: DataFrame) -> DataFrame:
     return blocks.join(rivals.hint("merge"), [*block, "role"]).groupBy("seg_id").agg(F.max("largest").alias("largest"))
 
 
-def find_jumps(fixes: DataFrame, min_km: float = 1, max_knots: float = 50) -> DataFrame:
+def find_jumps(fixes: DataFrame, min_km: float = 1, max_knots: float = MAX_PLAUSIBLE_KNOTS) -> DataFrame:
     """The legs between successive fixes of a segment that no ship could sail.
 
     `is_spike` tells that the next leg is a jump too, which points to one wild position and not a relocation.

@@ -30,11 +30,10 @@ CELL_SKETCHES = schema_of(
 
 def sketch_cells(reports: DataFrame) -> DataFrame:
     """One mergeable summary of the transmitters per 1-degree cell and day."""
+    cell = [F.floor(axis).cast("int").alias(f"{axis}_cell") for axis in ("lat", "lon")]
     return (
         reports.where(F.col("ssvid").isNotNull())
-        .groupBy(
-            utc_day("ts").alias("day"), *[F.floor(axis).cast("int").alias(f"{axis}_cell") for axis in ("lat", "lon")]
-        )
+        .groupBy(utc_day("ts").alias("day"), *cell)
         # The ids are hashed first because the sketch would ignore an empty one.
         .agg(F.count("*").alias("reports"), F.hll_sketch_agg(F.xxhash64("ssvid"), HLL_BITS).alias("sketch"))
     )
@@ -43,12 +42,11 @@ def sketch_cells(reports: DataFrame) -> DataFrame:
 def roll_up_cells(sketches: DataFrame, cell_degrees: Sequence[int] = (1, 30)) -> DataFrame:
     """Estimated distinct transmitters per cell of each size, by day and for 'all' days, from the summaries alone."""
     size = F.col("cell_degrees")
+    cell = [floor_div(F.col(name), size).cast("int").alias(name) for name in ("lat_cell", "lon_cell")]
     return (
         sketches.withColumn("cell_degrees", F.explode(F.lit(list(cell_degrees))))
         .withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-        .groupBy(
-            size, "period", *[floor_div(F.col(cell), size).cast("int").alias(cell) for cell in ("lat_cell", "lon_cell")]
-        )
+        .groupBy(size, "period", *cell)
         .agg(F.sum("reports").alias("reports"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("transmitters"))
     )
 

@@ -29,18 +29,14 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
     modularity = _modularity(graph, total_weight)
     for level in itertools.count():
-        members = graph.where("source = target").select(
-            F.col("source").alias("node"), F.col("source").alias("community"), "degree"
-        )
+        members = graph.where("source = target").selectExpr("source AS node", "source AS community", "degree")
         for move in range(MOVES_PER_LEVEL):
             members = materialize(_move(graph, members, total_weight, seed=level, upwards=move % 2 == 0))
         members = members.drop("degree")
         graph = _with_degrees(_contract(graph, members))
         gain = _modularity(graph, total_weight) - modularity
         if gain > 0:
-            labels = (
-                labels.toDF("member", "node").join(members, "node").select(F.col("member").alias("node"), "community")
-            )
+            labels = labels.toDF("member", "node").join(members, "node").selectExpr("member AS node", "community")
             modularity += gain
         if gain <= min_gain:
             break
@@ -79,9 +75,7 @@ def _move(graph: DataFrame, members: DataFrame, total_weight: float, seed: int,
     option = F.struct(gain.alias("gain"), "is_own", F.xxhash64("community", F.lit(seed)).alias("order"), "community")
     best, own = F.max(option), F.max(F.when(F.col("is_own"), option))
     chosen = F.when((best["order"] > own["order"]) == upwards, best["community"]).otherwise(own["community"])
-    return options.groupBy(F.col("source").alias("node")).agg(
-        chosen.alias("community"), F.max("degree").alias("degree")
-    )
+    return options.groupBy("source").agg(chosen, F.max("degree")).toDF("node", "community", "degree")
 
 
 def _contract(graph: DataFrame, members: DataFrame) -> DataFrame:

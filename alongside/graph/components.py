@@ -42,13 +42,14 @@ def connected_components(edges: DataFrame, locality: Column | None = None) -> Da
     if linking.isEmpty():
         return labels.drop("links")
 
-    root_edges = stars.join(linking, "node").where(F.col("root") != F.col("component"))
-    roots = connected_components(
-        both_directions(root_edges.select("root", "component").distinct().toDF("source", "target"))
-    )
-    return labels.join(roots.toDF("component", "joined"), "component", "left").select(
-        "node", F.coalesce("joined", "component").alias("component")
+    root_edges = (
+        stars.join(linking, "node")
+        .where(F.col("root") != F.col("component"))
+        .selectExpr("root AS source", "component AS target")
+        .distinct()
     )
+    roots = connected_components(both_directions(root_edges)).toDF("component", "joined")
+    return labels.join(roots, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
     Every score is within `tolerance` of the exact one, relative to itself. That holds as soon as no node's
     residual exceeds the same share of the teleport term, which is the test for stopping.
 
-    The walk on an undirected graph has real eigenvalues, so Chebyshev acceleration applies (Golub and Varga,
-    1961). It needs under a third of the steps of plain power iteration.
+    The walk on an undirected graph has real eigenvalues, so each step can carry momentum (second-order
+    Richardson iteration; Golub and Varga, 1961). The error then shrinks by 0.56 a step instead of 0.85.
     """
     arcs = both_directions(materialize(edges))
     nodes = materialize(arcs.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength")))
@@ -33,9 +33,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
     shares = arcs.join(nodes.withColumnRenamed("node", "source"), "source").select(
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("strength")).alias("share")
     )
-    links = materialize(
-        shares.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True)
-    )
+    loops = nodes.selectExpr("node", "node AS target")
+    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
 
     teleport = (1 - damping) / count
     guess = teleport + damping * F.col("strength") / total_strength
@@ -45,9 +44,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
         if step % STEPS_PER_PASS == 0:
             state = materialize(state)
             if state.where(F.abs("residual") > tolerance * teleport).isEmpty():
-                return state.join(nodes, "node").select(
-                    "node", (F.col("before") + F.col("residual")).alias("score"), "strength"
-                )
+                return state.join(nodes, "node").selectExpr("node", "before + residual AS score", "strength")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 

@@ -19,11 +19,8 @@ def trace_contacts(contacts: DataFrame, origins: DataFrame) -> DataFrame:
     from the nodes that the pass before improved. So the earliest chain and the shortest may be different ones.
     """
     arcs = both_directions(materialize(contacts))
-    reached = materialize(
-        origins.toDF("node")
-        .distinct()
-        .withColumns({"since": F.lit(_ALWAYS), "min_hops": F.lit(0), "improved_in": F.lit(0)})
-    )
+    start = {"since": F.lit(_ALWAYS), "min_hops": F.lit(0), "improved_in": F.lit(0)}
+    reached = materialize(origins.toDF("node").distinct().withColumns(start))
     hops = 0
     while not (frontier := reached.where(F.col("improved_in") == hops)).isEmpty():
         hops += 1
@@ -42,6 +39,5 @@ def trace_contacts(contacts: DataFrame, origins: DataFrame) -> DataFrame:
                 earliest["improved_in"].alias("improved_in"),
             )
         )
-    return reached.where(F.col("min_hops") > 0).select(
-        "node", F.timestamp_micros("since").alias("reached_at"), "min_hops"
-    )
+    others = reached.where(F.col("min_hops") > 0)
+    return others.select("node", F.timestamp_micros("since").alias("reached_at"), "min_hops")

@@ -91,6 +91,4 @@ def _surprises(observations: DataFrame) -> DataFrame:
         .select(*counts.columns, (-F.log2(frequency)).alias("bits"))
     )
     averages = bits.groupBy("aspect").agg((F.sum(F.col("bits") * F.col("count")) / F.sum("count")).alias("average"))
-    return bits.join(averages, "aspect").select(
-        "aspect", "context", "value", (F.col("bits") - F.col("average")).alias("surprise")
-    )
+    return bits.join(averages, "aspect").selectExpr("aspect", "context", "value", "bits - average AS surprise")

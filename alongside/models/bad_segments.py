@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import cartesian_km
 from alongside.functions.times import seconds_between
 from alongside.models import write_report
-from alongside.models.forest import apply_forest, as_feature, holdout_split, train_forest
+from alongside.models.forest import apply_forest, as_features, holdout_split, train_forest
 from alongside.operators.positions import known_speed
 from alongside.operators.spatial import AXES, vector_length
 from alongside.sources.scratch import materialize
@@ -37,11 +37,9 @@ def describe_segments(reports: DataFrame) -> DataFrame:
         F.max(F.struct("reports", "first_ts", "last_ts", *AXES)).alias("main"),
     )
     seconds = seconds_between("first_ts", "last_ts")
+    as_they_are = ("reports", "spread_km", "mean_speed", "speed_spread", "incomplete_share", "siblings")
     features = {
-        **{
-            name: F.col(name)
-            for name in ("reports", "spread_km", "mean_speed", "speed_spread", "incomplete_share", "siblings")
-        },
+        **{name: F.col(name) for name in as_they_are},
         "seconds": seconds,
         "mean_interval": F.try_divide(seconds, F.col("reports") - 1),
         "report_share": F.col("reports") / F.col("all_reports"),
@@ -50,9 +48,7 @@ def describe_segments(reports: DataFrame) -> DataFrame:
             seconds_between("main.first_ts", "first_ts"), seconds_between("last_ts", "main.last_ts")
         ),
     }
-    return segments.join(transmitters, "ssvid", "left").select(
-        "seg_id", *[as_feature(value).alias(name) for name, value in features.items()]
-    )
+    return segments.join(transmitters, "ssvid", "left").select("seg_id", *as_features(features))
 
 
 def score_segments(reports: DataFrame, bad_segments: DataFrame, folder: str) -> DataFrame:
@@ -63,30 +59,23 @@ def score_segments(reports: DataFrame, bad_segments: DataFrame, folder: str) ->
     """
     described = describe_segments(reports)
     listed = bad_segments.select("seg_id", F.lit(True).alias("listed")).distinct()
-    segments = materialize(
-        described.join(listed, "seg_id", "left").fillna(False).withColumn("data_split", holdout_split("seg_id"))
-    )
+    labelled = described.join(listed, "seg_id", "left").fillna(False)
+    segments = materialize(labelled.withColumn("data_split", holdout_split("seg_id")))
 
-    path = f"{folder}/model"
-    examples = segments.where("data_split = 'train'").withColumn(
-        "verdict", F.when(F.col("listed"), "bad").otherwise("good")
-    )
+    path, verdict = f"{folder}/model", F.when(F.col("listed"), "bad").otherwise("good")
+    examples = segments.where("data_split = 'train'").withColumn("verdict", verdict)
     trained = train_forest(examples, "seg_id", described.columns[1:], "verdict", path)
-    score = F.coalesce(F.try_element_at("chances", F.lit("bad")), F.lit(0.0))
-    scores = materialize(
-        apply_forest(segments, path if trained else None).select("seg_id", "data_split", "listed", score.alias("score"))
-    )
+    score = F.coalesce(F.try_element_at("chances", F.lit("bad")), F.lit(0.0)).alias("score")
+    judged = apply_forest(segments, path if trained else None)
+    scores = materialize(judged.select("seg_id", "data_split", "listed", score))
 
-    test = scores.where("data_split = 'test'").select(F.col("listed").cast("double").alias("label"), "score")
-    report = (
-        test.agg(
-            F.count_if(F.col("label") == 1).alias("test_listed"), F.count_if(F.col("label") == 0).alias("test_unlisted")
-        )
-        .first()
-        .asDict()
-    )
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    write_report(
-        reports.sparkSession, folder, {**report, "roc_area": evaluator.evaluate(test) if all(report.values()) else None}
-    )
+    write_report(reports.sparkSession, folder, _quality(scores.where("data_split = 'test'")))
     return scores
+
+
+def _quality(test: DataFrame) -> dict:
+    listed, unlisted = test.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    labelled = test.withColumn("label", F.col("listed").cast("double"))
+    roc_area = evaluator.evaluate(labelled) if listed and unlisted else None
+    return {"test_listed": listed, "test_unlisted": unlisted, "roc_area": roc_area}

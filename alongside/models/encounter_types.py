@@ -68,9 +68,8 @@ def _starting_centres(scaled: DataFrame, clusters: int) -> list[list[float]]:
     histogram = sorted(scaled.groupBy(*bins).agg(_centroid(), F.count("*").alias("rows")).collect())
     if len(histogram) <= clusters:
         return [row["centroid"] for row in histogram]
-    points, weights = np.array([row["centroid"] for row in histogram]), np.array(
-        [row["rows"] for row in histogram], dtype=float
-    )
+    points = np.array([row["centroid"] for row in histogram])
+    weights = np.array([row["rows"] for row in histogram], dtype=float)
     random = np.random.default_rng(0)
     return min(_weighted_kmeans(points, weights, clusters, random) for _ in range(RESTARTS))[1]
 

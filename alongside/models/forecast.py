@@ -23,7 +23,7 @@ from alongside.functions.geo import (
 from alongside.functions.times import seconds_between
 from alongside.models import write_report
 from alongside.operators.ordered import with_adjacent
-from alongside.operators.positions import known_speed
+from alongside.operators.positions import MAX_PLAUSIBLE_KNOTS, known_speed
 from alongside.sources.scratch import materialize
 
 # Forecasts reach from ten minutes to an hour ahead.
@@ -53,7 +53,7 @@ def forecast_cases(fixes: DataFrame) -> DataFrame:
         )
     )
     reported, recent = F.col("reported"), F.col("recent")
-    plausible = _length(recent) <= 50 * KM_PER_SECOND_PER_KNOT * horizon
+    plausible = _length(recent) <= MAX_PLAUSIBLE_KNOTS * KM_PER_SECOND_PER_KNOT * horizon
     agree = _length(_sum(recent, _scaled(reported, -1))) <= 0.5 * _length(reported)
     situation = F.concat_ws(
         ", ",
@@ -121,19 +121,17 @@ def backtest_forecast(fixes: DataFrame, cutoff: datetime, folder: str) -> DataFr
     spark, cases = fixes.sparkSession, materialize(forecast_cases(fixes))
     model = fit_forecast(cases.where(F.col("next.ts") < cutoff))
     model.write.parquet(f"{folder}/model")
-    forecasts = apply_forecast(
-        cases.where(F.col("ts") >= cutoff), spark.read.schema(model.schema).parquet(f"{folder}/model")
-    )
+    saved = spark.read.schema(model.schema).parquet(f"{folder}/model")
+    forecasts = apply_forecast(cases.where(F.col("ts") >= cutoff), saved)
     means = [F.avg(F.least(name, F.lit(ERROR_CAP_KM))).alias(f"mean_{name}") for name in ("error_km", "stay_error_km")]
     write_report(spark, folder, forecasts.agg(F.count("*").alias("cases"), *means).first().asDict())
     return forecasts
 
 
 def _with_prediction(cases: DataFrame, model: DataFrame) -> DataFrame:
+    dead_reckoning = {"reported_weight": 1.0, "recent_weight": 0.0}
     # The model has one row for each of at most 4 * 2 * 3 situations.
-    weighted = cases.join(F.broadcast(model), "situation", "left").fillna(
-        {"reported_weight": 1.0, "recent_weight": 0.0}
-    )
+    weighted = cases.join(F.broadcast(model), "situation", "left").fillna(dead_reckoning)
     parts = [_scaled(F.col(guess), F.col(f"{guess}_weight")) for guess in ("reported", "recent")]
     return weighted.withColumn("predicted", _sum(*parts))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -23,9 +23,14 @@ def holdout_split(key: str) -> Column:
     return F.when(F.substring(F.md5(key), 1, 1) <= "3", "test").otherwise("train")
 
 
-def as_feature(value: Column) -> Column:
-    """A finite number, -1 for unknown, without the last digits in which sums depend on the order of rows."""
-    return F.bround(clamp(F.coalesce(F.nanvl(value.cast("double"), F.lit(None)), F.lit(-1.0)), -1e12, 1e12), 6)
+def as_features(values: Mapping[str, Column]) -> list[Column]:
+    """Finite numbers, -1 for unknown, without the last digits in which sums depend on the order of rows."""
+
+    def steady(value: Column) -> Column:
+        known = F.coalesce(F.nanvl(value.cast("double"), F.lit(None)), F.lit(-1.0))
+        return F.rint(clamp(known, -1e12, 1e12) * 1e6) / 1e6
+
+    return [steady(value).alias(name) for name, value in values.items()]
 
 
 def train_forest(examples: DataFrame, key: str, features: Sequence[str], label: str, path: str) -> bool:

@@ -10,29 +10,30 @@ from pyspark.sql import functions as F
 
 from alongside.functions.geo import cartesian_km, knots
 from alongside.models import write_report
-from alongside.models.forest import apply_forest, as_feature, holdout_split, train_forest
-from alongside.operators.positions import known_speed
+from alongside.models.forest import apply_forest, as_features, holdout_split, train_forest
+from alongside.operators.positions import MAX_PLAUSIBLE_KNOTS, known_speed
 from alongside.operators.voyages import with_steps
 from alongside.sources.scratch import materialize
 
 # Borders, in knots, of the bands whose shares make up a vessel's speed profile.
 SPEED_BANDS = (0, 0.5, 2, 3.5, 5, 7, 9, 11, 13, 15, 18, 22, math.inf)
-# A step that implies more than this is a wild position and not a movement.
-MAX_PLAUSIBLE_KNOTS = 50
 
 
 def describe_movement(tracks: DataFrame) -> DataFrame:
     """One row of features per vessel: its speed profile, steadiness, range and rhythm of reporting."""
-    speed, seconds = known_speed(), F.col("step_seconds")
+    speed, seconds, plausible = F.col("speed"), F.col("step_seconds"), F.col("plausible")
+    steps = with_steps(tracks).withColumns(
+        {"speed": known_speed(), "plausible": knots("step_km", seconds) <= MAX_PLAUSIBLE_KNOTS}
+    )
     under_way, cruising = F.when(speed >= 2, speed), F.when(speed >= 6, speed)
-    plausible = knots("step_km", seconds) <= MAX_PLAUSIBLE_KNOTS
     sailed_km = F.sum(F.when(plausible, F.col("step_km")))
     spread_km = F.sqrt(sum(F.var_pop(F.when(plausible, axis)) for axis in cartesian_km()))
+    band_shares = {
+        f"speed_band_{number}": F.try_divide(F.count_if((speed >= low) & (speed < high)), F.count(speed))
+        for number, (low, high) in enumerate(itertools.pairwise(SPEED_BANDS))
+    }
     features = {
-        **{
-            f"speed_band_{number}": F.avg(((speed >= low) & (speed < high)).cast("int"))
-            for number, (low, high) in enumerate(itertools.pairwise(SPEED_BANDS))
-        },
+        **band_shares,
         "mean_speed": F.avg(speed),
         "top_speed": F.max(speed),
         "mean_under_way": F.avg(under_way),
@@ -45,11 +46,7 @@ def describe_movement(tracks: DataFrame) -> DataFrame:
         "log_interval": F.avg(F.log(seconds)),
         "silent_share": F.sum(F.when(seconds >= 3600, seconds).otherwise(0)) / F.sum(seconds),
     }
-    return (
-        with_steps(tracks)
-        .groupBy("vessel_id")
-        .agg(*[as_feature(value).alias(name) for name, value in features.items()])
-    )
+    return steps.groupBy("vessel_id").agg(*as_features(features))
 
 
 def classify_vessels(tracks: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
@@ -63,21 +60,17 @@ def classify_vessels(tracks: DataFrame, registry: DataFrame, folder: str) -> Dat
     split = F.when(F.col("known_class").isNull(), "unlabelled").otherwise(holdout_split("vessel_id"))
     vessels = materialize(movement.join(known, "vessel_id", "left").withColumn("data_split", split))
 
-    path = f"{folder}/model"
-    trained = train_forest(
-        vessels.where("data_split = 'train'"), "vessel_id", movement.columns[1:], "known_class", path
-    )
-    likeliest = F.array_max(F.arrays_zip(F.map_values("chances"), F.map_keys("chances")))
+    path, examples = f"{folder}/model", vessels.where("data_split = 'train'")
+    trained = train_forest(examples, "vessel_id", movement.columns[1:], "known_class", path)
+    confidence = F.array_max(F.map_values("chances"))
+    likeliest = F.map_keys(F.map_filter("chances", lambda _, chance: chance == confidence))[0]
     predictions = materialize(
         apply_forest(vessels, path if trained else None).select(
-            "vessel_id", "data_split", "known_class", likeliest["1"].alias(
-                "predicted_class"
-            ), likeliest["0"].alias("confidence")
+            "vessel_id", "data_split", "known_class", likeliest.alias("predicted_class"), confidence.alias("confidence")
         )
     )
+
     right = (F.col("predicted_class") == F.col("known_class")).cast("int")
-    quality = predictions.where("data_split = 'test'").agg(
-        F.count("*").alias("test_vessels"), F.avg(right).alias("accuracy")
-    )
-    write_report(tracks.sparkSession, folder, quality.first().asDict())
+    tested, accuracy = predictions.where("data_split = 'test'").agg(F.count("*"), F.avg(right)).first()
+    write_report(tracks.sparkSession, folder, {"test_vessels": tested, "accuracy": accuracy})
     return predictions

@@ -18,6 +18,8 @@ from alongside.sources.scratch import materialize
 STATIONARY_KNOTS = 0.35
 # The speed that a transmitter sends when it has none.
 SPEED_NOT_AVAILABLE = 102.3
+# A leg that implies more than this comes from a wild position and not from a movement.
+MAX_PLAUSIBLE_KNOTS = 50
 # No working transmitter sends this many reports in a day, but a stuck clock or a looping relay can.
 FLOOD_REPORTS = 200_000
 

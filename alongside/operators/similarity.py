@@ -18,65 +18,55 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     must then share one of their first few, so the items that nearly everyone has yield no candidates.
     """
     members = materialize(members.select("owner", "item").distinct())
-    # The size and 128 bits of hash stand for a set's contents.
-    fingerprint = F.struct(
-        F.count("*").alias("size"),
-        *[F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash_{seed}") for seed in (1, 2)],
-    )
-    sets = members.groupBy("owner").agg(fingerprint.alias("contents")).where(F.col("contents.size") >= min_size)
-    owners = materialize(
-        sets.join(sets.groupBy("contents").agg(F.min("owner").alias("set")), "contents").select(
-            "owner", "set", "contents.size"
-        )
-    )
-    distinct_sets = owners.where(F.col("owner") == F.col("set"))
+    owners = materialize(_name_sets(members, min_size))
+    distinct_sets = owners.where(F.col("owner") == F.col("set_id"))
 
-    items = members.join(distinct_sets, "owner").drop("owner")
-    rarest_first = Window.partitionBy("set").orderBy("count", "item")
-    ranked = materialize(
-        items.join(items.groupBy("item").count(), "item")
-        .select("item", "set", "size", (F.col("size") - F.row_number().over(rarest_first) + 1).alias("remaining"))
-    )
-    identical = distinct_sets.select(
-        "set", F.col("set").alias("other_set"), F.col("size").alias("shared"), F.lit(1.0).alias("similarity")
-    )
+    items = members.join(distinct_sets, "owner")
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "item"))
+    remaining = (F.col("size") - place + 1).alias("remaining")
+    ranked = materialize(items.join(items.groupBy("item").count(), "item").select("item", "set_id", "size", remaining))
+
+    identical = distinct_sets.selectExpr("set_id", "set_id AS other_set", "size AS shared", "1D AS similarity")
     return (
         _verified(_candidates(ranked, threshold), ranked, threshold)
         .unionByName(identical)
-        .join(owners.select("set", "owner"), "set")
-        .join(owners.select(F.col("set").alias("other_set"), F.col("owner").alias("other_owner")), "other_set")
-        .where((F.col("set") != F.col("other_set")) | (F.col("owner") < F.col("other_owner")))
-        .select(
-            F.least("owner", "other_owner").alias("owner_1"),
-            F.greatest("owner", "other_owner").alias("owner_2"),
-            "shared",
-            "similarity",
-        )
+        .join(owners.select("set_id", "owner"), "set_id")
+        .join(owners.selectExpr("set_id AS other_set", "owner AS other_owner"), "other_set")
+        .where((F.col("set_id") != F.col("other_set")) | (F.col("owner") < F.col("other_owner")))
+        .select(F.least("owner", "other_owner"), F.greatest("owner", "other_owner"), "shared", "similarity")
+        .toDF("owner_1", "owner_2", "shared", "similarity")
     )
 
 
+def _name_sets(members: DataFrame, min_size: int) -> DataFrame:
+    """(owner, set_id, size), where `set_id` is the least owner of the same items, going by 128 bits of hash."""
+    hashes = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)])
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), hashes.alias("hashes"))
+    names = sets.where(F.col("size") >= min_size).groupBy("size", "hashes").agg(F.min("owner").alias("set_id"))
+    return sets.join(names, ["size", "hashes"]).select("owner", "set_id", "size")
+
+
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a set and a larger one that have enough items `remaining` from a shared one on to be similar."""
     size, other_size = F.col("size"), F.col("other_size")
     share_needed = threshold / (1 + threshold)
     smaller = ranked.where(_at_least("remaining", 2 * share_needed * size))
-    larger = ranked.where(_at_least("remaining", threshold * size)).toDF(
-        "item", "other_set", "other_size", "other_remaining"
-    )
+    others = ranked.toDF("item", "other_set", "other_size", "other_remaining")
+    larger = others.where(_at_least("other_remaining", threshold * other_size))
     return (
         smaller.join(larger, "item")
-        .where((size < other_size) | ((size == other_size) & (F.col("set") < F.col("other_set"))))
+        .where((size < other_size) | ((size == other_size) & (F.col("set_id") < F.col("other_set"))))
         .where(_at_least(F.least("remaining", "other_remaining"), share_needed * (size + other_size)))
-        .select("set", "other_set", (size + other_size).alias("both_sizes"))
+        .select("set_id", "other_set", (size + other_size).alias("both_sizes"))
         .distinct()
     )
 
 
 def _verified(candidates: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
     return (
-        candidates.join(ranked.select("set", "item"), "set")
-        .join(ranked.select(F.col("set").alias("other_set"), "item"), ["other_set", "item"])
-        .groupBy("set", "other_set", "both_sizes")
+        candidates.join(ranked.select("set_id", "item"), "set_id")
+        .join(ranked.select(F.col("set_id").alias("other_set"), "item"), ["other_set", "item"])
+        .groupBy("set_id", "other_set", "both_sizes")
         .agg(F.count("*").alias("shared"))
         .withColumn("similarity", F.col("shared") / (F.col("both_sizes") - F.col("shared")))
         .where(F.col("similarity") >= threshold)

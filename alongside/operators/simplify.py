@@ -113,12 +113,8 @@ def _refine(keep: np.ndarray, time: np.ndarray, lat: np.ndarray, lon: np.ndarray
         share = (time[undecided] - time[first]) / (time[last] - time[first])
         eastwards = lon[last] - lon[first]
         eastwards -= 360 * np.sign(eastwards) * (np.abs(eastwards) > 180)
-        error = _haversine_km(
-            lat[undecided],
-            lon[undecided],
-            lat[first] + share * (lat[last] - lat[first]),
-            lon[first] + share * eastwards,
-        )
+        expected = lat[first] + share * (lat[last] - lat[first]), lon[first] + share * eastwards
+        error = _haversine_km(lat[undecided], lon[undecided], *expected)
 
         opens = np.diff(first, prepend=-1) != 0
         span, offsets = np.cumsum(opens) - 1, np.flatnonzero(opens)

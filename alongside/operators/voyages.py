@@ -87,9 +87,8 @@ def loitering(
         .groupBy("vessel_id", *CLOCK_HOUR, "ts", "lat", "lon", "speed")
         .agg(F.when((F.col("speed") < max_knots) & clear_of_ports, True).alias("idle"))
     )
-    sums = {
-        "lat": F.col("lat"), "sin": F.sin(F.radians("lon")), "cos": F.cos(F.radians("lon")), "speed": F.col("speed")
-    }
+    angle = F.radians("lon")
+    sums = {"lat": F.col("lat"), "sin": F.sin(angle), "cos": F.cos(angle), "speed": F.col("speed")}
     return (
         stretches(rows, "vessel_id", "idle", sums, break_after=max_pause_minutes * MINUTE)
         .where(micros_between("start_time", "end_time") >= min_minutes * MINUTE)
@@ -160,9 +159,8 @@ def shared_silences(gaps: DataFrame, radius_km: float = 10, min_minutes: float =
             haversine_km("off_lat", "off_lon", "near_off_lat", "near_off_lon").alias("off_distance_km"),
             haversine_km("on_lat", "on_lon", "near_on_lat", "near_on_lon").alias("on_distance_km"),
         )
-        .where(
-            (F.col("overlap_minutes") >= min_minutes) & (F.greatest("off_distance_km", "on_distance_km") <= radius_km)
-        )
+        .where(F.col("overlap_minutes") >= min_minutes)
+        .where(F.greatest("off_distance_km", "on_distance_km") <= radius_km)
     )
 
 

@@ -52,9 +52,8 @@ def encounter_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each encounter is and mainly why, to order an analyst's queue."""
-    return score_anomalies(
-        to_events(inputs.encounters(spark, data_dir), inputs.load(spark, data_dir, "vessel_registry"))
-    )
+    registry = inputs.load(spark, data_dir, "vessel_registry")
+    return score_anomalies(to_events(inputs.encounters(spark, data_dir), registry))
 
 
 def segment_stitching(spark: SparkSession, data_dir: str) -> DataFrame:

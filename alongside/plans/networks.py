@@ -51,9 +51,7 @@ def watchlist_contact_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     meetings = between_two_vessels(inputs.encounters(spark, data_dir))
-    return meetings.select(
-        F.col("vessel_1_id").alias("source"), F.col("vessel_2_id").alias("target"), "start_time", "end_time"
-    )
+    return meetings.selectExpr("vessel_1_id AS source", "vessel_2_id AS target", "start_time", "end_time")
 
 
 def _edges(spark: SparkSession, data_dir: str, weight: Column) -> DataFrame:

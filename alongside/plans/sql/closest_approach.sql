@@ -11,7 +11,8 @@ relative AS (
         b.dx - a.dx AS vx, b.dy - a.dy AS vy, b.dz - a.dz AS vz,
         -(px * vx + py * vy + pz * vz) / nullif(vx * vx + vy * vy + vz * vz, 0) AS share
     FROM steps a JOIN steps b ON a.ts = b.ts AND a.seg_id < b.seg_id AND abs(a.z - b.z) < 21)
-SELECT ts, seg_id_1, seg_id_2, sqrt((px + share * vx) ** 2 + (py + share * vy) ** 2 + (pz + share * vz) ** 2) AS closest_km,
+SELECT ts, seg_id_1, seg_id_2, sqrt((px + share * vx) ** 2 + (py + share * vy) ** 2 + (pz + share * vz) ** 2)
+    AS closest_km,
     600 * share AS seconds_after
 FROM relative
 WHERE share BETWEEN 0 AND 1 AND closest_km <= 0.5

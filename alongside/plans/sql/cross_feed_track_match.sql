@@ -9,4 +9,5 @@ best AS (
     WINDOW w AS (PARTITION BY vms_seg_id ORDER BY points DESC, ais_seg_id) QUALIFY row_number() OVER w = 1)
 SELECT vms_seg_id, grid_points, ais_seg_id, coalesce(points, 0) AS close_points, mean_distance_km,
     coalesce(next_points, 0) AS runner_up_points
-FROM (SELECT seg_id AS vms_seg_id, count(*) AS grid_points FROM monitored GROUP BY ALL) LEFT JOIN best USING (vms_seg_id)
+FROM (
+    SELECT seg_id AS vms_seg_id, count(*) AS grid_points FROM monitored GROUP BY ALL) LEFT JOIN best USING (vms_seg_id)

@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT line_id, if(json_valid(payload) AND NOT regexp_matches(payload, '[:,\[]\s*-?(NaN|Infinity)|,\s*[]}]'), payload, NULL)::JSON AS line
+    SELECT line_id, if(json_valid(payload) AND NOT regexp_matches(payload, '[:,\[]\s*-?(NaN|Infinity)|,\s*[]}]'),
+        payload, NULL)::JSON AS line
     FROM position_lines),
 shaped AS (
     SELECT *, CASE

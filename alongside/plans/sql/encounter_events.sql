@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT *, unnest([1, 2]) AS side, unnest([vessel_1_id, vessel_2_id]) AS own_id, unnest([vessel_2_id, vessel_1_id]) AS other_id
+    SELECT *, unnest([1, 2]) AS side, unnest([vessel_1_id, vessel_2_id]) AS own_id,
+        unnest([vessel_2_id, vessel_1_id]) AS other_id
     FROM ($merge_encounters)),
 records AS (
     SELECT DISTINCT ON (vessel_id, valid_from) * REPLACE (nullif(upper(trim(flag, ' ')), '') AS flag)

@@ -8,7 +8,9 @@ instants AS (
     WHERE ts BETWEEN start_time AND end_time
     UNION ALL
     SELECT vessel_1_id, vessel_2_id, start_time, side, unnest([start_time, end_time]), NULL FROM sides)
-SELECT vessel_1_id, vessel_2_id, start_time, side, count(speed) AS fixes, avg(speed) AS mean_speed, max(speed) AS max_speed,
+SELECT vessel_1_id, vessel_2_id, start_time, side, count(speed) AS fixes, avg(speed) AS mean_speed,
+    max(speed) AS max_speed,
     max(seconds_from(previous_ts, ts)) AS longest_silence_seconds
-FROM (SELECT *, lag(ts) OVER (PARTITION BY vessel_1_id, vessel_2_id, start_time, side ORDER BY ts) AS previous_ts FROM instants)
+FROM (SELECT *, lag(ts) OVER (PARTITION BY vessel_1_id, vessel_2_id, start_time, side ORDER BY ts) AS previous_ts
+FROM instants)
 GROUP BY ALL

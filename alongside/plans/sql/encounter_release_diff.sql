@@ -7,4 +7,5 @@ SELECT vessel_1_id, vessel_2_id, start_time,
         IN (SELECT encounter_id FROM before INTERSECT SELECT encounter_id FROM after) AS id_in_both
 FROM before a FULL JOIN after b USING (vessel_1_id, vessel_2_id, start_time)
 WHERE (a.end_time, a.vessel_1_seg_ids, a.vessel_2_seg_ids, a.vessel_1_point_count, a.vessel_2_point_count)
-    IS DISTINCT FROM (b.end_time, b.vessel_1_seg_ids, b.vessel_2_seg_ids, b.vessel_1_point_count, b.vessel_2_point_count)
+    IS DISTINCT FROM (b.end_time, b.vessel_1_seg_ids, b.vessel_2_seg_ids, b.vessel_1_point_count,
+    b.vessel_2_point_count)

@@ -5,5 +5,6 @@ WITH dimensions AS (
 SELECT dimension, own_value, other_value, count(*) AS event_count, count(DISTINCT vessel_id) AS vessels,
     sum(length)::BIGINT AS total_minutes
 FROM dimensions,
-    unnest([coalesce(own, '(unknown)'), '(all)']) a(own_value), unnest([coalesce(other, '(unknown)'), '(all)']) b(other_value)
+    unnest([coalesce(own, '(unknown)'), '(all)']) a(own_value),
+    unnest([coalesce(other, '(unknown)'), '(all)']) b(other_value)
 GROUP BY ALL

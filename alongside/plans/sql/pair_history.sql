@@ -1,4 +1,5 @@
-SELECT vessel_1_id, vessel_2_id, count(*) AS encounters, sum(minutes_from(start_time, end_time))::BIGINT AS total_minutes,
+SELECT vessel_1_id, vessel_2_id, count(*) AS encounters,
+    sum(minutes_from(start_time, end_time))::BIGINT AS total_minutes,
     min(start_time) AS first_start, max(end_time) AS last_end,
     count(DISTINCT date_trunc('month', utc(start_time))) AS active_months,
     median(seconds_from(previous_end, start_time) / 3600) AS median_pause_hours

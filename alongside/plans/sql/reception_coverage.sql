@@ -1,5 +1,6 @@
 WITH reports AS (
-    SELECT floor(lat)::INTEGER AS lat_cell, floor(lon)::INTEGER AS lon_cell, seg_id, seconds_from(ts, received_at) AS delay,
+    SELECT floor(lat)::INTEGER AS lat_cell, floor(lon)::INTEGER AS lon_cell, seg_id,
+        seconds_from(ts, received_at) AS delay,
         unnest([coalesce(receiver_type, '(unknown)'), '(all)']) AS receiver
     FROM ($clean_positions))
 SELECT lat_cell, lon_cell, receiver, count(*) AS reports, count(DISTINCT seg_id) AS segments,

@@ -69,9 +69,8 @@ def test_epoch_seconds_keep_every_microsecond(spark):
     moments = [
         datetime(year, 5, 5, 5, 5, 5, micros, UTC) for year in (1960, 2024, 2099) for micros in range(1, 10**6, 9973)
     ]
-    assert evaluate(
-        spark, times.from_epoch_seconds(times.to_epoch_seconds("ts")), "ts timestamp", zip(moments)
-    ) == moments
+    there_and_back = times.from_epoch_seconds(times.to_epoch_seconds("ts"))
+    assert evaluate(spark, there_and_back, "ts timestamp", zip(moments)) == moments
 
 
 def test_a_point_shares_one_block_with_a_range_exactly_when_it_is_inside(spark):

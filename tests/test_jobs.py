@@ -170,7 +170,6 @@ def test_the_latest_change_wins_and_applying_it_again_changes_nothing(spark, tmp
     expected = [
         ("a", "ais", "1", "X"), ("a", "vms", "1", "V"), *[("c", "ais", None, None)] * 2, ("new", "ais", None, "N")
     ]
-    assert tuples(
-        update_segment_map(spark, str(tmp_path), changes, frame(spark, initial, schemas.SEGMENT_INFO)).read()
-    ) == expected
+    table = update_segment_map(spark, str(tmp_path), changes, frame(spark, initial, schemas.SEGMENT_INFO))
+    assert tuples(table.read()) == expected
     assert tuples(update_segment_map(spark, str(tmp_path), changes).read()) == expected

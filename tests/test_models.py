@@ -79,9 +79,8 @@ def test_without_bad_segments_all_scores_are_zero(spark, tmp_path):
     reports = reports_frame(
         spark, [row for seg_id in "abcd" for row in moored(seg_id, at(), 0, ssvid=None, speed=None)]
     )
-    assert tuples(
-        score_segments(reports, frame(spark, [], schemas.BAD_SEGMENTS), str(tmp_path)), "score"
-    ) == [(0.0,)] * 4
+    scores = score_segments(reports, frame(spark, [], schemas.BAD_SEGMENTS), str(tmp_path))
+    assert tuples(scores, "score") == [(0.0,)] * 4
 
 
 def test_forecasts_halve_the_error_of_staying_put(spark, large, tmp_path):
@@ -200,13 +199,8 @@ def test_two_ships_with_one_transmitter_id_get_separate_chains(spark):
     vessels, bad = frame(spark, [("north 3", "N")], schemas.SEGMENT_MAP), frame(
         spark, [("stray",)], schemas.BAD_SEGMENTS
     )
-    assert tuples(
-        stitch_segments(reports_frame(spark, rows), vessels, bad),
-        "seg_id",
-        "previous_seg_id",
-        "chain_id",
-        "inferred_vessel_id",
-    ) == [
+    chains = stitch_segments(reports_frame(spark, rows), vessels, bad)
+    assert tuples(chains, "seg_id", "previous_seg_id", "chain_id", "inferred_vessel_id") == [
         ("north 1", None, "north 1", "N"),
         ("north 2", "north 1", "north 1", "N"),
         ("north 3", "north 2", "north 1", "N"),

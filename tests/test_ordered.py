@@ -66,16 +66,15 @@ def test_as_of_takes_the_nearest_record_on_one_side(spark, forward):
     draw, sign = random.Random(8), -1 if forward else 1
     known = [(key, draw.randrange(0, 400, 8), number) for number, key in enumerate("aab" * 12)]
     asked = [(key, hour) for key in "abc" for hour in range(-20, 420, 4)]
-    nearest = {
-        (key, hour): max(
-            [(sign * h, n) for k, h, n in known if k == key and sign * h <= sign * hour], default=(0, None)
-        )[1]
-        for key, hour in asked
-    }
+
+    def nearest(key, hour):
+        on_that_side = [(sign * h, number) for k, h, number in known if k == key and sign * h <= sign * hour]
+        return max(on_that_side)[1] if on_that_side else None
+
     moments = frame(spark, [(key, at(hours=hour)) for key, hour in asked * 2], "key string, ts timestamp")
     answers = frame(spark, [(key, at(hours=hour), n) for key, hour, n in known], "key string, ts timestamp, record int")
     assert tuples(as_of(moments, answers, "key", forward=forward)) == [
-        (key, at(hours=hour), n) for (key, hour), n in nearest.items()
+        (key, at(hours=hour), nearest(key, hour)) for key, hour in asked
     ]
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 from datetime import UTC, date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from alongside.operators.lines import decode_positions
 from alongside.schemas import RAW_ENCOUNTERS, SchemaError
 from alongside.sources import readers
 from alongside.sources.json_lines import FORMS, read_json_lines, write_json_lines
-from alongside.sources.scratch import materialize, shared_folder
+from alongside.sources.scratch import materialize, scratch_scope, shared_folder
 from alongside.sources.shards import consolidate_day_shards, read_day_shards, write_day_shards
 from alongside.sources.table import MonthlyTable
 from tests.support import at, frame, raw_row, records, report, reports_frame, tuples
@@ -72,6 +73,14 @@ def test_the_slower_of_two_writers_fails(spark, table, tmp_path):
     assert stored_days(spark, tmp_path) == [7]
 
 
+def test_compacting_gathers_scattered_partitions_and_keeps_all_rows(spark, table, tmp_path):
+    for _ in range(2):
+        table.append(raw_frame(spark, 2))
+    table.compact(max_folders=2)
+    assert len(table.read(["2024-03"]).inputFiles()) == 1
+    assert stored_days(spark, tmp_path) == [-40, 0, 0, 1, 2, 2, 2]
+
+
 def test_reading_a_range_opens_only_its_months(spark, table):
     rows = readers.read_raw_encounters(spark, table.path, Days.single(LEAP_DAY))
     assert tuples(rows, "start_time") == [(at(days=1),)]
@@ -128,6 +137,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_frees_only_what_was_stored_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(Path(urlparse(file).path).exists() for file in inside)
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("form", FORMS)
 def test_json_lines_lose_nothing(spark, tmp_path, form):
     numbers = {"start_lat": -0.0, "start_lon": 5e-324, "end_lat": 0.1 + 0.2, "end_lon": -1.7976931348623157e308}

@@ -115,9 +115,8 @@ def test_nested_neighbours_are_nearest_first(spark, awkward_places, any_crowd_si
 
 def test_nearest_neighbours_are_exact_in_and_around_a_crowd(spark):
     draw = random.Random(4)
-    outskirts, harbour, one_spot = scatter(draw, 150, 60, 180, km=4), scatter(
-        draw, 500, 60, 180, km=0.2
-    ), [(60.001, 179.999)] * 300
+    outskirts, harbour = scatter(draw, 150, 60, 180, km=4), scatter(draw, 500, 60, 180, km=0.2)
+    one_spot = [(60.001, 179.999)] * 300
     places = named(draw.sample(outskirts + harbour + one_spot, 950))
     neighbors = nearest_neighbors(points_frame(spark, places), 0.5, 5)
     expected = [(a, rank, b) for a, others in within(places, 0.5).items() for rank, (_, b) in enumerate(others[:5], 1)]
@@ -149,9 +148,8 @@ def test_rafts_are_the_chains_of_close_segments(spark, awkward_places, any_crowd
         for raft, members in sorted(rafts.items())
         if len(members) >= 3
     ]
-    assert tuples(
-        find_rafts(points_frame(spark, awkward_places).union(points_frame(spark, awkward_places, 10)))
-    ) == expected
+    two_instants = points_frame(spark, awkward_places).union(points_frame(spark, awkward_places, 10))
+    assert tuples(find_rafts(two_instants)) == expected
 
 
 def test_hotspots_follow_the_definition_of_density_clusters(spark, awkward_places):
