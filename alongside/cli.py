@@ -25,6 +25,7 @@ from alongside.plans.catalog import QUERIES
 from alongside.session import build_session
 from alongside.sources.readers import read
 from alongside.sources.shards import consolidate_day_shards
+from alongside.sources.table import MonthlyTable
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +85,9 @@ def build_parser() -> ArgumentParser:
     sparsify.add_argument("--threshold", type=float, default=0.5, help="cells above this are masked")
     sparsify.add_argument("--invert", action="store_true", help="mask the cells at or below the threshold instead")
 
+    import_raw = command("import-raw", _import_raw, _target_option)
+    import_raw.add_argument("--source", required=True, help="location of existing raw encounters")
+
     consolidate = command("consolidate", _consolidate, _range_options, _target_option)
     consolidate.add_argument("--shards", required=True, help="folder that holds the shards")
     consolidate.add_argument("--prefix", default="raw_", help="start of the shards' names, before yyyyMMdd")
@@ -225,6 +229,14 @@ def _sparsify(spark: SparkSession, options: Namespace) -> None:
     write_mask(read(spark, options.strips, schemas.RASTER_STRIPS), threshold, options.target)
 
 
+def _import_raw(spark: SparkSession, options: Namespace) -> None:
+    """Start a raw table that detection can maintain from raw encounters kept elsewhere."""
+    table = MonthlyTable(spark, options.target, schemas.RAW_ENCOUNTERS)
+    if table.exists:
+        raise FileExistsError(f"there is a table at {options.target} already")
+    table.overwrite(read(spark, options.source, table.schema), {"sources": {"raw_encounters": options.source}})
+
+
 def _consolidate(spark: SparkSession, options: Namespace) -> None:
     """Bring day shards of raw encounters into a monthly table."""
     consolidate_day_shards(

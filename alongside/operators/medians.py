@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alongside.functions import ColumnOrName
+from alongside.sources.scratch import materialize
 
-# Resolution of the histogram that locates a median: bands are about 0.4% wide.
+# The first histogram has bands about 0.4% wide. Further ones cut what is left into equal bands.
 BANDS_PER_LOG_UNIT = 256
+EQUAL_BANDS = 4096
 
 
 def middle_of(ranked: ColumnOrName) -> Column:
@@ -19,33 +21,54 @@ def middle_of(ranked: ColumnOrName) -> Column:
     return (F.get(ranked, F.shiftright(size - 1, 1)) + F.get(ranked, F.shiftright(size, 1))) / 2
 
 
-def median_by(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def median_by(counts: DataFrame, keys: Sequence[str], value: str, max_ranked: int = 200_000) -> DataFrame:
     """The `median` of `value` per group, for groups of any size; each row stands for `count` values.
 
-    Spark's own median gathers a group's distinct values in one task. Here a logarithmic histogram first
-    finds the band that holds the middle, and only the values of that band are ranked.
+    Spark's own median gathers a group's distinct values in one task. Here histograms narrow each group down
+    to the band that holds its middle, until at most `max_ranked` distinct values are left to be ranked.
     """
     number = F.col(value)
+    rows = counts.where(number.isNotNull()).select(*keys, value, "count", F.lit(0).alias("lead"))
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
-    banded = counts.where(number.isNotNull()).withColumn("band", band)
-    group = Window.partitionBy(*keys)
-    holds_middle = (2 * F.col("below") <= F.col("total")) & (2 * (F.col("below") + F.col("n")) >= F.col("total"))
-
-    middle_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("count").alias("n"))
-        .withColumn("below", F.sum("n").over(group.orderBy("band")) - F.col("n"))
-        .withColumn("total", F.sum("n").over(group))
-        .where(holds_middle)
-        .drop("n")
+    while True:
+        rows = materialize(_middle_band(rows.withColumn("band", band), keys, value))
+        ranges = rows.groupBy(*keys).agg(
+            F.min(value).alias("min"), F.max(value).alias("max"), F.count("*").alias("left")
+        )
+        if ranges.where(F.col("left") > max(max_ranked, 2)).isEmpty():
+            break
+        rows = rows.join(ranges, list(keys))
+        band = F.coalesce(F.width_bucket(value, "min", "max", EQUAL_BANDS), F.lit(0))
+    middle = _at_middle(rows, keys, value)
+    return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+
+
+def _middle_band(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The counts of each group's values in the `band` that holds its middle.
+
+    `lead` is how many more of the group's values have been left out below than above. If the middle falls
+    between two bands, only the value on either side of it remains, once.
+    """
+    histogram = rows.groupBy(*keys, "lead", "band").agg(
+        F.sum("count").alias("count"), F.min(value).alias("least"), F.max(value).alias("greatest")
+    )
+    lead, count = F.col("lead"), F.col("count")
+    only = F.when(lead == count, F.col("least")).when(lead == -count, F.col("greatest"))
+    bands = _at_middle(histogram, keys, "band").select(
+        *keys, "band", only.alias("only"), F.when(only.isNull(), lead).otherwise(0).alias("lead")
     )
-    in_band = Window.partitionBy(*keys, "band").orderBy(value)
     return (
-        banded.join(middle_bands, [*keys, "band"])
-        .groupBy(*keys, "band", "below", "total", value)
-        .agg(F.sum("count").alias("n"))
-        .withColumn("below", F.col("below") + F.sum("n").over(in_band) - F.col("n"))
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+        rows.drop("lead")
+        .join(bands, [*keys, "band"])
+        .where(F.col("only").isNull() | (F.col("only") == F.col(value)))
+        .groupBy(*keys, value, "lead")
+        .agg(F.when(F.count("only") > 0, 1).otherwise(F.sum("count")).alias("count"))
     )
+
+
+def _at_middle(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The one or two rows of each group that reach its middle, with the other rows added to their `lead`."""
+    group = Window.partitionBy(*keys)
+    so_far, total = F.sum("count").over(group.orderBy(order)), F.sum("count").over(group)
+    below, above = so_far - F.col("count"), total - so_far
+    return counts.withColumn("lead", F.col("lead") + below - above).where(F.abs("lead") <= F.col("count"))

@@ -96,6 +96,8 @@ class Table:
 
     def replace(self, partitions: Iterable[str], rows: DataFrame | None, properties: Mapping | None = None) -> None:
         """In one step, drop `partitions`, add `rows` wherever they belong and update the properties."""
+        if not self.exists and set(files.names_in(self.spark, self.path)) - {"data", "_versions"}:
+            raise FileExistsError(f"{self.path} holds other files, which a new table there would hide")
         dropped = set(partitions)
         folders = {name: list(paths) for name, paths in self._state["folders"].items() if name not in dropped}
         if folders:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alongside.functions.times import HOUR, SECOND, micros_between, to_millisecond
 from alongside.operators.positions import usable_reports
+from alongside.session import setting
 from alongside.sources import files
 from alongside.sources.scratch import materialize, scratch_scope
 from alongside.sources.table import Table
@@ -88,16 +89,22 @@ class StreamJob(ABC):
     def store(self, batch: Batch) -> None:
         """Bring the tables up to date with one non-empty batch of the output of `transform`."""
 
-    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
-        """Start on streaming DataFrames. Without a `trigger`, the query stops once it has caught up."""
-        return (
+    def start(self, *feeds: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start on streaming DataFrames. Without a `trigger`, the query stops once it has caught up.
+
+        `state_partitions` is fixed by the first start, and defaults to the session's shuffle partitions.
+        """
+        writer = (
             self.transform(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._receive)
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        if state_partitions is None:
+            return writer.start()
+        with setting(self.spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+            return writer.start()
 
     def close(self) -> None:
         """Write what is still held back. Call it once the feeds have ended for good and the query has stopped."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -77,31 +77,6 @@ def meeting(vessel_1: str, vessel_2: str, start: datetime, minutes: int, **more)
     return raw_row(vessel_1, vessel_2, start, minutes, **{**sides, **more})
 
 
-def distance_km(lat_1: float, lon_1: float, lat_2: float, lon_2: float) -> float:
-    """Great-circle distance by way of the chord, which is not how the library computes it."""
-    ends = [
-        (math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi))
-        for phi, lam in ((math.radians(lat_1), math.radians(lon_1)), (math.radians(lat_2), math.radians(lon_2)))
-    ]
-    return 2 * 6371 * math.asin(min(1.0, math.dist(*ends) / 2))
-
-
-def components_of(edges: Iterable[tuple[Hashable, Hashable]]) -> dict:
-    """Each node's least connected node, by flooding."""
-    neighbors = {}
-    for source, target in edges:
-        neighbors.setdefault(source, []).append(target)
-        neighbors.setdefault(target, []).append(source)
-    labels = {}
-    for origin in sorted(neighbors):
-        pending = [origin]
-        while pending:
-            if (node := pending.pop()) not in labels:
-                labels[node] = origin
-                pending += neighbors[node]
-    return labels
-
-
 def open_data_set(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

@@ -11,7 +11,8 @@ from alongside.days import Days
 from alongside.functions import geo, times
 from alongside.functions.blocks import blocks_around, blocks_tiling
 from alongside.functions.ids import encounter_id
-from tests.support import at, distance_km, frame, records
+from tests.definitions import distance_km
+from tests.support import at, frame, records
 
 
 def evaluate(spark, expression, schema, rows):

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from alongside.graph.communities import find_communities
@@ -15,7 +13,8 @@ from alongside.graph.cores import core_numbers, count_triangles
 from alongside.graph.pagerank import pagerank
 from alongside.graph.reach import trace_contacts
 from alongside.session import setting
-from tests.support import at, components_of, frame, tuples
+from tests.definitions import components_of, cores_of, louvain, modularity_of, pagerank_of, triangles_of
+from tests.support import at, frame, tuples
 
 EDGES = "source long, target long, weight long"
 
@@ -33,15 +32,6 @@ def edges():
     return [(a, b, draw.randint(1, 5)) for a, b in pairs]
 
 
-@pytest.fixture(scope="module")
-def neighbors(edges):
-    adjacent = defaultdict(set)
-    for a, b, _ in edges:
-        adjacent[a].add(b)
-        adjacent[b].add(a)
-    return dict(sorted(adjacent.items()))
-
-
 def test_components_are_found_when_no_task_sees_a_whole_one(spark, edges):
     pairs = (
         [(f"ñ{a}", f"ñ{b}") for a, b, _ in edges] + [(f"p{n:03d}", f"p{n + 1:03d}") for n in range(300)] + [("", "")]
@@ -51,50 +41,24 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark, edges):
     assert found == sorted(components_of(pairs).items())
 
 
-def test_pagerank_solves_its_equations(spark, edges, neighbors):
-    place = {node: number for number, node in enumerate(neighbors)}
-    weights = np.zeros((len(place), len(place)))
-    for a, b, weight in edges:
-        weights[place[a], place[b]] = weights[place[b], place[a]] = weight
-    exact = np.linalg.solve(
-        np.eye(len(place)) - 0.85 * weights / weights.sum(axis=0), np.full(len(place), 0.15 / len(place))
-    )
-    nodes, scores, strengths = zip(*tuples(pagerank(frame(spark, edges, EDGES))))
-    assert (list(nodes), list(strengths)) == (list(place), list(weights.sum(axis=0)))
-    assert scores == pytest.approx(exact, rel=1e-3)
-
+def test_pagerank_solves_its_equations(spark, edges):
+    scores = dict(tuples(pagerank(frame(spark, edges, EDGES)), "node", "score"))
+    assert scores == pytest.approx(pagerank_of(edges), rel=1e-3)
 
-def test_core_numbers_equal_those_from_peeling(spark, edges, neighbors):
-    left, cores, level = set(neighbors), {}, 0
-    while left:
-        degree, node = min((len(neighbors[node] & left), node) for node in left)
-        cores[node] = level = max(level, degree)
-        left.remove(node)
-    assert dict(tuples(core_numbers(frame(spark, edges, EDGES)))) == cores
 
+def test_core_numbers_equal_those_from_peeling(spark, edges):
+    assert dict(tuples(core_numbers(frame(spark, edges, EDGES)))) == cores_of(edges)
 
-def test_triangles_are_the_linked_pairs_of_neighbours(spark, edges, neighbors):
-    counts = {
-        node: sum(b in neighbors[a] for a, b in itertools.combinations(around, 2)) for node, around in neighbors.items()
-    }
-    assert dict(tuples(count_triangles(frame(spark, edges, EDGES)))) == {node: n for node, n in counts.items() if n}
 
+def test_triangles_are_the_linked_pairs_of_neighbours(spark, edges):
+    assert tuples(count_triangles(frame(spark, edges, EDGES))) == [row for row in triangles_of(edges).items() if row[1]]
 
-def test_communities_are_as_good_as_the_planted_ones_and_repeatable(spark, edges, neighbors):
-    def modularity(community):
-        total, volumes = sum(weight for *_, weight in edges), Counter()
-        for a, b, weight in edges:
-            volumes[community[a]] += weight
-            volumes[community[b]] += weight
-        inside = sum(weight for a, b, weight in edges if community[a] == community[b])
-        return inside / total - sum((volume / total / 2) ** 2 for volume in volumes.values())
 
+def test_communities_are_nearly_as_good_as_sequential_ones_and_repeatable(spark, edges):
     found = dict(tuples(find_communities(frame(spark, edges, EDGES))))
-    assert modularity(found) >= modularity(
-        {node: node // 12 if node < 96 else node // 100 * 100 for node in neighbors}
-    ) - 0.03
+    assert modularity_of(edges, found) >= modularity_of(edges, louvain(edges)) - 0.03
     assert all(name == min(node for node in found if found[node] == name) for name in found.values())
-    parts = components_of(edge[:2] for edge in edges)
+    parts = components_of(edges)
     assert all(parts[node] == parts[name] for node, name in found.items())
     assert dict(tuples(find_communities(frame(spark, edges[::-1], EDGES).repartition(3)))) == found
 

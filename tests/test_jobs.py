@@ -133,6 +133,7 @@ def test_the_side_jobs_run_from_the_command_line(spark, folder, job, data_dir, t
     commands = [
         f"count-neighbors --source {folder}/positions --start-date 2024-02-29 --target",
         f"consolidate --shards {tmp_path}/shards --start-date 2024-02-29 --target",
+        f"import-raw --source {data_dir}/raw_encounters.parquet --target",
         f"sparsify --strips {data_dir}/raster_strips.parquet --layer port_km --threshold 10 --invert --target",
         f"reassign --changes {data_dir}/segment_changes.parquet --initial {data_dir}/segment_info.parquet --target",
         f"query raw_table_audit --data-dir {data_dir} --output",

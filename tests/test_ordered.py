@@ -17,7 +17,8 @@ from alongside.operators.ranking import with_rank
 from alongside.operators.similarity import similar_sets
 from alongside.operators.simplify import simplify
 from alongside.session import setting
-from tests.support import at, distance_km, frame, tuples
+from tests.definitions import simplified
+from tests.support import at, frame, tuples
 
 LABELLED = "key string, ts timestamp, label int"
 
@@ -84,12 +85,15 @@ def test_the_union_of_intervals_joins_those_that_touch(spark):
     assert tuples(joined) == [("k", at(0), at(60)), ("k", at(61), at(70))]
 
 
-def test_the_distributed_median_is_exact(spark):
+@pytest.mark.parametrize("max_ranked", [2, 1000])
+def test_the_distributed_median_is_exact(spark, max_ranked):
     draw = random.Random(9)
     groups = {
         "far apart": [(-1e9, 1), (3.0, 1)],
         "one band": [(50 + draw.random() / 1000, draw.randint(1, 3)) for _ in range(200)],
         "signs": [(draw.gauss(0, 100), 1) for _ in range(301)],
+        "two bands": [(centre + draw.random() / 1e9, 1) for centre in (1, 2) * 50],
+        "uneven": [(7 + 1e-3 * 0.7**power, 1) for power in range(60)],
         "weights": [(0.0, 5), (1.0, 2), (2.0, 3), (None, 40)],
     }
     rows = [(key, *pair) for key, pairs in groups.items() for pair in pairs] + [("empty", None, 1)]
@@ -97,7 +101,9 @@ def test_the_distributed_median_is_exact(spark):
         (key, statistics.median(v for v, n in pairs for _ in range(n) if v is not None))
         for key, pairs in groups.items()
     ]
-    assert tuples(median_by(frame(spark, rows, "key string, value double, count long"), ["key"], "value")) == expected
+    assert tuples(
+        median_by(frame(spark, rows, "key string, value double, count long"), ["key"], "value", max_ranked)
+    ) == expected
 
 
 def test_ranks_run_on_through_a_group_that_spans_many_tasks(spark):
@@ -120,20 +126,6 @@ def test_all_similar_sets_are_found(spark, threshold):
     assert tuples(similar_sets(members, threshold, min_size=3)) == [row for row in scored if row[3] >= threshold]
 
 
-def douglas_peucker(track):
-    """The kept (seg_id, ts, lat, lon) of one day's track, by the recursive definition."""
-    (_, t0, lat0, lon0), (_, t1, lat1, lon1) = track[0], track[-1]
-
-    def error(fix):
-        share = (fix[1] - t0) / (t1 - t0)
-        return distance_km(*fix[2:], lat0 + share * (lat1 - lat0), lon0 + share * ((lon1 - lon0 + 180) % 360 - 180))
-
-    worst = max(track[1:-1], key=error, default=None)
-    if worst is None or error(worst) <= 0.1:
-        return {track[0], track[-1]}
-    return douglas_peucker(track[: track.index(worst) + 1]) | douglas_peucker(track[track.index(worst) :])
-
-
 @pytest.mark.parametrize("max_span_fixes", [150, 10_000])
 def test_simplified_tracks_follow_the_recursive_definition(spark, max_span_fixes):
     draw, fixes = random.Random(11), [
@@ -143,8 +135,7 @@ def test_simplified_tracks_follow_the_recursive_definition(spark, max_span_fixes
         for minute in sorted(draw.sample(range(2000), count)):
             lat, lon = lat + draw.gauss(0, 0.0005), (lon + draw.gauss(0.0002, 0.001) + 180) % 360 - 180
             fixes.append((seg_id, at(minute), lat, lon))
-    days = [list(track) for _, track in itertools.groupby(fixes, key=lambda fix: (fix[0], fix[1].date()))]
 
     rows = frame(spark, fixes, "seg_id string, ts timestamp, lat double, lon double")
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "40"):
-        assert tuples(simplify(rows, max_span_fixes=max_span_fixes)) == sorted(set().union(*map(douglas_peucker, days)))
+        assert tuples(simplify(rows, max_span_fixes=max_span_fixes)) == simplified(fixes)

@@ -66,6 +66,13 @@ def test_a_failed_write_leaves_rows_and_record_in_place(spark, table, tmp_path):
     assert MonthlyTable(spark, str(tmp_path), RAW_ENCOUNTERS).properties == {"run": "first"}
 
 
+def test_a_table_is_not_started_on_top_of_plain_parquet(spark, tmp_path):
+    raw_frame(spark, 0).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(FileExistsError, match="holds other files"):
+        MonthlyTable(spark, f"{tmp_path}/plain", RAW_ENCOUNTERS).append(raw_frame(spark, 1))
+    assert stored_days(spark, f"{tmp_path}/plain") == [0]
+
+
 def test_the_slower_of_two_writers_fails(spark, table, tmp_path):
     MonthlyTable(spark, str(tmp_path), RAW_ENCOUNTERS).overwrite(raw_frame(spark, 7))
     with pytest.raises(FileExistsError):

@@ -23,17 +23,8 @@ from alongside.operators.neighbors import (
 )
 from alongside.operators.spatial import join_within, pairs_within
 from alongside.operators.zones import join_zones, zone_index
-from tests.support import (
-    KM_PER_DEGREE,
-    assert_same_rows,
-    at,
-    components_of,
-    distance_km,
-    frame,
-    meeting,
-    records,
-    tuples,
-)
+from tests.definitions import density_clusters_of, distance_km, rafts_of
+from tests.support import KM_PER_DEGREE, assert_same_rows, at, frame, meeting, records, tuples
 
 POINTS = "seg_id string, day long, ts timestamp, lat double, lon double"
 
@@ -140,26 +131,13 @@ def test_a_widening_search_reaches_the_far_side_of_the_globe(spark, awkward_plac
 
 def test_rafts_are_the_chains_of_close_segments(spark, awkward_places, any_crowd_size):
     links = [(a, b) for a, others in within(awkward_places, 0.5).items() for _, b in others if a < b]
-    labels = components_of(links)
-    rafts = {raft: sorted(name for name in labels if labels[name] == raft) for raft in set(labels.values())}
-    expected = [
-        (at(minute), raft, members, len(members), sum(labels[a] == raft for a, _ in links))
-        for minute in (0, 10)
-        for raft, members in sorted(rafts.items())
-        if len(members) >= 3
-    ]
+    expected = rafts_of([(at(minute), *link) for minute in (0, 10) for link in links])
     two_instants = points_frame(spark, awkward_places).union(points_frame(spark, awkward_places, 10))
     assert tuples(find_rafts(two_instants)) == expected
 
 
 def test_hotspots_follow_the_definition_of_density_clusters(spark, awkward_places):
-    close = {name: [name, *(other for _, other in others)] for name, others in within(awkward_places, 0.6).items()}
-    cores = {name for name in close if len(close[name]) >= 5}
-    labels = components_of((core, other) for core in cores for other in close[core] if other in cores)
-    hotspots = {name: min((labels[other] for other in close[name] if other in cores), default=None) for name in close}
-    expected = [
-        (name, "core" if name in cores else "border" if hotspots[name] else "noise", hotspots[name]) for name in close
-    ]
+    expected = [(name, *verdict) for name, verdict in density_clusters_of(awkward_places, 0.6).items()]
     assert {kind for _, kind, _ in expected} == {"core", "border", "noise"}
 
     rows = [
