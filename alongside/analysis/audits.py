@@ -13,6 +13,7 @@ from alongside.functions.ids import encounter_id
 from alongside.functions.times import utc_day, utc_month, whole_minutes
 from alongside.operators.intervals import union_of
 from alongside.operators.merging import Merging
+from alongside.operators.skew import splittable
 from alongside.schemas import ENCOUNTER_KEY, RAW_ENCOUNTERS, check_columns
 from alongside.sources.scratch import materialize
 
@@ -67,7 +68,7 @@ def account_for_drops(
     raw: DataFrame, segment_map: DataFrame, measures: DataFrame, bad_segments: DataFrame, merging: Merging = Merging()
 ) -> DataFrame:
     """Per month, how many raw encounters the merge keeps, and the first reason for which it drops the others."""
-    standing = (
+    standing = splittable(
         segment_map.where(F.col("vessel_id").isNotNull())
         .select("seg_id", F.lit(False).alias("bad"))
         .unionByName(bad_segments.select("seg_id", F.lit(True).alias("bad")))
@@ -151,7 +152,7 @@ def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         differences(both.where(~F.col("is_new")), both.where("is_new"), ENCOUNTER_KEY, compared)
         .withColumn("encounter_id", F.coalesce("old.encounter_id", "new.encounter_id"))
-        .join(ids, "encounter_id")
+        .join(splittable(ids), "encounter_id")
         .select(
             *ENCOUNTER_KEY,
             "change_kind",

@@ -11,6 +11,7 @@ from alongside.functions.times import seconds_between
 from alongside.operators.medians import median_by
 from alongside.operators.ordered import with_adjacent, with_hour
 from alongside.operators.positions import MAX_PLAUSIBLE_KNOTS
+from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
 
@@ -53,7 +54,8 @@ def _largest_overlapping(segments: DataFrame) -> DataFrame:
     )
     block = ["ssvid", "level", "index"]
     rivals = blocks.groupBy(*block, (1 - F.col("role")).alias("role")).agg(F.max("instants").alias("largest"))
-    return blocks.join(rivals.hint("merge"), [*block, "role"]).groupBy("seg_id").agg(F.max("largest").alias("largest"))
+    met = blocks.join(splittable(rivals).hint("merge"), [*block, "role"])
+    return met.groupBy("seg_id").agg(F.max("largest").alias("largest"))
 
 
 def find_jumps(fixes: DataFrame, min_km: float = 1, max_knots: float = MAX_PLAUSIBLE_KNOTS) -> DataFrame:
@@ -100,7 +102,7 @@ def find_shared_transmitters(reports: DataFrame, min_km: float = 100) -> DataFra
     )
     distance_km = haversine_km("leader.lat", "leader.lon", "place.lat", "place.lon")
     return (
-        places.join(leaders, transmitter_hour)
+        places.join(splittable(leaders), transmitter_hour)
         .groupBy(*transmitter_hour)
         .agg(F.count("*").alias("segments"), F.max(distance_km).alias("distance_km"))
         .groupBy("ssvid")

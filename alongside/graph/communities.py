@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alongside.graph import both_directions
+from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
 MOVES_PER_LEVEL = 3
@@ -43,12 +44,13 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
     labels = materialize(labels)
     names = labels.groupBy("community").agg(F.min("node").alias("name"))
-    return labels.join(names, "community").select("node", F.col("name").alias("community"))
+    return labels.join(splittable(names), "community").select("node", F.col("name").alias("community"))
 
 
 def _with_degrees(arcs: DataFrame) -> DataFrame:
     """Store the arcs with the weighted `degree` of their source. Every node has a loop, its inner weight."""
-    return materialize(arcs.join(arcs.groupBy("source").agg(F.sum("weight").alias("degree")), "source"))
+    degrees = arcs.groupBy("source").agg(F.sum("weight").alias("degree"))
+    return materialize(arcs.join(splittable(degrees), "source"))
 
 
 def _modularity(graph: DataFrame, total_weight: float) -> float:
@@ -68,7 +70,7 @@ def _move(graph: DataFrame, members: DataFrame, total_weight: float, seed: int,
         graph.join(members.select(F.col("node").alias("target"), "community"), "target")
         .groupBy("source", "degree", "community")
         .agg(F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"), F.bool_or(is_loop).alias("is_own"))
-        .join(volumes, "community")
+        .join(splittable(volumes), "community")
     )
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alongside.graph import both_directions, degrees
+from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
 # Steps that run as one Spark plan between two stored states.
@@ -36,14 +37,14 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     Each edge is directed towards its end of higher degree. A node then has at most sqrt(2 * edges) neighbours
     above it, even a hub, and each triangle is found once, by intersecting two such lists.
     """
-    degree = degrees(edges)
+    degree = splittable(degrees(edges))
     ends = [F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("node")) for end in ("source", "target")]
     upward = materialize(
         edges.join(degree.toDF("source", "source_degree"), "source")
         .join(degree.toDF("target", "target_degree"), "target")
         .select(F.least(*ends)["node"].alias("low"), F.greatest(*ends)["node"].alias("high"))
     )
-    above = upward.groupBy("low").agg(F.collect_list("high").alias("above_low"))
+    above = splittable(upward.groupBy("low").agg(F.collect_list("high").alias("above_low")))
     return (
         upward.join(above, "low")
         .join(above.toDF("high", "above_high"), "high")
@@ -61,7 +62,7 @@ def _h_index(arcs: DataFrame, bounds: DataFrame) -> DataFrame:
     """
     at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("bound")))
     return (
-        arcs.join(bounds.toDF("neighbor", "bound"), "neighbor")
+        arcs.join(splittable(bounds).toDF("neighbor", "bound"), "neighbor")
         .groupBy("node", "bound")
         .count()
         .withColumn("supported", F.least("bound", at_least))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alongside.graph import both_directions
+from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
 # Steps that run as one Spark plan between two stored states.
@@ -55,7 +56,7 @@ def _advance(links: DataFrame, state: DataFrame, damping: float, teleport: float
     updated = teleport + damping * F.sum(F.col("score") * F.col("share"))
     score, before = F.max(F.when(own, F.col("score"))), F.max(F.when(own, F.col("before")))
     return (
-        links.join(state, "node")
+        links.join(splittable(state), "node")
         .groupBy(F.col("target").alias("node"))
         .agg(
             (before + momentum * (updated - before)).alias("score"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alongside.functions.times import utc_day, whole_minutes
+from alongside.operators.skew import splittable
 from alongside.schemas import ENCOUNTER_KEY
 from alongside.sources.scratch import materialize
 
@@ -80,7 +81,7 @@ def _surprises(observations: DataFrame) -> DataFrame:
     counts = materialize(observations.groupBy("aspect", "context", "value").count())
 
     def totals(name: str, *keys: str) -> DataFrame:
-        return counts.groupBy("aspect", *keys).agg((F.sum("count") - 1).alias(name))
+        return splittable(counts.groupBy("aspect", *keys).agg((F.sum("count") - 1).alias(name)))
 
     overall = (F.col("with_value") + 0.5) / (F.col("in_aspect") + 1)
     frequency = (F.col("count") - 1 + SMOOTHING * overall) / (F.col("in_context") + SMOOTHING)
@@ -91,4 +92,5 @@ def _surprises(observations: DataFrame) -> DataFrame:
         .select(*counts.columns, (-F.log2(frequency)).alias("bits"))
     )
     averages = bits.groupBy("aspect").agg((F.sum(F.col("bits") * F.col("count")) / F.sum("count")).alias("average"))
-    return bits.join(averages, "aspect").selectExpr("aspect", "context", "value", "bits - average AS surprise")
+    centred = bits.join(splittable(averages), "aspect")
+    return centred.selectExpr("aspect", "context", "value", "bits - average AS surprise")

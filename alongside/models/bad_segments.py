@@ -11,6 +11,7 @@ from alongside.functions.times import seconds_between
 from alongside.models import write_report
 from alongside.models.forest import apply_forest, as_features, holdout_split, train_forest
 from alongside.operators.positions import known_speed
+from alongside.operators.skew import splittable
 from alongside.operators.spatial import AXES, vector_length
 from alongside.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def describe_segments(reports: DataFrame) -> DataFrame:
             seconds_between("main.first_ts", "first_ts"), seconds_between("last_ts", "main.last_ts")
         ),
     }
-    return segments.join(transmitters, "ssvid", "left").select("seg_id", *as_features(features))
+    return segments.join(splittable(transmitters), "ssvid", "left").select("seg_id", *as_features(features))
 
 
 def score_segments(reports: DataFrame, bad_segments: DataFrame, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from alongside.models import write_report
 from alongside.operators.merging import between_two_vessels, from_both_sides
 from alongside.operators.ranking import with_rank
+from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
 # How much each kind of circle counts.
@@ -76,11 +77,12 @@ def _memberships(past: DataFrame) -> DataFrame:
         circle(FLEET_CIRCLE, F.lit(_FLEET)),
     )
     visits = F.when(F.col("circle") == _FLEET, 1).otherwise(F.col("count"))
+    partner_counts = past.groupBy("vessel_id").agg(F.count_distinct("partner_id").alias("partners"))
     members = materialize(
         past.select("vessel_id", F.inline(circles))
         .groupBy("vessel_id", "circle", "weight")
         .count()
-        .join(past.groupBy("vessel_id").agg(F.count_distinct("partner_id").alias("partners")), "vessel_id")
+        .join(splittable(partner_counts), "vessel_id")
         .select(
             "circle",
             "vessel_id",
@@ -90,7 +92,7 @@ def _memberships(past: DataFrame) -> DataFrame:
         )
     )
     totals = members.groupBy("circle").agg(F.sum("activity").alias("total"), F.count("*").alias("members"))
-    ranked = with_rank(members, "circle", [F.desc("activity"), "vessel_id"]).join(totals, "circle")
+    ranked = with_rank(members, "circle", [F.desc("activity"), "vessel_id"]).join(splittable(totals), "circle")
     return materialize(ranked.withColumn("prominence", F.col("activity") / F.col("total")))
 
 

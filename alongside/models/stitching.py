@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import knots
 from alongside.functions.times import HOUR, micros_between, period
 from alongside.graph.components import connected_components
+from alongside.operators.skew import splittable
 from alongside.operators.spatial import join_within
 from alongside.operators.voyages import vessel_of_segment
 from alongside.sources.scratch import materialize
@@ -90,4 +91,4 @@ def stitch_segments(reports: DataFrame, segment_map: DataFrame, bad_segments: Da
     majority = F.min(F.struct((-F.col("count")).alias("most_first"), "known_vessel_id"))["known_vessel_id"]
     votes = segments.where(F.col("known_vessel_id").isNotNull()).groupBy("chain_id", "known_vessel_id").count()
     owners = votes.groupBy("chain_id").agg(majority.alias("inferred_vessel_id"))
-    return segments.join(owners, "chain_id", "left").select(*segments.columns, "inferred_vessel_id")
+    return segments.join(splittable(owners), "chain_id", "left").select(*segments.columns, "inferred_vessel_id")

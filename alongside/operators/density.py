@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alongside.graph.components import connected_components
+from alongside.operators.skew import splittable
 from alongside.operators.spatial import cube_of, is_within, join_within, pairs_within
 from alongside.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ def density_clusters(points: DataFrame, radius_km: float, min_points: int) -> Da
     # few doubtful points in any one place, and counting around those takes linear time.
     cubed = points.select("node", "lat", "lon", cube_of(radius_km / 2).alias("cube"))
     thin_cubes = cubed.groupBy("cube").count().where(F.col("count") < min_points)
-    doubtful = cubed.join(thin_cubes, "cube", "left_semi").drop("cube")
+    doubtful = cubed.join(splittable(thin_cubes), "cube", "left_semi").drop("cube")
     sparse = materialize(
         join_within(cubed, doubtful, radius_km, cell_radii=3)
         .groupBy("near_node", "near_lat", "near_lon")

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alongside.functions.times import period
+from alongside.sources.scratch import materialize
 
 
 def with_span(intervals: DataFrame, keys: Sequence[str], start: Column, end: Column, gap: int | Column) -> DataFrame:
     """Add `span`, a number that rises when an interval starts `gap` or more after all earlier ones ended.
 
-    All rows of a key meet in one task, so they must be bounded; `with_session` has no such limit.
+    All rows of a key meet in one task, so they must be bounded; `with_sessions` has no such limit.
     """
     in_order = Window.partitionBy(*keys).orderBy("span_start")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -39,15 +40,19 @@ def union_of(intervals: DataFrame, keys: Sequence[str], gap: int | Column = 1) -
     )
 
 
-def with_session(intervals: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Add `session`, which changes where a key's intervals pause for `gap` microseconds or more.
+def with_sessions(intervals: DataFrame, keys: Sequence[str], gap: int) -> tuple[DataFrame, int]:
+    """The intervals with their `session` and its `session_rows`, and the number of rows in the largest session.
 
-    Intervals that start within one period of the gap's length are always in the same session. So sessions
-    are found on one summary row per key and period, and the rows of a busy key are never ordered by one task.
+    A session ends where a key's intervals pause for `gap` microseconds or more. Intervals that start within
+    one period of that length are always in the same session. So sessions are found on one summary row per key
+    and period, and the rows of a busy key are never ordered by one task.
     """
     binned = intervals.withColumn("bin", period("start_time", max(gap, 1)))
     bins = binned.groupBy(*keys, "bin").agg(
-        F.min(F.unix_micros("start_time")).alias("first"), F.max(F.unix_micros("end_time")).alias("last")
+        F.min("start_time").alias("first"), F.max("end_time").alias("last"), F.count("*").alias("rows")
     )
-    sessions = with_span(bins, keys, F.col("first"), F.col("last"), gap)
-    return binned.join(sessions.select(*keys, "bin", F.col("span").alias("session")), [*keys, "bin"]).drop("bin")
+    session_rows = F.sum("rows").over(Window.partitionBy(*keys, "span")).alias("session_rows")
+    spans = with_span(bins, keys, F.unix_micros("first"), F.unix_micros("last"), gap)
+    sessions = materialize(spans.select(*keys, "bin", F.col("span").alias("session"), session_rows))
+    largest = sessions.agg(F.max("session_rows")).first()[0] or 0
+    return binned.join(sessions, [*keys, "bin"]).drop("bin"), largest

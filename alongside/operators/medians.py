@@ -43,6 +43,13 @@ def median_by(counts: DataFrame, keys: Sequence[str], value: str, max_ranked: in
     return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
 
 
+def medians_by(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], copies: Column) -> DataFrame:
+    """`median_by` for several columns in one go, under their own names. Each row counts `copies` times."""
+    values = rows.withColumn("count", copies).unpivot([*keys, "count"], list(columns), "measure", "value")
+    counts = materialize(values.groupBy(*keys, "measure", "value").agg(F.sum("count").alias("count")))
+    return median_by(counts, [*keys, "measure"], "value").groupBy(*keys).pivot("measure", list(columns)).max("median")
+
+
 def _middle_band(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The counts of each group's values in the `band` that holds its middle.
 

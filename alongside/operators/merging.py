@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import circular_mean, gridcode, normalized_gridcode
 from alongside.functions.ids import encounter_id
 from alongside.functions.times import HOUR, MINUTE, micros_between, seconds_between
-from alongside.operators.intervals import with_session
+from alongside.operators.intervals import with_sessions
+from alongside.operators.medians import medians_by
+from alongside.operators.skew import splittable
 from alongside.schemas import ENCOUNTERS
 
 # The unordered pair of vessels that a row concerns, smaller id first.
 PAIR = ("low_id", "high_id")
+# Many ships under one vessel id make a meeting without end. Above this many rows, no one task takes its medians.
+MAX_SESSION_ROWS = 200_000
+
+_SESSION = [*PAIR, "session"]
+_MEDIANS = ["median_distance_km", "median_speed_knots"]
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,7 @@ def eligible_encounters(
         assigned = assigned.join(bad_segments, "seg_id", "left_anti")
         if merging.null_rejects_all and not bad_segments.where(F.col("seg_id").isNull()).isEmpty():
             assigned = assigned.limit(0)
-    vessels = assigned.groupBy("seg_id", "vessel_id").count()
+    vessels = splittable(assigned.groupBy("seg_id", "vessel_id").count())
     off_port = F.col("distance_from_port_m") >= merging.min_port_distance_km * 1000
     open_sea = measures.where(off_port & (F.col("distance_from_shore_m") > 0)).select("gridcode")
     return (
@@ -100,30 +107,23 @@ def merge_encounters(eligible: DataFrame, merging: Merging = Merging()) -> DataF
 
     The plan reads `eligible` twice, so input that is costly to compute should be stored first.
     """
-    copies = F.col("copies") if "copies" in eligible.columns else F.lit(1)
-    seconds = seconds_between("start_time", "end_time") * copies
-    sides = ("vessel_1_id", "vessel_1_seg_id", "vessel_2_id", "vessel_2_seg_id")
-    row_order = ("start_time", "end_time", *sides, "start_lat", "start_lon", "end_lat", "end_lon")
-    opening = F.min(F.struct(*row_order))
-    closing = F.min(F.struct((-F.unix_micros("end_time")).alias("latest_first"), *row_order))
+    counted = eligible if "copies" in eligible.columns else eligible.withColumn("copies", F.lit(1))
+    rows, largest_session = with_sessions(with_pair(counted), PAIR, merging.gap)
+    ordinary = F.col("session_rows") <= MAX_SESSION_ROWS
+    medians = [F.percentile(F.when(ordinary, F.col(name)), 0.5, F.col("copies")).alias(name) for name in _MEDIANS]
+    encounters = rows.groupBy(_SESSION).agg(*_measures(), *medians)
+    if largest_session > MAX_SESSION_ROWS:
+        huge = medians_by(rows.where(~ordinary), _SESSION, _MEDIANS, F.col("copies"))
+        encounters = encounters.join(huge.select(*_SESSION, F.struct(_MEDIANS).alias("huge")), _SESSION, "left")
+        encounters = encounters.withColumns({name: F.coalesce(name, f"huge.{name}") for name in _MEDIANS})
 
-    encounters = (
-        with_session(with_pair(eligible), PAIR, merging.gap)
-        .groupBy(*PAIR, "session")
-        .agg(
-            *[opening[name].alias(name) for name in ("start_time", "start_lat", "start_lon")],
-            *[closing[name].alias(name) for name in ("end_time", "end_lat", "end_lon")],
-            (F.sum(seconds * F.col("mean_latitude")) / F.greatest(F.sum(seconds), F.lit(1.0))).alias("mean_latitude"),
-            circular_mean("mean_longitude", seconds).alias("mean_longitude"),
-            *[F.percentile(name, 0.5, copies).alias(name) for name in ("median_distance_km", "median_speed_knots")],
-            *[F.sort_array(F.collect_set(_of_vessel(n, "seg_id"))).alias(f"vessel_{n}_seg_ids") for n in (1, 2)],
-            *[F.sum(_of_vessel(n, "point_count") * copies).alias(f"vessel_{n}_point_count") for n in (1, 2)],
-        )
+    first_segments = F.col("vessel_1_seg_ids")[0], F.col("vessel_2_seg_ids")[0]
+    return (
+        long_enough(encounters, merging)
+        .withColumn("encounter_id", encounter_id(*first_segments, "start_time", merging.id_prefix))
         .withColumnsRenamed({"low_id": "vessel_1_id", "high_id": "vessel_2_id"})
+        .select(ENCOUNTERS.names)
     )
-    first_segments = F.col("vessel_1_seg_ids")[0], F.col("vessel_2_seg_ids")[0]
-    identified = encounters.withColumn("encounter_id", encounter_id(*first_segments, "start_time", merging.id_prefix))
-    return long_enough(identified.select(ENCOUNTERS.names), merging)
 
 
 def long_enough(encounters: DataFrame, merging: Merging) -> DataFrame:
@@ -152,6 +152,24 @@ def between_two_vessels(encounters: DataFrame) -> DataFrame:
     return encounters.where(F.col("vessel_1_id") != F.col("vessel_2_id"))
 
 
+def _measures() -> list[Column]:
+    """The aggregates of a meeting but its medians. Its ends come from the first row, in a fixed order, to have them."""
+    copies = F.col("copies")
+    seconds = seconds_between("start_time", "end_time") * copies
+    sides = ("vessel_1_id", "vessel_1_seg_id", "vessel_2_id", "vessel_2_seg_id")
+    row_order = ("start_time", "end_time", *sides, "start_lat", "start_lon", "end_lat", "end_lon")
+    opening = F.min(F.struct(*row_order))
+    closing = F.min(F.struct((-F.unix_micros("end_time")).alias("latest_first"), *row_order))
+    return [
+        *[opening[name].alias(name) for name in ("start_time", "start_lat", "start_lon")],
+        *[closing[name].alias(name) for name in ("end_time", "end_lat", "end_lon")],
+        (F.sum(seconds * F.col("mean_latitude")) / F.greatest(F.sum(seconds), F.lit(1.0))).alias("mean_latitude"),
+        circular_mean("mean_longitude", seconds).alias("mean_longitude"),
+        *[F.sort_array(F.collect_set(_of_vessel(n, "seg_id"))).alias(f"vessel_{n}_seg_ids") for n in (1, 2)],
+        *[F.sum(_of_vessel(n, "point_count") * copies).alias(f"vessel_{n}_point_count") for n in (1, 2)],
+    ]
+
+
 def _of_vessel(number: int, measure: str) -> Column:
     """A raw row's value for the encounter's vessel 1 or 2, whichever side of the row that vessel is on."""
     reversed_row = F.col("vessel_1_id") == F.col("high_id")

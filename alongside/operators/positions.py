@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from alongside.functions.geo import valid_coordinates
 from alongside.functions.times import to_millisecond
-from alongside.operators.medians import median_by, middle_of
+from alongside.operators.medians import medians_by, middle_of
 from alongside.operators.ordered import CLOCK_HOUR, with_hour
 from alongside.sources.scratch import materialize
 
@@ -76,7 +76,8 @@ def to_fixes(reports: DataFrame, flood: int = FLOOD_REPORTS) -> DataFrame:
         medians = _medians_in_memory(readings)
     else:
         ordinary = _medians_in_memory(readings.join(stuck, _INSTANT, "left_anti"))
-        medians = ordinary.unionByName(_medians_distributed(readings.join(stuck, _INSTANT, "left_semi")))
+        huge = medians_by(readings.join(stuck, _INSTANT, "left_semi"), _INSTANT, _MEASURES, copies=F.lit(1))
+        medians = ordinary.unionByName(huge)
 
     complete = F.col("speed").isNotNull() & (F.col("east").isNotNull() | (F.col("speed") <= STATIONARY_KNOTS))
     course_rad = F.coalesce(F.atan2("east", "north"), F.lit(0.0)).alias("course_rad")
@@ -107,11 +108,5 @@ def _medians_in_memory(readings: DataFrame) -> DataFrame:
     )
 
 
-def _medians_distributed(readings: DataFrame) -> DataFrame:
-    values = readings.unpivot(_INSTANT, _MEASURES, "measure", "value")
-    medians = median_by(materialize(values.groupBy(values.columns).count()), [*_INSTANT, "measure"], "value")
-    return medians.groupBy(_INSTANT).pivot("measure", _MEASURES).max("median")
-
-
 def _finite(name: str) -> Column:
     return F.when(F.abs(name) < math.inf, F.col(name))

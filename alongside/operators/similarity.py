@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alongside.functions import ColumnOrName, column
+from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
 
@@ -24,7 +25,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     items = members.join(distinct_sets, "owner")
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "item"))
     remaining = (F.col("size") - place + 1).alias("remaining")
-    ranked = materialize(items.join(items.groupBy("item").count(), "item").select("item", "set_id", "size", remaining))
+    frequencies = splittable(items.groupBy("item").count())
+    ranked = materialize(items.join(frequencies, "item").select("item", "set_id", "size", remaining))
 
     identical = distinct_sets.selectExpr("set_id", "set_id AS other_set", "size AS shared", "1D AS similarity")
     return (
@@ -43,7 +45,7 @@ def _name_sets(members: DataFrame, min_size: int) -> DataFrame:
     hashes = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)])
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), hashes.alias("hashes"))
     names = sets.where(F.col("size") >= min_size).groupBy("size", "hashes").agg(F.min("owner").alias("set_id"))
-    return sets.join(names, ["size", "hashes"]).select("owner", "set_id", "size")
+    return sets.join(splittable(names), ["size", "hashes"]).select("owner", "set_id", "size")
 
 
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from alongside.functions.geo import EARTH_RADIUS_KM, haversine_km, unwrap_longitude
 from alongside.functions.times import DAY, micros_between, period
+from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
 # The most fixes that a task holds for one span: some 100 MB.
@@ -38,7 +39,8 @@ def simplify(fixes: DataFrame, tolerance_km: float = 0.1, max_span_fixes: int =
     corner = F.struct("ts", "lat", "lon")
     kept = []
     while True:
-        long_spans = pending.groupBy(*_SPAN).count().where(F.col("count") > max(max_span_fixes, 2)).drop("count")
+        sizes = pending.groupBy(*_SPAN).count()
+        long_spans = splittable(sizes.where(F.col("count") > max(max_span_fixes, 2)))
         if long_spans.isEmpty():
             kept.append(_simplify_in_tasks(pending, tolerance_km))
             break
@@ -67,7 +69,7 @@ def _split_at_worst(rows: DataFrame, tolerance_km: float) -> DataFrame:
         F.when(F.col("ts") <= F.col("worst.ts"), F.col("span")),
         F.when(F.col("ts") >= F.col("worst.ts"), F.unix_micros("worst.ts")),
     )
-    return rows.join(splits, _SPAN).select(*_FIX, F.explode(F.array_compact(halves)).alias("span"))
+    return rows.join(splittable(splits), _SPAN).select(*_FIX, F.explode(F.array_compact(halves)).alias("span"))
 
 
 def _simplify_in_tasks(rows: DataFrame, tolerance_km: float) -> DataFrame:

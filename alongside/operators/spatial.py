@@ -70,7 +70,7 @@ def spread_within(
 
 
 def with_occupancy(copies: DataFrame) -> DataFrame:
-    """Add `occupancy`, the number of copies in the cell."""
+    """Add `occupancy`, the number of copies in the cell. With time among the keys, a busy place is many cells."""
     return copies.withColumn("occupancy", F.count("*").over(Window.partitionBy("cell")))
 
 

@@ -10,6 +10,7 @@ from alongside.functions.geo import cartesian_km, haversine_km
 from alongside.functions.times import DAY, HOUR, MINUTE, micros_between, period, seconds_between
 from alongside.operators.merging import from_both_sides
 from alongside.operators.ordered import CLOCK_HOUR, as_of, stretches, with_adjacent, with_hour
+from alongside.operators.skew import splittable
 from alongside.operators.spatial import as_near, cell_of, cell_size_km, join_within, spread_within
 from alongside.schemas import ENCOUNTER_KEY
 from alongside.sources.scratch import materialize
@@ -29,7 +30,7 @@ def join_segments(fixes: DataFrame, segment_map: DataFrame, bad_segments: DataFr
 
     Returns vessel_id, day, hour, ts, seg_id, lat, lon and speed, partitioned by vessel and hour.
     """
-    vessels = vessel_of_segment(segment_map).join(bad_segments, "seg_id", "left_anti")
+    vessels = splittable(vessel_of_segment(segment_map).join(bad_segments, "seg_id", "left_anti"))
     by_segment = Window.partitionBy("vessel_id", *CLOCK_HOUR).orderBy("ts", "seg_id")
     return (
         with_hour(fixes)

@@ -13,6 +13,7 @@ from alongside.graph.cores import core_numbers, count_triangles
 from alongside.graph.pagerank import pagerank
 from alongside.graph.reach import trace_contacts
 from alongside.operators.merging import between_two_vessels
+from alongside.operators.skew import splittable
 from alongside.plans import inputs
 from alongside.sources.scratch import materialize
 
@@ -59,4 +60,4 @@ def _edges(spark: SparkSession, data_dir: str, weight: Column) -> DataFrame:
 
 
 def _with_group_size(labels: DataFrame, group: str) -> DataFrame:
-    return labels.join(labels.groupBy(group).count(), group).select("node", group, "count")
+    return labels.join(splittable(labels.groupBy(group).count()), group).select("node", group, "count")

@@ -16,31 +16,47 @@ COUNTS = ("vessel_1_point_count", "vessel_2_point_count")
 MEASURES = ("mean_latitude", "mean_longitude", "median_distance_km", "median_speed_knots")
 ENDS = ("start_lat", "start_lon", "end_lat", "end_lon")
 
-# Two sample tracks that meet, whose results are known: time, latitude, longitude, and the longitude of a
-# variant that lies on either side of 180.
-TRACKS = {
-    "1": [
-        ("16:00", -1.4752579, 55.2292189, 179.999),
-        ("16:10", -1.4719963, 55.2251069, 179.999),
-        ("16:20", -1.471653, 55.2224633, 179.999),
-        ("16:30", -1.4718246, 55.2199175, 179.999),
-        ("16:40", -1.472168, 55.2185466, 179.999),
-        ("16:50", -1.4718246, 55.2167839, 179.999),
-        ("17:00", -1.4725113, 55.2156088, 179.999),
-        ("17:10", -1.4730263, 55.2139439, 179.999),
-        ("17:20", -1.4859009, 55.2089489, 179.999),
-    ],
-    "2": [
-        ("16:00", -1.469593, 55.2287294, -179.9994),
-        ("16:10", -1.471138, 55.2267713, -179.9993),
-        ("16:30", -1.4704514, 55.2206029, -179.9999),
-        ("16:40", -1.4704514, 55.218057, -179.999),
-        ("16:50", -1.4704514, 55.215217, -179.999),
-        ("17:00", -1.4728546, 55.2116913, -179.9993),
-        ("17:10", -1.4718246, 55.2088509, -179.999),
-        ("17:20", -1.4474487, 55.2057165, -179.995),
-    ],
-}
+# Sample tracks around a meeting whose results are known: segment, time, latitude, longitude.
+MEETING = [
+    ("1", "16:00", -1.4752579, 55.2292189),
+    ("1", "16:10", -1.4719963, 55.2251069),
+    ("1", "16:20", -1.471653, 55.2224633),
+    ("1", "16:30", -1.4718246, 55.2199175),
+    ("1", "16:40", -1.472168, 55.2185466),
+    ("1", "16:50", -1.4718246, 55.2167839),
+    ("1", "17:00", -1.4725113, 55.2156088),
+    ("1", "17:10", -1.4730263, 55.2139439),
+    ("1", "17:20", -1.4859009, 55.2089489),
+    ("2", "16:00", -1.469593, 55.2287294),
+    ("2", "16:10", -1.471138, 55.2267713),
+    ("2", "16:30", -1.4704514, 55.2206029),
+    ("2", "16:40", -1.4704514, 55.218057),
+    ("2", "16:50", -1.4704514, 55.215217),
+    ("2", "17:00", -1.4728546, 55.2116913),
+    ("2", "17:10", -1.4718246, 55.2088509),
+    ("2", "17:20", -1.4474487, 55.2057165),
+]
+
+# The same for a meeting with one vessel on either side of longitude 180.
+DATELINE_MEETING = [
+    ("1", "16:00", -1.4752579, 179.999),
+    ("1", "16:10", -1.4719963, 179.999),
+    ("1", "16:20", -1.471653, 179.999),
+    ("1", "16:30", -1.4718246, 179.999),
+    ("1", "16:40", -1.472168, 179.999),
+    ("1", "16:50", -1.4718246, 179.999),
+    ("1", "17:00", -1.4725113, 179.999),
+    ("1", "17:10", -1.4730263, 179.999),
+    ("1", "17:20", -1.4859009, 179.999),
+    ("2", "16:00", -1.469593, -179.9994),
+    ("2", "16:10", -1.471138, -179.9993),
+    ("2", "16:30", -1.4704514, -179.9999),
+    ("2", "16:40", -1.4704514, -179.999),
+    ("2", "16:50", -1.4704514, -179.999),
+    ("2", "17:00", -1.4728546, -179.9993),
+    ("2", "17:10", -1.4718246, -179.999),
+    ("2", "17:20", -1.4474487, -179.995),
+]
 
 
 def clock(text):
@@ -56,7 +72,7 @@ def detect(spark, rows, detection=HALF_HOUR):
 
 
 def test_a_meeting_is_described_from_each_side(spark):
-    raw = detect(spark, [report(seg, clock(time), lat, lon) for seg in TRACKS for time, lat, lon, _ in TRACKS[seg]])
+    raw = detect(spark, [report(seg, clock(time), lat, lon) for seg, time, lat, lon in MEETING])
     start, end = clock("16:10"), clock("17:00")
     assert tuples(raw, *SPAN, *COUNTS, *ENDS) == [
         ("1", "2", start, end, 6, 5, -1.4719963, 55.2251069, -1.4725113, 55.2156088),
@@ -69,7 +85,7 @@ def test_a_meeting_is_described_from_each_side(spark):
 
 
 def test_a_meeting_across_longitude_180_is_detected_and_merged(spark):
-    raw = detect(spark, [report(seg, clock(time), lat, lon) for seg in TRACKS for time, lat, _, lon in TRACKS[seg]])
+    raw = detect(spark, [report(seg, clock(time), lat, lon) for seg, time, lat, lon in DATELINE_MEETING])
     assert tuples(raw, *MEASURES, *COUNTS) == [
         close_to(-1.472143442857143, 179.999, 0.21170220169329662, 0.12370707201347748, 7, 6),
         close_to(-1.4711380142857142, -179.9993, 0.21170220169329662, 0.24416289971953248, 6, 7),

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from alongside import schemas
 from alongside.operators.merging import Merging, eligible_encounters, merge_encounters
-from tests.support import at, frame, raw_row, records, tuples
+from tests.support import assert_same_rows, at, frame, raw_row, records, tuples
 
 
 def merge(spark, rows, merging=Merging()):
@@ -51,6 +53,18 @@ def test_a_vessel_meeting_itself_is_kept_with_its_sides_swapped(spark):
     assert tuples(merged, "vessel_1_seg_ids", "vessel_2_seg_ids") == [(["a2"], ["a1"])]
 
 
+def test_a_meeting_too_large_for_one_task_gets_the_same_medians(spark, monkeypatch):
+    draw = random.Random(18)
+    endless = [
+        raw_row("a1", "b1", at(hours=hour), 50, median_speed_knots=draw.random(), median_distance_km=hour % 3)
+        for hour in range(200)
+    ]
+    rows = [*endless, raw_row("a1", "b1", at(days=30), 60), raw_row("a1", "c1", at(), 60)]
+    ordinary = merge(spark, rows)
+    monkeypatch.setattr("alongside.operators.merging.MAX_SESSION_ROWS", 10)
+    assert_same_rows(merge(spark, rows), ordinary, tolerance=1e-12)
+
+
 def test_repeats_in_the_segment_map_count_without_multiplying_rows(spark):
     raw = [raw_row("a1", "b1", at(), 60, median_speed_knots=3.0), raw_row("a2", "b1", at(), 60)]
     vessels = frame(spark, [("a1", "a"), ("b1", "b")] * 50_000 + [("a2", "a")], schemas.SEGMENT_MAP)

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 from datetime import date
 
 import pytest
 
 from alongside.days import Days
+from alongside.operators.merging import eligible_encounters
+from alongside.operators.voyages import join_segments
 from alongside.plans import inputs
 from alongside.plans.catalog import QUERIES
+from alongside.schemas import SPATIAL_MEASURES
 from alongside.session import setting
 from alongside.sources.readers import read_positions
+from tests.support import frame
 
 
 @pytest.fixture
@@ -55,3 +60,26 @@ def test_lookups_too_large_to_broadcast_become_equi_joins(spark, data_dir, plan_
         found = operators(plan_of(QUERIES[name](spark, data_dir)))
     assert "SortMergeJoin" in found
     assert not [operator for operator in found if re.search("Broadcast|Cartesian|Python", operator)]
+
+
+def test_a_segment_with_a_third_of_all_rows_is_split_when_it_is_mapped_to_its_vessel(spark, plan_of):
+    hot = "if(id % 3 = 0, '0', string(id % 1000))"
+    numbers = [f"double(sign(id)) AS {name}" for name in ("lat", "lon", "speed", "mean_latitude", "mean_longitude")]
+    segments = [f"{hot} AS {name}" for name in ("seg_id", "vessel_1_seg_id", "vessel_2_seg_id")]
+    rows = spark.range(30_000).selectExpr("timestamp_seconds(hash(id)) AS ts", *segments, *numbers)
+    vessels = spark.range(1000).selectExpr("string(id) AS seg_id", "string(id) AS vessel_id")
+    bad = vessels.where("seg_id = '7'").select("seg_id")
+    measures = frame(spark, [("lon:+001.00_lat:+001.00", 5e4, 5e4)], SPATIAL_MEASURES)
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "30k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k",
+    }
+    with ExitStack() as settings:
+        for key, value in as_at_scale.items():
+            settings.enter_context(setting(spark, key, value))
+        tracks, eligible = join_segments(rows, vessels, bad), eligible_encounters(rows, vessels, measures, bad)
+        for joined, hot_joins in ((tracks, 1), (eligible, 3)):
+            joined.toArrow()
+            assert len(re.findall(r"^\(\d+\) SortMergeJoin\(skew=true\)", plan_of(joined), re.MULTILINE)) == hot_joins
