@@ -28,18 +28,21 @@ POSITION_NOISE_KM = 1.0
 MAX_KNOTS = 30
 
 
-def link_segments(reports: DataFrame) -> DataFrame:
-    """(previous_seg_id, seg_id, gap_hours, gap_km) for the segments that are each other's cheapest continuation."""
+def segment_ends(reports: DataFrame) -> DataFrame:
+    """(seg_id, ssvid, looks, ts, lat, lon): a segment's last report looks ahead in time (+1), its first back (-1)."""
     place = F.struct("ts", "lat", "lon")
-    # The last report of a segment looks ahead in time (+1), and its first report looks back (-1).
     both_ends = F.create_map(F.lit(1), F.max(place), F.lit(-1), F.min(place))
-    ends = materialize(
+    return (
         reports.groupBy("seg_id")
         .agg(F.min("ssvid").alias("ssvid"), both_ends.alias("ends"))
-        .where(F.col("ssvid").isNotNull())
         .select("seg_id", "ssvid", F.explode("ends").alias("looks", "place"))
         .select("seg_id", "ssvid", "looks", "place.*")
     )
+
+
+def link_segments(ends: DataFrame) -> DataFrame:
+    """(previous_seg_id, seg_id, gap_hours, gap_km) for the segments that are each other's cheapest continuation."""
+    ends = ends.where(F.col("ssvid").isNotNull())
     undecided, choices = ends, []
     for max_cost_km in COST_STEPS_KM:
         choices.append(materialize(_cheapest_links(undecided, ends, max_cost_km)))
@@ -77,12 +80,12 @@ def stitch_segments(reports: DataFrame, segment_map: DataFrame, bad_segments: Da
     linking. `inferred_vessel_id` is the vessel to which the map gives most segments of the chain: it fills in
     an unmapped segment, and casts doubt on an assignment that differs.
     """
-    good = reports.join(bad_segments, "seg_id", "left_anti")
-    links = materialize(link_segments(good))
+    ends = materialize(segment_ends(reports).join(bad_segments, "seg_id", "left_anti"))
+    links = materialize(link_segments(ends))
     chains = connected_components(links.select("previous_seg_id", "seg_id").toDF("source", "target"))
     segments = materialize(
-        good.select("seg_id")
-        .distinct()
+        ends.where("looks = 1")
+        .select("seg_id")
         .join(chains.toDF("seg_id", "chain_id"), "seg_id", "left")
         .withColumn("chain_id", F.coalesce("chain_id", "seg_id"))
         .join(links, "seg_id", "left")

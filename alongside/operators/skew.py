@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """The same rows, in a form that lets Spark split a hot key when they are joined to a larger table.
+def splittable(side: DataFrame) -> DataFrame:
+    """One side of a join, unchanged but in a form that lets Spark split a hot key.
 
-    Spark splits a skewed partition only if both sides of the join come straight from a shuffle. A side that
-    has just been grouped by the join key needs no shuffle, and then all rows of a hot key go to one task.
-    Passing the rows through a generator makes Spark forget that partitioning. A small side is still broadcast.
+    Spark splits a skewed partition only if both sides come straight from a shuffle. A side that has just been
+    grouped or joined by the same key needs no shuffle, and then all rows of a hot key go to one task. Passing
+    the rows through a generator makes Spark forget that partitioning. A small side is still broadcast.
     """
-    return lookup.select(F.inline(F.array(F.struct(*lookup.columns))))
+    return side.select(F.inline(F.array(F.struct(*side.columns))))

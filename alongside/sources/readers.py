@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from alongside import schemas
 from alongside.days import ALL_TIME, Days
 from alongside.sources import files
+from alongside.sources.scratch import materialize
 from alongside.sources.table import MonthlyTable, Table
 
 # The feed whose segment ids carry no prefix.
@@ -78,7 +79,9 @@ def keep_transmitters(reports: DataFrame, chosen: TransmitterFilter) -> DataFram
         is_query = re.match(r"(\s|\(|--.*)*+(select|with)\s", text, re.IGNORECASE)
         chosen = spark.sql(text) if is_query else _split_ids(text)
     if isinstance(chosen, DataFrame):
-        return reports.join(chosen.select(chosen[0].cast("string").alias("ssvid")), "ssvid", "left_semi")
+        # Stored, a short list is known to be short even if it comes from a large table, and nothing is shuffled.
+        ids = materialize(chosen.select(chosen[0].cast("string").alias("ssvid")).distinct())
+        return reports.join(ids, "ssvid", "left_semi")
     return reports.where(F.col("ssvid").isin(list(chosen)))
 
 
