@@ -14,3 +14,8 @@ def splittable(side: DataFrame) -> DataFrame:
     the rows through a generator makes Spark forget that partitioning. A small side is still broadcast.
     """
     return side.select(F.inline(F.array(F.struct(*side.columns))))
+
+
+def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """A stored side of a join with short rows: broadcast if a count proves it small, and else left to a shuffle."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -28,15 +30,38 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@dataclass
+class _Change:
+    value: str
+    before: str | None
+    users: int = 0
+
+
+_changes: dict[tuple[SparkSession, str], _Change] = {}
+_changes_lock = threading.Lock()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a `with` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change one SQL setting for the length of a `with` block.
+
+    A session's settings are shared by its threads. Blocks may therefore overlap only if they ask for the same
+    value, and the old value returns when the last of them ends.
+    """
+    with _changes_lock:
+        change = _changes.setdefault((spark, key), _Change(value, spark.conf.get(key, None)))
+        if change.value != value:
+            raise RuntimeError(f"{key} is held at {change.value} by another job of this session")
+        change.users += 1
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _changes_lock:
+            change.users -= 1
+            if not change.users:
+                del _changes[spark, key]
+                if change.before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, change.before)

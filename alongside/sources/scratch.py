@@ -8,12 +8,14 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alongside.session import setting
 from alongside.sources.files import TemporaryFolder
 
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -43,10 +45,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     and its true size is known when Spark decides whether it is small enough to broadcast.
     """
     spark = spark or rows.sparkSession
-    folder = _scope_folder.get() or _application_folder(shared_folder(spark))
-    path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _current_folder(spark), spark)
 
 
 @contextmanager
@@ -61,6 +60,46 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def keeps_only_result[**P](operator: Callable[Concatenate[DataFrame, P], DataFrame]):
+    """Decorate an operator so that its result is materialized and all that it stored on the way is freed."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        outer = _current_folder(spark)
+        with scratch_scope(spark):
+            return _store(operator(rows, *args, **kwargs), outer, spark)
+
+    return run
+
+
+class Passes:
+    """The state of a loop. Storing the rows of a pass frees those of the pass before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, _current_folder(spark).path
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, TemporaryFolder(self._spark, self._parent)
+        stored = _store(rows, self._latest, self._spark)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder, spark: SparkSession) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    # Nothing reads the shuffle files of a finished write again, but Spark would keep them until a garbage collection.
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope_folder.get() or _application_folder(shared_folder(spark))
+
+
 @functools.cache
 def _application_folder(parent: str) -> TemporaryFolder:
     return TemporaryFolder(SparkSession.active(), parent)
