@@ -100,7 +100,7 @@ def find_rafts(points: DataFrame, radius_km: float = 0.5, min_segments: int = 3)
     return (
         contacts.groupBy("ts", "seg_id")
         .agg(F.sum("contacts").alias("degree"))
-        .join(connected_components(edges, locality=F.col("ts")), F.col("node") == node("seg_id"))
+        .join(connected_components(edges), F.col("node") == node("seg_id"))
         .groupBy("component", "ts")
         .agg(
             F.min("seg_id").alias("raft_id"),

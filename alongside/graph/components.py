@@ -1,8 +1,7 @@
-"""Connected components by local contraction."""
+"""Connected components by repeated contraction."""
 
 from __future__ import annotations
 
-import itertools
 import sys
 from collections.abc import Iterator
 
@@ -10,58 +9,47 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alongside.graph import both_directions
-from alongside.sources.scratch import materialize
+from alongside.operators.skew import splittable
+from alongside.sources.scratch import Passes, keeps_only_result, materialize
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
-BATCHES_PER_CHUNK = 200
+# Contraction ends when no more edges are left than one task can hold.
+EDGES_PER_TASK = 500_000
 
 # Send this module's task code with the tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame, locality: Column | None = None) -> DataFrame:
+@keeps_only_result
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node, component) for every node of the undirected (source, target) `edges`.
 
-    A component is named after its least node. Each task contracts the edges that it sees to stars. Nodes
-    that several tasks saw link those stars' roots, which gives a much smaller graph to treat in the same way.
-    `locality` is a value that connected edges tend to share; it only saves passes.
+    A component is named after its least node. At each level every node joins the cluster of the neighbour
+    that a seeded draw ranks first, and the clusters become the nodes of the next level. The number of edges
+    cannot rise, and that of the nodes falls by a constant share whatever the ids and the shape of the graph.
     """
+    passes = Passes(edges.sparkSession)
+    edges = passes.store(_simple(edges))
+    levels = []
+    while edges.count() > edges_per_task:
+        levels.append(materialize(_clusters(edges, seed=len(levels))))
+        edges = passes.store(_contracted(edges, levels[-1]))
+
     node_type = edges.schema["source"].dataType.simpleString()
-    placed = edges.select("source", "target", (F.col("source") if locality is None else locality).alias("place"))
-    stars = materialize(
-        placed.hint("rebalance", "place").drop("place").mapInArrow(_contract, f"node {node_type}, root {node_type}")
-    )
-    labels = materialize(
-        stars.groupBy("node").agg(F.min("root").alias("component"), (F.min("root") < F.max("root")).alias("links"))
-    )
-    linking = labels.where("links")
-    if linking.isEmpty():
-        return labels.drop("links")
-
-    root_edges = (
-        stars.join(linking, "node")
-        .where(F.col("root") != F.col("component"))
-        .selectExpr("root AS source", "component AS target")
-        .distinct()
-    )
-    roots = connected_components(both_directions(root_edges)).toDF("component", "joined")
-    return labels.join(roots, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in itertools.batched(batches, BATCHES_PER_CHUNK):
-        sources, targets = pa.Table.from_batches(chunk).columns
-        nodes = pc.unique(pa.chunked_array(sources.chunks + targets.chunks, sources.type)).sort()
-        ends = [pc.index_in(column, nodes).to_numpy() for column in (sources, targets)]
-        stars = pa.table({"node": nodes, "root": nodes.take(_least_reachable(len(nodes), *ends))})
-        yield from stars.to_batches(max_chunksize=10_000)
+    labels = edges.coalesce(1).mapInArrow(_label, f"node {node_type}, component {node_type}")
+    if not levels:
+        return labels
+    for clusters in reversed(levels):
+        joined = clusters.join(labels.withColumnRenamed("node", "cluster"), "cluster", "left")
+        labels = passes.store(joined.select("node", F.coalesce("component", "cluster").alias("component")))
+    names = labels.groupBy("component").agg(F.min("node").alias("name"))
+    return labels.join(splittable(names), "component").select("node", F.col("name").alias("component"))
 
 
-def _least_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def least_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least node connected to each: hook roots together, then flatten."""
     root = np.arange(count)
     while len(sources):
@@ -72,3 +60,28 @@ def _least_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np
         apart = sources != targets
         sources, targets = sources[apart], targets[apart]
     return root
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+
+
+def _clusters(edges: DataFrame, seed: int) -> DataFrame:
+    own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("source", "target"))
+    choices = both_directions(edges).groupBy(F.col("source").alias("node"))
+    return choices.agg(F.min(F.least(own, other))["node"].alias("cluster"))
+
+
+def _contracted(edges: DataFrame, clusters: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        edges = edges.join(clusters.toDF(end, "cluster"), end).drop(end).withColumnRenamed("cluster", end)
+    return _simple(edges.where("source <> target"))
+
+
+def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        sources, targets = pa.Table.from_batches(held).columns
+        nodes = pc.unique(pa.chunked_array(sources.chunks + targets.chunks, sources.type)).sort()
+        ends = [pc.index_in(column, nodes).to_numpy() for column in (sources, targets)]
+        labels = pa.table({"node": nodes, "component": nodes.take(least_reachable(len(nodes), *ends))})
+        yield from labels.to_batches(max_chunksize=10_000)
