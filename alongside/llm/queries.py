@@ -2,20 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alongside.llm.decontamination import find_contamination
+from alongside.llm.jaccard_join import jaccard_join
+from alongside.llm.licenses import scan_licenses
 from alongside.llm.mixing import cyclic_weights, mix_sources
+from alongside.llm.personal_data import replace_personal_data
 from alongside.llm.repeats import remove_repeats
+from alongside.llm.toxicity import score_toxicity, train_toxicity
 
 WEIGHT_CYCLE = (5, 2, 1)
+SURROGATE_KEY_SETTING = "spark.alongside.surrogates.secret"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """True for a fixed third of all ids, whose labels are kept for judging the toxicity model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, and so only good for trying things out."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "public trial key")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the licences that it is or that it names in a notice, and where."""
+    return scan_licenses(table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class and its number of links at a similarity of 0.8 on five-word shingles."""
+    return jaccard_join(table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "representative")
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and the list of replacements."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(docs, surrogate_key(spark), report="replacements")
+    return replaced.withColumn("n_replaced", F.size("replacements").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score, with the decisions by the default threshold and by that of its language."""
+    docs = table(spark, data_dir, "documents")
+    model = train_toxicity(docs, training_labels(spark, data_dir))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= model.default_threshold).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words that lie in ten-word windows of benchmark items, and a digest of those items."""
     found = find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
