@@ -18,7 +18,7 @@ _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1[
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}.-]{1,200}\.\p{L}{2,24}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
+    "card": r"[2-6]\d{12,18}|\d{16}|[3-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": rf"{_NORTH_AMERICAN}|\+[2-9](?:\)?[ .-]?\(?\d){{7,14}}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
@@ -55,8 +55,12 @@ def mentions(text: Column, names: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """A key of `PATTERNS`, or 'name'. Null for a number whose check digits are wrong."""
-    checks = {"card": luhn_sum(symbols(mention)) == 0, "iban": iban_remainder(symbols(mention)) == 1}
+    """A key of `PATTERNS`, or 'name'. Null for a number whose check digits are wrong.
+
+    Sixteen digits count as a card even then, since a mistyped card number still gives away the true one.
+    """
+    number = symbols(mention)
+    checks = {"card": (F.length(number) == 16) | (luhn_sum(number) == 0), "iban": iban_remainder(number) == 1}
     kind = F.lit("name")
     for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name)).otherwise(kind)

@@ -94,7 +94,7 @@ _CC_KINDS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 # A one-line notice takes one choice of each list, around the name of a licence.
 _SUBJECTS = ["", "This work is", "This project is", "This software is", "This file is"]
 _VERBS = ["licensed under", "released under", "distributed under", "available under"]
-_ARTICLES = ["", "the", "a", "the terms of the"]
+_ARTICLES = ["", "the", "the terms of the"]
 _ENDINGS = ["", "License"]
 
 
@@ -129,4 +129,4 @@ def _names() -> Iterator[tuple[str, list[str]]]:
             yield f"{short}-{version}-or-later", [f"{wording} or later" for wording in names]
     for kind, (version, scope) in itertools.product(_CC_KINDS, [("3.0", "Unported"), ("4.0", "International")]):
         name = f"Creative Commons {'-'.join(_CC_TERMS[term] for term in kind.split('-'))} {version}"
-        yield f"CC-{kind}-{version}", [name, f"{name} {scope}"]
+        yield f"CC-{kind}-{version}", [name, f"{name} {scope}", f"a {name} {scope}"]

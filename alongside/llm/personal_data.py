@@ -29,7 +29,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """Every row and column of `docs`, with surrogates in `text` for the entities of `entities.PATTERNS` and names.
 
-    Texts without any, null among them, stay as they are, and so do numbers whose check digits are wrong. The
+    Texts without any, null among them, stay as they are, and so do numbers that `entities.kind_of` rules out. The
     same corpus and key always give the same result. Whoever sees the query plan can recompute surrogates, so
     guard event logs like the key. `report` names a column to add or overwrite with the (kind, surrogate) of each
     replacement in order; original values are in no output.
