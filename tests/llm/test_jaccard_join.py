@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from alongside.llm import chosen_path, exact_links, queries
 from alongside.llm.chosen_path import Similarity
 from alongside.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from tests.llm.support import documents, prose, words_of
+from tests.llm.support import documents, prose
 from tests.support import tuples
 
 
@@ -17,7 +18,7 @@ def by_brute_force(docs, threshold=0.8):
     """The (doc_id, class_id, n_links) rows from comparing all pairs."""
     sets = []
     for _, text in docs:
-        words = words_of((text or "").lower())
+        words = re.findall(r"\w+", (text or "").lower())
         sets.append({tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4) if words else 0)})
     links, classes = Counter(), [{i} for i in range(len(docs))]
     for (i, one), (j, other) in itertools.combinations(enumerate(sets), 2):
