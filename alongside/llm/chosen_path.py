@@ -3,8 +3,9 @@
 A run starts with all sets in one bucket. A bucket samples 1 / threshold positions of the sketch on average and
 splits once for each, by the token that its sets have there. Two sets at the threshold thus stay together in one
 child on average, while less similar ones soon part. Small buckets are searched by brute force. So are buckets
-whose sets are too alike to ever part. Runs are repeated until, at the depth that they really reached, a pair at
-the threshold is found with the wanted probability. More similar pairs are found far more surely.
+whose sets are too alike to ever part. The few others branch a little more widely from then on, so that a similar
+pair keeps a fixed chance at any depth. Runs are repeated until a pair at the threshold is found with the wanted
+probability. More similar pairs are found far more surely.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from alongside.sources.scratch import materialize
 
 # Splitting needs no shuffle, but learning the buckets' sizes does. So sizes are looked at only every few levels.
 LEVELS_PER_SHUFFLE = 4
-# The first runs are enough for this depth, so that most corpora need no second batch of them.
-PLANNED_DEPTH = 3 * LEVELS_PER_SHUFFLE
+# In deep buckets a pair that only just counts as a candidate stays together in this many children on average.
+DEEP_SURVIVAL = 1.07
+# A bucket is dense if its sets stay together in this many children on average. All others die out geometrically.
+DENSE_SURVIVAL = 0.85
 DENSITY_PROBES = 4
 SKETCH_CHUNK_BYTES = 1 << 20
 
@@ -44,20 +47,25 @@ class Similarity:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0.3 <= self.threshold <= 1 and 0 < self.recall < 1 and min(self.shingle_words, self.small_bucket) > 0):
-            raise ValueError("the threshold must be from 0.3 to 1, the recall between 0 and 1, and the sizes positive")
+        if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1 and min(self.shingle_words, self.small_bucket) > 0):
+            raise ValueError("the threshold must be from 0.5 to 1, the recall between 0 and 1, and the sizes positive")
 
     @property
     def least_agreement(self) -> int:
         """In how many tokens the sketches of a candidate pair must agree. It costs a tenth of the allowed misses."""
         return max(1, int(np.searchsorted(self._agreement_chances().cumsum(), (1 - self.recall) / 10)))
 
-    def runs_needed(self, depth: int) -> int:
-        """The number of runs that reaches the recall if no bucket lies deeper than `depth`."""
+    @property
+    def deep_branching(self) -> float:
+        return DEEP_SURVIVAL * SKETCH_TOKENS / self.least_agreement
+
+    @property
+    def runs(self) -> int:
+        """The number of runs that reaches the recall, from the extinction probability of a pair's common paths."""
         agreement = np.arange(SKETCH_TOKENS + 1) / SKETCH_TOKENS
-        children, one_more = divmod(1 / self.threshold, 1)
         lost = np.zeros_like(agreement)
-        for _ in range(depth):
+        for branching in [self.deep_branching] * 1000 + [1 / self.threshold] * LEVELS_PER_SHUFFLE:
+            children, one_more = divmod(branching, 1)
             lost_in_child = 1 - agreement * (1 - lost)
             lost = lost_in_child**children * (1 - one_more + one_more * lost_in_child)
         chances, lost = self._agreement_chances()[self.least_agreement :], lost[self.least_agreement :]
@@ -76,17 +84,14 @@ def candidate_edges(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     A bucket gives only a spanning forest of its candidates, so it never has more edges than sets.
     """
-    edges, runs, depth = [], 0, PLANNED_DEPTH
-    while runs < (needed := similarity.runs_needed(depth)):
-        roots = F.transform(F.sequence(F.lit(runs), F.lit(needed - 1)), lambda run: _draw(run, similarity.seed))
-        frontier, reached = sets.select("node", "sketch", F.explode(roots).alias("path")), 0
-        while frontier is not None:
-            found, frontier = _descend(frontier, sets.select("node", "sketch"), similarity)
-            edges.append(found)
-            reached += LEVELS_PER_SHUFFLE
-        runs, depth = needed, max(depth, reached)
-
-    leaves = functools.reduce(DataFrame.unionByName, edges)
+    sketches = sets.select("node", "sketch")
+    roots = F.transform(F.sequence(F.lit(1), F.lit(similarity.runs)), lambda run: _draw(run, similarity.seed))
+    frontier = _split(sketches.withColumn("path", F.explode(roots)), 1 / similarity.threshold)
+    leaves, frontier = _settle(frontier, sketches, similarity)
+    while frontier is not None:
+        deeper, frontier = _settle(_split(frontier, similarity.deep_branching), sketches, similarity)
+        leaves = leaves.unionByName(deeper)
+
     least_agreement = similarity.least_agreement
     in_small_buckets = map_buckets(
         leaves.where("small").join(sets, "node").select("path", "node", "sketch"),
@@ -98,11 +103,8 @@ def candidate_edges(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return in_small_buckets.unionByName(leaves.where("NOT small").selectExpr("node AS source", "pivot AS target"))
 
 
-def _descend(frontier: DataFrame, sketches: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
-    """Split for some levels. Gives the (path, node, pivot, small) rows of the leaves, and what must go deeper."""
-    for _ in range(LEVELS_PER_SHUFFLE):
-        frontier = _split(frontier, similarity.threshold)
-    placed = frontier.select("path", "node")
+def _settle(placed: DataFrame, sketches: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
+    """The (path, node, pivot, small) rows of the buckets that are leaves, and the sets that must go deeper."""
     buckets = (
         placed.groupBy("path")
         .agg(F.count("*").alias("size"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("members"))
@@ -123,23 +125,26 @@ def _descend(frontier: DataFrame, sketches: DataFrame, similarity: Similarity) -
     return leaves, None if sparse.isEmpty() else sparse.join(sketches, "node")
 
 
-def _split(frontier: DataFrame, threshold: float) -> DataFrame:
-    children = F.floor(1 / threshold + F.pmod("path", F.lit(1 << 20)) / (1 << 20))
-    branches = frontier.withColumn("child", F.explode(F.lit(list(range(math.ceil(1 / threshold))))))
+def _split(frontier: DataFrame, branching: float) -> DataFrame:
+    """The (path, node) rows some levels further down, where a bucket has `branching` children on average."""
+    child = F.explode(F.lit(list(range(math.ceil(branching)))))
+    children = F.floor(branching + F.pmod("path", F.lit(1 << 20)) / (1 << 20))
     branch = F.xxhash64("path", "child")
-    path = F.xxhash64(branch, _token("sketch", branch))
-    return branches.where(F.col("child") < children).select("node", "sketch", path.alias("path"))
+    for _ in range(LEVELS_PER_SHUFFLE):
+        frontier = frontier.withColumn("child", child).where(F.col("child") < children)
+        frontier = frontier.select("node", "sketch", F.xxhash64(branch, _token("sketch", branch)).alias("path"))
+    return frontier.select("path", "node")
 
 
 def _densities(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """(path, dense): whether a bucket's sets, on average, agree with one of them like candidates do."""
+    """(path, dense): whether a bucket's sets, on average, agree with one of them too well to be parted."""
     probes = [_draw(F.struct("path", "node"), probe) for probe in range(DENSITY_PROBES)]
     agreement = sum((_token("sketch", probe) == _token("pivot_sketch", probe)).cast("int") for probe in probes)
     return (
         members.join(sketches, "node")
         .join(sketches.toDF("pivot", "pivot_sketch"), "pivot")
         .groupBy("path")
-        .agg((F.avg(agreement) / DENSITY_PROBES >= similarity.least_agreement / SKETCH_TOKENS).alias("dense"))
+        .agg((F.avg(agreement) / DENSITY_PROBES * similarity.deep_branching >= DENSE_SURVIVAL).alias("dense"))
     )
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from alongside.llm import chosen_path, exact_links, queries
+from alongside.llm import exact_links, queries
 from alongside.llm.chosen_path import Similarity
 from alongside.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.llm.support import documents, prose
@@ -68,10 +68,10 @@ def test_close_copies_are_linked_without_comparing_any_pair(spark, monkeypatch):
     assert compared == [0]
 
 
-def test_boilerplate_is_split_deeper_and_gets_further_runs(spark, monkeypatch):
-    monkeypatch.setattr(chosen_path, "PLANNED_DEPTH", chosen_path.LEVELS_PER_SHUFFLE)
-    docs = [(i, f"{prose(0, 40)} {prose(i // 2 + 1, 25 + i % 2)}") for i in range(300)]
-    assert_as_by_brute_force(spark, docs, Similarity(small_bucket=64))
+@pytest.mark.parametrize("own_words", [25, 40])
+def test_pairs_are_found_among_documents_with_one_boilerplate(spark, own_words):
+    docs = [(i, f"{prose(0, 40)} {prose(i // 2 + 1, own_words + i % 2)}") for i in range(300)]
+    assert_as_by_brute_force(spark, docs, Similarity(small_bucket=16))
 
 
 @pytest.mark.parametrize("recall", [0.6, 0.99])
