@@ -10,7 +10,6 @@ probability. More similar pairs are found far more surely.
 
 from __future__ import annotations
 
-import functools
 import math
 from dataclasses import dataclass
 

@@ -89,8 +89,8 @@ class ConvNet:
         by_kernels, places, by_place = [], [], []
         for kernel, response, signal in zip(self.kernels, responses, by_pooled):
             # Max pooling passes the gradient to one place for each filter and text.
-            best = np.stack([start + response[:, start:end].argmax(axis=1) for start, end in itertools.pairwise(bounds)])
-            reached = best.T + np.arange(len(kernel))[:, None, None]
+            best = [start + response[:, start:end].argmax(axis=1) for start, end in itertools.pairwise(bounds)]
+            reached = np.stack(best, axis=1) + np.arange(len(kernel))[:, None, None]
             by_kernels.append(np.einsum("ft,wftd->wfd", signal, vectors[reached]))
             in_text = reached < bounds[-1]
             places.append(reached[in_text])

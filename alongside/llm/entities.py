@@ -24,7 +24,9 @@ PATTERNS = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "ipv6": rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})",
 }
-# Each of those patterns needs one of these characters, which is much faster to look for.
+# The kinds that are the same entity whatever separators they are written with.
+NUMBER_KINDS = ["card", "ssn", "phone", "iban"]
+# Each of the patterns needs one of these characters, which is much faster to look for.
 _TRIGGER = r"[0-9@:]"
 _NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -71,7 +73,7 @@ def identity_of(mention: Column, kind: Column) -> Column:
     """What all spellings of one entity have in common."""
     return (
         F.when(mention.rlike(f"^(?:{_NORTH_AMERICAN})$"), F.concat(F.lit("1"), F.right(symbols(mention), F.lit(10))))
-        .when(kind.isin("card", "ssn", "phone", "iban"), symbols(mention))
+        .when(kind.isin(NUMBER_KINDS), symbols(mention))
         .when(kind == "name", mention)
         .otherwise(F.lower(mention))
     )

@@ -31,11 +31,12 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     No link is false. One is missed with a probability of at most 1 - recall.
     """
-    shingle_words, seed = similarity.shingle_words, similarity.seed
+
+    def summarize(chunk: list[bytes]) -> dict:
+        return summaries(shingle_sets(chunk, similarity.shingle_words), similarity.seed)
+
     texts = keyed_bytes(docs)
-    rows = materialize(
-        map_texts(texts, lambda chunk: summaries(shingle_sets(chunk, shingle_words), seed), "digest binary, sketch binary")
-    )
+    rows = materialize(map_texts(texts, summarize, "digest binary, sketch binary"))
     sets = materialize(
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "sketch")

@@ -57,7 +57,7 @@ def assign_surrogates(found: DataFrame, key: str, scripts: Sequence[Script] = SC
     seed = surrogates.keyed_digest(key, F.concat_ws(" ", kind, attempt, identity))
     drawn = surrogates.draw_surrogate(kind, identity, F.col("seed"), attempt, scripts)
 
-    real = materialize(found.select(kind, identity).distinct().withColumn("surrogate", F.try_element_at(swaps, identity)))
+    real = materialize(found.select(kind, identity, F.try_element_at(swaps, identity).alias("surrogate")).distinct())
     settled, waiting = [real.where("surrogate IS NOT NULL")], real.where("surrogate IS NULL")
     for number in itertools.count():
         assigned = functools.reduce(DataFrame.unionByName, settled)

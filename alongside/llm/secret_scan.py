@@ -146,6 +146,7 @@ def _features() -> dict[str, Column]:
     value, before, after, path = F.col("value"), F.lower("before"), F.lower("after"), F.lower("path")
     length = F.greatest(F.length(value), F.lit(1))
     last_word = F.regexp_extract(before, r"([\w-]+)\W*$", 1)
+    placeholder_word = rf"\b(?:{_any_of(PLACEHOLDER_WORDS)})\b(?!\.\w)"
 
     def share(pattern: str, text: Column = value) -> Column:
         return 1 - F.length(F.regexp_replace(text, pattern, "")) / length
@@ -165,7 +166,7 @@ def _features() -> dict[str, Column]:
         "follows_secret_word": last_word.rlike(_any_of(SECRET_WORDS)),
         "follows_harmless_word": last_word.rlike(_any_of(HARMLESS_WORDS)),
         "near_secret_word": before.rlike(_any_of(SECRET_WORDS)),
-        "near_placeholder_word": F.concat_ws(" ", before, after).rlike(rf"\b(?:{_any_of(PLACEHOLDER_WORDS)})\b(?!\.\w)"),
+        "near_placeholder_word": F.concat_ws(" ", before, after).rlike(placeholder_word),
         "precedes_host": after.startswith("@"),
         "in_sample_file": path.rlike(_any_of(SAMPLE_PATHS)),
         "in_settings_file": path.rlike(_any_of(SETTINGS_PATHS)),

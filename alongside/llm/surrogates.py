@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alongside.llm.entities import iban_remainder, luhn_sum, symbols
+from alongside.llm.entities import NUMBER_KINDS, iban_remainder, luhn_sum, symbols
 from alongside.llm.names import Script
 
 # After this many collisions a format counts as full, and each further attempt draws a longer surrogate.
@@ -26,9 +26,13 @@ def keyed_digest(key: str, message: Column) -> Column:
 
 def given_name_swaps(key: str, scripts: Sequence[Script]) -> dict[str, str]:
     """Each known given name with the next of its script and gender, in a circle ordered by the key."""
+
+    def keyed_order(name: str) -> bytes:
+        return hmac.digest(key.encode(), name.encode(), "sha256")
+
     swaps = {}
     for names in (names for script in scripts for names in (script.female, script.male)):
-        circle = sorted(set(names.split()) - set(swaps), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        circle = sorted(set(names.split()) - set(swaps), key=keyed_order)
         if len(circle) > 1:
             swaps.update(zip(circle, circle[1:] + circle[:1]))
     return swaps
@@ -54,14 +58,16 @@ def draw_surrogate(kind: Column, identity: Column, seed: Column, attempt: Column
 
 def in_layout_of(mention: Column, kind: Column, identity: Column, surrogate: Column) -> Column:
     """The surrogate written like the mention: with its separators, its country code or none, and its capitals."""
-    shown = F.substr(surrogate, F.length(identity) - F.length(symbols(mention)) + 1)
+    slots = F.length(symbols(mention))
+    shown = F.substr(surrogate, F.length(identity) - slots + 1)
 
     def fill(separator: Column, place: Column) -> Column:
-        count = F.when(place + 1 == F.length(symbols(mention)), F.length(shown)).otherwise(1)
-        return F.concat(separator, F.when(place < F.length(symbols(mention)), F.substr(shown, place + 1, count)).otherwise(""))
+        """What a longer surrogate has left over goes behind the last separator."""
+        return F.concat(separator, F.substr(shown, place + 1, F.when(place < slots, 1).otherwise(F.length(shown))))
 
+    filled = F.array_join(F.transform(F.split(mention, "[0-9A-Z]"), fill), "")
     return (
-        F.when(kind.isin("card", "ssn", "phone", "iban"), F.array_join(F.transform(F.split(mention, "[0-9A-Z]"), fill), ""))
+        F.when(kind.isin(NUMBER_KINDS), filled)
         .when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(surrogate))
         .otherwise(surrogate)
     )
@@ -79,7 +85,7 @@ def _redrawn(text: Column, seed: Column, alphabets: dict[str, str]) -> Column:
     """Each character anew from the alphabet of the first pattern that it matches; other characters stay."""
 
     def redraw(character: Column, place: Column) -> Column:
-        choices = [F.when(character.rlike(pattern), _pick(letters, seed, place)) for pattern, letters in alphabets.items()]
+        choices = [F.when(character.rlike(pattern), _pick(alphabets[pattern], seed, place)) for pattern in alphabets]
         return F.coalesce(*choices, character)
 
     return F.array_join(F.transform(F.split(text, ""), redraw), "")
@@ -124,7 +130,8 @@ def _name(name: Column, seed: Column, growth: Column, scripts: Sequence[Script])
 
     def in_script(script: Script) -> Column:
         def letter(place: Column) -> Column:
-            return F.when(place % 2 == 1, _pick(script.consonants, seed, place)).otherwise(_pick(script.vowels, seed, place))
+            consonant, vowel = _pick(script.consonants, seed, place), _pick(script.vowels, seed, place)
+            return F.when(place % 2 == 1, consonant).otherwise(vowel)
 
         ending = F.regexp_extract(name, f"(?<=..)(?:{'|'.join(script.endings.split())})$", 0)
         places = F.sequence(F.greatest(F.length(name) - F.length(ending), F.lit(4)) + growth, F.lit(1))

@@ -32,7 +32,8 @@ def test_hostile_texts_and_roles_make_the_round_trip(spark):
         return draws.choice([None, "", *("".join(draws.choices(bits, k=count)) for count in range(1, 9))])
 
     roles = ["user", "assistant", "assistant", "system"]
-    rows = [(conv, turn, draws.choice([*roles, hostile()]), hostile()) for conv in [None, *range(150)] for turn in range(5)]
+    places = itertools.product([None, *range(150)], range(5))
+    rows = [(*place, draws.choice([*roles, hostile()]), hostile()) for place in places]
     rows += [(200, None, "user", "first"), (200, 0, "assistant", "x" * 2_000_000), (200, 0, "user", "tie")]
     rows += [(200, 1, "user", "again"), (200, 1, "user", "again")]
     formatted = format_conversations(frame(spark, draws.sample(rows, len(rows)), TURNS))

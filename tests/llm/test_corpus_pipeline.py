@@ -27,7 +27,7 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
     texts += [(500, text_of(1, False)), (501, f"{text_of(2, False)} more"), (3, text_of(3, False))]
     texts += [(502, f"{text_of(502, False)} {prose(7, 12)}"), (503, f"{text_of(503, False)} made.up@example.org")]
     texts += [(504, None), (505, ""), (None, text_of(506, False)), (507, prose(507, 50_000, 300))]
-    rows = [(doc_id, text, "en", [None, "a", "b"][i % 3], text and len(text) or 0) for i, (doc_id, text) in enumerate(texts)]
+    rows = [(doc_id, text, "en", [None, "a", "b"][i % 3], len(text or "")) for i, (doc_id, text) in enumerate(texts)]
     docs = write_tables(spark, tmp_path, rows, [(i, int(i % 5 == 0)) for i in range(350)], [(1, prose(7, 30))])
 
     gone = {}

@@ -43,7 +43,8 @@ def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, "?"), (4, "Ökeba, KE!"), (4, "Ökeba, KE!"), (None, "ke ke ökeba"), (4, "ke")]
     lexicon = frame(spark, [("ökeba",), ("ke",), ("end",)], "term string")
-    found = tuples(fingerprint(documents(spark, [*rows, (5, long), (6, f"{long} end")]), lexicon), "fingerprint", "doc_id")
+    docs = documents(spark, [*rows, (5, long), (6, f"{long} end")])
+    found = tuples(fingerprint(docs, lexicon), "fingerprint", "doc_id")
     groups = {frozenset(doc_id for _, doc_id in group) for _, group in itertools.groupby(found, lambda row: row[0])}
     assert len(found) == 8
     assert groups == set(map(frozenset, [{1, 2}, {3}, {4, None}, {4, 5}, {6}]))

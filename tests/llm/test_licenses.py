@@ -58,4 +58,5 @@ def test_empty_tables(spark):
 
 def test_the_query_finds_the_documents_that_speak_of_licences_or_rights(spark, data_dir):
     expected = queries.table(spark, data_dir, "documents").where("text RLIKE 'License|rights reserved'")
-    assert tuples(queries.license_scan(spark, data_dir).where("size(licenses) > 0"), "doc_id") == tuples(expected, "doc_id")
+    found = queries.license_scan(spark, data_dir).where("size(licenses) > 0")
+    assert tuples(found, "doc_id") == tuples(expected, "doc_id")

@@ -34,7 +34,8 @@ def test_totals_run_across_partitions(spark):
 def test_shards_get_the_highest_quotients_and_full_blocks(spark):
     weights = {"a": 53.0, "b": 24.0, "c": 23.0}
     docs = corpus(spark, {"a": [70, 3, 57], "b": [60, 1, 9], "c": [80]})
-    mix = mix_sources(docs, frame(spark, weights.items(), WEIGHTS), Mixing(block_words=10, min_blocks=1, shard_blocks=7))
+    mixing = Mixing(block_words=10, min_blocks=1, shard_blocks=7)
+    mix = mix_sources(docs, frame(spark, weights.items(), WEIGHTS), mixing)
     won, expected = Counter(), Counter()
     for seat in range(28):
         winner = max(weights, key=lambda source: weights[source] / (2 * won[source] + 1))

@@ -75,7 +75,8 @@ def test_each_language_with_enough_labels_gets_its_own_threshold(spark, model):
 def test_the_sample_keeps_both_bounds(spark):
     docs = documents(spark, [(i, f"{i:0100}") for i in range(200)])
     labels = spark.range(200).selectExpr("id AS doc_id", "id < 20 AS toxic")
-    assert sorted(toxicity._sample(docs, labels, Training(max_rows=10))["toxic"].to_pylist()) == [False] * 5 + [True] * 5
+    sample = toxicity._sample(docs, labels, Training(max_rows=10))
+    assert sorted(sample["toxic"].to_pylist()) == [False] * 5 + [True] * 5
     assert len(toxicity._sample(docs, labels, Training(max_bytes=750))) == 7
 
 
