@@ -58,8 +58,8 @@ def build_parser() -> ArgumentParser:
 
     detecting = (_source_options, _raw_table_options, _detection_options)
     command("detect", _detect, _range_options, *detecting)
-    command("merge", _merge, _range_options, _raw_table_options, _merge_options)
-    command("run", _run, _range_options, *detecting, _merge_options)
+    command("merge", _merge, _closed_range_options, _raw_table_options, _merge_options)
+    command("run", _run, _closed_range_options, *detecting, _merge_options)
 
     daily = command("daily", _daily, *detecting, _merge_options)
     daily.add_argument("--day", required=True, type=date.fromisoformat, help="the UTC day to add")
@@ -104,6 +104,12 @@ def _range_options(parser: ArgumentParser) -> None:
     parser.add_argument("--end-date", type=date.fromisoformat, help="last UTC day, included; by default the first")
 
 
+def _closed_range_options(parser: ArgumentParser) -> None:
+    """A merge replaces the whole table, so a forgotten end must not be taken for a range of one day."""
+    parser.add_argument("--start-date", required=True, type=date.fromisoformat, help="first UTC day")
+    parser.add_argument("--end-date", required=True, type=date.fromisoformat, help="last UTC day, included")
+
+
 def _target_option(parser: ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help="path of the table to write")
 
@@ -115,7 +121,7 @@ def _source_options(parser: ArgumentParser) -> None:
 
 
 def _raw_table_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--raw-table", required=True, help="path of the raw encounter table")
+    parser.add_argument("--raw-table", required=True, help="path or DATABASE.TABLE of the raw encounter table")
     parser.add_argument("--label", action="append", default=[], type=_label, help="KEY=VALUE to store; repeatable")
 
 
@@ -133,8 +139,8 @@ def _detection_options(parser: ArgumentParser) -> None:
 
 def _merge_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("merging")
-    group.add_argument("--merged-table", required=True, help="path of the encounter table")
-    group.add_argument("--segment-map", required=True, action="append", help="[ID::]location of a map; repeatable")
+    group.add_argument("--merged-table", required=True, help="path or DATABASE.TABLE of the encounter table")
+    group.add_argument("--segment-map", required=True, action="append", help="[ID::]location[#FEED]; repeatable")
     group.add_argument("--spatial-measures", required=True, help="location of the shore and port distances")
     group.add_argument("--bad-segments", help="location of the segments to leave out")
     group.add_argument("--gap-hours", type=float, default=Merging.gap_hours, help="a pause this long ends a meeting")

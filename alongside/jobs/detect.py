@@ -17,6 +17,7 @@ from alongside.functions.times import DAY, period, utc_day
 from alongside.jobs import run_record
 from alongside.operators.detection import Detection, detect_encounters
 from alongside.operators.positions import usable_reports
+from alongside.sources.catalog import open_target
 from alongside.sources.readers import TransmitterFilter, read_positions
 from alongside.sources.scratch import scratch_scope
 from alongside.sources.table import MonthlyTable
@@ -29,7 +30,7 @@ DAILY_RUN_DELAY = timedelta(hours=2)
 
 @dataclass(frozen=True)
 class DetectJob:
-    """Detect raw encounters in `sources` and store them in the monthly table at `target`."""
+    """Detect raw encounters in `sources` and store them in the monthly table `target`, a path or a catalog name."""
 
     #: Locations of position reports, each optionally written 'ID::location'.
     sources: Sequence[str]
@@ -40,7 +41,7 @@ class DetectJob:
     labels: Mapping[str, str] | None = None
 
     def table(self, spark: SparkSession) -> MonthlyTable:
-        return MonthlyTable(spark, self.target, schemas.RAW_ENCOUNTERS)
+        return open_target(spark, self.target, schemas.RAW_ENCOUNTERS)
 
     def run(self, spark: SparkSession, days: Days = ALL_TIME) -> MonthlyTable:
         """Replace the rows of `days`, creating the table if need be. All other days stay as they are."""

@@ -15,7 +15,9 @@ from alongside import schemas
 from alongside.days import ALL_TIME, Days
 from alongside.jobs import run_record
 from alongside.operators.merging import Merging, eligible_encounters, merge_encounters
+from alongside.sources.catalog import open_target
 from alongside.sources.readers import read, read_raw_encounters, read_segment_maps
+from alongside.sources.scratch import scratch_scope
 from alongside.sources.table import MonthlyTable
 
 log = logging.getLogger(__name__)
@@ -23,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeJob:
-    """Merge the raw encounters at `raw` into the monthly table at `target`."""
+    """Merge the raw encounters at `raw` into the monthly table `target`, a path or a catalog name."""
 
     raw: str
     #: Locations of segment-to-vessel maps, each optionally written 'ID::location'.
@@ -35,7 +37,7 @@ class MergeJob:
     labels: Mapping[str, str] | None = None
 
     def table(self, spark: SparkSession) -> MonthlyTable:
-        return MonthlyTable(spark, self.target, schemas.ENCOUNTERS)
+        return open_target(spark, self.target, schemas.ENCOUNTERS)
 
     def run(self, spark: SparkSession, days: Days = ALL_TIME) -> MonthlyTable:
         """Replace the whole table with the merge of the raw encounters that start on `days`."""
@@ -55,6 +57,7 @@ class MergeJob:
         }
         description = "Encounters: one row per meeting of two vessels at sea, merged from raw encounters."
         record = run_record(description, sources, asdict(self.merging), days, self.labels)
-        table.overwrite(merge_encounters(eligible, self.merging), record)
+        with scratch_scope(spark):
+            table.overwrite(merge_encounters(eligible, self.merging), record)
         log.info("rebuilt %s from raw encounters of %s to %s", self.target, days.first, days.last)
         return table

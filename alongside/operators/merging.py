@@ -15,6 +15,7 @@ from alongside.operators.intervals import with_sessions
 from alongside.operators.medians import medians_by
 from alongside.operators.skew import splittable
 from alongside.schemas import ENCOUNTERS
+from alongside.sources.scratch import materialize
 
 # The unordered pair of vessels that a row concerns, smaller id first.
 PAIR = ("low_id", "high_id")
@@ -105,10 +106,11 @@ def merge_encounters(eligible: DataFrame, merging: Merging = Merging()) -> DataF
     Means are weighted by duration, and medians are medians of the rows' medians. Since a meeting is usually
     seen from both sides, the summed point counts are about twice those of one side.
 
-    The plan reads `eligible` twice, so input that is costly to compute should be stored first.
+    Sessions are found first and then joined to their rows, so `eligible` is stored to compute it only once.
     """
     counted = eligible if "copies" in eligible.columns else eligible.withColumn("copies", F.lit(1))
-    rows, largest_session = with_sessions(with_pair(counted), PAIR, merging.gap)
+    stored = materialize(counted.drop("encounter_id", "gridcode"))
+    rows, largest_session = with_sessions(with_pair(stored), PAIR, merging.gap)
     ordinary = F.col("session_rows") <= MAX_SESSION_ROWS
     medians = [F.percentile(F.when(ordinary, F.col(name)), 0.5, F.col("copies")).alias(name) for name in _MEDIANS]
     encounters = rows.groupBy(_SESSION).agg(*_measures(), *medians)

@@ -26,7 +26,7 @@ def merge_job(spark: SparkSession, data_dir: str) -> MergeJob:
     """The standard merge of a data set's raw table, into a new table."""
     return MergeJob(
         raw=inputs.path_of(data_dir, "raw_encounters"),
-        segment_maps=[inputs.path_of(data_dir, "segment_info")],
+        segment_maps=[f"{inputs.path_of(data_dir, 'segment_info')}#ais"],
         spatial_measures=inputs.path_of(data_dir, "spatial_measures"),
         bad_segments=inputs.path_of(data_dir, "bad_segments"),
         target=new_path(spark, "encounters"),
@@ -70,7 +70,8 @@ def merge_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_encounters_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meetings of any length over the segment maps of both feeds, with no segment ruled out."""
     info = inputs.path_of(data_dir, "segment_info")
-    job = replace(merge_job(spark, data_dir), segment_maps=[info, f"vms::{info}"], bad_segments=None, merging=Merging())
+    maps = [f"{info}#ais", f"vms::{info}#vms"]
+    job = replace(merge_job(spark, data_dir), segment_maps=maps, bad_segments=None, merging=Merging())
     return job.run(spark).read()
 
 
@@ -97,7 +98,7 @@ def remerge_after_id_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table, first built under the old segment map and then brought up to date with the changes."""
     vessels = segment_map_table(spark, new_path(spark, "segment_map"))
     vessels.overwrite(inputs.load(spark, data_dir, "segment_info"))
-    job = replace(merge_job(spark, data_dir), segment_maps=[vessels.path])
+    job = replace(merge_job(spark, data_dir), segment_maps=[f"{vessels.path}#ais"])
     job.run(spark)
     update_segment_map(spark, vessels.path, inputs.load(spark, data_dir, "segment_changes"))
     return job.run(spark).read()

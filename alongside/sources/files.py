@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The names of the folders that this run made, and of the data files that it wrote. Each holds a random id.
+_own_names: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +39,61 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def make_own_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder with a unique name, which `remove_own` may then clear. Raises `FileExistsError` otherwise."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    _own_names.add(location.getName())
+
+
+@contextmanager
+def filling_own_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Make a folder, and note the Parquet files that the block writes into it as this run's own."""
+    make_own_folder(spark, path)
+    try:
+        yield
+    finally:
+        _own_names.update(file.getName() for file in _parquet_files(*_resolve(spark, path)))
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """In a folder that this run made, delete the Parquet files that it wrote, and the folder if no other is left."""
+    system, location = _resolve(spark, folder)
+    if location.getName() in _own_names:
+        found = {file.getName(): file for file in _parquet_files(system, location)}
+        own = {name: file for name, file in found.items() if name in _own_names}
+        if len(own) == len(found):
+            own[location.getName()] = location
+        for path in own.values():
+            system.delete(path, True)
+        _own_names.difference_update(own)
+
+
+def parquet_files(spark: SparkSession, folder: str) -> list[str]:
+    """All Parquet files below a folder, also those that readers skip."""
+    return [file.toString() for file in _parquet_files(*_resolve(spark, folder))]
+
+
+def _parquet_files(system, folder) -> Iterator:
+    for status in system.listStatus(folder):
+        if status.isDirectory():
+            yield from _parquet_files(system, status.getPath())
+        elif status.getPath().getName().endswith(".parquet"):
+            yield status.getPath()
+
+
+def move_once(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder, unless that has been done already."""
+    system, location = _resolve(spark, path)
+    new_location = _resolve(spark, new_path)[1]
+    if not system.exists(new_location):
+        system.mkdirs(new_location.getParent())
+        if not system.rename(location, new_location) and not system.exists(new_location):
+            raise OSError(f"could not move {path} to {new_path}")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken. Raises `FileExistsError` otherwise."""
     system, location = _resolve(spark, path)

@@ -2,7 +2,8 @@
 
 A *location* is the path of Parquet data, the path of a table that this library wrote, or the name of a
 table or view in Spark's catalog. A *source* is a location that may be written 'ID::location'; its segment
-ids then get the prefix 'ID:', which keeps the segments of different feeds apart.
+ids then get the prefix 'ID:', which keeps the segments of different feeds apart. A segment map with a `feed`
+column serves several feeds, and 'location#FEED' picks one of them.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from alongside import schemas
 from alongside.days import ALL_TIME, Days
 from alongside.sources import files
+from alongside.sources.catalog import open_target
 from alongside.sources.scratch import materialize
-from alongside.sources.table import MonthlyTable, Table
+from alongside.sources.table import Table
 
 # The feed whose segment ids carry no prefix.
 MAIN_FEED = "ais"
@@ -34,7 +36,7 @@ def read(
     """The declared columns of a location. `aliases` maps other accepted column names to declared ones.
 
     The stored columns are checked first. Spark would read a missing one as nulls, and a job would then
-    replace good results with none.
+    replace good results with none. Numbers of any width are accepted for doubles.
     """
     stored = open_location(spark, location)
     renames = {alias: name for alias, name in (aliases or {}).items() if name not in stored.columns}
@@ -58,7 +60,11 @@ def read_positions(
     transmitters: TransmitterFilter | None = None,
     schema: StructType = schemas.POSITIONS,
 ) -> DataFrame:
-    """The reports of all sources on the given days. The time column may be named `ts` or `timestamp`."""
+    """The reports of all sources on the given days. The time column may be named `ts` or `timestamp`.
+
+    Sources need an `ssvid` only if `transmitters` are chosen, and only then is it returned.
+    """
+    schema = StructType([field for field in schema if field.name != "ssvid" or transmitters is not None])
     feeds = [
         _prefixed(read(spark, location, schema, {"timestamp": "ts"}), feed)
         for feed, location in map(split_source, sources)
@@ -87,8 +93,8 @@ def keep_transmitters(reports: DataFrame, chosen: TransmitterFilter) -> DataFram
 
 def read_raw_encounters(spark: SparkSession, location: str, days: Days = ALL_TIME) -> DataFrame:
     """The raw encounters that start on the given days. Other months of a monthly table are not opened."""
-    if _is_path(spark, location):
-        table = MonthlyTable(spark, location, schemas.RAW_ENCOUNTERS)
+    if _is_path(spark, location) or spark.catalog.getTable(location).tableType == "EXTERNAL":
+        table = open_target(spark, location, schemas.RAW_ENCOUNTERS)
         if table.exists:
             schemas.check_columns(table.stored_schema, table.schema, allow_extra=True)
             return table.read_days(days)
@@ -96,16 +102,27 @@ def read_raw_encounters(spark: SparkSession, location: str, days: Days = ALL_TIM
 
 
 def read_segment_maps(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
-    """The (seg_id, vessel_id) rows of all sources, repeats included."""
-    maps = [segment_map(open_location(spark, location), feed) for feed, location in map(split_source, sources)]
+    """The (seg_id, vessel_id) rows of all sources, repeats included.
+
+    If a source names no feed, it means the one that is called like its prefix in any case, or the main feed if
+    it has no prefix. A map that has no such feed counts as a whole, so no prefix can leave it empty.
+    """
+    maps = []
+    for prefix, rest in map(split_source, sources):
+        location, _, feed = rest.partition("#")
+        assignments = open_location(spark, location)
+        if feed:
+            assignments = assignments.where(F.col("feed") == feed)
+        elif "feed" in assignments.columns:
+            namesake = assignments.where(F.lower("feed") == (prefix or MAIN_FEED).lower())
+            assignments = assignments if namesake.isEmpty() else namesake
+        maps.append(_prefixed(_declared(assignments, schemas.SEGMENT_MAP), prefix))
     return _union(maps)
 
 
-def segment_map(assignments: DataFrame, feed: str | None = None) -> DataFrame:
-    """One feed's (seg_id, vessel_id) rows, prefixed. A table with a `feed` column may serve several feeds."""
-    if "feed" in assignments.columns:
-        assignments = assignments.where(F.col("feed") == (feed or MAIN_FEED))
-    return _prefixed(_declared(assignments, schemas.SEGMENT_MAP), feed)
+def segment_map(assignments: DataFrame) -> DataFrame:
+    """The main feed's (seg_id, vessel_id) rows of a map with a `feed` column."""
+    return _declared(assignments.where(F.col("feed") == MAIN_FEED), schemas.SEGMENT_MAP)
 
 
 def split_source(source: str) -> tuple[str | None, str]:
@@ -119,6 +136,9 @@ def _is_path(spark: SparkSession, location: str) -> bool:
 
 
 def _declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    numbers = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    widened = [field.name for field in schema if field.dataType == schemas.REAL and field.name in numbers]
+    rows = rows.withColumns({name: F.col(name).cast(schemas.REAL) for name in widened})
     schemas.check_columns(rows.schema, schema, allow_extra=True)
     return rows.select(schema.names)
 

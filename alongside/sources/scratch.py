@@ -38,14 +38,15 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None) -> DataFrame:
     """Compute `rows` once and return a stored copy, which lasts as long as the `scratch_scope` or the application.
 
     This cuts the lineage like `checkpoint()`. Being Parquet, the copy can also be read column by column,
-    and its true size is known when Spark decides whether it is small enough to broadcast.
+    and its true size is known when Spark decides whether it is small enough to broadcast. A stronger `codec`
+    than the session's pays for bulky text.
     """
     spark = spark or rows.sparkSession
-    return _store(rows, _current_folder(spark), spark)
+    return _store(rows, _current_folder(spark), spark, codec)
 
 
 @contextmanager
@@ -88,11 +89,11 @@ class Passes:
         return stored
 
 
-def _store(rows: DataFrame, folder: TemporaryFolder, spark: SparkSession) -> DataFrame:
+def _store(rows: DataFrame, folder: TemporaryFolder, spark: SparkSession, codec: str | None = None) -> DataFrame:
     path = f"{folder.path}/{uuid.uuid4().hex}"
     # Nothing reads the shuffle files of a finished write again, but Spark would keep them until a garbage collection.
     with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

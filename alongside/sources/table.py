@@ -1,20 +1,24 @@
-"""Partitioned Parquet result tables that change all at once or not at all.
+"""Result tables as plain partitioned Parquet folders, changed only once the new rows are complete.
 
-Overwriting a Parquet folder in place clears it before the new rows exist, and a dynamic partition
-overwrite cannot empty a partition. So each write goes to a folder of its own, and takes effect when a small
-numbered JSON file names the folders that now make up the table:
+Overwriting a Parquet folder in place clears it before the new rows exist, and a dynamic partition overwrite
+cannot empty a partition. So rows are written aside, in folders that Parquet readers skip, and then moved in:
 
-    <table>/data/<write>/start_month=2024-02/part-*.parquet
-    <table>/_versions/0000000003.json
+    <table>/start_month=2024-02/part-*.parquet      the current rows
+    <table>/_staged/<write>/...                     rows that have not taken effect
+    <table>/_replaced/<write>/...                   rows that no longer count
+    <table>/_versions/0000000003.json               the moves of a change, and the record of its run
 
-That file also holds the column descriptions and the record of the run, which therefore appear only on
-success. Nothing is ever deleted; `Table.superseded` lists what a retention policy may remove.
+A change counts once its JSON file exists. If a job stops between that and the last move, opening the table
+finishes the moves. A run deletes the replaced files that it wrote itself. It never deletes those of another
+run: they stay under `_replaced`, which a retention rule can empty at any time when no job is writing.
 """
 
 from __future__ import annotations
 
+import contextlib
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -44,22 +48,24 @@ def by_day(time: str) -> Layout:
     return Layout("utc_date", lambda: utc_day(time), time)
 
 
-def by_hash(key: str, buckets: int) -> Layout:
-    return Layout("bucket", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)), key)
+def by_month(time: str) -> Layout:
+    return Layout(f"{time.removesuffix('_time')}_month", lambda: utc_month(time), time, lambda: utc_day(time))
 
 
 class Table:
-    """A table as of the moment it was opened, plus the changes made through this object.
+    """A table at a path. A change fails if another writer has changed the table since it was opened.
 
-    A change fails if another writer has changed the table in the meantime.
+    As with any Parquet folder, a DataFrame that was read from a partition is void once that is replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None):
         self.spark, self.path, self.schema, self.layout = spark, path.rstrip("/"), schema, layout
-        names = [name for name in files.names_in(spark, f"{self.path}/_versions") if name.endswith(".json")]
-        self._state = {"version": 0, "folders": {}, "properties": {}, "schema": schema.jsonValue()}
-        if names:
-            self._state = json.loads(files.read_text(spark, f"{self.path}/_versions/{names[-1]}"))
+        names = files.names_in(spark, f"{self.path}/_versions")
+        self._state = {"version": 0, "writes": {}, "properties": {}, "schema": schema.jsonValue()}
+        if latest := max((name for name in names if name.endswith(".json")), default=None):
+            self._state = json.loads(files.read_text(spark, f"{self.path}/_versions/{latest}"))
+            if f"{latest}.done" not in names:
+                self._finish_moves()
 
     @property
     def exists(self) -> bool:
@@ -75,7 +81,7 @@ class Table:
 
     @property
     def partitions(self) -> list[str]:
-        return sorted(self._state["folders"])
+        return sorted(self._state["writes"])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
@@ -84,53 +90,51 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        chosen = self.partitions if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for name in chosen for folder in self._state["folders"].get(name, [])]
-        return read_parquet(self.spark, paths, self.schema)
+        chosen = set(self.partitions).intersection(self.partitions if partitions is None else partitions)
+        return read_parquet(self.spark, [f"{self.path}/{self._folder(name)}" for name in sorted(chosen)], self.schema)
 
-    def overwrite(self, rows: DataFrame, properties: Mapping | None = None) -> None:
+    def overwrite(self, rows: DataFrame | None, properties: Mapping | None = None) -> None:
         self.replace(self.partitions, rows, properties)
 
     def append(self, rows: DataFrame, properties: Mapping | None = None) -> None:
         self.replace([], rows, properties)
 
     def replace(self, partitions: Iterable[str], rows: DataFrame | None, properties: Mapping | None = None) -> None:
-        """In one step, drop `partitions`, add `rows` wherever they belong and update the properties."""
-        if not self.exists and set(files.names_in(self.spark, self.path)) - {"data", "_versions"}:
-            raise FileExistsError(f"{self.path} holds other files, which a new table there would hide")
-        dropped = set(partitions)
-        folders = {name: list(paths) for name, paths in self._state["folders"].items() if name not in dropped}
-        if folders:
+        """As one change, drop `partitions`, add `rows` wherever they belong and update the properties."""
+        if not self.exists and self._visible(""):
+            raise FileExistsError(f"{self.path} holds other files, which would mix with a new table's")
+        dropped = set(self.partitions).intersection(partitions)
+        writes = Counter({name: count for name, count in self._state["writes"].items() if name not in dropped})
+        if writes:
             check_columns(self.stored_schema, self.schema)
+
+        replaced = f"_replaced/{uuid.uuid4().hex}"
+        moves = [(entry, f"{replaced}/{entry}") for name in sorted(dropped) for entry in self._entries("", name)]
         if rows is not None:
-            for name, folder in self._write(conform(rows, self.schema)).items():
-                folders.setdefault(name, []).append(folder)
-        version = self._state["version"] + 1
+            staged = self.stage(rows)
+            for name in [entry.partition("=")[2] for entry in self._visible(staged)] if self.layout else [""]:
+                moves += [(f"{staged}/{entry}", entry) for entry in self._entries(staged, name, singly=name in writes)]
+                writes[name] += 1
         state = {
-            "version": version,
+            "version": self._state["version"] + 1,
             "properties": {**self.properties, **(properties or {})},
-            "folders": folders,
+            "writes": writes,
+            "moves": moves,
             "schema": self.schema.jsonValue(),
         }
         text = json.dumps(state, indent=1)
-        files.publish_text(self.spark, f"{self.path}/_versions/{version:010d}.json", text)
+        files.publish_text(self.spark, self._version_file(state["version"]), text)
         self._state = json.loads(text)
 
-    def compact(self, max_folders: int = 50) -> None:
-        """Rewrite the partitions that appends have scattered over more than `max_folders` folders."""
-        scattered = [name for name, folders in self._state["folders"].items() if len(folders) > max_folders]
-        if scattered:
-            self.replace(scattered, self.read(scattered))
+        files.make_own_folder(self.spark, f"{self.path}/{replaced}")
+        self._finish_moves()
+        for folder in [replaced] if rows is None else [replaced, staged]:
+            files.remove_own(self.spark, f"{self.path}/{folder}")
 
-    def superseded(self) -> list[str]:
-        """Folders of replaced rows and of unfinished writes, which this version does not use."""
-        used = {folder for folders in self._state["folders"].values() for folder in folders}
-        writes = [f"data/{name}" for name in files.names_in(self.spark, f"{self.path}/data")]
-        found = [folder for write in writes for folder in self._folders_in(write).values()]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows where they have no effect yet, and return that folder's path within the table."""
+        folder = f"_staged/{uuid.uuid4().hex}"
+        rows = conform(rows, self.schema)
         writer = rows.write
         if self.layout:
             # Rebalancing joins small partitions and splits large ones, so no partition is one task's job.
@@ -140,24 +144,59 @@ class Table:
             placed = placed.hint("rebalance", "_cluster").drop("_cluster")
             writer = placed.sortWithinPartitions(name, self.layout.order).write.partitionBy(name)
         # Spark's default timestamp encoding has no statistics, which would make the sort useless to scans.
-        with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            writer.parquet(f"{self.path}/{folder}")
-        return self._folders_in(folder)
+        with (
+            files.filling_own_folder(self.spark, f"{self.path}/{folder}"),
+            setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
+        ):
+            writer.mode("append").parquet(f"{self.path}/{folder}")
+        return folder
+
+    def compact(self, max_writes: int = 50) -> None:
+        """Rewrite the partitions whose rows are scattered over the files of more than `max_writes` writes."""
+        scattered = [name for name, count in self._state["writes"].items() if count > max_writes]
+        if scattered:
+            self.replace(scattered, self.read(scattered))
+
+    def superseded(self) -> list[str]:
+        """Folders of replaced rows and of unfinished writes."""
+        parents = [f"{self.path}/{parent}" for parent in ("_replaced", "_staged")]
+        return [f"{parent}/{name}" for parent in parents for name in files.names_in(self.spark, parent)]
 
-    def _folders_in(self, write: str) -> dict[str, str]:
-        if not self.layout:
-            return {"": write}
-        prefix = f"{self.layout.partition}="
-        names = files.names_in(self.spark, f"{self.path}/{write}")
-        return {name.removeprefix(prefix): f"{write}/{name}" for name in names if name.startswith(prefix)}
+    def purge(self) -> list[str]:
+        """Delete what this run's failed writes left behind, and return the superseded folders of other runs.
+
+        No job of this application may be writing to the table meanwhile.
+        """
+        for folder in self.superseded():
+            files.remove_own(self.spark, folder)
+        return self.superseded()
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.layout.partition}={partition}/" if self.layout else ""
+
+    def _entries(self, root: str, partition: str, singly: bool = False) -> list[str]:
+        """What must be moved to move a partition: its folder, or else its files."""
+        folder = self._folder(partition)
+        return [folder] if folder and not singly else [folder + name for name in self._visible(f"{root}/{folder}")]
+
+    def _visible(self, folder: str) -> list[str]:
+        return [name for name in files.names_in(self.spark, f"{self.path}/{folder}") if name[0] not in "._"]
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
+
+    def _finish_moves(self) -> None:
+        for source, target in self._state["moves"]:
+            files.move_once(self.spark, f"{self.path}/{source}", f"{self.path}/{target}")
+        with contextlib.suppress(FileExistsError):
+            files.publish_text(self.spark, f"{self._version_file(self._state['version'])}.done", "")
 
 
 class MonthlyTable(Table):
     """A table partitioned by the UTC month of a time column and clustered on that column."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "start_time"):
-        partition = f"{time.removesuffix('_time')}_month"
-        super().__init__(spark, path, schema, Layout(partition, lambda: utc_month(time), time, lambda: utc_day(time)))
+        super().__init__(spark, path, schema, by_month(time))
         self.time = time
 
     def read_days(self, days: Days) -> DataFrame:
@@ -174,6 +213,11 @@ class MonthlyTable(Table):
         self.replace(months, rows.where(days.hold(self.time)).unionByName(others), properties)
 
 
+def purge_table(spark: SparkSession, path: str) -> list[str]:
+    """`Table.purge` for the table at a path."""
+    return Table(spark, path, StructType()).purge()
+
+
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """The rows in any number of Parquet folders, none included."""
     if paths:

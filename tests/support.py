@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,6 +79,11 @@ def meeting(vessel_1: str, vessel_2: str, start: datetime, minutes: int, **more)
     return raw_row(vessel_1, vessel_2, start, minutes, **{**sides, **more})
 
 
+def stored_rows(folder: Path | str) -> int:
+    """The rows in all Parquet files below a folder, also in those that readers skip."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def open_data_set(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import alongside
 from alongside import schemas
@@ -19,6 +20,7 @@ from alongside.jobs import detect
 from alongside.jobs.detect import DetectJob
 from alongside.jobs.reassign import update_segment_map
 from alongside.sources.readers import open_location
+from alongside.sources.scratch import materialize
 from alongside.sources.shards import write_day_shards
 from alongside.sources.table import MonthlyTable
 from tests.support import assert_same_rows, at, frame, moored, raw_row, reports_frame, tuples
@@ -63,7 +65,27 @@ def test_a_run_replaces_its_days_and_can_be_repeated(spark, job):
     once = job.run(spark, days)
     assert segments_by_day(once) == [(-1, "old"), (0, "old"), (1, "a"), (1, "b"), (2, "old"), (4, "old")]
     assert once.properties["last_processed"] == days.describe()
-    assert_same_rows(job.run(spark, days).read(), once.read())
+    first_rows = once.read().toArrow()
+    assert_same_rows(job.run(spark, days).read(), first_rows)
+
+
+def test_a_merge_needs_both_dates_and_reads_each_input_once(spark, folder, job, tmp_path, monkeypatch):
+    merge = (
+        f"merge --start-date 2012-01-01 --raw-table {job.target} --merged-table {tmp_path}/merged "
+        f"--segment-map {folder}/vessels --spatial-measures {folder}/measures"
+    )
+    scanned, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path, **options):
+        scanned.extend(writer._df.inputFiles())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    assert cli(spark, f"{merge} --end-date 2024-12-31") == 0
+    assert {scanned.count(file) for file in scanned if "/measures/" in file or job.target in file} == {1}
+    with pytest.raises(SystemExit, match="2"):
+        cli(spark, merge)
+    assert spark.read.parquet(f"{tmp_path}/merged").count() == 6
 
 
 def test_a_backfill_resumes_after_a_crash_without_redoing_days(spark, job, tmp_path, monkeypatch):
@@ -94,11 +116,11 @@ def test_only_days_with_late_reports_are_recomputed(spark, job, tmp_path):
     just_in_time = moored("c", at(hours=22), 60, lat=1.0, lon=1.0, received_at=at(-1, hours=26))
     late = moored("c", at(days=1, hours=5), 60, lat=1.0, lon=1.0, received_at=at(days=1, hours=26))
     reports_frame(spark, just_in_time + late).write.parquet(str(tmp_path / "more"))
-    job, before = replace(job, sources=[*job.sources, str(tmp_path / "more")]), job.table(spark)
+    job, before = replace(job, sources=[*job.sources, str(tmp_path / "more")]), materialize(job.table(spark).read())
 
     assert job.reprocess_late(spark, received_since=at(days=3)) == []
     assert job.reprocess_late(spark) == [DAY_1]
-    changes = tuples(compare_raw_tables(before.read(), job.table(spark).read()), "change_kind", "start_time")
+    changes = tuples(compare_raw_tables(before, job.table(spark).read()), "change_kind", "start_time")
     assert [(kind, start.date()) for kind, start in changes] == [("added", DAY_1)] * 6 + [("removed", DAY_1)]
 
 

@@ -14,12 +14,13 @@ from alongside import schemas
 from alongside.days import Days
 from alongside.operators.lines import decode_positions
 from alongside.schemas import RAW_ENCOUNTERS, SchemaError
-from alongside.sources import readers
+from alongside.sources import files, readers
+from alongside.sources.catalog import open_target
 from alongside.sources.json_lines import FORMS, read_json_lines, write_json_lines
-from alongside.sources.scratch import materialize, scratch_scope, shared_folder
+from alongside.sources.scratch import Passes, materialize, scratch_scope, shared_folder
 from alongside.sources.shards import consolidate_day_shards, read_day_shards, write_day_shards
-from alongside.sources.table import MonthlyTable
-from tests.support import at, frame, raw_row, records, report, reports_frame, tuples
+from alongside.sources.table import MonthlyTable, purge_table
+from tests.support import at, frame, raw_row, records, report, reports_frame, stored_rows, tuples
 
 LEAP_DAY = date(2024, 2, 29)
 
@@ -41,7 +42,7 @@ def table(spark, tmp_path):
 
 def test_a_table_is_partitioned_by_month_sorted_and_described(spark, table, tmp_path):
     assert table.partitions == ["2024-01", "2024-02", "2024-03"]
-    [february] = tmp_path.glob("data/*/start_month=2024-02/*.parquet")
+    [february] = tmp_path.glob("start_month=2024-02/*.parquet")
     assert pq.ParquetFile(february).read()["start_time"].to_pylist() == [at(), at(), at(days=1)]
     assert pq.read_metadata(february).row_group(0).column(1).statistics.has_min_max
     assert [field.metadata for field in spark.read.parquet(str(february)).schema] == [
@@ -54,7 +55,46 @@ def test_replacing_days_clears_empty_ones_and_rewrites_only_their_months(spark,
     table.replace_days(Days(LEAP_DAY, date(2024, 3, 1)), raw_frame(spark, 1, 1, 1, 5))
     assert stored_days(spark, tmp_path) == [-40, 0, 0, 1, 1, 1]
     assert table.read(["2024-01"]).inputFiles() == january
-    assert sorted(Path(folder).name for folder in table.superseded()) == ["start_month=2024-02", "start_month=2024-03"]
+    assert spark.read.parquet(str(tmp_path)).count() == stored_rows(tmp_path) == 6
+    assert table.superseded() == []
+
+
+def test_a_run_deletes_only_what_it_wrote_itself(spark, table, tmp_path, monkeypatch):
+    table.stage(raw_frame(spark, 3))
+    monkeypatch.setattr(files, "_own_names", set())
+    table.append(raw_frame(spark, 1, 1))
+    table.stage(raw_frame(spark, 3, 3))
+    table.overwrite(raw_frame(spark, 1))
+    left = purge_table(spark, table.path)
+    assert sorted((Path(path).parent.name, stored_rows(path)) for path in left) == [("_replaced", 5), ("_staged", 1)]
+    assert purge_table(spark, table.path) == left
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
+@pytest.mark.parametrize("moves_made", [0, 2, 4])
+def test_a_change_that_stopped_between_its_moves_is_finished_on_opening(spark, table, tmp_path, moves_made):
+    allowed = iter([files.move_once] * moves_made)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move_once", lambda *arguments: next(allowed)(*arguments))
+        table.overwrite(raw_frame(spark, 1, 7))
+    assert stored_days(spark, tmp_path) == [1, 7]
+
+
+def test_a_catalog_table_shows_rows_descriptions_and_labels_after_success_only(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}'")
+    record = {"description": "It's ${env:HOME} \\", "labels": {"release": "2"}}
+    open_target(spark, "published.raw", RAW_ENCOUNTERS).overwrite(raw_frame(spark, -40, 0), {"labels": {"old": "1"}})
+    table = open_target(spark, "published.raw", RAW_ENCOUNTERS)
+    table.overwrite(raw_frame(spark, 1, 2), record)
+    with pytest.raises(PySparkException):
+        table.overwrite(raw_frame(spark, 9).withColumn("end_lat", F.lit(None).cast("double")), {"labels": {"new": "3"}})
+
+    assert tuples(spark.sql("SELECT start_month, start_time FROM published.raw")) == [
+        ("2024-02", at(days=1)), ("2024-03", at(days=2))
+    ]
+    assert tuples(spark.sql("SHOW TBLPROPERTIES published.raw").where("key LIKE 'label.%'")) == [("label.release", "2")]
+    assert spark.catalog.getTable("published.raw").description == record["description"]
+    assert spark.catalog.listColumns("published.raw")[0].description == RAW_ENCOUNTERS[0].metadata["comment"]
 
 
 def test_a_failed_write_leaves_rows_and_record_in_place(spark, table, tmp_path):
@@ -83,7 +123,7 @@ def test_the_slower_of_two_writers_fails(spark, table, tmp_path):
 def test_compacting_gathers_scattered_partitions_and_keeps_all_rows(spark, table, tmp_path):
     for _ in range(2):
         table.append(raw_frame(spark, 2))
-    table.compact(max_folders=2)
+    table.compact(max_writes=2)
     assert len(table.read(["2024-03"]).inputFiles()) == 1
     assert stored_days(spark, tmp_path) == [-40, 0, 0, 1, 2, 2, 2]
 
@@ -125,6 +165,24 @@ def test_sources_are_prefixed_and_may_be_views_with_a_timestamp_column(spark, po
     assert tuples(reports, "seg_id") == [(None,), (None,), ("a",), ("c",), ("vms:a",), ("vms:c",)]
 
 
+def test_a_feed_may_have_any_number_types_and_needs_transmitters_only_for_a_filter(spark):
+    columns = "course tinyint, speed bigint, lon float, lat float, ts timestamp, seg_id string"
+    frame(spark, [(4, 3, 2.5, 1.5, at(), "a")], columns).createOrReplaceTempView("narrow_feed")
+    assert tuples(readers.read_positions(spark, ["narrow_feed"])) == [("a", at(), 1.5, 2.5, 3.0, 4.0)]
+    with pytest.raises(SchemaError, match="ssvid is missing"):
+        readers.read_positions(spark, ["narrow_feed"], transmitters=["1"])
+
+
+@pytest.mark.parametrize(
+    "source, seg_ids",
+    [("both", ["a"]), ("VMS::both", ["VMS:v"]), ("x::both#vms", ["x:v"]), ("x::both", ["x:a", "x:v"])],
+)
+def test_a_segment_map_takes_any_prefix(spark, source, seg_ids):
+    rows = [{"seg_id": feed[0], "feed": feed} for feed in ("ais", "vms")]
+    frame(spark, rows, schemas.SEGMENT_INFO).createOrReplaceTempView("both")
+    assert tuples(readers.read_segment_maps(spark, [source]), "seg_id") == list(zip(seg_ids))
+
+
 def test_a_source_without_a_declared_column_is_refused(spark, positions_path):
     with pytest.raises(SchemaError, match="vessel_id is missing"):
         readers.read_segment_maps(spark, [positions_path])
@@ -152,6 +210,13 @@ def test_a_scratch_scope_frees_only_what_was_stored_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_pass_frees_the_one_before(spark):
+    passes = Passes(spark)
+    first = passes.store(spark.range(3))
+    assert passes.store(first.union(first)).count() == 6
+    assert not any(Path(urlparse(file).path).exists() for file in first.inputFiles())
+
+
 @pytest.mark.parametrize("form", FORMS)
 def test_json_lines_lose_nothing(spark, tmp_path, form):
     numbers = {"start_lat": -0.0, "start_lon": 5e-324, "end_lat": 0.1 + 0.2, "end_lon": -1.7976931348623157e308}
