@@ -13,8 +13,10 @@ from alongside.days import Days
 from alongside.functions.times import DAY, EPOCH, period
 from alongside.operators.detection import Detection, detect_encounters
 from alongside.operators.merging import PAIR, Merging, eligible_encounters, long_enough, merge_encounters, with_pair
+from alongside.operators.skew import broadcast_if_few
 from alongside.sources.scratch import materialize
-from alongside.sources.table import MonthlyTable, Table, by_day
+from alongside.sources.table import MonthlyTable, Table, by_day, by_month
+from alongside.streaming.changes import KeyedTable, UpsertJob
 from alongside.streaming.job import MAX_DELAY, Batch, StreamJob, is_on_time
 
 ELIGIBLE_ROWS = schemas.schema_of(
@@ -28,8 +30,8 @@ ELIGIBLE_ROWS = schemas.schema_of(
 class LiveDetection(StreamJob):
     """Write each UTC day's raw encounters as soon as no report of that day can be on time any more.
 
-    A day's points depend on its first and last report, so its reports wait in a table until then. Written
-    rows are never revised. Reports that are not on time go to the `late` table.
+    A day's points depend on its first and last report, so its reports wait in a table until then, and
+    are then taken out of it. Written rows are never revised. Reports that are not on time go to the `late` table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, detection: Detection = Detection()):
@@ -65,7 +67,7 @@ class LiveDetection(StreamJob):
             self.waiting.replace(days, None)
 
 
-class LiveMerge(StreamJob):
+class LiveMerge(UpsertJob):
     """Keep the merged table current while raw encounters arrive, in any order.
 
     All eligible rows are kept, since a late one may bridge two meetings or lift one over the minimum. Each
@@ -73,7 +75,7 @@ class LiveMerge(StreamJob):
     """
 
     #: Days on either side of a batch that are read at first. This grows if a meeting reaches further.
-    margin_days = 14
+    margin_days = 2
 
     def __init__(
         self,
@@ -87,7 +89,9 @@ class LiveMerge(StreamJob):
         super().__init__(spark, folder)
         self.lookups, self.merging = (segment_map, measures, bad_segments), merging
         self.history = MonthlyTable(spark, f"{folder}/eligible", ELIGIBLE_ROWS)
-        self.table = MonthlyTable(spark, f"{folder}/encounters", schemas.ENCOUNTERS)
+        self.table = KeyedTable(
+            spark, f"{folder}/encounters", schemas.ENCOUNTERS, schemas.ENCOUNTER_KEY, by_month("start_time")
+        )
 
     def store(self, batch: Batch) -> None:
         new = materialize(eligible_encounters(batch.rows, *self.lookups, self.merging).drop("gridcode"))
@@ -96,9 +100,9 @@ class LiveMerge(StreamJob):
             return
         batch.append(self.history, new)
         meetings, days = self._meetings_around(_spans(new), days)
-        months = list(filter(days.touch, self.table.partitions))
-        untouched = _overlapping(self.table.read(months), _spans(meetings), "left_anti")
-        batch.replace(self.table, months, untouched.unionByName(long_enough(meetings, self.merging)))
+        spans = _spans(meetings)
+        outdated = self.table.read(lambda rows: _overlapping(rows.where(days.hold("start_time")), spans))
+        self.table.upsert(batch, long_enough(meetings, self.merging), outdated)
 
     def _meetings_around(self, touched: DataFrame, days: Days) -> tuple[DataFrame, Days]:
         """The whole meetings, of any length, that overlap each pair's touched time, and the days that they span."""
@@ -106,11 +110,11 @@ class LiveMerge(StreamJob):
         while True:
             read = Days(days.first - margin, days.last + margin)
             rows = with_pair(self.history.read_days(read)).join(touched, list(PAIR), "left_semi")
-            meetings = materialize(_overlapping(merge_encounters(rows, any_length), touched, "left_semi"))
+            meetings = materialize(_overlapping(merge_encounters(rows, any_length), touched))
             days = self._days_in_reach(meetings)
             if days.first in read and days.last in read:
                 return meetings, days
-            margin *= 2
+            margin *= 4
 
     def _days_in_reach(self, rows: DataFrame) -> Days | None:
         """The days on which a raw encounter could be close enough in time to join one of `rows`."""
@@ -123,11 +127,12 @@ class LiveMerge(StreamJob):
 
 def _spans(rows: DataFrame) -> DataFrame:
     """Per vessel pair, the time `since` its first row starts and `until` its last one ends."""
-    return with_pair(rows).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
+    spans = with_pair(rows).groupBy(*PAIR).agg(F.min("start_time").alias("since"), F.max("end_time").alias("until"))
+    return broadcast_if_few(materialize(spans))
 
 
-def _overlapping(encounters: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of encounters with their pair's span."""
+def _overlapping(encounters: DataFrame, spans: DataFrame) -> DataFrame:
+    """The encounters that overlap their pair's span."""
     same_pair = (F.col("vessel_1_id") == F.col("low_id")) & (F.col("vessel_2_id") == F.col("high_id"))
     same_time = (F.col("start_time") < F.col("until")) & (F.col("since") < F.col("end_time"))
-    return encounters.join(spans, same_pair & same_time, how)
+    return encounters.join(spans, same_pair & same_time, "left_semi")

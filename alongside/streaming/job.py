@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alongside.functions.times import HOUR, SECOND, micros_between, to_millisecond
 from alongside.operators.positions import usable_reports
+from alongside.operators.skew import broadcast_if_few
 from alongside.session import setting
 from alongside.sources import files
 from alongside.sources.scratch import materialize, scratch_scope
@@ -56,19 +57,20 @@ class Batch:
         table.compact()
 
     def append_new(self, table: Table, rows: DataFrame) -> list[str]:
-        """Add the distinct rows that the table lacks. Only their partitions are read, and those are returned."""
-        partitions = table.partitions_of(rows)
-        self.append(table, rows.select(table.schema.names).subtract(table.read(partitions)))
-        return partitions
+        """Add the distinct rows that the table lacks, and return their partitions.
 
-    def combine(self, table: Table, rows: DataFrame, how: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that `rows` belong to; `how` gives their new content from the stored one."""
+        Stored rows are read only for the time that `rows` span, and shuffled only if they may equal one of them.
+        """
+        rows, time, content = rows.select(table.schema.names), table.layout.order, F.xxhash64(*table.schema.names)
         partitions = table.partitions_of(rows)
-        self.replace(table, partitions, how(table.read(partitions)))
-
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add `rows` in place of the stored ones with the same keys, which must determine the partition."""
-        self.combine(table, rows, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
+        span = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+        suspects = (
+            table.read(partitions)
+            .where(F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span)))
+            .join(broadcast_if_few(rows.select(content.alias("content"))), content == F.col("content"), "left_semi")
+        )
+        self.append(table, rows.subtract(suspects))
+        return partitions
 
 
 class StreamJob(ABC):

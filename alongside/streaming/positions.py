@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from alongside.operators.lines import DECODED_POSITIONS, QUARANTINED_LINES, decode_positions, split_decoded
 from alongside.operators.positions import usable_reports
 from alongside.schemas import INT, LONG, TIME, required, schema_of
-from alongside.sources.table import Table, by_day, by_hash
+from alongside.sources.table import Table, by_day
+from alongside.streaming.changes import KeyedTable, UpsertJob
 from alongside.streaming.job import Batch, StreamJob, WindowedJob, on_time_reports
 
 LATEST_POSITIONS = schema_of(*DECODED_POSITIONS, required("reports", LONG, "Usable reports of the segment so far."))
@@ -44,14 +45,14 @@ class LineIngest(StreamJob):
         batch.append(self.quarantine, bad_lines)
 
 
-class LatestPositions(StreamJob):
+class LatestPositions(UpsertJob):
     """The last known position of every segment. A late report is counted, but never replaces a newer one."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/latest", LATEST_POSITIONS, by_hash("seg_id", buckets))
+        self.table = KeyedTable(spark, f"{folder}/latest", LATEST_POSITIONS, ["seg_id"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         newest = F.max(F.struct("ts", "received_at", "lat", "lon", "speed", "course"))
@@ -59,7 +60,7 @@ class LatestPositions(StreamJob):
         return segments.select("seg_id", "newest.*", "reports").drop("received_at")
 
     def store(self, batch: Batch) -> None:
-        batch.upsert(self.table, batch.rows, ["seg_id"])
+        self.table.upsert(batch, batch.rows)
 
 
 class CellTraffic(WindowedJob):
