@@ -5,69 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alongside.functions.geo import cartesian_km
-from alongside.functions.times import seconds_between
 from alongside.graph.components import connected_components
 from alongside.operators.density import density_clusters
 from alongside.operators.neighbors import neighbor_contacts
-from alongside.operators.resample import Grid
-from alongside.operators.spatial import (
-    AXES,
-    cell_size_km,
-    join_within,
-    pairs_sharing_a_cell,
-    spread_over_cells,
-    vector_length,
-    with_occupancy,
-)
+from alongside.operators.spatial import join_within
 from alongside.schemas import ENCOUNTER_KEY
 from alongside.sources.scratch import materialize
 
 
-def close_passes(points: DataFrame, radius_km: float = 0.5, max_step_km: float = 10, grid: Grid = Grid()) -> DataFrame:
-    """Pairs of segments that come within `radius_km` between two grid instants, though at neither of them.
-
-    Each moves along the straight line between two successive points. Longer steps than `max_step_km` are
-    taken for errors. Only steps whose padded bounding boxes share a cell are compared.
-    """
-    # A segment has one point per grid instant at most, so this window is bounded by the calendar.
-    in_time = Window.partitionBy("seg_id").orderBy("ts")
-    moves = [f"move_{axis}" for axis in AXES]
-    steps = (
-        points.select("seg_id", "ts", *[value.alias(axis) for axis, value in zip(AXES, cartesian_km())])
-        .withColumns({move: F.lead(axis).over(in_time) - F.col(axis) for move, axis in zip(moves, AXES)})
-        .withColumn("seconds", seconds_between("ts", F.lead("ts").over(in_time)))
-        .where((F.col("seconds") == grid.step_seconds) & (vector_length(moves) <= max_step_km))
-        .drop("seconds")
-    )
-    low = [F.col(axis) + F.least(move, F.lit(0.0)) - radius_km / 2 for axis, move in zip(AXES, moves)]
-    high = [F.col(axis) + F.greatest(move, F.lit(0.0)) + radius_km / 2 for axis, move in zip(AXES, moves)]
-    copies = with_occupancy(spread_over_cells(steps, low, high, max(cell_size_km(radius_km), max_step_km / 2), ["ts"]))
-    pairs = pairs_sharing_a_cell(materialize(copies.where(F.col("occupancy") > 1)), "seg_id", ["ts"])
-
-    # One segment as seen from the other starts at `offset` and moves by `drift` during the step.
-    offset = [F.col(f"near_{axis}") - F.col(axis) for axis in AXES]
-    drift = [F.col(f"near_{move}") - F.col(move) for move in moves]
-    closest_share = F.try_divide(-sum(o * d for o, d in zip(offset, drift)), sum(d * d for d in drift))
-
-    def separation(share: Column | float) -> Column:
-        return vector_length([o + d * share for o, d in zip(offset, drift)])
-
-    return (
-        pairs.where((separation(0.0) > radius_km) & (separation(1.0) > radius_km))
-        .withColumn("share", closest_share)
-        .where(F.col("share").between(0, 1))
-        .select(
-            "ts",
-            F.col("seg_id").alias("seg_id_1"),
-            F.col("near_seg_id").alias("seg_id_2"),
-            separation(F.col("share")).alias("closest_km"),
-            (F.col("share") * grid.step_seconds).alias("seconds_after"),
-        )
-        .where(F.col("closest_km") <= radius_km)
-    )
-
-
 def match_tracks(points: DataFrame, other_points: DataFrame, radius_km: float = 0.5) -> DataFrame:
     """For each segment of `points`, the segment of another feed that is within `radius_km` at the most instants.
 
@@ -96,7 +41,7 @@ def find_rafts(points: DataFrame, radius_km: float = 0.5, min_segments: int = 3)
         return F.concat_ws("|", F.unix_seconds("ts"), seg_id)
 
     contacts = materialize(neighbor_contacts(points, radius_km))
-    edges = contacts.select("ts", node("seg_id").alias("source"), node("huddle").alias("target"))
+    edges = contacts.select(node("seg_id").alias("source"), node("huddle").alias("target"))
     return (
         contacts.groupBy("ts", "seg_id")
         .agg(F.sum("contacts").alias("degree"))

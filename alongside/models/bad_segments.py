@@ -10,9 +10,9 @@ from alongside.functions.geo import cartesian_km
 from alongside.functions.times import seconds_between
 from alongside.models import write_report
 from alongside.models.forest import apply_forest, as_features, holdout_split, train_forest
+from alongside.operators.boxes import AXES, vector_length
 from alongside.operators.positions import known_speed
 from alongside.operators.skew import splittable
-from alongside.operators.spatial import AXES, vector_length
 from alongside.sources.scratch import materialize
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alongside.functions.geo import cartesian_km
 from alongside.graph.components import connected_components
+from alongside.operators.boxes import AXES, bounding_box, chord_km, greatest_distance, grid_cube, least_distance
 from alongside.operators.skew import splittable
-from alongside.operators.spatial import cube_of, is_within, join_within, pairs_within
+from alongside.operators.spatial import SLACK_KM, as_near, cube_of, is_within, join_within, pairs_within
 from alongside.sources.scratch import materialize
 
 # In linking, one point stands for all in a cube this many times narrower than the radius.
@@ -46,7 +48,7 @@ def _linked(points: DataFrame, radius_km: float) -> DataFrame:
     """Each point with its `cluster`: the least node that steps of at most the radius lead to.
 
     The least point of each small cube stands in for the others, and close stand-ins settle nearly all links.
-    Points are compared only for two cubes that are still in different groups although they might touch.
+    A closer look is taken only at two cubes that are still in different groups although they might touch.
     """
     cube_km = radius_km / CUBES_PER_RADIUS
     members = materialize(points.select("node", "lat", "lon", cube_of(cube_km).alias("cube")))
@@ -57,18 +59,13 @@ def _linked(points: DataFrame, radius_km: float) -> DataFrame:
     certain = might_touch.where(F.col("distance_km") <= radius_km)
     groups = connected_components(certain.select("node", "near_node").toDF("source", "target"))
     group, near_group = F.coalesce("group", "node"), F.coalesce("near_group", "near_node")
-    spots = members.select("cube", "lat", "lon").distinct()
-    bridges = (
+    apart = (
         might_touch.join(groups.toDF("node", "group"), "node", "left")
         .join(groups.toDF("near_node", "near_group"), "near_node", "left")
         .where(group != near_group)
         .select("cube", "near_cube", group.alias("source"), near_group.alias("target"))
-        .join(spots, "cube")
-        .join(spots.toDF("near_cube", "near_lat", "near_lon"), "near_cube")
-        .where(is_within(radius_km))
-        .select("source", "target")
-        .distinct()
     )
+    bridges = _bridges(materialize(apart), members, radius_km, cube_km)
     cubes = (
         leaders.join(groups.toDF("node", "group"), "node", "left")
         .withColumn("group", group)
@@ -76,3 +73,36 @@ def _linked(points: DataFrame, radius_km: float) -> DataFrame:
         .select("cube", F.coalesce("cluster", "group").alias("cluster"))
     )
     return members.join(cubes, "cube").drop("cube")
+
+
+def _bridges(undecided: DataFrame, members: DataFrame, radius_km: float, cube_km: float) -> DataFrame:
+    """Of (cube, near_cube, source, target) rows, the (source, target) whose cubes hold two points within the radius.
+
+    Bounding boxes rule pairs of cubes out, and one sample point of each proves a bridge. Only what is left is
+    divided further, so the work follows the narrow strip in which two clumps almost touch.
+    """
+    spots = members.withColumns(dict(zip(AXES, cartesian_km())))
+    bridges, parent_km = undecided.select("source", "target").limit(0), cube_km
+    while not undecided.isEmpty():
+        cubes = undecided.select(F.explode(F.array("cube", "near_cube")).alias("parent"))
+        boxes = materialize(
+            spots.withColumn("parent", grid_cube(parent_km))
+            .join(cubes, "parent", "left_semi")
+            .groupBy("parent", grid_cube(cube_km).alias("cube"))
+            .agg(*bounding_box(), F.min(F.struct("lat", "lon")).alias("sample"))
+            .select("*", "sample.*")
+        )
+        # Boxes that have shrunk to points are decided by their samples.
+        is_open = greatest_distance() - least_distance() > SLACK_KM
+        pairs = materialize(
+            undecided.toDF("parent", "near_parent", "source", "target")
+            .join(boxes, "parent")
+            .join(as_near(boxes), "near_parent")
+            .where(least_distance() <= chord_km(radius_km) + SLACK_KM)
+            .select(*undecided.columns, is_within(radius_km).alias("proven"), is_open.alias("open"))
+        )
+        proven = pairs.where("proven").select("source", "target").distinct()
+        bridges = bridges.union(proven)
+        undecided = pairs.where("open").join(proven, ["source", "target"], "left_anti").select(undecided.columns)
+        parent_km, cube_km = cube_km, cube_km / 4
+    return bridges

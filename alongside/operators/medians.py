@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alongside.functions import ColumnOrName
-from alongside.sources.scratch import materialize
+from alongside.sources.scratch import Passes, materialize
 
 # The first histogram has bands about 0.4% wide. Further ones cut what is left into equal bands.
 BANDS_PER_LOG_UNIT = 256
@@ -30,8 +30,9 @@ def median_by(counts: DataFrame, keys: Sequence[str], value: str, max_ranked: in
     number = F.col(value)
     rows = counts.where(number.isNotNull()).select(*keys, value, "count", F.lit(0).alias("lead"))
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
+    passes = Passes(counts.sparkSession)
     while True:
-        rows = materialize(_middle_band(rows.withColumn("band", band), keys, value))
+        rows = passes.store(_middle_band(rows.withColumn("band", band), keys, value))
         ranges = rows.groupBy(*keys).agg(
             F.min(value).alias("min"), F.max(value).alias("max"), F.count("*").alias("left")
         )

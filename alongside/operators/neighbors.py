@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alongside.functions.geo import cartesian_km
+from alongside.operators.nearest import first_at_each_spot
 from alongside.operators.spatial import (
     cell_of,
     cell_size_km,
@@ -100,9 +101,7 @@ def widening_search(
     Returns the columns of `join_within` and `rank`; ties go to the smaller `target_id`. A point that finds
     enough targets within one radius has found its nearest, and takes no part in the wider searches.
     """
-    # Of the targets at one spot, only the first few by id can be among any point's nearest.
-    place_at_spot = F.row_number().over(Window.partitionBy(*by, "lat", "lon").orderBy(target_id))
-    targets = materialize(targets.withColumn("rank", place_at_spot).where(F.col("rank") <= limit).drop("rank"))
+    targets = materialize(first_at_each_spot(targets, limit, target_id, by))
 
     def search(pending: DataFrame, radius_km: float) -> DataFrame:
         pairs = join_within(pending, targets, radius_km, by, cell_radii=CROWD_CELL_RADII)

@@ -1,37 +1,45 @@
-"""An exact Jaccard similarity join by prefix filtering (Xiao, Wang, Lin and Yu, 2008)."""
+"""A Jaccard similarity join: candidates from bands of MinHash values (Broder, 1997), verified exactly."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alongside.functions import ColumnOrName, column
 from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
+# Bands are made so long that two sets just at the threshold agree on one with about this probability.
+BAND_AGREEMENT = 1 / 32
+MAX_BAND_LENGTH = 16
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """All pairs of owners whose sets of at least `min_size` items reach the similarity `threshold`.
 
-    `members` has the columns owner and item. Returns owner_1 < owner_2, shared and similarity.
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.999) -> DataFrame:
+    """The pairs of owners whose sets of at least `min_size` items reach the similarity `threshold`.
 
-    Owners of identical sets are searched once. Each set's items are ordered rarest first; two similar sets
-    must then share one of their first few, so the items that nearly everyone has yield no candidates.
+    `members` has the columns owner and item. Returns owner_1 < owner_2 with the exact shared and similarity.
+    A pair just at the threshold is found with the probability `recall`, and more similar ones more surely.
+    Owners of identical sets are searched once, and always found.
     """
-    members = materialize(members.select("owner", "item").distinct())
-    owners = materialize(_name_sets(members, min_size))
-    distinct_sets = owners.where(F.col("owner") == F.col("set_id"))
-
-    items = members.join(distinct_sets, "owner")
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "item"))
-    remaining = (F.col("size") - place + 1).alias("remaining")
-    frequencies = splittable(items.groupBy("item").count())
-    ranked = materialize(items.join(frequencies, "item").select("item", "set_id", "size", remaining))
-
-    identical = distinct_sets.selectExpr("set_id", "set_id AS other_set", "size AS shared", "1D AS similarity")
+    owners = materialize(
+        members.groupBy("owner")
+        .agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
+        .where(F.size("items") >= min_size)
+        .withColumn("set_id", F.unhex(F.md5(F.to_json("items"))))
+    )
+    sets = materialize(owners.drop("owner").dropDuplicates(["set_id"]))
+    verified = (
+        candidate_pairs(sets, threshold, recall)
+        .join(sets, "set_id")
+        .join(sets.selectExpr("set_id AS other_set", "items AS other_items"), "other_set")
+        .withColumn("shared", F.size(F.array_intersect("items", "other_items")).cast("long"))
+        .withColumn("similarity", F.expr("shared / (size(items) + size(other_items) - shared)"))
+        .select("set_id", "other_set", "shared", "similarity")
+        .where(F.col("similarity") >= threshold)
+    )
     return (
-        _verified(_candidates(ranked, threshold), ranked, threshold)
-        .unionByName(identical)
+        splittable(verified.union(sets.selectExpr("set_id", "set_id", "size(items)", "1D")))
         .join(owners.select("set_id", "owner"), "set_id")
         .join(owners.selectExpr("set_id AS other_set", "owner AS other_owner"), "other_set")
         .where((F.col("set_id") != F.col("other_set")) | (F.col("owner") < F.col("other_owner")))
@@ -40,42 +48,22 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     )
 
 
-def _name_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """(owner, set_id, size), where `set_id` is the least owner of the same items, going by 128 bits of hash."""
-    hashes = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)])
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), hashes.alias("hashes"))
-    names = sets.where(F.col("size") >= min_size).groupBy("size", "hashes").agg(F.min("owner").alias("set_id"))
-    return sets.join(splittable(names), ["size", "hashes"]).select("owner", "set_id", "size")
-
+def candidate_pairs(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The distinct set_id < other_set of (set_id, items) rows that agree on all the MinHash values of some band.
 
-def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a set and a larger one that have enough items `remaining` from a shared one on to be similar."""
-    size, other_size = F.col("size"), F.col("other_size")
-    share_needed = threshold / (1 + threshold)
-    smaller = ranked.where(_at_least("remaining", 2 * share_needed * size))
-    others = ranked.toDF("item", "other_set", "other_size", "other_remaining")
-    larger = others.where(_at_least("other_remaining", threshold * other_size))
-    return (
-        smaller.join(larger, "item")
-        .where((size < other_size) | ((size == other_size) & (F.col("set_id") < F.col("other_set"))))
-        .where(_at_least(F.least("remaining", "other_remaining"), share_needed * (size + other_size)))
-        .select("set_id", "other_set", (size + other_size).alias("both_sizes"))
-        .distinct()
-    )
+    Sharing one popular item is far from enough for that, so sets in the same busy waters are seldom candidates.
+    """
+    threshold = min(threshold, 0.99)
+    length = min(MAX_BAND_LENGTH, max(1, round(math.log(BAND_AGREEMENT, threshold))))
+    bands = math.ceil(math.log(1 - recall, 1 - threshold**length))
 
+    def least_hash(row: int) -> Column:
+        return F.array_min(F.transform("hashes", lambda item: F.xxhash64(item + F.col("band") * length + row)))
 
-def _verified(candidates: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
-    return (
-        candidates.join(ranked.select("set_id", "item"), "set_id")
-        .join(ranked.select(F.col("set_id").alias("other_set"), "item"), ["other_set", "item"])
-        .groupBy("set_id", "other_set", "both_sizes")
-        .agg(F.count("*").alias("shared"))
-        .withColumn("similarity", F.col("shared") / (F.col("both_sizes") - F.col("shared")))
-        .where(F.col("similarity") >= threshold)
-        .drop("both_sizes")
+    buckets = materialize(
+        sets.select("set_id", F.transform("items", lambda item: F.shiftright(F.xxhash64(item), 1)).alias("hashes"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select("set_id", F.xxhash64(*map(least_hash, range(length))).alias("bucket"))
     )
-
-
-def _at_least(count: ColumnOrName, bound: Column) -> Column:
-    """Compare a count with a computed bound, erring towards more candidates."""
-    return column(count) >= bound * (1 - 1e-12)
+    pairs = buckets.join(buckets.toDF("other_set", "bucket"), "bucket").where("set_id < other_set")
+    return pairs.select("set_id", "other_set").distinct()

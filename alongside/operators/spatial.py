@@ -13,11 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alongside.functions import ColumnOrName
-from alongside.functions.geo import EARTH_RADIUS_KM, FARTHEST_KM, cartesian_km, haversine_km
+from alongside.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km
+from alongside.operators.boxes import AXES, bounding_box, chord_km, vector_length
 from alongside.sources.scratch import materialize
 
-AXES = ("x", "y", "z")
 # Wider cells mean fewer copies of each row, and more candidates that fail the distance test. Most of the sea
 # is empty, so copies cost more than candidates.
 CELL_RADII = 6
@@ -40,7 +39,7 @@ def cube_of(size_km: float) -> Column:
 
 
 def spread_over_cells(
-    rows: DataFrame, low: Sequence[Column], high: Sequence[Column], size_km: float, by: Sequence[str] = ()
+    rows: DataFrame, low: Sequence[Column], high: Sequence[Column], size_km: float | Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Repeat each row for every `cell` that its box from `low` to `high` touches.
 
@@ -62,7 +61,7 @@ def spread_over_cells(
 
 
 def spread_within(
-    rows: DataFrame, place: Sequence[Column], reach_km: float, size_km: float, by: Sequence[str] = ()
+    rows: DataFrame, place: Sequence[Column], reach_km: float | Column, size_km: float | Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Repeat each row for every `cell` within `reach_km` of its place."""
     low, high = [axis - reach_km for axis in place], [axis + reach_km for axis in place]
@@ -149,16 +148,12 @@ def huddle_contacts(points: DataFrame, radius_km: float, id_column: str, by: Seq
     coordinates = dict(zip(AXES, cartesian_km()))
     members = points.withColumns(coordinates).withColumn("cube", cube_of(radius_km / HUDDLES_PER_RADIUS))
     huddles = members.groupBy(*by, "cube").agg(
-        F.min(id_column).alias("huddle"),
-        F.count("*").alias("contacts"),
-        *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
-        *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
+        F.min(id_column).alias("huddle"), F.count("*").alias("contacts"), *bounding_box()
     )
     low, high = [F.col(f"low_{axis}") for axis in AXES], [F.col(f"high_{axis}") for axis in AXES]
     place = [F.col(axis) for axis in AXES]
     nearest = vector_length([F.greatest(lo - at, at - hi, F.lit(0.0)) for at, lo, hi in zip(place, low, high)])
     farthest = vector_length([F.greatest(at - lo, hi - at) for at, lo, hi in zip(place, low, high)])
-    chord_km = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km, FARTHEST_KM) / (2 * EARTH_RADIUS_KM))
 
     size_km = cell_size_km(radius_km, cell_radii=3)
     copies = spread_over_cells(huddles, [lo - radius_km for lo in low], [hi + radius_km for hi in high], size_km, by)
@@ -167,9 +162,9 @@ def huddle_contacts(points: DataFrame, radius_km: float, id_column: str, by: Seq
         .withColumns(coordinates)
         .withColumn("cell", cell_of(place, size_km, by))
         .join(copies.hint("merge"), ["cell", *by])
-        .where(nearest <= chord_km + SLACK_KM)
+        .where(nearest <= chord_km(radius_km) + SLACK_KM)
     )
-    wholly_in = farthest <= chord_km - SLACK_KM
+    wholly_in = farthest <= chord_km(radius_km) - SLACK_KM
     sites = members.groupBy(*by, "cube", F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"))
     opened = (
         candidates.where(~wholly_in)
@@ -200,10 +195,6 @@ def as_near(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rows.toDF(*[name if name in keys else f"near_{name}" for name in rows.columns])
 
 
-def vector_length(vector: Sequence[ColumnOrName]) -> Column:
-    return F.sqrt(sum(F.pow(part, 2) for part in vector))
-
-
 def _cell_key(indices: Sequence[Column], by: Sequence[str]) -> Column:
     """A single long, which Spark sorts by radix. Should two cells share a key, that only adds candidates."""
     return F.xxhash64(*indices, *by)

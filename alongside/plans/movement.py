@@ -9,6 +9,7 @@ from alongside.analysis import proximity
 from alongside.analysis.evidence import measure_evidence
 from alongside.functions.times import DAY, period
 from alongside.operators import voyages
+from alongside.operators.passes import close_passes
 from alongside.operators.resample import CORRECTED_GRID
 from alongside.operators.similarity import similar_sets
 from alongside.operators.simplify import simplify
@@ -57,7 +58,7 @@ def voyage_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes within 0.5 km that happen between two grid instants, and so escape the proximity search."""
-    return proximity.close_passes(inputs.points(spark, data_dir, CORRECTED_GRID))
+    return close_passes(inputs.points(spark, data_dir, CORRECTED_GRID))
 
 
 def cross_feed_track_match(spark: SparkSession, data_dir: str) -> DataFrame:

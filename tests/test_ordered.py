@@ -14,7 +14,7 @@ from alongside.operators.intervals import union_of
 from alongside.operators.medians import median_by
 from alongside.operators.ordered import as_of, stretches, with_adjacent
 from alongside.operators.ranking import with_rank
-from alongside.operators.similarity import similar_sets
+from alongside.operators.similarity import candidate_pairs, similar_sets
 from alongside.operators.simplify import simplify
 from alongside.session import setting
 from tests.definitions import simplified
@@ -126,6 +126,12 @@ def test_all_similar_sets_are_found(spark, threshold):
     assert tuples(similar_sets(members, threshold, min_size=3)) == [row for row in scored if row[3] >= threshold]
 
 
+def test_sets_that_merely_share_busy_items_are_seldom_candidates(spark):
+    draw = random.Random(12)
+    sets = frame(spark, [(n, draw.sample(range(100), 12)) for n in range(1000)], "set_id long, items array<int>")
+    assert candidate_pairs(sets, 0.5, recall=0.999).count() < 0.01 * 1000 * 999 / 2
+
+
 @pytest.mark.parametrize("max_span_fixes", [150, 10_000])
 def test_simplified_tracks_follow_the_recursive_definition(spark, max_span_fixes):
     draw, fixes = random.Random(11), [

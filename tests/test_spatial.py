@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from alongside import schemas
-from alongside.analysis.proximity import close_passes, find_hotspots, find_rafts
+from alongside.analysis.proximity import find_hotspots, find_rafts
 from alongside.functions.geo import FARTHEST_KM
-from alongside.operators import spatial
+from alongside.operators import density, spatial
 from alongside.operators.density import density_clusters
+from alongside.operators.nearest import nearest_targets, shortlisted_pairs
 from alongside.operators.neighbors import (
     count_neighbors,
     nearest_neighbors,
@@ -21,6 +22,7 @@ from alongside.operators.neighbors import (
     radii_up_to,
     widening_search,
 )
+from alongside.operators.passes import candidate_steps, close_passes
 from alongside.operators.spatial import join_within, pairs_within
 from alongside.operators.zones import join_zones, zone_index
 from tests.definitions import density_clusters_of, distance_km, rafts_of
@@ -127,6 +129,17 @@ def test_a_widening_search_reaches_the_far_side_of_the_globe(spark, awkward_plac
         for rank, (_, target) in enumerate(sorted((distance_km(*place, *targets[t]), t) for t in targets)[:3], 1)
     ]
     assert tuples(found, "seg_id", "rank", "near_seg_id") == expected
+    found = nearest_targets(points_frame(spark, awkward_places), points_frame(spark, targets), 3, ["seg_id"], "seg_id")
+    assert tuples(found, "seg_id", "rank", "near_seg_id") == expected
+
+
+def test_remote_points_are_compared_with_few_targets(spark):
+    draw = random.Random(5)
+    points, targets = named(scatter(draw, 100, -40, -120, km=1500)), named(scatter(draw, 3000, 30, 20, km=2000))
+    shortlisted = shortlisted_pairs(points_frame(spark, points), points_frame(spark, targets), 3)
+    pairs = tuples(shortlisted, "seg_id", "near_seg_id")
+    nearest = {(p, t) for p in points for t in sorted(targets, key=lambda t: distance_km(*points[p], *targets[t]))[:3]}
+    assert nearest <= set(pairs) and len(pairs) < 2 * len(nearest)
 
 
 def test_rafts_are_the_chains_of_close_segments(spark, awkward_places, any_crowd_size):
@@ -160,6 +173,27 @@ def test_two_clumps_are_one_cluster_exactly_if_their_nearest_points_are_close(sp
     assert tuples(clusters) == expected
 
 
+def test_two_dense_clumps_are_kept_apart_without_comparing_their_points(spark, monkeypatch):
+    draw, boxes, as_near = random.Random(7), [], density.as_near
+    places = named(scatter(draw, 2000, 0, 7, km=0.2) + scatter(draw, 2000, 2.42 / KM_PER_DEGREE, 7, km=0.2))
+    monkeypatch.setattr(density, "as_near", lambda rows: boxes.append(rows.count()) or as_near(rows))
+    clusters = density_clusters(points_frame(spark, places).withColumnRenamed("seg_id", "node"), 2.0, 5)
+    assert tuples(clusters.groupBy("cluster").count()) == [("s0000", 2000), ("s2000", 2000)]
+    assert 0 < sum(boxes) < 100
+
+
+@pytest.mark.parametrize("harbour_km", [0.15, 2.0])
+def test_passes_in_a_harbour_are_found_among_few_candidates(spark, harbour_km):
+    draw = random.Random(8)
+    before = named(scatter(draw, 1000, 10, 180, km=harbour_km))
+    after = {name: scatter(draw, 1, *place, km=3 if name < "s0005" else 0.005)[0] for name, place in before.items()}
+    before["through"], after["through"] = (9.98, 180.0), (10.02, 180.0)
+    points = points_frame(spark, before).union(points_frame(spark, after, minute=10))
+    assert candidate_steps(points).count() < 0.02 * math.comb(1000, 2)
+    found = tuples(close_passes(points))
+    assert len(found) > 100 and found == tuples(close_passes(points, crowd=10_000))
+
+
 def test_a_crossing_between_two_instants_is_a_close_pass(spark):
     before = {"east": (0.0, 179.99), "west": (0.001, -179.97), "escort": (0.02, 179.99), "jump": (0.0, 179.5)}
     after = {"east": (0.0, -179.97), "west": (0.001, 179.99), "escort": (0.02, -179.97), "jump": (0.0, -179.48)}
