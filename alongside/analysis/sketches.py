@@ -7,35 +7,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, ByteType, ShortType, StructField
 
 from alongside.functions.times import floor_div, seconds_between, utc_day
 from alongside.operators.ordered import with_adjacent
 from alongside.operators.resample import Grid
 from alongside.schemas import DATE, INT, LONG, required, schema_of
 
-# 2 ** 14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
-HLL_BITS = 14
+# A HyperLogLog sketch with this many registers has a standard error of 0.8%.
+REGISTERS = 2**14
+MAX_RANK = 48
 # The rank of an estimated percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
 
+_REGISTER = schema_of(StructField("register", ShortType()), StructField("rank", ByteType()))
 CELL_SKETCHES = schema_of(
     required("day", DATE, "UTC day."),
     required("lat_cell", INT, "Southern edge of the 1-degree cell."),
     required("lon_cell", INT, "Western edge of the 1-degree cell."),
     required("reports", LONG, "Reports with a transmitter id."),
-    required("sketch", BinaryType(), "HyperLogLog sketch of those ids."),
+    required("sketch", ArrayType(_REGISTER), "The filled registers of a HyperLogLog sketch of those ids."),
 )
 
 
 def sketch_cells(reports: DataFrame) -> DataFrame:
-    """One mergeable summary of the transmitters per 1-degree cell and day."""
+    """One mergeable summary of the transmitters per 1-degree cell and day.
+
+    A register is the maximum of its ids' ranks, so a sketch depends on the set of ids alone. The estimates of
+    Spark's own sketches also depend on the order in which ids are added and partial sketches are merged.
+    """
     cell = [F.floor(axis).cast("int").alias(f"{axis}_cell") for axis in ("lat", "lon")]
+    hashed = F.xxhash64("ssvid")
+    register = F.pmod(hashed, F.lit(REGISTERS)).cast("short").alias("register")
+    rank = (MAX_RANK + 1 - F.length(F.bin(F.shiftrightunsigned(hashed, 64 - MAX_RANK)))).cast("byte")
     return (
         reports.where(F.col("ssvid").isNotNull())
-        .groupBy(utc_day("ts").alias("day"), *cell)
-        # The ids are hashed first because the sketch would ignore an empty one.
-        .agg(F.count("*").alias("reports"), F.hll_sketch_agg(F.xxhash64("ssvid"), HLL_BITS).alias("sketch"))
+        .groupBy(utc_day("ts").alias("day"), *cell, register)
+        .agg(F.count("*").alias("reports"), F.max(rank).alias("rank"))
+        .groupBy("day", "lat_cell", "lon_cell")
+        .agg(F.sum("reports"), F.sort_array(F.collect_list(F.struct("register", "rank"))))
+        .toDF(*CELL_SKETCHES.names)
     )
 
 
@@ -46,11 +57,23 @@ def roll_up_cells(sketches: DataFrame, cell_degrees: Sequence[int] = (1, 30)) ->
     return (
         sketches.withColumn("cell_degrees", F.explode(F.lit(list(cell_degrees))))
         .withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-        .groupBy(size, "period", *cell)
-        .agg(F.sum("reports").alias("reports"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("transmitters"))
+        .select(size, "period", *cell, "reports", F.posexplode("sketch").alias("place", "entry"))
+        .groupBy(size, "period", "lat_cell", "lon_cell", "entry.register")
+        .agg(F.expr("sum(reports) FILTER (WHERE place = 0) AS reports"), F.max("entry.rank").alias("rank"))
+        .groupBy(size, "period", "lat_cell", "lon_cell")
+        .agg(F.sum("reports").alias("reports"), _distinct_estimate().alias("transmitters"))
     )
 
 
+def _distinct_estimate() -> Column:
+    """Aggregate over the filled registers (Flajolet and others, 2007). It sums integers, so their order is free."""
+    empty = REGISTERS - F.count("*")
+    harmonic = empty + F.expr(f"sum(shiftleft(1L, {MAX_RANK} - rank))") / 2**MAX_RANK
+    estimate = 0.7213 / (1 + 1.079 / REGISTERS) * REGISTERS**2 / harmonic
+    by_empty_registers = F.when((estimate <= 2.5 * REGISTERS) & (empty > 0), REGISTERS * F.log(REGISTERS / empty))
+    return F.round(by_empty_registers.otherwise(estimate)).cast("long")
+
+
 def interval_percentiles(
     reports: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), grid: Grid = Grid()
 ) -> DataFrame:
