@@ -9,67 +9,71 @@ from pyspark.sql import functions as F
 
 from alongside.graph import both_directions
 from alongside.operators.skew import splittable
-from alongside.sources.scratch import materialize
+from alongside.sources.scratch import Passes, keeps_only_result, materialize, scratch_scope
 
-MOVES_PER_LEVEL = 3
 
-
-def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+@keeps_only_result
+def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """(node, community) for undirected (source, target, weight) edges; a community is named after its least node.
 
-    At each level all nodes move a few times at once to the neighbouring community that suits them best, and
-    the communities become the nodes of the next level. It ends when a level adds less than `min_gain` to the
-    modularity. Ties are broken by hashes, so whole-number weights always give the same split.
+    At each level all nodes move at once to the neighbouring community that suits them best, for as long as
+    that adds more than `min_gain` to the modularity. The communities then become the nodes of the next level,
+    until a level gains no more than that. Ties are broken by hashes, so whole-number weights give one split.
     """
+    graphs, labellings = Passes(edges.sparkSession), Passes(edges.sparkSession)
     arcs = both_directions(materialize(edges))
     labels = arcs.select(F.col("source").alias("node"), F.col("source").alias("community")).distinct()
-    graph = _with_degrees(arcs.union(labels.withColumn("weight", F.lit(0))))
+    graph = graphs.store(_with_degrees(arcs.union(labels.withColumn("weight", F.lit(0)))))
     total_weight = graph.agg(F.sum("weight")).first()[0]
     if not total_weight:
         return labels
 
-    modularity = _modularity(graph, total_weight)
     for level in itertools.count():
-        members = graph.where("source = target").selectExpr("source AS node", "source AS community", "degree")
-        for move in range(MOVES_PER_LEVEL):
-            members = materialize(_move(graph, members, total_weight, seed=level, upwards=move % 2 == 0))
-        members = members.drop("degree")
-        graph = _with_degrees(_contract(graph, members))
-        gain = _modularity(graph, total_weight) - modularity
-        if gain > 0:
-            labels = labels.toDF("member", "node").join(members, "node").selectExpr("member AS node", "community")
-            modularity += gain
-        if gain <= min_gain:
-            break
-
-    labels = materialize(labels)
+        with scratch_scope(edges.sparkSession):
+            members, gain = _move_while_it_pays(graph, total_weight, min_gain, seed=level)
+            moved = labels.toDF("member", "node").join(members, "node").selectExpr("member AS node", "community")
+            labels = labellings.store(moved)
+            if gain <= min_gain:
+                break
+            graph = graphs.store(_with_degrees(_contract(graph, members)))
+
     names = labels.groupBy("community").agg(F.min("node").alias("name"))
     return labels.join(splittable(names), "community").select("node", F.col("name").alias("community"))
 
 
 def _with_degrees(arcs: DataFrame) -> DataFrame:
-    """Store the arcs with the weighted `degree` of their source. Every node has a loop, its inner weight."""
+    """The arcs with the weighted `degree` of their source. Every node has a loop, its inner weight."""
     degrees = arcs.groupBy("source").agg(F.sum("weight").alias("degree"))
-    return materialize(arcs.join(splittable(degrees), "source"))
+    return arcs.join(splittable(degrees), "source")
 
 
-def _modularity(graph: DataFrame, total_weight: float) -> float:
-    """The modularity of the split in which every node of `graph` is a community."""
-    excess = F.col("weight") / total_weight - F.pow(F.col("degree") / total_weight, 2)
-    return graph.where("source = target").agg(F.sum(excess)).first()[0]
+def _move_while_it_pays(graph: DataFrame, total_weight: float, min_gain: float, seed: int) -> tuple[DataFrame, float]:
+    """The best (node, community) split that moves reach from single nodes, and its gain in modularity over those."""
+    splits = [graph.where("source = target").selectExpr("source AS node", "source AS community", "degree")]
+    scores = []
+    # Moves alternate between two directions, so it takes two of them to show that nothing is left to gain.
+    while len(scores) < 3 or max(scores[-2:]) > max(scores[:-2]) + min_gain:
+        splits.append(materialize(_move(graph, splits[-1], total_weight, seed, upwards=len(scores) % 2 == 0)))
+        scores.append(round(splits[-1].agg(F.sum("modularity_before")).first()[0], 9))
+    return splits[scores.index(max(scores))].select("node", "community"), max(scores) - scores[0]
 
 
 def _move(graph: DataFrame, members: DataFrame, total_weight: float, seed: int, upwards: bool) -> DataFrame:
     """Move every node to its best community, if that lies in the allowed direction of a random order.
 
-    Allowing one direction at a time keeps two nodes from trading places for ever.
+    Allowing one direction at a time keeps two nodes from trading places for ever. The column `modularity_before`
+    adds up to the modularity of `members`.
     """
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     is_loop = F.col("source") == F.col("target")
     options = (
         graph.join(members.select(F.col("node").alias("target"), "community"), "target")
         .groupBy("source", "degree", "community")
-        .agg(F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"), F.bool_or(is_loop).alias("is_own"))
+        .agg(
+            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"),
+            F.sum("weight").alias("weight_with_loop"),
+            F.bool_or(is_loop).alias("is_own"),
+        )
         .join(splittable(volumes), "community")
     )
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
@@ -77,7 +81,9 @@ def _move(graph: DataFrame, members: DataFrame, total_weight: float, seed: int,
     option = F.struct(gain.alias("gain"), "is_own", F.xxhash64("community", F.lit(seed)).alias("order"), "community")
     best, own = F.max(option), F.max(F.when(F.col("is_own"), option))
     chosen = F.when((best["order"] > own["order"]) == upwards, best["community"]).otherwise(own["community"])
-    return options.groupBy("source").agg(chosen, F.max("degree")).toDF("node", "community", "degree")
+    excess = (F.col("weight_with_loop") - F.col("degree") * (F.col("volume") / total_weight)) / total_weight
+    moved = options.groupBy("source").agg(chosen, F.max("degree"), F.max(F.when(F.col("is_own"), excess)))
+    return moved.toDF("node", "community", "degree", "modularity_before")
 
 
 def _contract(graph: DataFrame, members: DataFrame) -> DataFrame:

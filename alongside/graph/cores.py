@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alongside.graph import both_directions, degrees
+from alongside.graph.components import connected_components
 from alongside.operators.skew import splittable
-from alongside.sources.scratch import materialize
+from alongside.sources.scratch import Passes, keeps_only_result, materialize
 
-# Steps that run as one Spark plan between two stored states.
-STEPS_PER_PASS = 3
+# A fall can creep along a chain by one node in each pass. Every so many passes, all chains are followed at once.
+PASSES_PER_CASCADE = 4
 
 
+@keeps_only_result
 def core_numbers(edges: DataFrame) -> DataFrame:
     """(node, core_number) for distinct undirected (source, target) edges without loops.
 
     A node's core number is the largest k such that it is in a subgraph where all have k neighbours or more.
     Starting from the degrees and repeatedly taking the h-index of the neighbours' values converges to it from
-    above (Lu, Zhou, Zhang and Stanley, 2016).
+    above (Lu, Zhou, Zhang and Stanley, 2016). A pass looks only at the neighbours of nodes whose value fell.
     """
-    arcs = both_directions(edges.select("source", "target")).toDF("node", "neighbor")
-    bounds = materialize(degrees(edges).toDF("node", "bound"))
-    previous_total, total = None, bounds.agg(F.sum("bound")).first()[0]
-    while total != previous_total:
-        for _ in range(STEPS_PER_PASS):
-            bounds = _h_index(arcs, bounds)
-        bounds = materialize(bounds)
-        previous_total, total = total, bounds.agg(F.sum("bound")).first()[0]
-    return bounds.select("node", F.col("bound").cast("int").alias("core_number"))
+    passes = Passes(edges.sparkSession)
+    arcs = materialize(both_directions(edges.select("source", "target")).toDF("node", "neighbor"))
+    bounds = passes.store(arcs.groupBy("node").agg(F.count("*").alias("bound"), F.lit(True).alias("fell")))
+    for number in itertools.count(1):
+        fallen = bounds.where("fell").selectExpr("node AS neighbor")
+        if fallen.isEmpty():
+            return bounds.select("node", F.col("bound").cast("int").alias("core_number"))
+        if number % PASSES_PER_CASCADE:
+            affected = splittable(arcs.join(fallen, "neighbor", "left_semi").select("node").distinct())
+            lowered, unseen = _h_index(arcs.join(affected, "node", "left_semi"), bounds.drop("fell")), F.lit(False)
+        else:
+            lowered, unseen = _cascade(arcs, bounds.drop("fell")), F.col("fell")
+        bound = F.least("bound", "lowered")
+        updated = bounds.join(lowered.toDF("node", "lowered"), "node", "left")
+        bounds = passes.store(updated.select("node", bound, unseen | (bound < F.col("bound"))).toDF(*bounds.columns))
 
 
 def count_triangles(edges: DataFrame) -> DataFrame:
@@ -69,3 +79,18 @@ def _h_index(arcs: DataFrame, bounds: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.max("supported").alias("bound"))
     )
+
+
+def _cascade(arcs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Lower bounds by one along whole chains.
+
+    A node with just as many supporting neighbours as its bound falls with any one of them. So among such nodes
+    of one bound, a single fall brings down all that are connected to it.
+    """
+    supports = arcs.join(bounds, "node").join(bounds.toDF("neighbor", "other"), "neighbor").where("other >= bound")
+    fragile = materialize(supports.groupBy("node", "bound").count().where("count <= bound"))
+    levels = fragile.select("node", "bound")
+    links = arcs.join(levels, "node").join(levels.toDF("neighbor", "bound"), ["neighbor", "bound"])
+    chains = connected_components(links.selectExpr("node AS source", "neighbor AS target")).join(fragile, "node")
+    falling = splittable(chains.where("count < bound").select("component").distinct())
+    return chains.join(falling, "component").selectExpr("node", "bound - 1")

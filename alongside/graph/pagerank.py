@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from alongside.graph import both_directions
 from alongside.operators.skew import splittable
-from alongside.sources.scratch import materialize
+from alongside.sources.scratch import Passes, keeps_only_result, materialize
 
 # Steps that run as one Spark plan between two stored states.
 STEPS_PER_PASS = 6
 
 
+@keeps_only_result
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_steps: int = 300) -> DataFrame:
     """(node, score, strength) for undirected (source, target, weight) edges; strength is the node's total weight.
 
@@ -40,10 +41,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
     teleport = (1 - damping) / count
     guess = teleport + damping * F.col("strength") / total_strength
     state = nodes.select("node", guess.alias("score"), guess.alias("before"))
+    passes = Passes(edges.sparkSession)
     for step in range(1, max_steps + 1):
         state = _advance(links, state, damping, teleport)
         if step % STEPS_PER_PASS == 0:
-            state = materialize(state)
+            state = passes.store(state)
             if state.where(F.abs("residual") > tolerance * teleport).isEmpty():
                 return state.join(nodes, "node").selectExpr("node", "before + residual AS score", "strength")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")

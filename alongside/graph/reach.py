@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alongside.graph import both_directions
-from alongside.sources.scratch import materialize
+from alongside.sources.scratch import Passes, materialize
 
 _ALWAYS = -(2**63)
 
@@ -18,9 +18,10 @@ def trace_contacts(contacts: DataFrame, origins: DataFrame) -> DataFrame:
     after the end of the one before. Pass h finds the earliest arrivals with at most h contacts, going on only
     from the nodes that the pass before improved. So the earliest chain and the shortest may be different ones.
     """
+    passes = Passes(contacts.sparkSession)
     arcs = both_directions(materialize(contacts))
     start = {"since": F.lit(_ALWAYS), "min_hops": F.lit(0), "improved_in": F.lit(0)}
-    reached = materialize(origins.toDF("node").distinct().withColumns(start))
+    reached = passes.store(origins.toDF("node").distinct().withColumns(start))
     hops = 0
     while not (frontier := reached.where(F.col("improved_in") == hops)).isEmpty():
         hops += 1
@@ -30,7 +31,7 @@ def trace_contacts(contacts: DataFrame, origins: DataFrame) -> DataFrame:
             .select("target", F.unix_micros("end_time"), F.col("improved_in") + 1, F.col("improved_in") + 1)
         )
         earliest = F.min(F.struct("since", "improved_in"))
-        reached = materialize(
+        reached = passes.store(
             reached.union(arrivals)
             .groupBy("node")
             .agg(

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from alongside.graph import components, cores
 from alongside.graph.communities import find_communities
 from alongside.graph.components import connected_components
 from alongside.graph.cores import core_numbers, count_triangles
@@ -37,10 +38,26 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark, edges):
         [(f"ñ{a}", f"ñ{b}") for a, b, _ in edges] + [(f"p{n:03d}", f"p{n + 1:03d}") for n in range(300)] + [("", "")]
     )
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        found = tuples(connected_components(frame(spark, pairs, "source string, target string")))
+        found = tuples(connected_components(frame(spark, pairs, "source string, target string"), edges_per_task=40))
     assert found == sorted(components_of(pairs).items())
 
 
+def test_every_level_shrinks_a_rising_chain(spark, monkeypatch):
+    sizes, clusters = [], components._clusters
+    monkeypatch.setattr(components, "_clusters", lambda rows, seed: sizes.append(rows.count()) or clusters(rows, seed))
+    chain = spark.range(0, 20_000, 1, 200).selectExpr("id AS source", "id + 1 AS target")
+    assert tuples(connected_components(chain, edges_per_task=2000).groupBy("component").count()) == [(0, 20_001)]
+    assert len(sizes) > 2 and all(after < 0.6 * before for before, after in itertools.pairwise(sizes))
+
+
+def test_a_long_tail_is_peeled_in_few_passes_that_leave_the_rest_alone(spark, monkeypatch):
+    looked_at, h_index = [], cores._h_index
+    monkeypatch.setattr(cores, "_h_index", lambda arcs, bounds: looked_at.append(arcs.count()) or h_index(arcs, bounds))
+    pairs = [(a, b, 1) for a, b in [*itertools.combinations(range(20), 2), *itertools.pairwise(range(19, 600))]]
+    assert dict(tuples(core_numbers(frame(spark, pairs, EDGES)))) == {n: 19 if n < 20 else 1 for n in range(600)}
+    assert len(looked_at) <= 5 and looked_at[2] < 10
+
+
 def test_pagerank_solves_its_equations(spark, edges):
     scores = dict(tuples(pagerank(frame(spark, edges, EDGES)), "node", "score"))
     assert scores == pytest.approx(pagerank_of(edges), rel=1e-3)
