@@ -6,6 +6,8 @@ passes. So the restarts run on a histogram of bounded size, and only the best on
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ FEATURES = ("z_duration", "z_distance", "z_speed")
 # The histogram has at most (2 * 20 + 1) ** 3 bins: narrow ones near the mean, wider ones in the tails.
 BINS_PER_SIDE = 20
 RESTARTS = 30
-MAX_PASSES = 50
+# Refinement fails if it has not ended after this many passes over all rows.
+MAX_PASSES = 500
 # Refinement ends when no centre moves by more than this many standard deviations.
 SETTLED = 2e-3
 
@@ -39,7 +42,7 @@ def cluster_encounters(encounters: DataFrame, folder: str, clusters: int = 4) ->
             for name, scale in scaling.items()
         }
     )
-    centres = sorted(_refine(scaled, _starting_centres(scaled, clusters), clusters), key=lambda centre: centre[::-1])
+    centres = _refine(scaled, _starting_centres(scaled, clusters), clusters)
     write_report(encounters.sparkSession, folder, {"scaling": scaling, "centres": centres})
     return scaled.withColumn("cluster_id", _nearest(centres)["cluster"] if centres else F.lit(0))
 
@@ -86,18 +89,23 @@ def _weighted_kmeans(
     for _ in range(clusters):
         centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
         chances = weights * distances(centres).min(axis=1)
-    for _ in range(MAX_PASSES):
+    # Every pass but the last lowers the cost, and there are only finitely many groupings.
+    cost = math.inf
+    while (lower := float(weights @ distances(centres).min(axis=1))) < cost:
         membership = np.eye(clusters)[distances(centres).argmin(axis=1)].T * weights
         sizes = membership.sum(axis=1, keepdims=True)
-        before, centres = centres, np.where(sizes > 0, membership @ points / np.maximum(sizes, 1), centres)
-        if np.array_equal(before, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres.tolist()
+        cost, centres = lower, np.where(sizes > 0, membership @ points / np.maximum(sizes, 1), centres)
+    return cost, centres.tolist()
 
 
 def _refine(scaled: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
-    """Lloyd's passes over all rows. While a cluster is missing, the row farthest from its centre founds one."""
-    for _ in range(MAX_PASSES if centres else 0):
+    """Lloyd's passes over all rows. While a cluster is missing, the row farthest from its centre founds one.
+
+    The centres are returned in the order of their clusters' mean speeds.
+    """
+    if not centres:
+        return []
+    for _ in range(MAX_PASSES):
         farthest = F.max(F.struct("nearest.distance", F.array(*FEATURES))).alias("farthest")
         groups = sorted(
             scaled.withColumn("nearest", _nearest(centres))
@@ -109,6 +117,6 @@ def _refine(scaled: DataFrame, centres: list[list[float]], clusters: int) -> lis
         distance, outlier = max(group["farthest"] for group in groups)
         founds_cluster = len(groups) < clusters and distance > 1e-24
         if not founds_cluster and len(groups) == len(centres) and moved <= SETTLED:
-            break
+            return [centres[group["cluster"]] for group in sorted(groups, key=lambda group: group["centroid"][::-1])]
         centres = [group["centroid"] for group in groups] + ([outlier] if founds_cluster else [])
-    return centres
+    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")

@@ -2,7 +2,8 @@
 
 Vessels meet new partners within *circles*: the partners of a partner, the visitors of a meeting ground, and
 failing those the whole fleet. A candidate's score is, for the best circle that the two share, the vessel's
-attachment to the circle times the candidate's prominence in it.
+attachment to the circle times the candidate's prominence in it, weighted by the kind of circle. The weights are
+those that best predict the last part of the past from the part before it.
 
 With that form the best picks are near the top of each circle's list, so they are found exactly without
 pairing up a circle's members, however large it is.
@@ -15,14 +16,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alongside.functions.times import DAY, period
 from alongside.models import write_report
 from alongside.operators.merging import between_two_vessels, from_both_sides
 from alongside.operators.ranking import with_rank
 from alongside.operators.skew import splittable
 from alongside.sources.scratch import materialize
 
-# How much each kind of circle counts.
-PARTNER_CIRCLE, GROUND_CIRCLE, FLEET_CIRCLE = 1.0, 0.1, 0.001
+# The weights of partner circles, grounds and the fleet among which fitting chooses. The first wins a tie.
+WEIGHTINGS = [[1.0, ground, fleet] for ground in (0.1, 0.01, 1.0, 10.0) for fleet in (0.001, 0.1, 10.0)]
+# The fleet's circle is ordered by number of partners, so on its own it is the simple rule.
+BASELINE = [0.0, 0.0, 1.0]
+# The share of the past's meetings on which the weightings are compared.
+VALIDATION_SHARE = 0.3
 GROUNDS_PER_DEGREE = 4
 
 _COUPLE = ["vessel_id", "partner_id"]
@@ -32,62 +38,73 @@ _FLEET = "fleet"
 def backtest_partners(encounters: DataFrame, cutoff: datetime, folder: str, picks: int = 5) -> DataFrame:
     """From the encounters before `cutoff`, pick new partners for each vessel, and tell which it `met_later`.
 
-    The report in `folder` compares the hits with those of always picking the best-connected vessels.
+    The report in `folder` has the fitted weights, and compares the hits with those of always picking the
+    best-connected vessels.
     """
     meetings = materialize(
         from_both_sides(between_two_vessels(encounters)).select(
             "vessel_id", F.col("other_vessel_id").alias("partner_id"), "start_time", "mean_latitude", "mean_longitude"
         )
     )
-    past = meetings.where(F.col("start_time") < cutoff)
-    later = meetings.where(F.col("start_time") >= cutoff).select(*_COUPLE, F.lit(True).alias("met_later")).distinct()
-
-    # The fleet's circle is ordered by number of partners, so on its own it is the simple rule.
-    methods = F.when(F.col("circle") == _FLEET, F.lit(["model", "baseline"])).otherwise(F.lit(["model"]))
+    weights = _fit_weights(meetings.where(F.col("start_time") < cutoff), picks)
+    chosen = materialize(_picks(meetings, F.col("start_time") < cutoff, [weights, BASELINE], picks))
+    model_hits, baseline_hits = _hits(chosen, 2)
+    report = {"weights": weights, "model_hits": model_hits, "baseline_hits": baseline_hits}
+    write_report(encounters.sparkSession, folder, report)
+    return chosen.where("method = 0").select("vessel_id", "pick_rank", "partner_id", "score", "met_later")
+
+
+def _fit_weights(past: DataFrame, picks: int) -> list[float]:
+    day = period("start_time", DAY)
+    split_day = past.agg(F.percentile(day, 1 - VALIDATION_SHARE)).first()[0] or 0
+    hits = _hits(_picks(past, day < split_day, WEIGHTINGS, picks), len(WEIGHTINGS))
+    return WEIGHTINGS[hits.index(max(hits))]
+
+
+def _picks(meetings: DataFrame, is_past: Column, weightings: list[list[float]], picks: int) -> DataFrame:
+    """Each vessel's best new partners under every weighting, whose number is the `method`."""
+    past = meetings.where(is_past)
+    later = meetings.where(~is_past).select(*_COUPLE, F.lit(True).alias("met_later")).distinct()
+    weight = F.col("weights")[F.col("kind")]
     best_first = Window.partitionBy("method", "vessel_id").orderBy(F.desc("score"), "partner_id")
-    chosen = materialize(
+    return (
         _shortlists(_memberships(past), picks)
         .join(past, _COUPLE, "left_anti")
-        .withColumn("method", F.explode(methods))
+        .select("*", F.posexplode(F.lit(weightings)).alias("method", "weights"))
+        .where(weight > 0)
         .groupBy("method", *_COUPLE)
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(weight * F.col("score")).alias("score"))
         .withColumn("pick_rank", F.row_number().over(best_first))
         .where(F.col("pick_rank") <= picks)
         .join(later, _COUPLE, "left")
         .fillna(False)
     )
-    hits = [
-        F.count_if(F.col("met_later") & (F.col("method") == name)).alias(f"{name}_hits")
-        for name in ("model", "baseline")
-    ]
-    write_report(encounters.sparkSession, folder, chosen.agg(*hits).first().asDict())
-    return chosen.where(F.col("method") == "model").select("vessel_id", "pick_rank", "partner_id", "score", "met_later")
 
 
-def _memberships(past: DataFrame) -> DataFrame:
-    """Per circle and member: its attachment, its prominence, its rank by that, and its number of partners."""
+def _hits(chosen: DataFrame, methods: int) -> list[int]:
+    counts = dict(chosen.where("met_later").groupBy("method").count().collect())
+    return [counts.get(method, 0) for method in range(methods)]
 
-    def circle(weight: float, *name: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *name).alias("circle"), F.lit(weight).alias("weight"))
 
+def _memberships(past: DataFrame) -> DataFrame:
+    """Per circle and member: its attachment, its prominence, its rank by that, and its number of partners."""
     ground = [F.floor(F.col(axis) * GROUNDS_PER_DEGREE) for axis in ("mean_latitude", "mean_longitude")]
     circles = F.array(
-        circle(PARTNER_CIRCLE, F.lit("partners of"), F.col("partner_id")),
-        circle(GROUND_CIRCLE, F.lit("ground"), *ground),
-        circle(FLEET_CIRCLE, F.lit(_FLEET)),
+        F.concat(F.lit("partners of "), "partner_id"), F.concat_ws(" ", F.lit("ground"), *ground), F.lit(_FLEET)
     )
     visits = F.when(F.col("circle") == _FLEET, 1).otherwise(F.col("count"))
     partner_counts = past.groupBy("vessel_id").agg(F.count_distinct("partner_id").alias("partners"))
     members = materialize(
-        past.select("vessel_id", F.inline(circles))
-        .groupBy("vessel_id", "circle", "weight")
+        past.select("vessel_id", F.posexplode(circles).alias("kind", "circle"))
+        .groupBy("vessel_id", "circle", "kind")
         .count()
         .join(splittable(partner_counts), "vessel_id")
         .select(
             "circle",
             "vessel_id",
             "partners",
-            (F.col("weight") * visits).alias("attachment"),
+            "kind",
+            visits.alias("attachment"),
             (visits * F.col("partners")).alias("activity"),
         )
     )
@@ -100,11 +117,11 @@ def _shortlists(memberships: DataFrame, picks: int) -> DataFrame:
     """Each vessel with enough of the top of its circles that `picks` remain after itself and its partners."""
     depth = F.least("members", F.col("partners") + 1 + picks)
     wanted = memberships.select(
-        "vessel_id", "circle", "attachment", F.explode(F.sequence(F.lit(1), depth)).alias("rank")
+        "vessel_id", "circle", "kind", "attachment", F.explode(F.sequence(F.lit(1), depth)).alias("rank")
     )
     offered = memberships.select("circle", "rank", F.col("vessel_id").alias("partner_id"), "prominence")
     return (
         wanted.join(offered.hint("merge"), ["circle", "rank"])
         .where(F.col("vessel_id") != F.col("partner_id"))
-        .select(*_COUPLE, "circle", (F.col("attachment") * F.col("prominence")).alias("score"))
+        .select(*_COUPLE, "kind", (F.col("attachment") * F.col("prominence")).alias("score"))
     )

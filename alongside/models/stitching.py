@@ -1,79 +1,122 @@
 """Infer from movement which segments belong to one ship.
 
-A transmitter id alone does not tell, as many ships share factory-set ones. So a segment is linked to the one
-of the same transmitter that begins soonest and nearest after it ends, if a ship could have sailed between them.
+A transmitter id alone does not tell, as many ships share factory-set ones and some change theirs. So a segment
+is first linked to the one of the same transmitter that begins soonest and nearest after it ends, after any
+silence and at any distance that a ship could have sailed. The ends that are left are then matched whatever
+their transmitters, where speed and course lead from one to the other and no rival comes close.
 """
 
 from __future__ import annotations
 
-import functools
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alongside.functions.geo import knots
-from alongside.functions.times import HOUR, micros_between, period
+from alongside.functions.geo import cartesian_km, dead_reckon, haversine_km, knots
+from alongside.functions.times import HOUR, micros_between
 from alongside.graph.components import connected_components
+from alongside.operators.ranking import with_rank
 from alongside.operators.skew import splittable
-from alongside.operators.spatial import join_within
+from alongside.operators.spatial import as_near, spread_within
 from alongside.operators.voyages import vessel_of_segment
 from alongside.sources.scratch import materialize
 
-# The cost of a link is its length plus this much for each hour of silence.
-KM_PER_SILENT_HOUR = 5
-# The search widens through these costs, so that many ships with one id in one harbour are not all compared.
-COST_STEPS_KM = (5, 50, 300)
-# Positions may be off by this much.
-POSITION_NOISE_KM = 1.0
-MAX_KNOTS = 30
+# Ends are lined up by time in cells of every one of these sizes, from a berth to more than the globe.
+SCALES_KM = tuple(0.004 * 4**step for step in range(13))
+# In each line an end is weighed against this many that follow, so a full harbour costs no more than its ships.
+FOLLOWERS = 6
+
+
+@dataclass(frozen=True)
+class Stitching:
+    #: No link may need more than this speed, once positions are allowed to be off by `position_noise_km`.
+    max_knots: float = 30
+    position_noise_km: float = 1.0
+    #: Within a transmitter, a link costs its length plus this much for each hour of silence.
+    km_per_silent_hour: float = 5
+    #: Across transmitters, it costs the miss of dead reckoning in kilometres plus the hours of silence. Only movement
+    #: speaks for such a link, so its cost is limited, and every rival must cost twice as much plus a margin.
+    max_switch_cost: float = 20
+    rival_margin: float = 10
 
 
 def segment_ends(reports: DataFrame) -> DataFrame:
-    """(seg_id, ssvid, looks, ts, lat, lon): a segment's last report looks ahead in time (+1), its first back (-1)."""
-    place = F.struct("ts", "lat", "lon")
-    both_ends = F.create_map(F.lit(1), F.max(place), F.lit(-1), F.min(place))
+    """Each segment's last report, which `looks` ahead in time (+1), and its first, which looks back (-1)."""
+    state = F.struct("ts", "lat", "lon", "speed", "course")
+    both_ends = F.create_map(F.lit(1), F.max(state), F.lit(-1), F.min(state))
     return (
         reports.groupBy("seg_id")
         .agg(F.min("ssvid").alias("ssvid"), both_ends.alias("ends"))
-        .select("seg_id", "ssvid", F.explode("ends").alias("looks", "place"))
-        .select("seg_id", "ssvid", "looks", "place.*")
+        .select("seg_id", "ssvid", F.explode("ends").alias("looks", "state"))
+        .select("seg_id", "ssvid", "looks", "state.*")
     )
 
 
-def link_segments(ends: DataFrame) -> DataFrame:
+def link_segments(ends: DataFrame, stitching: Stitching = Stitching()) -> DataFrame:
     """(previous_seg_id, seg_id, gap_hours, gap_km) for the segments that are each other's cheapest continuation."""
-    ends = ends.where(F.col("ssvid").isNotNull())
-    undecided, choices = ends, []
-    for max_cost_km in COST_STEPS_KM:
-        choices.append(materialize(_cheapest_links(undecided, ends, max_cost_km)))
-        undecided = undecided.join(choices[-1], ["seg_id", "looks"], "left_anti")
-
-    chosen = functools.reduce(DataFrame.unionByName, choices)
-    ahead = chosen.where("looks = 1").select(F.col("seg_id").alias("previous_seg_id"), F.col("choice").alias("seg_id"))
-    back = chosen.where("looks = -1").select(F.col("choice").alias("previous_seg_id"), "seg_id", "gap_hours", "gap_km")
-    return back.join(ahead, ["previous_seg_id", "seg_id"], "left_semi")
-
-
-def _cheapest_links(undecided: DataFrame, ends: DataFrame, max_cost_km: int) -> DataFrame:
-    """For each undecided end, its `choice` among the opposite ends that cost at most `max_cost_km` to reach."""
-    block, looks = period("ts", max_cost_km * HOUR // KM_PER_SILENT_HOUR), F.col("looks")
-    opposite = ends.withColumn("block", F.explode(F.array(block, block + looks))).withColumn("looks", -looks)
-    keys = ["ssvid", "looks", "block"]
-    hours, km = F.col("gap_hours"), F.col("gap_km")
+    hours, cost = F.col("gap_hours"), F.col("cost")
+    namesakes = candidate_links(ends.where(F.col("ssvid").isNotNull()), ["ssvid"], stitching)
+    kept = _mutual(namesakes.withColumn("cost", F.col("gap_km") + hours * stitching.km_per_silent_hour), F.lit(True))
+
+    used = kept.selectExpr("stack(2, previous_seg_id, 1, seg_id, -1) AS (seg_id, looks)")
+    strangers = candidate_links(ends.join(used, ["seg_id", "looks"], "left_anti"), [], stitching)
+    unrivalled = F.coalesce(F.col("rival") > 2 * cost + stitching.rival_margin, F.lit(True))
+    convincing = unrivalled & (cost <= stitching.max_switch_cost)
+    return kept.unionByName(_mutual(strangers.withColumn("cost", _miss_km(stitching) + hours), convincing))
+
+
+def candidate_links(ends: DataFrame, by: Sequence[str], stitching: Stitching = Stitching()) -> DataFrame:
+    """Pairs of a last report and a later first report, prefixed 'near_', between which a ship could have sailed."""
+    scale = F.col("scale_km")
+    scaled = ends.withColumn("scale_km", F.explode(F.lit(list(SCALES_KM))))
+    copies = spread_within(scaled, cartesian_km(), scale / 4, scale, [*by, "scale_km"])
+    lines = materialize(with_rank(copies.select("cell", "ts", "seg_id", "looks"), "cell", ["ts", "looks", "seg_id"]))
+    followers = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + FOLLOWERS))
+    hours, sailed_km = F.col("gap_hours"), F.col("gap_km") - stitching.position_noise_km
     return (
-        join_within(undecided.withColumn("block", block), opposite, max_cost_km, keys, cell_radii=3)
-        .withColumnsRenamed({"distance_km": "gap_km", "near_seg_id": "choice"})
-        .withColumn("gap_hours", looks * micros_between("ts", "near_ts") / HOUR)
-        .withColumn("cost", hours * KM_PER_SILENT_HOUR + km)
-        .where(F.when(hours > 0, knots(km - POSITION_NOISE_KM, hours * 3600) <= MAX_KNOTS))
-        .where(F.col("cost") <= max_cost_km)
-        .groupBy("seg_id", "looks")
-        .agg(F.min(F.struct("cost", "choice", "gap_hours", "gap_km")).alias("link"))
-        .select("seg_id", "looks", "link.*")
+        lines.where("looks = 1")
+        .select("seg_id", "cell", followers.alias("rank"))
+        .join(as_near(lines.where("looks = -1"), ["cell", "rank"]), ["cell", "rank"])
+        .select("seg_id", "near_seg_id")
+        .distinct()
+        .join(ends.where("looks = 1"), "seg_id")
+        .join(as_near(ends.where("looks = -1")), "near_seg_id")
+        .withColumn("gap_hours", micros_between("ts", "near_ts") / HOUR)
+        .withColumn("gap_km", haversine_km("lat", "lon", "near_lat", "near_lon"))
+        .where(F.when(hours > 0, knots(sailed_km, hours * 3600) <= stitching.max_knots))
+    )
+
+
+def _miss_km(stitching: Stitching) -> Column:
+    """How far apart the two ends of a link put the ship halfway through the gap. Without a course it lies still."""
+
+    def halfway(side: str, direction: int) -> tuple[Column, Column]:
+        lat, lon, speed, course = (F.col(side + name) for name in ("lat", "lon", "speed", "course"))
+        steered = speed.between(0, stitching.max_knots) & (course >= 0) & (course < 360)
+        speed, heading = (F.when(steered, value).otherwise(0.0) for value in (speed, F.radians(course)))
+        return dead_reckon(lat, lon, speed, heading, direction * F.col("gap_hours") * 3600 / 2)
+
+    return haversine_km(*halfway("", 1), *halfway("near_", -1))
+
+
+def _mutual(candidates: DataFrame, accepted: Column) -> DataFrame:
+    """The links that are cheapest for both their ends, and `accepted`, given the cost of the next best as `rival`."""
+    columns = {"seg_id": "previous_seg_id", "near_seg_id": "seg_id", "gap_hours": "gap_hours", "gap_km": "gap_km"}
+    sides = [Window.partitionBy(end).orderBy("cost", "seg_id", "near_seg_id") for end in ("seg_id", "near_seg_id")]
+    ranked = materialize(candidates.select(*columns, "cost")).withColumns(
+        {
+            "rank": F.greatest(*(F.row_number().over(side) for side in sides)),
+            "rival": F.least(*(F.lead("cost").over(side) for side in sides)),
+        }
     )
+    return materialize(ranked.where((F.col("rank") == 1) & accepted).select(*columns).toDF(*columns.values()))
 
 
-def stitch_segments(reports: DataFrame, segment_map: DataFrame, bad_segments: DataFrame) -> DataFrame:
+def stitch_segments(
+    reports: DataFrame, segment_map: DataFrame, bad_segments: DataFrame, stitching: Stitching = Stitching()
+) -> DataFrame:
     """One row per segment that is not bad, with the chain of segments that it belongs to.
 
     `chain_id` is the chain's least segment id. `known_vessel_id` is from the map, which plays no part in the
@@ -81,7 +124,7 @@ def stitch_segments(reports: DataFrame, segment_map: DataFrame, bad_segments: Da
     an unmapped segment, and casts doubt on an assignment that differs.
     """
     ends = materialize(segment_ends(reports).join(bad_segments, "seg_id", "left_anti"))
-    links = materialize(link_segments(ends))
+    links = link_segments(ends, stitching)
     chains = connected_components(links.select("previous_seg_id", "seg_id").toDF("source", "target"))
     segments = materialize(
         ends.where("looks = 1")

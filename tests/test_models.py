@@ -13,18 +13,30 @@ from pyspark.sql import functions as F
 
 from alongside import schemas
 from alongside.analysis.events import to_events
-from alongside.models import read_report
+from alongside.models import encounter_types, read_report
 from alongside.models.anomalies import score_anomalies
 from alongside.models.bad_segments import score_segments
 from alongside.models.encounter_types import FEATURES, cluster_encounters
 from alongside.models.forecast import backtest_forecast
-from alongside.models.partners import backtest_partners
-from alongside.models.stitching import stitch_segments
+from alongside.models.partners import WEIGHTINGS, backtest_partners
+from alongside.models.stitching import candidate_links, link_segments, segment_ends, stitch_segments
 from alongside.models.vessel_classes import classify_vessels
+from alongside.operators.positions import usable_reports
 from alongside.plans import inputs
 from alongside.sources.readers import segment_map
 from alongside.sources.scratch import materialize
-from tests.support import assert_same_rows, at, frame, meeting, moored, records, reports_frame, tuples
+from tests.support import (
+    KM_PER_DEGREE,
+    assert_same_rows,
+    at,
+    frame,
+    meeting,
+    moored,
+    records,
+    report,
+    reports_frame,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -124,7 +136,8 @@ def test_partner_picks_are_new_and_beat_picking_the_best_connected(spark, encoun
             other in later[vessel] for other in partners
         ]
         hits.update(model_hits=sum(met), baseline_hits=len(later[vessel] & set(candidates[:5])))
-    assert read_report(spark, str(tmp_path)) == hits
+    stored = read_report(spark, str(tmp_path))
+    assert stored.pop("weights") in WEIGHTINGS and stored == hits
     assert hits["model_hits"] >= 2 * hits["baseline_hits"]
 
 
@@ -220,3 +233,50 @@ def test_stitching_recovers_assignments_that_were_withheld(spark, large):
     answered = [pair for pair in asked if pair[1] is not None]
     assert len(answered) > 0.6 * len(asked)
     assert len(truth.intersection(answered)) > 0.95 * len(answered)
+
+
+def test_only_speed_limits_a_link_and_movement_bridges_a_change_of_transmitter(spark):
+    def ship(name, lon, hours, km, ssvids, speed=0.0):
+        return [
+            report(f"{name} 1", at(), 0.0, lon, ssvid=ssvids[0], speed=speed),
+            report(f"{name} 2", at(hours=hours), km / KM_PER_DEGREE, lon, ssvid=ssvids[1], speed=speed),
+        ]
+
+    rows = ship("berthed", 0, 61, 0, "aa") + ship("laid up", 20, 9000, 0, "bb") + ship("sailing", 40, 12, 267, "cc")
+    rows += ship("ocean", 60, 400, 9000, "dd") + ship("too fast", 80, 1, 60, "ee")
+    rows += ship("renamed", 100, 1 / 6, 0, "fg")
+    rows += ship("on course", 120, 2, 44.4, ["h", None], speed=12.0)
+    rows += ship("off course", 140, 2, -44.4, "ij", speed=12.0)
+    rows += ship("twin a", 160, 1, 0, "kl") + ship("twin b", 160.001, 1, 0, "mn")
+    linked = ["berthed", "laid up", "ocean", "on course", "renamed", "sailing"]
+    links = link_segments(materialize(segment_ends(reports_frame(spark, rows))))
+    assert tuples(links, "previous_seg_id", "seg_id") == [(f"{name} 1", f"{name} 2") for name in linked]
+
+
+def test_a_harbour_of_ships_with_one_id_is_not_compared_in_pairs(spark):
+    rows = [
+        report(f"{berth} {visit}", at(hours=hour), berth // 25 / 1000, berth % 25 / 1000, ssvid="0")
+        for berth in range(625)
+        for visit, hour in (("a", 0), ("a", 1), ("b", 4), ("b", 5))
+    ]
+    ends = materialize(segment_ends(reports_frame(spark, rows)))
+    assert candidate_links(ends, ["ssvid"]).count() < 0.03 * 625**2
+    assert set(tuples(link_segments(ends), "previous_seg_id", "seg_id")) == {(f"{n} a", f"{n} b") for n in range(625)}
+
+
+def test_stitching_follows_ships_that_change_their_transmitter_id(spark, large):
+    reports = spark.read.parquet(*(inputs.path_of(large, name) for name in ("ais_positions", "switch_positions")))
+    assignments = spark.read.parquet(*(inputs.path_of(large, name) for name in ("segment_info", "switch_segment_info")))
+    ends = materialize(segment_ends(usable_reports(reports)))
+    vessel, ssvid = dict(tuples(segment_map(assignments).dropna())), dict(tuples(ends, "seg_id", "ssvid"))
+    links = link_segments(ends.join(inputs.load(spark, large, "bad_segments"), "seg_id", "left_anti"))
+    switches = [(a, b) for a, b in tuples(links, "previous_seg_id", "seg_id") if ssvid[a] != ssvid[b]]
+    right = [vessel[a] == vessel[b] for a, b in switches if a in vessel and b in vessel]
+    assert sum(right) > 350 and np.mean(right) > 0.95
+
+
+def test_clusters_that_have_not_settled_are_an_error(encounters, tmp_path, monkeypatch):
+    monkeypatch.setattr(encounter_types, "MAX_PASSES", 1)
+    monkeypatch.setattr(encounter_types, "SETTLED", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_encounters(encounters, str(tmp_path))
