@@ -50,6 +50,16 @@ class ConvNet:
         self.biases, self.readout = np.zeros((2, len(architecture.widths), count), np.float32)
         self.intercept = np.zeros(1, np.float32)
 
+    def __getstate__(self) -> dict:
+        """Most embeddings stay zero, so only the others are sent to executors or saved."""
+        used = np.flatnonzero(self.embeddings.any(axis=1)).astype(np.int32)
+        return {**vars(self), "embeddings": (self.embeddings.shape, used, self.embeddings[used])}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, used, values = state["embeddings"]
+        vars(self).update(state, embeddings=np.zeros(shape, np.float32))
+        self.embeddings[used] = values
+
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each whole text, how likely it has label 1 if both labels are equally common."""
         rows, bounds = self._encode(texts)

@@ -1,7 +1,7 @@
 """Score documents for toxicity with a convolutional network, and reject them by a threshold for each language.
 
 The network is fitted on a bounded sample of the labelled texts and sees nothing but text. Scoring is one pass
-over the corpus without a shuffle; the broadcast network has the fixed size of its architecture, 32 MB by default.
+over the corpus without a shuffle; the broadcast network is bounded by its architecture, by default to 38 MB.
 """
 
 from __future__ import annotations

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 
@@ -64,6 +66,12 @@ def test_whole_texts_are_scored_whatever_stands_beside_them(spark, model):
     assert tuples(kept, "doc_id", "score") == [(2, "extra"), (3, "extra"), (4, "extra")]
 
 
+def test_a_pickled_network_is_small_and_unchanged(model):
+    pickled = pickle.dumps(model.network)
+    assert len(pickled) < model.network.embeddings.nbytes / 100
+    assert np.array_equal(pickle.loads(pickled).embeddings, model.network.embeddings)
+
+
 def test_each_language_with_enough_labels_gets_its_own_threshold(spark, model):
     assert tuples(model.thresholds, "lang") == [(None,), ("en",)]
     rows = [("low", 0.1, False), ("low", 0.405, True), ("high", 0.855, False), ("high", 0.99, True)] * 10
