@@ -43,7 +43,9 @@ def replace_personal_data(
     if report:
         replaced = F.filter(edits, lambda edit: edit["kind"].isNotNull())
         row = row.withField(report, F.coalesce(F.transform(replaced, lambda edit: edit.dropFields("place")), F.array()))
-    return keyed_rows(docs).join(_edits(docs, key, scripts), "key", "left").select(F.inline(F.array(row)))
+    # The edits grow with the corpus, so they are never broadcast.
+    edited = keyed_rows(docs).join(_edits(docs, key, scripts).hint("merge"), "key", "left")
+    return edited.select(F.inline(F.array(row)))
 
 
 def assign_surrogates(found: DataFrame, key: str, scripts: Sequence[Script] = SCRIPTS) -> DataFrame:
