@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ def map_texts(
     return texts.mapInArrow(map_chunks, schema)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices whose `data` holds at most `chunk_bytes` plus one text."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["data"]).to_numpy())

@@ -61,7 +61,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5) -> DataFrame:
     """The rows of `docs`, unchanged and with their repeats, in which `find_contamination` finds nothing."""
     contaminated = find_contamination(docs, benchmark, window_words, gram_words).where("contaminated")
-    return keyed_rows(docs).join(materialize(keys_of(contaminated).distinct()), "key", "left_anti").select("row.*")
+    # Their number grows with the corpus, so they are never broadcast.
+    return keyed_rows(docs).join(keys_of(contaminated).hint("merge"), "key", "left_anti").select("row.*")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:

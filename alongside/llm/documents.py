@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The text, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def row_key() -> Column:

@@ -1,21 +1,22 @@
 """Score documents for toxicity with a convolutional network, and reject them by a threshold for each language.
 
-The network is fitted on a bounded sample of the labelled texts and sees nothing but text. Scoring is one pass
-over the corpus without a shuffle; the broadcast network is bounded by its architecture, by default to 38 MB.
+The network is fitted on a bounded sample of the labelled texts and sees nothing but text. Scoring or filtering is one
+pass over the corpus without a shuffle; the broadcast network is bounded by its architecture, by default to 38 MB.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alongside.llm.arrays import map_texts
+from alongside.llm.arrays import text_chunks
 from alongside.llm.convnet import Architecture, ConvNet, Schedule
-from alongside.llm.documents import keyed_rows, keys_of, row_key, whole_text
+from alongside.llm.documents import keyed_rows, whole_text
 from alongside.llm.ordering import with_total_before
 from alongside.operators.skew import broadcast_if_few
 from alongside.sources.scratch import keeps_only_result, materialize, scratch_scope
@@ -57,7 +58,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = _sample(docs, labels, training)
     rehearsal = _fit(sample.filter(pc.invert(sample["calibrates"])), training)
-    scored = _scores(docs.where(_calibrates(training)), rehearsal).select("key.doc_id", "lang", "score")
+    scored = _scores(docs.where(_calibrates(training)), rehearsal).select("row.doc_id", "row.lang", "score")
     thresholds = calibrate(scored.join(labels, "doc_id"), training)
     return ToxicityModel(_fit(sample, training), thresholds, training.default_threshold)
 
@@ -91,24 +92,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the whole text and on nothing else; null scores like the empty text. The language only
     picks the threshold, and null is a language like any other.
     """
-    language = F.struct("lang").alias("language")
-    thresholds = broadcast_if_few(model.thresholds.select(language, "threshold"))
+    return _judged(docs, model).select("key.*", "score", "threshold", "rejected")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of `docs`, unchanged and with their repeats, that `score_toxicity` does not reject."""
+    return _judged(docs, model).where("NOT rejected").select("row.*")
+
+
+def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    thresholds = broadcast_if_few(model.thresholds)
     return (
         _scores(docs, model.network)
-        .select("key.*", language, "score")
-        .join(thresholds, "language", "left")
-        .drop("language")
+        .join(thresholds, F.col("row.lang").eqNullSafe(F.col("lang")), "left")
         .fillna({"threshold": model.default_threshold})
         .withColumn("rejected", F.col("score") >= F.col("threshold"))
     )
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of `docs`, unchanged and with their repeats, that `score_toxicity` does not reject."""
-    rejected = materialize(keys_of(score_toxicity(docs, model).where("rejected")).distinct())
-    return keyed_rows(docs).join(rejected, "key", "left_anti").select("row.*")
-
-
 def _calibrates(training: Training) -> Column:
     """Folds go by text, so that no copy of a fitted text can calibrate."""
     return F.xxhash64(whole_text(), F.lit(training.schedule.seed)) % training.calibration_folds == 0
@@ -140,6 +141,12 @@ def _fit(sample: pa.Table, training: Training) -> ConvNet:
 
 
 def _scores(docs: DataFrame, network: ConvNet) -> DataFrame:
+    """(key, row, score). Only the texts go through Python."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    texts = docs.select(row_key().alias("key"), "lang", whole_text().cast("binary").alias("data"))
-    return map_texts(texts, lambda chunk: {"score": shared.value.scores(chunk)}, "score double", SCORE_CHUNK_BYTES)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"data": texts})], SCORE_CHUNK_BYTES)
+        return pa.array(np.concatenate([[], *(shared.value.scores(chunk["data"].to_pylist()) for chunk in chunks)]))
+
+    return keyed_rows(docs).withColumn("score", score(whole_text("row.text").cast("binary")))
