@@ -80,6 +80,26 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing())
     )
 
 
+def mixed_corpus(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Carry out a plan for `docs`: each document as often as the mix takes it, and not at all if it takes nothing.
+
+    Rows have the input's columns, with `epoch` (from 0) and `n_words` added or overwritten. The one document at
+    which a source's quota ends is cut after its last word taken.
+    """
+    size, left, text = F.col("size"), F.col("taken") - F.col("epoch") * F.col("size"), F.col("row.text")
+    taken = mix.documents.groupBy(F.struct("doc_id", "text_hash").alias("key"), _origin(), size)
+    taken = materialize(taken.agg(F.sum("taken").alias("taken")).where("taken > 0"))
+    cut = F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, left.cast("int")), "")
+    row = F.col("row").withField("text", F.when(left < size, cut).otherwise(text))
+    return (
+        docs.select(row_key().alias("key"), _origin(), F.struct("*").alias("row"))
+        .join(taken.hint("merge"), ["key", "origin"])
+        .dropDuplicates(["key", "origin"])
+        .withColumn("epoch", F.expr("explode(sequence(0, (taken - 1) div size))"))
+        .select(F.inline(F.array(row.withField("epoch", F.col("epoch")).withField("n_words", F.least(left, size)))))
+    )
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight): the sources in code point order, null last, get the weights of `cycle` in turn."""
     sources = materialize(docs.select("source").distinct())

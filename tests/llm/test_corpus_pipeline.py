@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -27,7 +29,7 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
     texts += [(500, text_of(1, False)), (501, f"{text_of(2, False)} more"), (3, text_of(3, False))]
     texts += [(502, f"{text_of(502, False)} {prose(7, 12)}"), (503, f"{text_of(503, False)} made.up@example.org")]
     texts += [(504, None), (505, ""), (None, text_of(506, False)), (507, prose(507, 50_000, 300))]
-    rows = [(doc_id, text, "en", [None, "a", "b"][i % 3], len(text or "")) for i, (doc_id, text) in enumerate(texts)]
+    rows = [(doc_id, text, "en", [None, "b", "a"][i % 3], len(text or "")) for i, (doc_id, text) in enumerate(texts)]
     docs = write_tables(spark, tmp_path, rows, [(i, int(i % 5 == 0)) for i in range(350)], [(1, prose(7, 30))])
 
     gone = {}
@@ -42,9 +44,10 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
         "decontamination": [502],
         "personal_data": [503],
     }
-    mixed = records(corpus_pipeline.mixing(spark, docs, str(tmp_path)))
-    assert len(mixed) == len(rows) - 79 - 3 - 1
-    assert sum(row["taken"] for row in mixed) == pytest.approx(sum(row["size"] for row in mixed), rel=1e-3)
+    mixed = corpus_pipeline.mixing(spark, docs, str(tmp_path))
+    words = Counter(row["source"] for row in records(mixed) for _ in row["text"].split())
+    eighth = sum(len((row["text"] or "").split()) for row in records(docs)) / 8
+    assert words == pytest.approx({"a": 5 * eighth, "b": 2 * eighth, None: eighth}, rel=1e-3)
 
 
 def test_a_run_on_empty_tables(spark, tmp_path):

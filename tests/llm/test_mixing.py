@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alongside.llm import queries
-from alongside.llm.mixing import Mixing, cyclic_weights, mix_sources
+from alongside.llm.mixing import Mixing, cyclic_weights, mix_sources, mixed_corpus
 from alongside.llm.ordering import with_total_before
 from alongside.session import setting
 from tests.llm.support import documents, prose
@@ -61,6 +61,14 @@ def test_a_tie_goes_to_the_first_source(spark):
     assert by_source(mix.documents) == {"b": (15, 20), None: (15, 10)}
 
 
+def test_the_mixed_corpus_repeats_drops_and_cuts_documents(spark):
+    rows = [(None, " a\tb\n c ", None)] * 2 + [(2, "d e f g h", "unwanted"), (3, None, None)]
+    docs = documents(spark, rows, "source string")
+    mixed = mixed_corpus(docs, mix_sources(docs, frame(spark, [(None, 1.0)], WEIGHTS)))
+    assert mixed.columns == [*docs.columns, "epoch", "n_words"]
+    assert tuples(mixed, "epoch", "n_words", "text") == [*((n, 3, " a\tb\n c ") for n in range(3)), (3, 2, " a\tb")]
+
+
 def test_odd_rows_and_weights(spark):
     rows = [(1, None, "a"), (2, "", "empty"), (3, "x\ty\nz", "a"), (3, "x\ty\nz", "a"), (None, prose(1, 90_000), "a")]
     docs = documents(spark, [*rows, (4, "no weight here", "b"), (5, "null", "c")], "source string")
