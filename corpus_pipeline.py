@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from alongside.llm import queries
 from alongside.llm.decontamination import drop_contaminated
 from alongside.llm.jaccard_join import drop_near_duplicates
-from alongside.llm.mixing import cyclic_weights, mix_sources
+from alongside.llm.mixing import cyclic_weights, mix_sources, mixed_corpus
 from alongside.llm.personal_data import replace_personal_data
 from alongside.llm.toxicity import drop_toxic, train_toxicity
 from alongside.sources.scratch import Passes, scratch_scope
@@ -42,8 +42,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per row, with the words that the mix takes from it. Null is a source, and a null text has no words."""
-    return mix_sources(docs, cyclic_weights(docs, queries.WEIGHT_CYCLE)).documents
+    """The mix, as large as its input: a row for each time that a document is taken. Texts without words are not."""
+    return mixed_corpus(docs, mix_sources(docs, cyclic_weights(docs, queries.WEIGHT_CYCLE)))
 
 
 STAGES = [
