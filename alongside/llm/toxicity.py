@@ -141,12 +141,11 @@ def _fit(sample: pa.Table, training: Training) -> ConvNet:
 
 
 def _scores(docs: DataFrame, network: ConvNet) -> DataFrame:
-    """(key, row, score). Only the texts go through Python."""
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    """(key, row, score). Only the texts go through Python. Spark broadcasts the network along with its code."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"data": texts})], SCORE_CHUNK_BYTES)
-        return pa.array(np.concatenate([[], *(shared.value.scores(chunk["data"].to_pylist()) for chunk in chunks)]))
+        return pa.array(np.concatenate([[], *(network.scores(chunk["data"].to_pylist()) for chunk in chunks)]))
 
     return keyed_rows(docs).withColumn("score", score(whole_text("row.text").cast("binary")))
