@@ -36,10 +36,14 @@ class Stitching:
     position_noise_km: float = 1.0
     #: Within a transmitter, a link costs its length plus this much for each hour of silence.
     km_per_silent_hour: float = 5
-    #: Across transmitters, it costs the miss of dead reckoning in kilometres plus the hours of silence. Only movement
-    #: speaks for such a link, so its cost is limited, and every rival must cost twice as much plus a margin.
+    #: Across transmitters, it costs the miss of dead reckoning in kilometres, plus these for each hour of silence
+    #: and each knot by which the velocity changes.
+    km_per_switch_hour: float = 0.25
+    km_per_knot: float = 0.5
+    #: Only movement speaks for such a link, so its cost is limited. Every other link of its two ends, even to a
+    #: segment that is taken, must cost twice as much plus the margin.
     max_switch_cost: float = 20
-    rival_margin: float = 10
+    rival_margin: float = 4
 
 
 def segment_ends(reports: DataFrame) -> DataFrame:
@@ -60,11 +64,10 @@ def link_segments(ends: DataFrame, stitching: Stitching = Stitching()) -> DataFr
     namesakes = candidate_links(ends.where(F.col("ssvid").isNotNull()), ["ssvid"], stitching)
     kept = _mutual(namesakes.withColumn("cost", F.col("gap_km") + hours * stitching.km_per_silent_hour), F.lit(True))
 
-    used = kept.selectExpr("stack(2, previous_seg_id, 1, seg_id, -1) AS (seg_id, looks)")
-    strangers = candidate_links(ends.join(used, ["seg_id", "looks"], "left_anti"), [], stitching)
+    anyone = candidate_links(ends, [], stitching).withColumn("cost", _switch_cost(stitching))
     unrivalled = F.coalesce(F.col("rival") > 2 * cost + stitching.rival_margin, F.lit(True))
-    convincing = unrivalled & (cost <= stitching.max_switch_cost)
-    return kept.unionByName(_mutual(strangers.withColumn("cost", _miss_km(stitching) + hours), convincing))
+    switches = _mutual(anyone, unrivalled & (cost <= stitching.max_switch_cost))
+    return kept.unionByName(switches.join(kept, "previous_seg_id", "left_anti").join(kept, "seg_id", "left_anti"))
 
 
 def candidate_links(ends: DataFrame, by: Sequence[str], stitching: Stitching = Stitching()) -> DataFrame:
@@ -89,16 +92,21 @@ def candidate_links(ends: DataFrame, by: Sequence[str], stitching: Stitching = S
     )
 
 
-def _miss_km(stitching: Stitching) -> Column:
-    """How far apart the two ends of a link put the ship halfway through the gap. Without a course it lies still."""
+def _switch_cost(stitching: Stitching) -> Column:
+    """Both ends reckon where the ship is halfway through the gap. One without a usable course lies still."""
 
-    def halfway(side: str, direction: int) -> tuple[Column, Column]:
-        lat, lon, speed, course = (F.col(side + name) for name in ("lat", "lon", "speed", "course"))
+    def motion(side: str) -> list[Column]:
+        speed, course = F.col(f"{side}speed"), F.col(f"{side}course")
         steered = speed.between(0, stitching.max_knots) & (course >= 0) & (course < 360)
-        speed, heading = (F.when(steered, value).otherwise(0.0) for value in (speed, F.radians(course)))
-        return dead_reckon(lat, lon, speed, heading, direction * F.col("gap_hours") * 3600 / 2)
+        return [F.when(steered, value).otherwise(0.0) for value in (speed, F.radians(course))]
 
-    return haversine_km(*halfway("", 1), *halfway("near_", -1))
+    (speed, heading), (next_speed, next_heading), hours = motion(""), motion("near_"), F.col("gap_hours")
+    miss_km = haversine_km(
+        *dead_reckon("lat", "lon", speed, heading, hours * 3600 / 2),
+        *dead_reckon("near_lat", "near_lon", next_speed, next_heading, -hours * 3600 / 2),
+    )
+    change = F.hypot(*(next_speed * part(next_heading) - speed * part(heading) for part in (F.sin, F.cos)))
+    return miss_km + hours * stitching.km_per_switch_hour + change * stitching.km_per_knot
 
 
 def _mutual(candidates: DataFrame, accepted: Column) -> DataFrame:
@@ -124,7 +132,7 @@ def stitch_segments(
     an unmapped segment, and casts doubt on an assignment that differs.
     """
     ends = materialize(segment_ends(reports).join(bad_segments, "seg_id", "left_anti"))
-    links = link_segments(ends, stitching)
+    links = materialize(link_segments(ends, stitching))
     chains = connected_components(links.select("previous_seg_id", "seg_id").toDF("source", "target"))
     segments = materialize(
         ends.where("looks = 1")

@@ -21,6 +21,7 @@ from alongside.models.forecast import backtest_forecast
 from alongside.models.partners import WEIGHTINGS, backtest_partners
 from alongside.models.stitching import candidate_links, link_segments, segment_ends, stitch_segments
 from alongside.models.vessel_classes import classify_vessels
+from alongside.operators.merging import merge_encounters
 from alongside.operators.positions import usable_reports
 from alongside.plans import inputs
 from alongside.sources.readers import segment_map
@@ -280,3 +281,14 @@ def test_clusters_that_have_not_settled_are_an_error(encounters, tmp_path, monke
     monkeypatch.setattr(encounter_types, "SETTLED", 0)
     with pytest.raises(RuntimeError, match="did not settle"):
         cluster_encounters(encounters, str(tmp_path))
+
+
+def test_anomaly_scores_rank_the_encounters_that_analysts_found_unusual_higher(spark, large):
+    raw = spark.read.parquet(*(inputs.path_of(large, name) for name in ("raw_encounters", "backlog_encounters")))
+    merged = materialize(merge_encounters(inputs.eligible(spark, large, raw), inputs.PUBLISHED))
+    scores = score_anomalies(to_events(merged, inputs.load(spark, large, "vessel_registry")))
+    pair = "least(vessel_id, other_vessel_id) AS vessel_1_id", "greatest(vessel_id, other_vessel_id) AS vessel_2_id"
+    reviews = spark.read.parquet(inputs.path_of(large, "encounter_reviews")).dropna().selectExpr("*", *pair)
+    reviewed = merged.join(reviews, ["vessel_1_id", "vessel_2_id"]).where("seen_at BETWEEN start_time AND end_time")
+    unusual, score = np.array(tuples(reviewed.join(scores, list(schemas.ENCOUNTER_KEY)), "unusual", "anomaly_score")).T
+    assert np.mean(score[unusual == 1, None] > score[unusual == 0]) > 0.7
