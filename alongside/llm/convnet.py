@@ -72,16 +72,12 @@ class ConvNet:
             self.intercept[0] = np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
             return self
 
-        encoded = []
-        for chunk in itertools.batched(texts, 64):
-            rows, bounds = self._encode(chunk)
-            encoded += np.split(rows, bounds[1:-1], axis=1)
-        self._start_from_counts(encoded, classes)
+        self._start_from_counts(texts, classes)
         draws = np.random.default_rng(schedule.seed)
         optimizer = _Adam([*self.kernels, self.biases, self.readout, self.intercept])
         for step in range(schedule.steps):
             batch = np.concatenate([draws.choice(members, schedule.texts_per_class) for members in classes])
-            rows, bounds = np.hstack([encoded[i] for i in batch]), offsets([encoded[i].shape[1] for i in batch])
+            rows, bounds = self._encode([texts[i] for i in batch])
             dense, places, by_place = self.gradients(self._embed(rows), bounds, labels[batch])
             decay = 1 - step / schedule.steps
             optimizer.step(dense, schedule.filter_rate * decay)
@@ -137,13 +133,14 @@ class ConvNet:
         logits = np.einsum("wf,wft->t", self.readout, pooled, dtype=np.float64) + self.intercept
         return (1 + np.tanh(logits / 2)) / 2, pooled, responses
 
-    def _start_from_counts(self, encoded: list[np.ndarray], classes: list[np.ndarray]) -> None:
+    def _start_from_counts(self, texts: Sequence[bytes], classes: list[np.ndarray]) -> None:
         """Point the filters at telling words. From a random start, max pooling seldom finds them in long texts."""
         counts, totals = np.zeros((2, len(self.embeddings)), np.float32), np.ones(2)
         for label, members in enumerate(classes):
-            for member in members:
-                rows = np.sort(encoded[member], axis=None)
-                counts[label, rows[run_starts(rows)]] += 1
+            for chunk in itertools.batched(members, 32):
+                rows, bounds = self._encode([texts[i] for i in chunk])
+                for own in (np.sort(part, axis=None) for part in np.split(rows, bounds[1:-1], axis=1)):
+                    counts[label, own[run_starts(own)]] += 1
             totals[label] += counts[label, 1:].sum()
         # One document proves nothing about a word, so the first occurrence in each class is not counted.
         expected = PRIOR_DOCUMENTS * totals[:, None] / totals.sum()

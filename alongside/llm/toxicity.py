@@ -10,8 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from alongside.llm.arrays import text_chunks
@@ -57,7 +56,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = _sample(docs, labels, training)
-    rehearsal = _fit(sample.filter(pc.invert(sample["calibrates"])), training)
+    rehearsal = _fit([row for row in sample if not row["calibrates"]], training)
     scored = _scores(docs.where(_calibrates(training)), rehearsal).select("row.doc_id", "row.lang", "score")
     thresholds = calibrate(scored.join(labels, "doc_id"), training)
     return ToxicityModel(_fit(sample, training), thresholds, training.default_threshold)
@@ -115,7 +114,7 @@ def _calibrates(training: Training) -> Column:
     return F.xxhash64(whole_text(), F.lit(training.schedule.seed)) % training.calibration_folds == 0
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[Row]:
     """(data, calibrates, toxic) for a seeded sample of labelled texts within both bounds."""
     seed = F.lit(training.schedule.seed)
     toxic, clean = (
@@ -132,12 +131,14 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
             .withColumn("draw", F.xxhash64(seed, "data"))
         )
         lined_up = with_total_before(chosen, ["draw"], F.length("data"), "before")
-        return lined_up.where(F.col("before") + F.length("data") <= training.max_bytes).toArrow().sort_by("draw")
+        sample = lined_up.where(F.col("before") + F.length("data") <= training.max_bytes).collect()
+    return sorted(sample, key=lambda row: row["draw"])
 
 
-def _fit(sample: pa.Table, training: Training) -> ConvNet:
+def _fit(sample: list[Row], training: Training) -> ConvNet:
     network = ConvNet(training.architecture, training.schedule.seed)
-    return network.fit(sample["data"].to_pylist(), sample["toxic"].to_numpy(), training.schedule)
+    labels = np.array([row["toxic"] for row in sample], bool)
+    return network.fit([bytes(row["data"]) for row in sample], labels, training.schedule)
 
 
 def _scores(docs: DataFrame, network: ConvNet) -> DataFrame:
@@ -148,4 +149,5 @@ def _scores(docs: DataFrame, network: ConvNet) -> DataFrame:
         chunks = text_chunks([pa.record_batch({"data": texts})], SCORE_CHUNK_BYTES)
         return pa.array(np.concatenate([[], *(network.scores(chunk["data"].to_pylist()) for chunk in chunks)]))
 
-    return keyed_rows(docs).withColumn("score", score(whole_text("row.text").cast("binary")))
+    # If the score could be null, a filter on it would make Spark run the network twice: once to test for null.
+    return keyed_rows(docs).withColumn("score", F.coalesce(score(whole_text("row.text").cast("binary")), F.lit(0.5)))

@@ -34,6 +34,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_native(rows: DataFrame) -> None:
     """No step of the plan runs Python."""
-    assert not re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Pandas|InArrow", physical_plan(rows))

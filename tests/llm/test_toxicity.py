@@ -8,7 +8,7 @@ import pytest
 from alongside.llm import queries, toxicity
 from alongside.llm.convnet import Architecture, ConvNet
 from alongside.llm.toxicity import Training, calibrate, drop_toxic, score_toxicity, train_toxicity
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, physical_plan, prose
 from tests.support import frame, records, tuples
 
 LABELS = "doc_id long, toxic int"
@@ -62,7 +62,7 @@ def test_whole_texts_are_scored_whatever_stands_beside_them(spark, model):
     assert (scores[3], scores[None]) == pytest.approx((scores[4], scores[6]))
     assert {row["doc_id"] for row in scored if row["rejected"]} == {1, None, 6}
     kept = drop_toxic(docs, model)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and physical_plan(kept).count("ArrowEvalPython") == 1
     assert tuples(kept, "doc_id", "score") == [(2, "extra"), (3, "extra"), (4, "extra")]
 
 
@@ -84,7 +84,7 @@ def test_the_sample_keeps_both_bounds(spark):
     docs = documents(spark, [(i, f"{i:0100}") for i in range(200)])
     labels = spark.range(200).selectExpr("id AS doc_id", "id < 20 AS toxic")
     sample = toxicity._sample(docs, labels, Training(max_rows=10))
-    assert sorted(sample["toxic"].to_pylist()) == [False] * 5 + [True] * 5
+    assert sorted(row["toxic"] for row in sample) == [False] * 5 + [True] * 5
     assert len(toxicity._sample(docs, labels, Training(max_bytes=750))) == 7
 
 
