@@ -1,6 +1,6 @@
 """Batch jobs that read their inputs from given locations and keep result tables up to date.
 
-Every job can be run again after a failure or a success: a table changes in one step, or not at all.
+Every job can be run again after a failure or a success: a change of a table counts wholly or not at all.
 """
 
 from __future__ import annotations

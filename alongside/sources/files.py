@@ -52,10 +52,8 @@ def make_own_folder(spark: SparkSession, path: str) -> None:
 def filling_own_folder(spark: SparkSession, path: str) -> Iterator[None]:
     """Make a folder, and note the Parquet files that the block writes into it as this run's own."""
     make_own_folder(spark, path)
-    try:
-        yield
-    finally:
-        _own_names.update(file.getName() for file in _parquet_files(*_resolve(spark, path)))
+    yield
+    _own_names.update(file.getName() for file in _parquet_files(*_resolve(spark, path)))
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:
