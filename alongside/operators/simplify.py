@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import EARTH_RADIUS_KM, haversine_km, unwrap_longitude
 from alongside.functions.times import DAY, micros_between, period
 from alongside.operators.skew import splittable
-from alongside.sources.scratch import materialize
+from alongside.sources.scratch import Passes, materialize
 
 # The most fixes that a task holds for one span: some 100 MB.
 MAX_SPAN_FIXES = 1_000_000
@@ -35,7 +35,8 @@ def simplify(fixes: DataFrame, tolerance_km: float = 0.1, max_span_fixes: int =
     is kept and splits its span, until all errors are small. Spans too long for a task are split by joins and
     aggregations, the rest inside tasks; the result does not depend on which.
     """
-    pending = materialize(fixes.select(*_FIX, (period("ts", DAY) * DAY).alias("span")))
+    passes = Passes(fixes.sparkSession)
+    pending = passes.store(fixes.select(*_FIX, (period("ts", DAY) * DAY).alias("span")))
     corner = F.struct("ts", "lat", "lon")
     kept = []
     while True:
@@ -44,11 +45,11 @@ def simplify(fixes: DataFrame, tolerance_km: float = 0.1, max_span_fixes: int =
         if long_spans.isEmpty():
             kept.append(_simplify_in_tasks(pending, tolerance_km))
             break
-        kept.append(_simplify_in_tasks(pending.join(long_spans, _SPAN, "left_anti"), tolerance_km))
         rows = pending.join(long_spans, _SPAN, "left_semi")
         ends = materialize(rows.groupBy(*_SPAN).agg(F.min(corner).alias("first"), F.max(corner).alias("last")))
+        kept.append(materialize(_simplify_in_tasks(pending.join(ends, _SPAN, "left_anti"), tolerance_km)))
         kept.append(ends.select("seg_id", F.inline(F.array("first", "last"))))
-        pending = materialize(_split_at_worst(pending.join(ends, _SPAN), tolerance_km))
+        pending = passes.store(_split_at_worst(pending.join(ends, _SPAN), tolerance_km))
     # A fix at which a long span was split is an end of both halves.
     return kept[0] if len(kept) == 1 else functools.reduce(DataFrame.unionByName, kept).distinct()
 
