@@ -76,6 +76,8 @@ class LiveMerge(UpsertJob):
 
     #: Days on either side of a batch that are read at first. This grows if a meeting reaches further.
     margin_days = 2
+    #: A batch in up to this many cells names them to the scan of the measures. A larger one is only joined.
+    max_named_cells = 1000
 
     def __init__(
         self,
@@ -87,14 +89,16 @@ class LiveMerge(UpsertJob):
         merging: Merging = Merging(),
     ):
         super().__init__(spark, folder)
-        self.lookups, self.merging = (segment_map, measures, bad_segments), merging
+        self.segment_map, self.measures, self.bad_segments, self.merging = segment_map, measures, bad_segments, merging
         self.history = MonthlyTable(spark, f"{folder}/eligible", ELIGIBLE_ROWS)
         self.table = KeyedTable(
             spark, f"{folder}/encounters", schemas.ENCOUNTERS, schemas.ENCOUNTER_KEY, by_month("start_time")
         )
 
     def store(self, batch: Batch) -> None:
-        new = materialize(eligible_encounters(batch.rows, *self.lookups, self.merging).drop("gridcode"))
+        measures = self.measures_for(batch.rows)
+        eligible = eligible_encounters(batch.rows, self.segment_map, measures, self.bad_segments, self.merging)
+        new = materialize(eligible.drop("gridcode"))
         days = self._days_in_reach(new)
         if days is None:
             return
@@ -104,6 +108,13 @@ class LiveMerge(UpsertJob):
         outdated = self.table.read(lambda rows: _overlapping(rows.where(days.hold("start_time")), spans))
         self.table.upsert(batch, long_enough(meetings, self.merging), outdated)
 
+    def measures_for(self, raw: DataFrame) -> DataFrame:
+        """The measures that `raw` may need. Of a table that is sorted by cell, a small batch reads very little."""
+        cells = raw.select(self.merging.gridcode()).distinct().take(self.max_named_cells + 1)
+        if len(cells) > self.max_named_cells:
+            return self.measures
+        return self.measures.where(F.col("gridcode").isin([code for (code,) in cells]))
+
     def _meetings_around(self, touched: DataFrame, days: Days) -> tuple[DataFrame, Days]:
         """The whole meetings, of any length, that overlap each pair's touched time, and the days that they span."""
         any_length, margin = replace(self.merging, min_minutes=None), timedelta(self.margin_days)
