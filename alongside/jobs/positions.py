@@ -11,7 +11,7 @@ from alongside import schemas
 from alongside.days import ALL_TIME, Days
 from alongside.jobs import run_record
 from alongside.operators.neighbors import count_neighbors
-from alongside.operators.positions import rejected_reports, to_fixes, usable_reports
+from alongside.operators.positions import map_fixes, rejected_reports, usable_reports
 from alongside.operators.resample import Grid, resample
 from alongside.sources.readers import read_positions
 from alongside.sources.scratch import scratch_scope
@@ -44,6 +44,6 @@ def write_neighbor_counts(
     )
     table = MonthlyTable(spark, target, schemas.NEIGHBOR_COUNTS, time="ts")
     with scratch_scope(spark):
-        points = resample(to_fixes(usable_reports(read_positions(spark, sources, days))), grid)
+        points = map_fixes(usable_reports(read_positions(spark, sources, days)), lambda fixes: resample(fixes, grid))
         table.replace_days(days, count_neighbors(points, radius_km), record)
     return table

@@ -12,7 +12,7 @@ from alongside.functions.ids import encounter_id
 from alongside.functions.times import MINUTE, micros_between, seconds_between
 from alongside.operators.medians import middle_of
 from alongside.operators.neighbors import nearest_neighbors
-from alongside.operators.positions import to_fixes, usable_reports
+from alongside.operators.positions import map_fixes, usable_reports
 from alongside.operators.resample import Grid, resample
 from alongside.schemas import RAW_ENCOUNTERS
 
@@ -39,12 +39,16 @@ class Detection:
 
 def detect_encounters(reports: DataFrame, detection: Detection = Detection()) -> DataFrame:
     """The raw encounters in a set of position reports, once from the side of each segment."""
-    return detect_in_fixes(to_fixes(usable_reports(reports)), detection)
+    points = map_fixes(usable_reports(reports), lambda fixes: number_points(resample(fixes, detection.grid)))
+    return _detect_in_points(points, detection)
 
 
 def detect_in_fixes(fixes: DataFrame, detection: Detection = Detection()) -> DataFrame:
     """`detect_encounters` for reports that have been turned into fixes already."""
-    points = number_points(resample(fixes, detection.grid))
+    return _detect_in_points(number_points(resample(fixes, detection.grid)), detection)
+
+
+def _detect_in_points(points: DataFrame, detection: Detection) -> DataFrame:
     neighbors = nearest_neighbors(points.drop("speed"), detection.max_distance_km, detection.max_neighbors)
     return summarize_runs(with_runs(neighbors), detection.min_minutes, detection.id_prefix)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,12 @@ SPEED_NOT_AVAILABLE = 102.3
 MAX_PLAUSIBLE_KNOTS = 50
 # No working transmitter sends this many reports in a day, but a stuck clock or a looping relay can.
 FLOOD_REPORTS = 200_000
+# Up to this many flooded segment-days are broadcast. More are stored and joined.
+MAX_BROADCAST_FLOODS = 100_000
 
 # The time comes first because Spark's sorts decide most comparisons by the first key alone.
 _INSTANT = ["ts", "seg_id", *CLOCK_HOUR]
+_SEGMENT_DAY = ["seg_id", "day"]
 _MEASURES = ["lat", "lon", "speed", "east", "north"]
 
 
@@ -62,23 +66,50 @@ def to_fixes(reports: DataFrame, flood: int = FLOOD_REPORTS) -> DataFrame:
     (median cosine, median sine) vector. An instant gives no fix if it has no speed, or if it has no course
     while the vessel is moving.
 
-    Work is divided by segment and day, a partitioning that resampling uses again. If a thin sample shows a
-    segment with more than about `flood` reports in a day, it is divided by instant instead, and no task
-    gathers even one instant of that size. The sample only chooses the plan; the result is the same.
+    Work is divided by segment and day. Where a thin sample shows more than about `flood` reports in one, that
+    segment-day alone is divided by instant, and no task gathers even one instant of that size. The sample only
+    chooses the way; the result is the same.
+    """
+    return map_fixes(reports, lambda fixes: fixes, flood)
+
+
+def map_fixes(reports: DataFrame, step: Callable[[DataFrame], DataFrame], flood: int = FLOOD_REPORTS) -> DataFrame:
+    """`step(to_fixes(reports))` for a step that treats each segment's day on its own, such as resampling.
+
+    Flooded segment-days go through the step apart from the others, which thus keep their partitioning and
+    are shuffled only once.
     """
     course = F.radians("course")
     readings = with_hour(reports).select(
         *_INSTANT, "lat", "lon", "speed", F.sin(course).alias("east"), F.cos(course).alias("north")
     )
-    if _large_groups(readings, ["seg_id", "day"], flood).isEmpty():
-        medians = _medians_in_memory(readings.repartition("seg_id", "day"))
-    elif (stuck := materialize(_large_groups(readings, _INSTANT, flood))).isEmpty():
-        medians = _medians_in_memory(readings)
-    else:
-        ordinary = _medians_in_memory(readings.join(stuck, _INSTANT, "left_anti"))
-        huge = medians_by(readings.join(stuck, _INSTANT, "left_semi"), _INSTANT, _MEASURES, copies=F.lit(1))
-        medians = ordinary.unionByName(huge)
+    parts = [step(_complete_fixes(medians)) for medians in _medians_in_parts(readings, flood)]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _medians_in_parts(readings: DataFrame, flood: int) -> list[DataFrame]:
+    """Each instant's medians: those of the ordinary segment-days and, if there are any, those of the flooded ones."""
+    floods = _large_groups(readings, _SEGMENT_DAY, flood)
+    listed = floods.limit(MAX_BROADCAST_FLOODS + 1).toArrow()
+    if not listed.num_rows:
+        return [_medians_in_memory(readings.repartition(*_SEGMENT_DAY))]
+
+    few = listed.num_rows <= MAX_BROADCAST_FLOODS
+    floods = F.broadcast(readings.sparkSession.createDataFrame(listed)) if few else materialize(floods)
+    ordinary = readings.join(floods, _SEGMENT_DAY, "left_anti").repartition(*_SEGMENT_DAY)
+    flooded = materialize(readings.join(floods, _SEGMENT_DAY, "left_semi"))
+    return [_medians_in_memory(ordinary), _medians_of_floods(flooded, flood)]
+
+
+def _medians_of_floods(readings: DataFrame, flood: int) -> DataFrame:
+    stuck = materialize(_large_groups(readings, _INSTANT, flood))
+    if stuck.isEmpty():
+        return _medians_in_memory(readings)
+    huge = medians_by(readings.join(stuck, _INSTANT, "left_semi"), _INSTANT, _MEASURES, copies=F.lit(1))
+    return _medians_in_memory(readings.join(stuck, _INSTANT, "left_anti")).unionByName(huge)
+
 
+def _complete_fixes(medians: DataFrame) -> DataFrame:
     complete = F.col("speed").isNotNull() & (F.col("east").isNotNull() | (F.col("speed") <= STATIONARY_KNOTS))
     course_rad = F.coalesce(F.atan2("east", "north"), F.lit(0.0)).alias("course_rad")
     return medians.where(complete).select("seg_id", *CLOCK_HOUR, "ts", "lat", "lon", "speed", course_rad)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alongside import schemas
 from alongside.operators.detection import detect_in_fixes
 from alongside.operators.merging import Merging, eligible_encounters, merge_encounters
-from alongside.operators.positions import to_fixes, usable_reports
+from alongside.operators.positions import map_fixes, to_fixes, usable_reports
 from alongside.operators.resample import Grid, resample
 from alongside.operators.voyages import join_segments
 from alongside.sources.readers import segment_map
@@ -53,7 +53,7 @@ def fixes(spark: SparkSession, data_dir: str, table: str = "ais_positions") -> D
 
 def points(spark: SparkSession, data_dir: str, grid: Grid = Grid(), table: str = "ais_positions") -> DataFrame:
     """The segments' tracks on the time grid."""
-    return resample(fixes(spark, data_dir, table), grid)
+    return map_fixes(reports(spark, data_dir, table), lambda part: resample(part, grid))
 
 
 def tracks(spark: SparkSession, data_dir: str, known_fixes: DataFrame | None = None) -> DataFrame:

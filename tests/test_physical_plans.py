@@ -9,14 +9,17 @@ from datetime import date
 import pytest
 
 from alongside.days import Days
+from alongside.operators import positions
 from alongside.operators.merging import eligible_encounters
+from alongside.operators.resample import resample
 from alongside.operators.voyages import join_segments
 from alongside.plans import inputs
 from alongside.plans.catalog import QUERIES
 from alongside.schemas import SPATIAL_MEASURES
 from alongside.session import setting
 from alongside.sources.readers import read_positions
-from tests.support import frame
+from alongside.streaming.encounters import LiveMerge
+from tests.support import assert_same_rows, at, frame, report, reports_frame, tuples
 
 
 @pytest.fixture
@@ -40,10 +43,48 @@ def test_days_and_transmitters_reach_the_scan(spark, data_dir, plan_of):
     assert "received_at" not in columns
 
 
+def test_the_cells_of_a_small_batch_reach_the_scan_of_the_measures(spark, data_dir, tmp_path, plan_of):
+    segments, measures = (inputs.load(spark, data_dir, name) for name in ("segment_info", "spatial_measures"))
+    job = LiveMerge(spark, str(tmp_path), segments, measures)
+    small, large = (
+        spark.range(cells).selectExpr("id / 100 AS mean_latitude", "0d AS mean_longitude")
+        for cells in (job.max_named_cells, job.max_named_cells + 1)
+    )
+    assert re.search(r"PushedFilters: .*In\(gridcode", plan_of(job.measures_for(small)))
+    wanted = small.select(job.merging.gridcode().alias("gridcode"))
+    assert job.measures_for(small).count() == measures.join(wanted, "gridcode").count()
+    assert job.measures_for(large) is measures
+
+
 def test_reports_reach_the_grid_with_one_shuffle(spark, data_dir, plan_of):
     assert operators(plan_of(inputs.points(spark, data_dir))).count("Exchange") == 1
 
 
+def flooded_feed(spark):
+    """Segment 'loud' floods its first day only."""
+    loud = [report("loud", at(second / 60), second / 1e5) for second in range(0, 7200, 10)]
+    calm = [report(seg_id, at(minute, days=1), minute / 1e3) for seg_id in ("loud", "calm") for minute in (1, 25, 50)]
+    return reports_frame(spark, loud + calm)
+
+
+def test_a_flood_costs_the_other_segment_days_no_further_shuffle(spark, plan_of):
+    reports, parts = flooded_feed(spark), []
+    points = positions.map_fixes(reports, lambda fixes: parts.append(resample(fixes)) or parts[-1], flood=20)
+    ordinary, flooded = parts
+    assert operators(plan_of(ordinary)).count("Exchange") == 1
+    assert tuples(flooded.select("seg_id", "day").distinct(), "seg_id") == [("loud",)]
+    assert_same_rows(points, resample(positions.to_fixes(reports)), tolerance=0)
+
+
+def test_floods_too_many_to_broadcast_are_joined(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(positions, "MAX_BROADCAST_FLOODS", 0)
+    reports = flooded_feed(spark)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        fixes = positions.to_fixes(reports, flood=20)
+        assert "Broadcast" not in plan_of(fixes)
+    assert_same_rows(fixes, positions.to_fixes(reports), tolerance=0)
+
+
 def test_runs_need_one_shuffle_after_the_distance_join(spark, data_dir, plan_of):
     found = operators(plan_of(QUERIES["closest_partner_encounters"](spark, data_dir)))
     assert found[found.index("SortMergeJoin") :].count("Exchange") == 1
