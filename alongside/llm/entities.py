@@ -46,8 +46,10 @@ def name_words(text: Column, scripts: Sequence[Script]) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of a text's mentions. It takes every word of the text's `names`, also where it stands alone."""
-    with_names = F.concat(F.lit(f"{_STRUCTURED}|{_WORD_START}(?:"), F.array_join(names, "|"), F.lit(f"){_WORD_END}"))
+    """The pattern of a text's mentions. It takes every word of the text's `names`, also alone or in capitals."""
+    words = F.array_join(names, "|")
+    spellings = F.concat_ws("|", words, F.upper(words))
+    with_names = F.concat(F.lit(f"{_STRUCTURED}|{_WORD_START}(?:"), spellings, F.lit(f"){_WORD_END}"))
     return F.when(F.size(names) > 0, with_names).otherwise(_STRUCTURED)
 
 
@@ -74,7 +76,7 @@ def identity_of(mention: Column, kind: Column) -> Column:
     return (
         F.when(mention.rlike(f"^(?:{_NORTH_AMERICAN})$"), F.concat(F.lit("1"), F.right(symbols(mention), F.lit(10))))
         .when(kind.isin(NUMBER_KINDS), symbols(mention))
-        .when(kind == "name", mention)
+        .when(kind == "name", F.initcap(F.upper(mention)))
         .otherwise(F.lower(mention))
     )
 

@@ -17,7 +17,7 @@ class Script:
     male: str
     consonants: str
     vowels: str
-    #: Endings of family names that show gender or origin. A surrogate keeps them.
+    #: Endings of given names, patronymics and family names that show gender or origin. A surrogate keeps them.
     endings: str
 
 
@@ -33,7 +33,7 @@ SCRIPTS = (
         "Pablo Paul Peter Philippe Pierre Rahul Richard Robert Stefan Thomas William Wolfgang",
         consonants="bcdfghjklmnprstvwz",
         vowels="aeiou",
-        endings="dóttir son ová ova ska ski sky mann ez ov",
+        endings="dóttir son ová ova ska ski sky mann ez ov ette elle ine us a o",
     ),
     Script(
         name="Cyrillic",
@@ -41,7 +41,7 @@ SCRIPTS = (
         male="Александр Алексей Андрей Владимир Дмитрий Иван Игорь Михаил Николай Павел Сергей Юрий",
         consonants="бвгдзклмнпрстфхш",
         vowels="аеиоу",
-        endings="ская ский енко ова ева ина ов ев ин",
+        endings="ская ский енко ова ева ина ов ев ин овна евна ович евич ия ий ей а я",
     ),
     Script(
         name="Greek",

@@ -25,6 +25,8 @@ TEXTS = {
     "names": "Dear Mary Smith, meet Dr. John Smith-Okafor. Smith's aunt likes Mary. Smithy stays.",
     "again": "Mrs Smith",
     "scripts": "Анна Петрова и Γιώργος Παπαδόπουλος",
+    "capitals": "Jane McBride Strauß, signed JANE MCBRIDE STRAUSS",
+    "unlisted": "Mrs Zelda, Mr Ottavio, Анна Сергеевна Петрова, Иван Павлович",
     "clean": CLEAN,
     "mixed": f"{CLEAN} 192.0.2.17",
     "long": f"{prose(1, 100_000)} {'1' * 50_000} {'a.' * 50_000} 192.0.2.17",
@@ -89,6 +91,16 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert set(replaced["scripts"].split()) & set(TEXTS["scripts"].split()) == {"и"}
 
 
+def test_a_name_in_capitals_is_the_same_person(replaced):
+    person, signature = replaced["capitals"].split(", signed ")
+    assert person.upper() == signature and not set(person.split()) & set(TEXTS["capitals"].replace(",", "").split())
+
+
+def test_unlisted_names_keep_the_endings_that_show_gender(replaced):
+    assert re.fullmatch(r"Mrs \w+a, Mr \w+o, \w+ \w+евна \w+ова, \w+ \w+ович", replaced["unlisted"])
+    assert set(replaced["unlisted"].split()) & set(TEXTS["unlisted"].split()) == {"Mrs", "Mr"}
+
+
 def test_a_crowded_format_gives_no_collision_and_no_real_value(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "ATTEMPTS_IN_FORMAT", 2)
     real = [".".join(str(number)) for number in range(1111, 6000)]
