@@ -1,6 +1,6 @@
 """The built-in catalogue: short licences in full, standard file headers, and one-line notices made by rule.
 
-Licences are named by their SPDX identifiers. Long texts come from a folder; see `licenses.read_catalogue`.
+Licences are named by their SPDX identifiers. Long ones are known by their digests alone.
 """
 
 from __future__ import annotations
@@ -77,6 +77,24 @@ FIXED_NOTICES = [
     ),
 ]
 
+# `licenses.canonical_digest` of long licences as published: whole and, where they have one, without the appendix
+# after "END OF TERMS AND CONDITIONS". They must be taken anew if the canonical form changes.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": ["23f8b9cba761020d08649643448fa05a", "7405b613b50ad2031b5ad8a03d887757"],
+    "Artistic-1.0-Perl": ["afda206174586562474e746ed986f338"],
+    "CC0-1.0": ["9400373d05d05ee3049c9259601ff6be"],
+    "GFDL-1.2-only": ["1ee0b36a247d337ca033d591a2363072"],
+    "GFDL-1.3-only": ["7c5f38106a553f53303f8a43077b3108"],
+    "GPL-1.0-only": ["260c42ee51024c01b4add11722b7e766", "f746e3858a53e035cc293c91f0631b2b"],
+    "GPL-2.0-only": ["bf550f5af05052847ad5be0f11a00109", "54ca7512b4bcd3978ba7b9cfdf3a4ac4"],
+    "GPL-3.0-only": ["ef6650776baf97761da95d909c3648c7", "bfe30f43c5aff96a62e6c1182847e908"],
+    "LGPL-2.0-only": ["0e5163349e6df111c6bdc6721161eca1", "69e26b536a3f24bbae9f2650bfdde224"],
+    "LGPL-2.1-only": ["933bb6bdfaeedaeb3274c71f2f4e744b", "a501a2f1f7f6c506434a94994092edd0"],
+    "LGPL-3.0-only": ["affd2e5d50a71d8bf2c4a2104c8d28e1"],
+    "MPL-1.1": ["6252f4e8631f03e5535dce3660910b4c"],
+    "MPL-2.0": ["06d755e9f9174a9bcedd9146c3c462d5"],
+}
+
 _GNU_HEADER = (
     "This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "

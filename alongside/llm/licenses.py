@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from alongside.llm.arrays import map_texts
 from alongside.llm.documents import keyed_bytes, whole_text
-from alongside.llm.license_texts import built_in_texts
+from alongside.llm.license_texts import LONG_TEXT_DIGESTS, built_in_texts
 from alongside.llm.words import fold
 from alongside.operators.skew import broadcast_if_few
 from alongside.sources.scratch import materialize
@@ -55,10 +55,11 @@ _PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum() and
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One row per distinct (doc_id, text): doc_id, text_hash, licenses (sorted identifiers) and matches.
 
-    The entire text is looked up in the (license_id, text) rows of `catalogue`, by default the built-in one. If
-    it is no licence itself, its entire paragraphs and lines count, which finds headers and notices. A match has
-    its first_line and last_line (from 1), its scope ('text', 'paragraph' or 'line') and its license_id. Null and
-    wordless texts match nothing, and a text that the catalogue lists under two identifiers gets both.
+    The entire text is looked up in the (license_id, text) rows of `catalogue`, by default the built-in one, and
+    among the digests of the common long licences. If it is no licence itself, its entire paragraphs and lines
+    count, which finds headers and notices. A match has its first_line and last_line (from 1), its scope ('text',
+    'paragraph' or 'line') and its license_id. Null and wordless texts match nothing, and a text that is listed
+    under two identifiers gets both.
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
     units = map_texts(
@@ -104,9 +105,20 @@ def canonical_lines(text: bytes) -> list[bytes]:
     return text.translate(None, _PUNCTUATION).split(b"\n")
 
 
+def canonical_digest(text: bytes) -> bytes:
+    """What all equivalent spellings of an entire text have in common."""
+    return _digest(canonical_lines(text))
+
+
 def _digests(catalogue: DataFrame) -> DataFrame:
     texts = catalogue.select("license_id", whole_text().cast("binary").alias("data"))
-    digests = map_texts(texts, lambda chunk: {"digest": [_digest(canonical_lines(t)) for t in chunk]}, "digest binary")
+    digests = map_texts(texts, lambda chunk: {"digest": [canonical_digest(text) for text in chunk]}, "digest binary")
+    long_texts = [
+        {"license_id": license_id, "digest": bytes.fromhex(digest)}
+        for license_id, variants in LONG_TEXT_DIGESTS.items()
+        for digest in variants
+    ]
+    digests = digests.unionByName(catalogue.sparkSession.createDataFrame(pa.Table.from_pylist(long_texts)))
     return materialize(digests.dropna().where(F.col("digest") != _digest([])).distinct())
 
 

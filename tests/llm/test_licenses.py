@@ -1,13 +1,18 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from alongside.llm import queries
-from alongside.llm.license_texts import FULL_TEXTS, MIT, RESERVED, built_in_texts
+from alongside.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS, MIT, RESERVED, built_in_texts
 from alongside.llm.licenses import canonical_lines, read_catalogue, scan_licenses
 from tests.llm.support import documents, prose
 from tests.support import frame, records, tuples
 
+PUBLISHED_TEXTS = Path("/usr/share/common-licenses")
+
 
 def canonical(text):
     return b"".join(canonical_lines(text.encode()))
@@ -43,6 +48,20 @@ def test_texts_paragraphs_lines_and_odd_rows(spark):
     }
 
 
+@pytest.mark.skipif(not PUBLISHED_TEXTS.is_dir(), reason="the system has no copies of the long licences")
+def test_long_licences_are_known_with_or_without_their_appendix_but_not_when_altered(spark):
+    texts = {path.name: path.read_text() for path in PUBLISHED_TEXTS.iterdir()}
+    found = tuples(scan_licenses(documents(spark, enumerate(texts.values()))).selectExpr("inline(matches)"))
+    assert {name for *_, scope, name in found if scope == "text"} >= set(LONG_TEXT_DIGESTS)
+
+    apache = texts["Apache-2.0"]
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2020 Made Up Ltd.").replace("http:", "https:")
+    terms = apache.partition("APPENDIX")[0].upper()
+    found = scan_licenses(documents(spark, enumerate([filled_in, terms, apache.replace("irrevocable", "revocable")])))
+    as_a_whole = found.where("array_contains(matches.scope, 'text')")
+    assert tuples(as_a_whole, "doc_id", "licenses") == [(0, ["Apache-2.0"]), (1, ["Apache-2.0"])]
+
+
 def test_a_catalogue_from_a_folder(spark, tmp_path):
     (tmp_path / "Made-Up-1.0.txt").write_text("Do as\nyou please.")
     (tmp_path / "Blank.txt").write_text("...")
