@@ -35,15 +35,19 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with surrogates for its personal data. `n_chars` follows the text where that is not null."""
-    replaced = replace_personal_data(docs, queries.surrogate_key(spark))
-    if "n_chars" not in docs.columns:
-        return replaced
-    return replaced.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return _recounted(replace_personal_data(docs, queries.surrogate_key(spark)))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix, as large as its input: a row for each time that a document is taken. Texts without words are not."""
-    return mixed_corpus(docs, mix_sources(docs, cyclic_weights(docs, queries.WEIGHT_CYCLE)))
+    return _recounted(mixed_corpus(docs, mix_sources(docs, cyclic_weights(docs, queries.WEIGHT_CYCLE))))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Bring `n_chars`, if there is such a column, in line with texts that were rewritten or cut."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 STAGES = [
