@@ -48,6 +48,7 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
     words = Counter(row["source"] for row in records(mixed) for _ in row["text"].split())
     eighth = sum(len((row["text"] or "").split()) for row in records(docs)) / 8
     assert words == pytest.approx({"a": 5 * eighth, "b": 2 * eighth, None: eighth}, rel=1e-3)
+    assert mixed.where("n_chars != length(text)").isEmpty()
 
 
 def test_a_run_on_empty_tables(spark, tmp_path):
