@@ -50,10 +50,12 @@ DICTIONARY = (
 )
 CONTEXT_CHARACTERS = 40
 
-_LEAD = r"[=:] ?[\"']?"
+_LEAD = r"(?:=>?+|:)[ \t]{0,32}+[\"']?"
+# A private key's header lines and its body. Inside a quoted string, its line breaks are written as escapes.
+_KEY_BODY = r"(?:(?:\s|\\[rn]){1,8}[A-Z][\w-]{1,20}: [^\n\\]*+){0,4}[\w+/=\s\\]*+"
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{1,40}-----)?",
+        rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----{_KEY_BODY}(?:-----END [A-Z ]{{1,40}}-----)?",
         r":[^\s:@/\"']{6,}+(?=@[\w-]++\.\w)",
         rf"{_LEAD}(?!//|\w++://|-----BEGIN)[^\s\"',;&]{{6,}}+",
         r"(?<![\w+/-])(?=[\w+/-][\w+/.-]{19})(?![A-Za-z][a-z]*+\.?(?![\w+/.-]))[\w+/.-]*[\w+/-]={0,2}",

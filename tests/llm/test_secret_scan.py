@@ -47,6 +47,22 @@ def test_candidates_and_their_places_in_odd_rows(spark):
     assert found == [(None, text.index(value), value) for value in values]
 
 
+def test_quoted_and_encrypted_keys_and_aligned_assignments_are_whole_candidates(spark):
+    def key(kind, headers=""):
+        return f"-----BEGIN {kind}-----\n{headers}bWFkZSB1cA\nbWFkZSB1cA==\n-----END {kind}-----"
+
+    cases = [
+        ('{"private_key": "%s"}', key("PRIVATE KEY").replace("\n", "\\n")),
+        ("%s", key("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n")),
+        ("%s and more", key("PGP PRIVATE KEY BLOCK", "Version: 1.0\n\n")),
+        ("'password' => '%s',", "s3cr3t!x"),
+        ("password  =\t  %s", "s3cr3t!x"),
+    ]
+    docs = documents(spark, enumerate(line % value for line, value in cases))
+    found = tuples(find_candidates(docs), "doc_id", "start", "value")
+    assert found == [(number, line.index("%s"), value) for number, (line, value) in enumerate(cases)]
+
+
 def test_the_forest_removes_false_candidates_from_unseen_files(spark, model):
     findings = scan_secrets(reviewed_files(spark, 1), model, "file")
     found = tuples(findings, "doc_id", "kind", "hint")
