@@ -2,8 +2,8 @@
 
 The template is a finite-state machine whose input symbols are roles. Reading a turn moves the machine, which
 validates the order, and emits the role's segments, each with a flag that says whether it counts for the loss.
-What is emitted depends on the role alone, so turns are formatted where they lie, and only roles are shuffled
-for validation.
+What is emitted depends on the role alone, so turns can also be formatted where they lie, with only their roles
+shuffled for validation.
 
 *Turns* are (conv_id, turn, role, text) rows, in the order of `turn`, then of role and text. A null turn comes
 first, a null role or text is empty, a null conv_id is one conversation, and a repeated row is one more turn.
@@ -96,31 +96,23 @@ HEADINGS = ChatTemplate(
 def format_conversations(turns: DataFrame, template: ChatTemplate = HEADINGS) -> DataFrame:
     """One row per conversation: conv_id, status (see `validate_order`), segments and their concatenated text.
 
-    Every conversation is formatted, whatever its status. Where one could be too long for a row, use
-    `emit_segments` and `validate_order`, which never gather a conversation.
+    Every conversation is formatted, whatever its status, in one scan and one shuffle of the plain turns. Where one
+    could be too long for a row, use `emit_segments` and `validate_order`, which never gather a conversation.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "segments")))
-    gathered = emit_segments(turns, template).groupBy(_conversation()).agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", _role(), whole_text().alias("text"))))
+    emitted = F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template))
     return (
-        gathered.join(validate_order(turns, template).select(_conversation(), "status"), "conversation")
-        .select("conversation.conv_id", "status", F.flatten("turns.segments").alias("segments"))
+        turns.groupBy("conv_id")
+        .agg(in_order.alias("turns"))
+        .withColumn("state", _run(F.col("turns"), F.lit(0), template))
+        .select("conv_id", _status(F.col("state"), template), F.flatten(emitted).alias("segments"))
         .withColumn("text", F.array_join("segments.text", ""))
     )
 
 
 def emit_segments(turns: DataFrame, template: ChatTemplate = HEADINGS) -> DataFrame:
     """(conv_id, turn, role, segments): each turn's opening, escaped text and closing as (text, loss) records."""
-
-    def segments(opening: Column, role: Role) -> Column:
-        parts = [(opening, False), (F.col("body"), role.loss_on_text), (F.lit(template.closing), role.loss_on_closing)]
-        return F.array([F.struct(text.alias("text"), F.lit(loss).alias("loss")) for text, loss in parts])
-
-    before, after = map(F.lit, template.unknown_role)
-    emitted = segments(F.concat(before, template.escape(F.col("role")), after), Role(""))
-    for name, role in template.roles.items():
-        emitted = F.when(F.col("role") == name, segments(F.lit(role.opening), role)).otherwise(emitted)
-    bodies = turns.select("conv_id", "turn", _role(), template.escape(whole_text()).alias("body"))
-    return bodies.select("conv_id", "turn", "role", emitted.alias("segments"))
+    return turns.select("conv_id", "turn", _role(), _segments(_role(), whole_text(), template).alias("segments"))
 
 
 def validate_order(turns: DataFrame, template: ChatTemplate = HEADINGS) -> DataFrame:
@@ -129,27 +121,15 @@ def validate_order(turns: DataFrame, template: ChatTemplate = HEADINGS) -> DataF
     Each block of turn numbers is run from every state, which gives a small table from state to state. A
     conversation then only chains the tables of its blocks.
     """
-    states = list(template.transitions)
-    moves = F.array(
-        [
-            F.map_from_arrays(F.lit(list(targets)), F.lit([states.index(state) for state in targets.values()]))
-            for targets in template.transitions.values()
-        ]
-    )
-
-    def run_block(start: Column) -> Column:
-        return F.aggregate("turns", start, lambda state, turn: F.try_element_at(moves[state], turn["role"]))
-
+    every_state = F.lit(list(range(len(template.transitions))))
     last = F.aggregate("blocks", F.lit(0), lambda state, block: block["outcomes"][state])
-    accepted = last.isin([states.index(state) for state in template.accepting])
-    status = F.when(accepted, "complete").when(~accepted, "unfinished").otherwise("out_of_order")
     return (
         turns.groupBy("conv_id", F.floor(F.col("turn") / TURNS_PER_BLOCK).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("turn", _role()))).alias("turns"))
-        .withColumn("outcomes", F.transform(F.lit(list(range(len(states)))), run_block))
+        .withColumn("outcomes", F.transform(every_state, lambda start: _run(F.col("turns"), start, template)))
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(F.struct("block", "outcomes"))).alias("blocks"))
-        .select("conv_id", status.alias("status"))
+        .select("conv_id", _status(last, template))
     )
 
 
@@ -178,6 +158,31 @@ def _role() -> Column:
     return F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
 
 
-def _conversation() -> Column:
-    """The id as a struct, which joins even if the id is null."""
-    return F.struct("conv_id").alias("conversation")
+def _segments(role: Column, text: Column, template: ChatTemplate) -> Column:
+    def emit(opening: Column, known: Role) -> Column:
+        body, closing = template.escape(text), F.lit(template.closing)
+        parts = [(opening, False), (body, known.loss_on_text), (closing, known.loss_on_closing)]
+        return F.array([F.struct(part.alias("text"), F.lit(loss).alias("loss")) for part, loss in parts])
+
+    before, after = map(F.lit, template.unknown_role)
+    emitted = emit(F.concat(before, template.escape(role), after), Role(""))
+    for name, known in template.roles.items():
+        emitted = F.when(role == name, emit(F.lit(known.opening), known)).otherwise(emitted)
+    return emitted
+
+
+def _run(turns: Column, start: Column, template: ChatTemplate) -> Column:
+    """The number of the state to which `turns` lead from state number `start`; null if a role speaks out of order."""
+    states = list(template.transitions)
+    moves = F.array(
+        [
+            F.map_from_arrays(F.lit(list(targets)), F.lit([states.index(state) for state in targets.values()]))
+            for targets in template.transitions.values()
+        ]
+    )
+    return F.aggregate(turns, start, lambda state, turn: F.try_element_at(moves[state], turn["role"]))
+
+
+def _status(state: Column, template: ChatTemplate) -> Column:
+    accepted = state.isin([list(template.transitions).index(name) for name in template.accepting])
+    return F.when(accepted, "complete").when(~accepted, "unfinished").otherwise("out_of_order").alias("status")

@@ -11,7 +11,7 @@ import pytest
 
 from alongside.llm import chat
 from alongside.llm.chat import HEADINGS, Role, format_conversations, loss_text, parse_turns, validate_order
-from tests.llm.support import assert_native
+from tests.llm.support import assert_native, physical_plan
 from tests.support import frame, records, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -56,7 +56,22 @@ def test_the_machine_agrees_with_a_regular_expression_across_blocks(spark, monke
         fits = [bool(re.fullmatch("s?ua([ut]a)*", order + rest)) for rest in ("", "a", "ua")]
         return "complete" if fits[0] else "unfinished" if any(fits) else "out_of_order"
 
-    assert tuples(validate_order(frame(spark, rows, TURNS))) == list(enumerate(map(status, orders)))
+    turns, expected = frame(spark, rows, TURNS), list(enumerate(map(status, orders)))
+    assert tuples(validate_order(turns)) == expected
+    assert tuples(format_conversations(turns), "conv_id", "status") == expected
+
+
+def test_tied_turns_are_ordered_by_their_plain_texts(spark):
+    formatted = format_conversations(frame(spark, [(1, 0, "user", "A"), (1, 0, "user", "###")], TURNS))
+    assert tuples(formatted.select(parse_turns(formatted.text)["text"])) == [(["###", "A"],)]
+
+
+def test_turns_are_shuffled_once_to_be_gathered_and_otherwise_not_at_all(spark):
+    turns = frame(spark, [(1, 0, "user", "### a"), (1, 1, "assistant", None), (1, 2, None, "c")], TURNS)
+    formatted, emitted = format_conversations(turns), chat.emit_segments(turns)
+    assert [physical_plan(rows).count("Exchange") for rows in (formatted, emitted)] == [1, 0]
+    in_order = [segment for _, segments in tuples(emitted, "turn", "segments") for segment in segments]
+    assert tuples(formatted, "segments") == [(in_order,)]
 
 
 def test_an_empty_table(spark):
