@@ -4,29 +4,53 @@ A transmitter id alone does not tell, as many ships share factory-set ones and s
 is first linked to the one of the same transmitter that begins soonest and nearest after it ends, after any
 silence and at any distance that a ship could have sailed. The ends that are left are then matched whatever
 their transmitters, where speed and course lead from one to the other and no rival comes close.
+
+The links are those that weighing every pair would give. A first look at each end's neighbours in time only
+bounds the cost of the links that can still matter, and all pairs within that bound are then searched for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alongside.functions.geo import cartesian_km, dead_reckon, haversine_km, knots
+from alongside.functions.geo import (
+    EARTH_RADIUS_KM,
+    MIN_PARALLEL_SCALE,
+    SECONDS_PER_DEGREE_AT_ONE_KNOT,
+    cartesian_km,
+    dead_reckon,
+    haversine_km,
+    knots,
+)
 from alongside.functions.times import HOUR, micros_between
 from alongside.graph.components import connected_components
+from alongside.operators.boxes import AXES, vector_length
 from alongside.operators.ranking import with_rank
 from alongside.operators.skew import splittable
 from alongside.operators.spatial import as_near, spread_within
 from alongside.operators.voyages import vessel_of_segment
-from alongside.sources.scratch import materialize
+from alongside.sources.scratch import Passes, keeps_only_result, materialize
 
 # Ends are lined up by time in cells of every one of these sizes, from a berth to more than the globe.
 SCALES_KM = tuple(0.004 * 4**step for step in range(13))
-# In each line an end is weighed against this many that follow, so a full harbour costs no more than its ships.
+# The next four only share out the work between the steps of the search. No link depends on them.
+# The first look takes this many rows of a line, and each further look this many times more than the last.
 FOLLOWERS = 6
+WIDENING = 8
+# In cells of these sizes, the ends of a crowd find the rivals that rule out a change of transmitter.
+CROWD_SCALES_KM = SCALES_KM[3:8]
+# The longest reckoned track is cut into this many slots of time.
+TRACK_SLOTS = 32
+
+# Bounds on costs are widened by this much, so that floating-point error loses no link.
+COST_SLACK = 1e-6
+KM_PER_KNOT_HOUR = EARTH_RADIUS_KM * math.radians(3600 / SECONDS_PER_DEGREE_AT_ONE_KNOT)
+END, PAIR = ["seg_id", "looks"], ["seg_id", "near_seg_id"]
 
 
 @dataclass(frozen=True)
@@ -60,47 +84,186 @@ def segment_ends(reports: DataFrame) -> DataFrame:
 
 def link_segments(ends: DataFrame, stitching: Stitching = Stitching()) -> DataFrame:
     """(previous_seg_id, seg_id, gap_hours, gap_km) for the segments that are each other's cheapest continuation."""
-    hours, cost = F.col("gap_hours"), F.col("cost")
-    namesakes = candidate_links(ends.where(F.col("ssvid").isNotNull()), ["ssvid"], stitching)
-    kept = _mutual(namesakes.withColumn("cost", F.col("gap_km") + hours * stitching.km_per_silent_hour), F.lit(True))
-
-    anyone = candidate_links(ends, [], stitching).withColumn("cost", _switch_cost(stitching))
-    unrivalled = F.coalesce(F.col("rival") > 2 * cost + stitching.rival_margin, F.lit(True))
-    switches = _mutual(anyone, unrivalled & (cost <= stitching.max_switch_cost))
-    return kept.unionByName(switches.join(kept, "previous_seg_id", "left_anti").join(kept, "seg_id", "left_anti"))
+    kept = _mutual(candidate_links(ends.where(F.col("ssvid").isNotNull()), ["ssvid"], stitching), F.lit(True))
+    links = kept.unionByName(_switches(ends, kept, stitching))
+    return links.select(*PAIR, "gap_hours", "gap_km").toDF("previous_seg_id", "seg_id", "gap_hours", "gap_km")
 
 
+@keeps_only_result
 def candidate_links(ends: DataFrame, by: Sequence[str], stitching: Stitching = Stitching()) -> DataFrame:
-    """Pairs of a last report and a later first report, prefixed 'near_', between which a ship could have sailed."""
-    scale = F.col("scale_km")
-    scaled = ends.withColumn("scale_km", F.explode(F.lit(list(SCALES_KM))))
-    copies = spread_within(scaled, cartesian_km(), scale / 4, scale, [*by, "scale_km"])
-    lines = materialize(with_rank(copies.select("cell", "ts", "seg_id", "looks"), "cell", ["ts", "looks", "seg_id"]))
+    """Links of ends that agree on `by`, among which are the cheapest of every end by length and silence.
+
+    Each end reads on along each of its lines, in ever longer steps, until the line is over or the rest of it
+    must cost more than the end's best link. So a full harbour costs no more than its ships.
+    """
+    cost = F.col("gap_km") + F.col("gap_hours") * stitching.km_per_silent_hour
+    lines = _lines(ends, by, SCALES_KM)
     followers = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + FOLLOWERS))
+    first_look = lines.where("looks = 1").select(*END, "cell", followers.alias("rank"))
+    first_look = first_look.join(as_near(lines.where("looks = -1"), ["cell", "rank"]), ["cell", "rank"])
+
+    # A line answers for the pairs that share no smaller cell, which lie over half the next smaller size apart.
+    least_km = F.lit([0.0, *(size / 2 for size in SCALES_KM)])[F.col("scale")]
+    least_cost = least_km + F.abs(micros_between("ts", "near_ts")) / HOUR * stitching.km_per_silent_hour
+    may_win = F.col("best").isNull() | (least_cost <= F.col("best") + COST_SLACK)
+
+    found, read = Passes(ends.sparkSession), Passes(ends.sparkSession)
+    links, readers, count = found.store(_priced(first_look, ends, cost, stitching)), lines, FOLLOWERS
+    while not readers.isEmpty():
+        met = _read_on(readers, lines, count).join(_best_costs(links), END, "left")
+        met = read.store(met.where(may_win).drop("best"))
+        links = found.store(_together(links, _priced(met, ends, cost, stitching)))
+        readers = met.where(F.col("step") == count - 1).withColumn("next", F.col("next") + F.col("looks") * count)
+        count *= WIDENING
+    return links
+
+
+@keeps_only_result
+def _switches(ends: DataFrame, kept: DataFrame, stitching: Stitching) -> DataFrame:
+    """The cheap and unrivalled links, whatever the transmitters, between ends that the `kept` links leave free.
+
+    A link that is not known yet can only win by beating the best known one clearly, which no link in a crowd of
+    like ships can. All that could are searched for first, and then all rivals of those that lead.
+    """
+    cost, limit, margin = F.col("cost"), stitching.max_switch_cost, stitching.rival_margin
+    accepted = F.coalesce(F.col("rival") > 2 * cost + margin, F.lit(True)) & (cost <= limit)
+
+    def leading(links: DataFrame) -> DataFrame:
+        return _mutual(links, accepted).join(kept, "seg_id", "left_anti").join(kept, "near_seg_id", "left_anti")
+
+    lines = _lines(ends, [], CROWD_SCALES_KM)
+    links = materialize(_priced(_read_on(lines, lines, FOLLOWERS), ends, _switch_cost(stitching), stitching))
+
+    free = ends.join(_best_costs(kept), END, "left_anti").join(_best_costs(links), END, "left")
+    free = materialize(free.withColumn("ceiling", F.least(F.lit(limit), (F.col("best") - margin) / 2)))
+    contenders = _links_below_ceilings(free.where("looks = 1"), free.where("looks = -1"), ends, limit, stitching)
+    links = materialize(_together(links, contenders))
+
+    rival_limit = max(limit, 2 * limit + margin)
+    leaders = ends.join(_best_costs(leading(links)), END)
+    leaders = leaders.withColumn("ceiling", F.greatest("best", 2 * F.col("best") + margin))
+    anyone = ends.withColumn("ceiling", F.lit(rival_limit))
+    return leading(_together(links, _links_below_ceilings(leaders, anyone, ends, rival_limit, stitching)))
+
+
+@keeps_only_result
+def _lines(ends: DataFrame, by: Sequence[str], scales_km: Sequence[float]) -> DataFrame:
+    """The ends of each cell in order of time. Two that lie within half a cell's size share a line of that `scale`.
+
+    `rank` counts all ends of a line, and `place` those that look the same way. `next` is the place of the first
+    opposite end in the direction in which an end looks.
+    """
+    size, order = F.col("size_km"), ["ts", "looks", "seg_id"]
+    scaled = ends.select("*", F.posexplode(F.lit(list(scales_km))).alias("scale", "size_km"))
+    copies = spread_within(scaled, cartesian_km(), size / 4, size, [*by, "size_km"])
+    ranked = with_rank(copies.select("cell", "scale", *order), "cell", order).withColumnRenamed("rank", "among_all")
+    placed = with_rank(materialize(ranked).withColumn("side", F.struct("cell", "looks")), "side", order)
+    ahead = "among_all - rank + if(looks = 1, 1, 0) AS next"
+    return placed.selectExpr("cell", "scale", *order, "rank AS place", ahead, "among_all AS rank")
+
+
+def _read_on(readers: DataFrame, lines: DataFrame, count: int) -> DataFrame:
+    """Each reader with the `count` opposite ends of its line from `next` on, numbered by `step`."""
+    opposite = lines.selectExpr("cell", "-looks AS looks", "place", "seg_id AS near_seg_id", "ts AS near_ts")
+    steps = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    return (
+        readers.select(*END, "ts", "cell", "scale", "next", steps.alias("step"))
+        .withColumn("place", F.col("next") + F.col("looks") * F.col("step"))
+        .where("place > 0")
+        .join(opposite.hint("merge"), ["cell", "looks", "place"])
+    )
+
+
+def _links_below_ceilings(
+    seekers: DataFrame, targets: DataFrame, ends: DataFrame, limit: float, stitching: Stitching
+) -> DataFrame:
+    """All links of a seeker and a target whose switch cost is within the `ceiling` of both, and some dearer ones.
+
+    The reckoned tracks of such ends are close halfway through the gap, so only tracks that pass one cell in
+    that slot of time are compared. No ceiling may be above `limit`.
+    """
+    span = ends.agg(micros_between(F.min("ts"), F.max("ts")) / HOUR).first()[0] or 0.0
+    longest = min(span, limit / stitching.km_per_switch_hour) if stitching.km_per_switch_hour else span
+    slot_hours = max(longest, 1.0) / 2 / TRACK_SLOTS
+    size_km = max(limit, 1.0) + slot_hours * stitching.max_knots * KM_PER_KNOT_HOUR
+    own, other = (_tracks(side, span, slot_hours, size_km, stitching) for side in (seekers, targets))
+    other = as_near(other.withColumn("looks", -F.col("looks")), ["cell", "slot", "looks"])
+    apart_km = vector_length([F.col(axis) - F.col(f"near_{axis}") for axis in AXES])
+    met = (
+        own.join(other.hint("merge"), ["cell", "slot", "looks"])
+        .where(F.floor((F.col("hour") + F.col("near_hour")) / 2 / slot_hours) == F.col("slot"))
+        .where(apart_km <= F.col("reach_km") + F.col("near_reach_km"))
+    )
+    return _priced(met, ends, _switch_cost(stitching), stitching)
+
+
+def _tracks(ends: DataFrame, span: float, slot_hours: float, size_km: float, stitching: Stitching) -> DataFrame:
+    """For each `slot` in which the middle of an end's gap may lie, a ball, repeated for each `cell` that it touches.
+
+    The ball holds the reckoned track of that time, widened by half the miss that the end's `ceiling` still allows.
+    """
+    hour, looks, slot, (speed, heading) = F.col("hour"), F.col("looks"), F.col("slot"), _motion("", stitching)
+    ceiling, since, until = F.col("ceiling") + COST_SLACK, F.col("since"), F.col("until")
+    hours = F.least(F.lit(span), F.try_divide(ceiling, F.lit(2.0 * stitching.km_per_switch_hour)))
+    slots = F.sequence(F.floor(hour / slot_hours), F.floor((hour + looks * hours) / slot_hours), looks.cast("long"))
+    borders = [looks * ((slot + side) * slot_hours - hour) for side in (0, 1)]
+    lat, lon = dead_reckon("lat", "lon", "speed", "heading", looks * (since + until) / 2 * 3600)
+
+    # Dead reckoning keeps its first rate of longitude, and so covers more ground where the parallels are longer.
+    run_km = F.col("speed") * KM_PER_KNOT_HOUR * (until - since) / 2
+    parallel = F.abs(F.cos(F.radians("track_lat"))) + run_km / EARTH_RADIUS_KM
+    stretch = F.greatest(F.lit(1.0), parallel / F.greatest(F.cos(F.radians("lat")), F.lit(MIN_PARALLEL_SCALE)))
+    reach_km = run_km * stretch + ceiling / 2 - since * stitching.km_per_switch_hour + COST_SLACK
+    centre = [value.alias(axis) for axis, value in zip(AXES, cartesian_km("track_lat", "track_lon"))]
+    balls = (
+        ends.where(ceiling >= 0)
+        .withColumns({"hour": F.unix_micros("ts") / HOUR, "speed": speed, "heading": heading})
+        .withColumn("slot", F.explode(slots))
+        .withColumns({"since": F.greatest(F.least(*borders), F.lit(0)), "until": F.least(F.greatest(*borders), hours)})
+        .withColumns({"track_lat": lat, "track_lon": lon})
+        .select(*END, "hour", "slot", *centre, reach_km.alias("reach_km"))
+    )
+    return spread_within(balls, [F.col(axis) for axis in AXES], F.col("reach_km"), size_km, ["slot"])
+
+
+def _priced(met: DataFrame, ends: DataFrame, cost: Column, stitching: Stitching) -> DataFrame:
+    """The links, from `seg_id` to the later `near_seg_id`, of ends that `met` and that a ship could sail between."""
+    in_order = (F.when(F.col("looks") == 1, F.col(one)).otherwise(F.col(other)) for one, other in (PAIR, PAIR[::-1]))
     hours, sailed_km = F.col("gap_hours"), F.col("gap_km") - stitching.position_noise_km
     return (
-        lines.where("looks = 1")
-        .select("seg_id", "cell", followers.alias("rank"))
-        .join(as_near(lines.where("looks = -1"), ["cell", "rank"]), ["cell", "rank"])
-        .select("seg_id", "near_seg_id")
+        met.select(*in_order)
+        .toDF(*PAIR)
         .distinct()
         .join(ends.where("looks = 1"), "seg_id")
         .join(as_near(ends.where("looks = -1")), "near_seg_id")
         .withColumn("gap_hours", micros_between("ts", "near_ts") / HOUR)
         .withColumn("gap_km", haversine_km("lat", "lon", "near_lat", "near_lon"))
         .where(F.when(hours > 0, knots(sailed_km, hours * 3600) <= stitching.max_knots))
+        .select(*PAIR, "gap_hours", "gap_km", cost.alias("cost"))
     )
 
 
-def _switch_cost(stitching: Stitching) -> Column:
-    """Both ends reckon where the ship is halfway through the gap. One without a usable course lies still."""
+def _together(links: DataFrame, more: DataFrame) -> DataFrame:
+    return links.unionByName(more).dropDuplicates(PAIR)
 
-    def motion(side: str) -> list[Column]:
-        speed, course = F.col(f"{side}speed"), F.col(f"{side}course")
-        steered = speed.between(0, stitching.max_knots) & (course >= 0) & (course < 360)
-        return [F.when(steered, value).otherwise(0.0) for value in (speed, F.radians(course))]
 
-    (speed, heading), (next_speed, next_heading), hours = motion(""), motion("near_"), F.col("gap_hours")
+def _best_costs(links: DataFrame) -> DataFrame:
+    """(seg_id, looks, best): the cost of the cheapest link of each end that has one."""
+    both_ends = F.explode(F.create_map(F.lit(1), "seg_id", F.lit(-1), "near_seg_id")).alias("looks", "seg_id")
+    return links.select(both_ends, "cost").groupBy(END).agg(F.min("cost").alias("best"))
+
+
+def _motion(side: str, stitching: Stitching) -> list[Column]:
+    """Speed and heading of an end. One without a usable course lies still."""
+    speed, course = F.col(f"{side}speed"), F.col(f"{side}course")
+    steered = speed.between(0, stitching.max_knots) & (course >= 0) & (course < 360)
+    return [F.when(steered, value).otherwise(0.0) for value in (speed, F.radians(course))]
+
+
+def _switch_cost(stitching: Stitching) -> Column:
+    """Both ends reckon where the ship is halfway through the gap."""
+    (speed, heading), (next_speed, next_heading) = _motion("", stitching), _motion("near_", stitching)
+    hours = F.col("gap_hours")
     miss_km = haversine_km(
         *dead_reckon("lat", "lon", speed, heading, hours * 3600 / 2),
         *dead_reckon("near_lat", "near_lon", next_speed, next_heading, -hours * 3600 / 2),
@@ -109,17 +272,16 @@ def _switch_cost(stitching: Stitching) -> Column:
     return miss_km + hours * stitching.km_per_switch_hour + change * stitching.km_per_knot
 
 
-def _mutual(candidates: DataFrame, accepted: Column) -> DataFrame:
+def _mutual(links: DataFrame, accepted: Column) -> DataFrame:
     """The links that are cheapest for both their ends, and `accepted`, given the cost of the next best as `rival`."""
-    columns = {"seg_id": "previous_seg_id", "near_seg_id": "seg_id", "gap_hours": "gap_hours", "gap_km": "gap_km"}
-    sides = [Window.partitionBy(end).orderBy("cost", "seg_id", "near_seg_id") for end in ("seg_id", "near_seg_id")]
-    ranked = materialize(candidates.select(*columns, "cost")).withColumns(
+    sides = [Window.partitionBy(end).orderBy("cost", *PAIR) for end in PAIR]
+    ranked = links.withColumns(
         {
             "rank": F.greatest(*(F.row_number().over(side) for side in sides)),
             "rival": F.least(*(F.lead("cost").over(side) for side in sides)),
         }
     )
-    return materialize(ranked.where((F.col("rank") == 1) & accepted).select(*columns).toDF(*columns.values()))
+    return materialize(ranked.where((F.col("rank") == 1) & accepted).select(links.columns))
 
 
 def stitch_segments(
