@@ -19,8 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alongside.llm.documents import whole_text
+from alongside.operators.skew import broadcast_if_few
+from alongside.sources.scratch import materialize
 
 TURNS_PER_BLOCK = 1024
+# A conversation is long if it has more turns than a block, or more bytes of text than this.
+LONG_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -93,11 +97,23 @@ HEADINGS = ChatTemplate(
 )
 
 
+def split_by_length(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that easily fit one row, and those of the long ones. No text is shuffled."""
+    is_long = (F.count("*") > TURNS_PER_BLOCK) | (F.sum(F.octet_length(whole_text())) > LONG_BYTES)
+    sizes = turns.groupBy(F.col("conv_id").alias("_long_id")).agg(is_long.alias("is_long"))
+    long_ids = broadcast_if_few(materialize(sizes.where("is_long").select("_long_id")))
+    listed = F.col("conv_id").eqNullSafe(F.col("_long_id"))
+    if long_ids.isEmpty():
+        return turns, turns.limit(0)
+    return turns.join(long_ids, listed, "left_anti"), turns.join(long_ids, listed, "left_semi")
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = HEADINGS) -> DataFrame:
     """One row per conversation: conv_id, status (see `validate_order`), segments and their concatenated text.
 
     Every conversation is formatted, whatever its status, in one scan and one shuffle of the plain turns. Where one
     could be too long for a row, use `emit_segments` and `validate_order`, which never gather a conversation.
+    `split_by_length` tells the two kinds apart.
     """
     in_order = F.sort_array(F.collect_list(F.struct("turn", _role(), whole_text().alias("text"))))
     emitted = F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template))
