@@ -6,6 +6,9 @@ highest quotients win. Shards are filled in that order, so every shard gets an i
 the first n shards together are a fair apportionment for every n. A source's blocks are cut from its documents
 in a seeded order, which starts over when the source is used up.
 
+A source whose target is less than a block might win none. Such sources do not bid: each gets its target to the
+nearest word, in blocks that they share after all others. The last of these may be short.
+
 Only counting words reads the texts. Ranks and offsets come from range-partitioned sums, so neither the number
 of sources nor the size of one is limited by a task. Everything is built-in Spark functions.
 """
@@ -47,7 +50,7 @@ class Mixing:
 class Mix:
     #: One row per input row: doc_id, text_hash, source, size, source_size, target (the source's) and taken (words).
     documents: DataFrame
-    #: shard, source, blocks
+    #: shard, source, blocks. The blocks that small sources share are listed in `pieces` only.
     quotas: DataFrame
     #: What to write where: shard, slot, position (in the block), doc_id, text_hash, first_word and n_words.
     pieces: DataFrame
@@ -66,11 +69,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing())
     sources = _targets(sized, weights, mixing)
     total = sources.agg(F.sum(F.col("target").cast("decimal(38, 6)"))).first()[0] or 0
     block_words = max(1, min(mixing.block_words, round(total) // mixing.min_blocks))
-    seats = _apportion(sources, round(round(total) / block_words), block_words, mixing.shard_blocks)
+    is_small = (F.col("target") >= 1) & (F.col("target") < block_words)
+    small = sources.where(is_small).select("origin", F.round("target").cast("long").alias("reach"))
+    small_words = small.agg(F.sum("reach")).first()[0] or 0
+    blocks = max(0, round((round(total) - small_words) / block_words))
+    seats = _apportion(sources.where(~is_small), blocks, block_words, mixing.shard_blocks)
     quotas = seats.groupBy("shard", "origin.source").agg(F.count("*").alias("blocks"))
 
     lined_up = _lined_up(sized, sources, mixing.seed)
-    pieces = _pieces(lined_up, seats, block_words, mixing.max_epochs)
+    won = materialize(seats.groupBy("origin").agg((F.count("*") * block_words).alias("reach"), F.lit(0).alias("shift")))
+    pieces = _pieces(lined_up, won, block_words, mixing.max_epochs).join(seats, ["origin", "block"])
+    if small_words:
+        packed = materialize(with_total_before(small, [F.desc("reach"), "origin.source"], F.col("reach"), "shift"))
+        shared, seat = _pieces(lined_up, packed, block_words, mixing.max_epochs), f"(block + {seats.count()})"
+        places = f"{seat} div {mixing.shard_blocks} AS shard", f"{seat} % {mixing.shard_blocks} AS slot"
+        pieces = pieces.unionByName(shared.selectExpr("*", *places))
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = lined_up.join(taken, "row", "left").fillna({"taken": 0})
     return Mix(
@@ -171,19 +184,18 @@ def _lined_up(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _pieces(lined_up: DataFrame, seats: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
-    """The parts of documents that fall into the blocks which won a seat."""
-    reach = materialize(seats.groupBy("origin").agg((F.count("*") * block_words).alias("reach")))
+def _pieces(lined_up: DataFrame, shares: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
+    """The parts of documents, by `block`, that make up each source's first `reach` words, laid out from `shift` on."""
     block_start = F.col("block") * block_words
     first = F.greatest("start", block_start)
     return (
-        lined_up.join(reach, "origin")
+        lined_up.join(shares, "origin")
         .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-        .withColumn("start", F.expr("epoch * source_size + offset"))
-        .where("size > 0 AND start < reach")
-        .selectExpr("*", f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words})) AS block")
-        .join(seats, ["origin", "block"])
+        .withColumn("start", F.expr("shift + epoch * source_size + offset"))
+        .withColumn("stop", F.expr("least(start + size, shift + reach)"))
+        .where("start < stop")
+        .selectExpr("*", f"explode(sequence(start div {block_words}, (stop - 1) div {block_words})) AS block")
         .withColumn("position", first - block_start)
         .withColumn("first_word", first - F.col("start"))
-        .withColumn("n_words", F.least(F.col("start") + F.col("size"), block_start + block_words) - first)
+        .withColumn("n_words", F.least("stop", block_start + block_words) - first)
     )

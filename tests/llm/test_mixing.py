@@ -55,6 +55,23 @@ def test_the_excess_is_shared_until_no_source_is_above_its_cap(spark):
     assert found == {"a": (30, 30), "b": (300, 300), "c": (335, 335), None: (335, 335)}
 
 
+def test_tiny_sources_get_their_targets_in_a_mix_of_full_sized_blocks(spark):
+    # Made-up texts: 21 million words of one source, and 200 sources of 1 to 200 words with twice its weight per word.
+    sized = spark.range(2300).selectExpr("id AS doc_id", "least(id, 200) AS source", "if(id < 200, id + 1, 1e4) AS n")
+    docs = sized.selectExpr("doc_id", "repeat('w ', int(n)) AS text", "source")
+    mix = mix_sources(docs, sized.groupBy("source").agg(F.expr("sum(if(source < 200, 2 * n, n)) AS weight")))
+    found = by_source(mix.documents)
+    target, taken = found.pop(200)
+    assert len(found) == 200 and all(words == round(wanted) > 0 for wanted, words in found.values())
+    assert abs(taken - target) < 1024
+
+    filled = 0
+    for shard, slot, position, n_words in tuples(mix.pieces, "shard", "slot", "position", "n_words"):
+        assert (shard * 4096 + slot) * 1024 + position == filled and position + n_words <= 1024
+        filled += n_words
+    assert filled == taken + sum(words for _, words in found.values())
+
+
 def test_a_tie_goes_to_the_first_source(spark):
     docs = corpus(spark, {None: [15], "b": [15]})
     mix = mix_sources(docs, cyclic_weights(docs, [1]), Mixing(block_words=10, min_blocks=1))
