@@ -93,7 +93,7 @@ def candidate_edges(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     least_agreement = similarity.least_agreement
     in_small_buckets = map_buckets(
-        leaves.where("small").join(sets, "node").select("path", "node", "sketch"),
+        leaves.where("small").join(sets.hint("merge"), "node").select("path", "node", "sketch"),
         "path",
         lambda buckets: _compare_sketches(buckets, least_agreement),
         "source long, target long",
@@ -113,15 +113,16 @@ def _settle(placed: DataFrame, sketches: DataFrame, similarity: Similarity) -> t
         .groupBy("pivot", "members", "small", F.when(~F.col("small"), F.col("path")))
         .agg(F.min("path").alias("path"))
     )
-    members = materialize(placed.join(buckets, "path").select("path", "node", "pivot", "small"))
+    # Spark's size estimates overlook the splitting, and would have it broadcast dozens of rows for every set.
+    members = materialize(placed.join(buckets.hint("merge"), "path").select("path", "node", "pivot", "small"))
     large = members.where("NOT small")
     if large.isEmpty():
         return members, None
 
-    large = materialize(large.join(splittable(_densities(large, sketches, similarity)), "path"))
+    large = materialize(large.join(splittable(_densities(large, sketches, similarity)).hint("merge"), "path"))
     leaves = members.where("small").unionByName(large.where("dense").drop("dense"))
     sparse = large.where("NOT dense").select("path", "node")
-    return leaves, None if sparse.isEmpty() else sparse.join(sketches, "node")
+    return leaves, None if sparse.isEmpty() else sparse.join(sketches.hint("merge"), "node")
 
 
 def _split(frontier: DataFrame, branching: float) -> DataFrame:
@@ -140,8 +141,8 @@ def _densities(members: DataFrame, sketches: DataFrame, similarity: Similarity)
     probes = [_draw(F.struct("path", "node"), probe) for probe in range(DENSITY_PROBES)]
     agreement = sum((_token("sketch", probe) == _token("pivot_sketch", probe)).cast("int") for probe in probes)
     return (
-        members.join(sketches, "node")
-        .join(sketches.toDF("pivot", "pivot_sketch"), "pivot")
+        members.join(sketches.hint("merge"), "node")
+        .join(sketches.toDF("pivot", "pivot_sketch").hint("merge"), "pivot")
         .groupBy("path")
         .agg((F.avg(agreement) / DENSITY_PROBES * similarity.deep_branching >= DENSE_SURVIVAL).alias("dense"))
     )

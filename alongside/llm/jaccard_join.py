@@ -2,7 +2,8 @@
 
 Documents with equal sets become one node first, so a group of copies costs what one document costs. The
 chosen-path search works on small sketches of the nodes. Only the candidates that it finds are shingled again
-for the exact comparison.
+for the exact comparison. Tables with a row for each document or set grow with the corpus, and take far more memory
+than their stored size suggests, so they are never broadcast.
 """
 
 from __future__ import annotations
@@ -43,13 +44,13 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
         .agg(F.count("*").alias("copies"), F.min("key").alias("key"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    linked = sets.join(_links(sets, texts, similarity), "node", "left").select(
+    linked = sets.join(_links(sets, texts, similarity).hint("merge"), "node", "left").select(
         "digest",
         F.coalesce("first", "key").alias("first"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     first = F.coalesce("first", "key")
-    return rows.join(linked, "digest", "left").select(
+    return rows.join(linked.hint("merge"), "digest", "left").select(
         "key.*",
         first["doc_id"].alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -60,16 +61,17 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The representative of each class of `jaccard_join`, unchanged. Of rows with equal id and text, one stays."""
     chosen = keys_of(jaccard_join(docs, similarity).where("representative"))
-    return keyed_rows(docs).join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return keyed_rows(docs).join(chosen.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 @keeps_only_result
 def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, links, first) for the sets with links to other sets; `first` is the least key of their class."""
     shingle_words = similarity.shingle_words
-    candidates = _candidate_groups(sets, similarity).join(sets, "node").select("key", "group", "node", "copies")
+    groups = _candidate_groups(sets, similarity)
+    candidates = groups.join(sets.hint("merge"), "node").select("key", "group", "node", "copies")
     members = map_texts(
-        texts.join(candidates, "key").dropDuplicates(["key"]).drop("key"),
+        texts.join(candidates.hint("merge"), "key").dropDuplicates(["key"]).drop("key"),
         lambda chunk: {"shingles": as_lists(shingle_sets(chunk, shingle_words))},
         "shingles array<long>",
     )
@@ -77,9 +79,10 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     links = materialize(exact_links(members, similarity.threshold))
 
     classes = connected_components(links.selectExpr("node AS source", "root AS target"))
-    firsts = classes.join(sets, "node").groupBy("component").agg(F.min("key").alias("first"))
+    firsts = classes.join(sets.hint("merge"), "node").groupBy("component").agg(F.min("key").alias("first"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    return classes.join(splittable(firsts), "component").join(counts, "node").drop("component")
+    named = classes.join(splittable(firsts).hint("merge"), "component")
+    return named.join(counts.hint("merge"), "node").drop("component")
 
 
 @keeps_only_result

@@ -78,14 +78,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixing: Mixing = Mixing())
 
     lined_up = _lined_up(sized, sources, mixing.seed)
     won = materialize(seats.groupBy("origin").agg((F.count("*") * block_words).alias("reach"), F.lit(0).alias("shift")))
-    pieces = _pieces(lined_up, won, block_words, mixing.max_epochs).join(seats, ["origin", "block"])
+    # Seats and documents grow with the corpus, so they are never broadcast.
+    pieces = _pieces(lined_up, won, block_words, mixing.max_epochs).join(seats.hint("merge"), ["origin", "block"])
     if small_words:
         packed = materialize(with_total_before(small, [F.desc("reach"), "origin.source"], F.col("reach"), "shift"))
         shared, seat = _pieces(lined_up, packed, block_words, mixing.max_epochs), f"(block + {seats.count()})"
         places = f"{seat} div {mixing.shard_blocks} AS shard", f"{seat} % {mixing.shard_blocks} AS slot"
         pieces = pieces.unionByName(shared.selectExpr("*", *places))
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
-    documents = lined_up.join(taken, "row", "left").fillna({"taken": 0})
+    documents = lined_up.join(taken.hint("merge"), "row", "left").fillna({"taken": 0})
     return Mix(
         documents.select("key.*", "origin.source", "size", "source_size", "target", "taken"),
         quotas,

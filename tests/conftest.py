@@ -8,6 +8,7 @@ from duckdb import DuckDBPyConnection
 from pyspark.sql import SparkSession
 
 from alongside.session import build_session
+from alongside.sources import scratch
 from tests.support import open_data_set
 
 
@@ -36,3 +37,16 @@ def data_dir(data_root: str) -> str:
 @pytest.fixture(scope="session")
 def duck(data_dir: str) -> DuckDBPyConnection:
     return open_data_set(data_dir)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of each intermediate result that is stored during the test."""
+    plans, store = [], scratch._store
+
+    def noting_plan(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, *args)
+
+    monkeypatch.setattr(scratch, "_store", noting_plan)
+    return plans

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from alongside.sources.scratch import materialize
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, physical_plan, prose
 from tests.llm.test_toxicity import LABELS, text_of
 from tests.support import frame, records, tuples
 
@@ -54,3 +55,10 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
 def test_a_run_on_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.near_duplicates, corpus_pipeline.mixing])
+def test_a_stage_broadcasts_nothing_that_has_a_row_for_each_document(spark, tmp_path, stored_plans, stage):
+    docs = materialize(documents(spark, [(i, prose(i // 2, 99 + i % 2), "en", "web", 0) for i in range(40)], COLUMNS))
+    plans = physical_plan(stage(spark, docs, str(tmp_path))) + "".join(stored_plans)
+    assert not re.search(r"BroadcastHashJoin \[[^\]]*\b(key|node|path|digest|row|block)#", plans)
