@@ -71,7 +71,7 @@ def _without_loners(members: DataFrame, threshold: float) -> DataFrame:
     )
     distance = 1 - F.col("common") / (F.col("size") + F.array_size("majority") - F.col("common"))
     return (
-        members.join(private, "node", "left")
+        members.join(private.hint("merge"), "node", "left")
         .where(F.coalesce("private", F.lit(0)) <= (1 - threshold) * F.col("size") + 1e-6)
         .join(splittable(majority), "group", "left")
         .withColumn("common", F.array_size(F.array_intersect("shingles", "majority")))

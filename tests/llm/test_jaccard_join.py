@@ -81,6 +81,11 @@ def test_pairs_just_at_the_threshold_are_found_with_the_promised_recall(spark, r
     assert found >= recall * 3000
 
 
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, stored_plans):
+    assert_as_by_brute_force(spark, [(i, edited(prose(i // 2, 150), i, 1)) for i in range(40)])
+    assert stored_plans and not [plan for plan in stored_plans if re.search(r"BroadcastHashJoin \[(?!group)", plan)]
+
+
 def test_an_empty_table(spark):
     assert_as_by_brute_force(spark, [])
 
