@@ -38,7 +38,11 @@ from alongside.sources.scratch import Passes, keeps_only_result, materialize
 
 # Ends are lined up by time in cells of every one of these sizes, from a berth to more than the globe.
 SCALES_KM = tuple(0.004 * 4**step for step in range(13))
-# The next four only share out the work between the steps of the search. No link depends on them.
+# The next six only share out the work between the steps of the search. No link depends on them.
+# Up to this many ends of a transmitter have fewer pairs than places in lines, and are simply paired.
+PAIRED_ENDS = 128
+# A reader is sent once to each stretch of this many places in a line, and not to every place.
+STRETCH = 16
 # The first look takes this many rows of a line, and each further look this many times more than the last.
 FOLLOWERS = 6
 WIDENING = 8
@@ -84,19 +88,34 @@ def segment_ends(reports: DataFrame) -> DataFrame:
 
 def link_segments(ends: DataFrame, stitching: Stitching = Stitching()) -> DataFrame:
     """(previous_seg_id, seg_id, gap_hours, gap_km) for the segments that are each other's cheapest continuation."""
+    # The search copies each end many times. Numbers are far shorter than ids, and in their order break ties alike.
+    in_order = ends.select(F.col("seg_id").alias("name")).distinct().orderBy("name")
+    names = materialize(in_order.withColumn("seg_id", F.monotonically_increasing_id()))
+    ends = materialize(ends.withColumnRenamed("seg_id", "name").join(names, "name").drop("name"))
+
     kept = _mutual(candidate_links(ends.where(F.col("ssvid").isNotNull()), ["ssvid"], stitching), F.lit(True))
-    links = kept.unionByName(_switches(ends, kept, stitching))
-    return links.select(*PAIR, "gap_hours", "gap_km").toDF("previous_seg_id", "seg_id", "gap_hours", "gap_km")
+    links = kept.unionByName(_switches(ends, kept, stitching)).join(names, "seg_id").join(as_near(names), "near_seg_id")
+    return links.selectExpr("name AS previous_seg_id", "near_name AS seg_id", "gap_hours", "gap_km")
 
 
 @keeps_only_result
 def candidate_links(ends: DataFrame, by: Sequence[str], stitching: Stitching = Stitching()) -> DataFrame:
-    """Links of ends that agree on `by`, among which are the cheapest of every end by length and silence.
+    """Links of ends that agree on `by`, among which are the cheapest of every end by length and silence."""
+    cost = F.col("gap_km") + F.col("gap_hours") * stitching.km_per_silent_hour
+    grouped = ends.withColumn("group", F.xxhash64(F.lit(0), *by))
+    sizes = grouped.groupBy("group").agg((F.count("*") <= PAIRED_ENDS).alias("few"))
+    grouped = materialize(grouped.join(splittable(sizes), "group"))
+    pairs = grouped.where("few AND looks = 1").join(as_near(grouped.where("few AND looks = -1"), ["group"]), "group")
+    links, many = _sailable(pairs, cost, stitching), grouped.where("NOT few").select(ends.columns)
+    return links if many.isEmpty() else links.unionByName(_links_along_lines(many, by, cost, stitching))
+
+
+def _links_along_lines(ends: DataFrame, by: Sequence[str], cost: Column, stitching: Stitching) -> DataFrame:
+    """`candidate_links` for groups of any size.
 
     Each end reads on along each of its lines, in ever longer steps, until the line is over or the rest of it
     must cost more than the end's best link. So a full harbour costs no more than its ships.
     """
-    cost = F.col("gap_km") + F.col("gap_hours") * stitching.km_per_silent_hour
     lines = _lines(ends, by, SCALES_KM)
     followers = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + FOLLOWERS))
     first_look = lines.where("looks = 1").select(*END, "cell", followers.alias("rank"))
@@ -127,23 +146,26 @@ def _switches(ends: DataFrame, kept: DataFrame, stitching: Stitching) -> DataFra
     """
     cost, limit, margin = F.col("cost"), stitching.max_switch_cost, stitching.rival_margin
     accepted = F.coalesce(F.col("rival") > 2 * cost + margin, F.lit(True)) & (cost <= limit)
+    # A dearer link than this can neither win nor be a rival.
+    rival_limit = max(limit, 2 * limit + margin)
 
     def leading(links: DataFrame) -> DataFrame:
         return _mutual(links, accepted).join(kept, "seg_id", "left_anti").join(kept, "near_seg_id", "left_anti")
 
     lines = _lines(ends, [], CROWD_SCALES_KM)
-    links = materialize(_priced(_read_on(lines, lines, FOLLOWERS), ends, _switch_cost(stitching), stitching))
+    first_look = _priced(_read_on(lines, lines, FOLLOWERS), ends, _switch_cost(stitching), stitching)
+    links = materialize(first_look.where(cost <= rival_limit))
 
     free = ends.join(_best_costs(kept), END, "left_anti").join(_best_costs(links), END, "left")
     free = materialize(free.withColumn("ceiling", F.least(F.lit(limit), (F.col("best") - margin) / 2)))
     contenders = _links_below_ceilings(free.where("looks = 1"), free.where("looks = -1"), ends, limit, stitching)
-    links = materialize(_together(links, contenders))
+    links = materialize(_together(links, contenders.where(cost <= rival_limit)))
 
-    rival_limit = max(limit, 2 * limit + margin)
     leaders = ends.join(_best_costs(leading(links)), END)
     leaders = leaders.withColumn("ceiling", F.greatest("best", 2 * F.col("best") + margin))
     anyone = ends.withColumn("ceiling", F.lit(rival_limit))
-    return leading(_together(links, _links_below_ceilings(leaders, anyone, ends, rival_limit, stitching)))
+    rivals = _links_below_ceilings(leaders, anyone, ends, rival_limit, stitching)
+    return leading(_together(links, rivals.where(cost <= rival_limit)))
 
 
 @keeps_only_result
@@ -165,12 +187,15 @@ def _lines(ends: DataFrame, by: Sequence[str], scales_km: Sequence[float]) -> Da
 def _read_on(readers: DataFrame, lines: DataFrame, count: int) -> DataFrame:
     """Each reader with the `count` opposite ends of its line from `next` on, numbered by `step`."""
     opposite = lines.selectExpr("cell", "-looks AS looks", "place", "seg_id AS near_seg_id", "ts AS near_ts")
-    steps = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    opposite = opposite.withColumn("stretch", F.floor(F.col("place") / STRETCH))
+    last = F.greatest(F.col("next") + F.col("looks") * (count - 1), F.lit(1))
+    stretches = F.explode(F.sequence(F.floor(F.col("next") / STRETCH), F.floor(last / STRETCH)))
     return (
-        readers.select(*END, "ts", "cell", "scale", "next", steps.alias("step"))
-        .withColumn("place", F.col("next") + F.col("looks") * F.col("step"))
-        .where("place > 0")
-        .join(opposite.hint("merge"), ["cell", "looks", "place"])
+        readers.where("next > 0")
+        .select(*END, "ts", "cell", "scale", "next", stretches.alias("stretch"))
+        .join(opposite.hint("merge"), ["cell", "looks", "stretch"])
+        .withColumn("step", (F.col("place") - F.col("next")) * F.col("looks"))
+        .where(F.col("step").between(0, count - 1))
     )
 
 
@@ -182,11 +207,13 @@ def _links_below_ceilings(
     The reckoned tracks of such ends are close halfway through the gap, so only tracks that pass one cell in
     that slot of time are compared. No ceiling may be above `limit`.
     """
-    span = ends.agg(micros_between(F.min("ts"), F.max("ts")) / HOUR).first()[0] or 0.0
+    hour = F.unix_micros("ts") / HOUR
+    period = [bound or 0.0 for bound in ends.agg(F.min(hour), F.max(hour)).first()]
+    span = period[1] - period[0]
     longest = min(span, limit / stitching.km_per_switch_hour) if stitching.km_per_switch_hour else span
     slot_hours = max(longest, 1.0) / 2 / TRACK_SLOTS
     size_km = max(limit, 1.0) + slot_hours * stitching.max_knots * KM_PER_KNOT_HOUR
-    own, other = (_tracks(side, span, slot_hours, size_km, stitching) for side in (seekers, targets))
+    own, other = (_tracks(side, period, slot_hours, size_km, stitching) for side in (seekers, targets))
     other = as_near(other.withColumn("looks", -F.col("looks")), ["cell", "slot", "looks"])
     apart_km = vector_length([F.col(axis) - F.col(f"near_{axis}") for axis in AXES])
     met = (
@@ -197,14 +224,16 @@ def _links_below_ceilings(
     return _priced(met, ends, _switch_cost(stitching), stitching)
 
 
-def _tracks(ends: DataFrame, span: float, slot_hours: float, size_km: float, stitching: Stitching) -> DataFrame:
+def _tracks(ends: DataFrame, period: list[float], slot_hours: float, size_km: float, stitching: Stitching) -> DataFrame:
     """For each `slot` in which the middle of an end's gap may lie, a ball, repeated for each `cell` that it touches.
 
     The ball holds the reckoned track of that time, widened by half the miss that the end's `ceiling` still allows.
+    All ends lie in the `period`, so the middle of a gap is at most halfway to its first or last hour.
     """
     hour, looks, slot, (speed, heading) = F.col("hour"), F.col("looks"), F.col("slot"), _motion("", stitching)
     ceiling, since, until = F.col("ceiling") + COST_SLACK, F.col("since"), F.col("until")
-    hours = F.least(F.lit(span), F.try_divide(ceiling, F.lit(2.0 * stitching.km_per_switch_hour)))
+    halfway = F.when(looks == 1, period[1] - hour).otherwise(hour - period[0]) / 2 + COST_SLACK
+    hours = F.least(halfway, F.try_divide(ceiling, F.lit(2.0 * stitching.km_per_switch_hour)))
     slots = F.sequence(F.floor(hour / slot_hours), F.floor((hour + looks * hours) / slot_hours), looks.cast("long"))
     borders = [looks * ((slot + side) * slot_hours - hour) for side in (0, 1)]
     lat, lon = dead_reckon("lat", "lon", "speed", "heading", looks * (since + until) / 2 * 3600)
@@ -229,14 +258,15 @@ def _tracks(ends: DataFrame, span: float, slot_hours: float, size_km: float, sti
 def _priced(met: DataFrame, ends: DataFrame, cost: Column, stitching: Stitching) -> DataFrame:
     """The links, from `seg_id` to the later `near_seg_id`, of ends that `met` and that a ship could sail between."""
     in_order = (F.when(F.col("looks") == 1, F.col(one)).otherwise(F.col(other)) for one, other in (PAIR, PAIR[::-1]))
+    pairs = met.select(*in_order).toDF(*PAIR).distinct().join(ends.where("looks = 1"), "seg_id")
+    return _sailable(pairs.join(as_near(ends.where("looks = -1")), "near_seg_id"), cost, stitching)
+
+
+def _sailable(pairs: DataFrame, cost: Column, stitching: Stitching) -> DataFrame:
+    """The links among `pairs` of a last report and, with the prefix 'near_', a first one."""
     hours, sailed_km = F.col("gap_hours"), F.col("gap_km") - stitching.position_noise_km
     return (
-        met.select(*in_order)
-        .toDF(*PAIR)
-        .distinct()
-        .join(ends.where("looks = 1"), "seg_id")
-        .join(as_near(ends.where("looks = -1")), "near_seg_id")
-        .withColumn("gap_hours", micros_between("ts", "near_ts") / HOUR)
+        pairs.withColumn("gap_hours", micros_between("ts", "near_ts") / HOUR)
         .withColumn("gap_km", haversine_km("lat", "lon", "near_lat", "near_lon"))
         .where(F.when(hours > 0, knots(sailed_km, hours * 3600) <= stitching.max_knots))
         .select(*PAIR, "gap_hours", "gap_km", cost.alias("cost"))

@@ -88,6 +88,17 @@ def test_short_segments_during_a_silence_hide_neither_a_continuation_nor_its_riv
     assert tuples(links, "previous_seg_id", "seg_id") == [("alone 1", "alone 2")]
 
 
+def test_only_transmitters_with_many_segments_are_lined_up(spark, monkeypatch):
+    lines, lined_up = stitching._lines, []
+    monkeypatch.setattr(stitching, "_lines", lambda ends, *how: lined_up.append(ends.count()) or lines(ends, *how))
+    rows = [report(f"own {n}", at(hours=n % 2), lon=n // 2, ssvid=str(n // 2)) for n in range(200)]
+    rows += [report(f"shared {n}", at(hours=n % 2), 9.0, n // 2, ssvid="shared") for n in range(100)]
+    links = stitching.candidate_links(materialize(segment_ends(reports_frame(spark, rows))), ["ssvid"])
+    expected = [(first["seg_id"], second["seg_id"]) for first, second in itertools.batched(rows, 2)]
+    assert tuples(links, "seg_id", "near_seg_id") == sorted(expected)
+    assert lined_up == [200]
+
+
 @pytest.mark.parametrize(
     ("followers", "rules"),
     [(stitching.FOLLOWERS, Stitching()), (1, Stitching(km_per_silent_hour=0, km_per_switch_hour=0, rival_margin=1))],
