@@ -30,6 +30,8 @@ BASELINE = [0.0, 0.0, 1.0]
 # The share of the past's meetings on which the weightings are compared.
 VALIDATION_SHARE = 0.3
 GROUNDS_PER_DEGREE = 4
+# Scores that differ by more than this share still differ once they are weighted.
+ROUNDING_SLACK = 1e-12
 
 _COUPLE = ["vessel_id", "partner_id"]
 _FLEET = "fleet"
@@ -65,19 +67,44 @@ def _picks(meetings: DataFrame, is_past: Column, weightings: list[list[float]],
     """Each vessel's best new partners under every weighting, whose number is the `method`."""
     past = meetings.where(is_past)
     later = meetings.where(~is_past).select(*_COUPLE, F.lit(True).alias("met_later")).distinct()
-    weight = F.col("weights")[F.col("kind")]
-    best_first = Window.partitionBy("method", "vessel_id").orderBy(F.desc("score"), "partner_id")
-    return (
-        _shortlists(_memberships(past), picks)
-        .join(past, _COUPLE, "left_anti")
-        .select("*", F.posexplode(F.lit(weightings)).alias("method", "weights"))
-        .where(weight > 0)
-        .groupBy("method", *_COUPLE)
-        .agg(F.max(weight * F.col("score")).alias("score"))
-        .withColumn("pick_rank", F.row_number().over(best_first))
-        .where(F.col("pick_rank") <= picks)
+    finalists = (
+        _finalists(_shortlists(_memberships(past), picks).join(past, _COUPLE, "left_anti"), picks)
         .join(later, _COUPLE, "left")
         .fillna(False)
+        .groupBy("vessel_id")
+        .agg(F.collect_list(F.struct("partner_id", "kind", "score", "met_later")).alias("finalists"))
+    )
+
+    def weighted(one: Column) -> Column:
+        negated = -F.col("weights")[one["kind"]] * one["score"]
+        return F.struct(negated.alias("negated"), *[one[name].alias(name) for name in ("partner_id", "met_later")])
+
+    # Each weighting is ranked within a vessel's own short row, so trying many takes no more memory than trying one.
+    counted = F.filter("finalists", lambda one: F.col("weights")[one["kind"]] > 0)
+    each_once = F.filter("ranked", lambda one, i: F.array_position(F.col("ranked.partner_id"), one["partner_id"]) > i)
+    return (
+        finalists.select("*", F.posexplode(F.lit(weightings)).alias("method", "weights"))
+        .withColumn("ranked", F.sort_array(F.transform(counted, weighted)))
+        .select("method", "vessel_id", F.posexplode(F.slice(each_once, 1, picks)).alias("place", "pick"))
+        .selectExpr("method", "vessel_id", "place + 1 AS pick_rank", "-pick.negated AS score", "pick.*")
+        .drop("negated")
+    )
+
+
+def _finalists(candidates: DataFrame, picks: int) -> DataFrame:
+    """A vessel's best `picks` in each kind of circle, among which are its picks under any weighting.
+
+    Scores so close to the last of those that a weight could round them to a tie stay in as well.
+    """
+    score, best_first = F.col("score"), Window.partitionBy("vessel_id", "kind").orderBy(F.desc("score"), "partner_id")
+    outscored = score < F.nth_value(score, picks).over(best_first) * (1 - ROUNDING_SLACK)
+    loses_tie = score == F.lag(score, picks).over(best_first)
+    return (
+        candidates.groupBy(*_COUPLE, "kind")
+        .agg(F.max(score).alias("score"))
+        .withColumn("beaten", outscored | loses_tie)
+        .where("beaten IS NOT TRUE")
+        .drop("beaten")
     )
 
 
