@@ -10,14 +10,7 @@ from alongside.functions.times import seconds_between
 from alongside.operators.boxes import AXES, bounding_box, greatest_distance, grid_cube, least_distance, vector_length
 from alongside.operators.resample import Grid
 from alongside.operators.skew import splittable
-from alongside.operators.spatial import (
-    SLACK_KM,
-    as_near,
-    cell_size_km,
-    pairs_sharing_a_cell,
-    spread_over_cells,
-    with_occupancy,
-)
+from alongside.operators.spatial import SLACK_KM, as_near, cell_size_km, copies_in, pairs_sharing_a_cell, shared_cells
 from alongside.sources.scratch import materialize
 
 MOVES = tuple(f"move_{axis}" for axis in AXES)
@@ -66,26 +59,32 @@ def candidate_steps(
     """Pairs of simultaneous steps, each once, among which are all close passes: their padded boxes share a cell."""
     # A segment has one point per grid instant at most, so this window is bounded by the calendar.
     in_time = Window.partitionBy("seg_id").orderBy("ts")
+    # A step travels with its end and not its move. The end is the next step's start, and so compresses to nothing.
     steps = (
-        points.select("seg_id", "ts", *[value.alias(axis) for axis, value in zip(AXES, cartesian_km())])
-        .withColumns({move: F.lead(axis).over(in_time) - F.col(axis) for move, axis in zip(MOVES, AXES)})
+        points.repartition("seg_id")
+        .select("seg_id", "ts", *[value.alias(axis) for axis, value in zip(AXES, cartesian_km())])
+        .withColumns({end: F.lead(axis).over(in_time) for end, axis in zip(ENDS, AXES)})
         .withColumn("seconds", seconds_between("ts", F.lead("ts").over(in_time)))
+        .withColumns(_moves())
         .where((F.col("seconds") == grid.step_seconds) & (vector_length(MOVES) <= max_step_km))
-        .drop("seconds")
+        .drop("seconds", *MOVES)
     )
-    low = [F.col(axis) + F.least(move, F.lit(0.0)) - radius_km / 2 for axis, move in zip(AXES, MOVES)]
-    high = [F.col(axis) + F.greatest(move, F.lit(0.0)) + radius_km / 2 for axis, move in zip(AXES, MOVES)]
-    copies = with_occupancy(spread_over_cells(steps, low, high, max(cell_size_km(radius_km), max_step_km / 2), ["ts"]))
-    copies = materialize(copies.where(F.col("occupancy") > 1))
+    low = [F.least(axis, end) - radius_km / 2 for axis, end in zip(AXES, ENDS)]
+    high = [F.greatest(axis, end) + radius_km / 2 for axis, end in zip(AXES, ENDS)]
+    cells = shared_cells(steps, low, high, max(cell_size_km(radius_km), max_step_km / 2), ["ts"])
 
-    pairs = pairs_sharing_a_cell(copies.where(F.col("occupancy") <= crowd), "seg_id", ["ts"])
-    crowded = copies.where(F.col("occupancy") > crowd)
+    pairs = pairs_sharing_a_cell(cells.where(F.col("occupancy") <= crowd), "seg_id", ["ts"])
+    pairs = pairs.withColumns(_moves() | _moves("near_"))
+    crowded = copies_in(cells.where(F.col("occupancy") > crowd)).withColumns(_moves())
     return pairs if crowded.isEmpty() else pairs.union(_pairs_by_flocks(crowded, radius_km).select(pairs.columns))
 
 
-def _pairs_by_flocks(copies: DataFrame, radius_km: float) -> DataFrame:
+def _moves(side: str = "") -> dict[str, Column]:
+    return {side + move: F.col(side + end) - F.col(side + axis) for move, end, axis in zip(MOVES, ENDS, AXES)}
+
+
+def _pairs_by_flocks(steps: DataFrame, radius_km: float) -> DataFrame:
     """Pair ever smaller flocks of a cell's steps, and open only the pairs whose bounds allow a pass."""
-    steps = copies.withColumns({end: F.col(axis) + F.col(move) for end, axis, move in zip(ENDS, AXES, MOVES)})
     flock = F.col("cell")
     pairs = steps.select(flock, flock.alias("near_cell")).distinct()
     for radii in FLOCK_RADII:
@@ -98,7 +97,7 @@ def _pairs_by_flocks(copies: DataFrame, radius_km: float) -> DataFrame:
             .where(_may_pass(radius_km))
             .select("flock", "near_flock")
         )
-    members = copies.withColumn("flock", flock)
+    members = steps.withColumn("flock", flock)
     return (
         pairs.join(members, "flock")
         .join(as_near(members), "near_flock")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alongside.analysis import audits, feed_quality, sketches, sweeps
 from alongside.jobs.reassign import apply_changes
-from alongside.operators.detection import Detection, detect_in_fixes
+from alongside.operators.detection import Detection, detect_encounters
 from alongside.operators.merging import merge_encounters
 from alongside.operators.resample import CORRECTED_GRID
 from alongside.plans import inputs
 from alongside.sources.readers import open_location, segment_map
-from alongside.sources.scratch import materialize, new_path
+from alongside.sources.scratch import new_path
 from alongside.sources.table import Table
 
 
@@ -70,8 +70,10 @@ def detection_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw encounters that would appear, vanish or change with true headings and the short way across 180."""
-    fixes = materialize(inputs.fixes(spark, data_dir))
-    return audits.compare_raw_tables(detect_in_fixes(fixes), detect_in_fixes(fixes, Detection(grid=CORRECTED_GRID)))
+    # Stored fixes would lose their partitioning, so making them for each grid moves less than sharing them.
+    reports = inputs.load(spark, data_dir, "ais_positions")
+    corrected = detect_encounters(reports, Detection(grid=CORRECTED_GRID))
+    return audits.compare_raw_tables(detect_encounters(reports), corrected)
 
 
 def merge_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

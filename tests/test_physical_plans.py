@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 
 from alongside.days import Days
-from alongside.operators import positions
+from alongside.operators import neighbors, positions, spatial
 from alongside.operators.merging import eligible_encounters
 from alongside.operators.resample import resample
 from alongside.operators.voyages import join_segments
@@ -19,7 +19,7 @@ from alongside.schemas import SPATIAL_MEASURES
 from alongside.session import setting
 from alongside.sources.readers import read_positions
 from alongside.streaming.encounters import LiveMerge
-from tests.support import assert_same_rows, at, frame, report, reports_frame, tuples
+from tests.support import assert_same_rows, at, frame, moored, report, reports_frame, tuples
 
 
 @pytest.fixture
@@ -124,3 +124,19 @@ def test_a_segment_with_a_third_of_all_rows_is_split_when_it_is_mapped_to_its_ve
         for joined, hot_joins in ((tracks, 1), (eligible, 3)):
             joined.toArrow()
             assert len(re.findall(r"^\(\d+\) SortMergeJoin\(skew=true\)", plan_of(joined), re.MULTILINE)) == hot_joins
+
+
+def two_moored_tracks(spark):
+    return resample(positions.to_fixes(reports_frame(spark, moored("a", at(), 60) + moored("b", at(), 60))))
+
+
+def test_points_are_copied_to_their_cells_only_after_the_shuffle(spark, stored_plans):
+    cells = spatial.cells_for_pairs(two_moored_tracks(spark), 0.5, ["ts"])
+    assert "hashpartitioning(region" in stored_plans[-1] and "hashpartitioning(cell" not in stored_plans[-1]
+    assert tuples(cells.selectExpr("occupancy", "size(copies)").distinct()) == [(2, 2)]
+
+
+def test_pairs_are_found_once_across_the_borders_of_regions(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "REGION_CELLS", 2)
+    chain = spark.range(500).selectExpr("id", "40 + id / 400d AS lat", "100 + id / 400d AS lon")
+    assert tuples(spatial.pairs_within(chain, 0.5, "id"), "id", "near_id") == [(n, n + 1) for n in range(499)]
