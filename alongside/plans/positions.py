@@ -64,7 +64,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, radius_km: float = 0.5
 
 def annotated_points(spark: SparkSession, data_dir: str, radius_km: float = 1.0, limit: int = 100) -> DataFrame:
     """Every grid point, lone ones too, with the ids and distances of its nearest other segments as two arrays."""
-    points = materialize(inputs.points(spark, data_dir))
+    points = materialize(inputs.points(spark, data_dir), codec="zstd")
     nearest = neighbors.nearest_neighbors(points.drop("speed", "point_density"), radius_km, limit)
     arrays = {"neighbor_seg_ids": F.col("neighbors.seg_id"), "neighbor_distances_km": F.col("neighbors.distance_km")}
     return neighbors.nest_neighbors(points, nearest).withColumns(arrays).drop("day", "neighbors")

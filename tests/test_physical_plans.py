@@ -140,3 +140,10 @@ def test_pairs_are_found_once_across_the_borders_of_regions(spark, monkeypatch):
     monkeypatch.setattr(spatial, "REGION_CELLS", 2)
     chain = spark.range(500).selectExpr("id", "40 + id / 400d AS lat", "100 + id / 400d AS lon")
     assert tuples(spatial.pairs_within(chain, 0.5, "id"), "id", "near_id") == [(n, n + 1) for n in range(499)]
+
+
+def test_neighbours_are_nested_without_a_shuffle_by_instant(spark, plan_of):
+    points = two_moored_tracks(spark)
+    nested = neighbors.nest_neighbors(points, neighbors.nearest_neighbors(points, 0.5, 3))
+    assert not re.search(r"hashpartitioning\(seg_id#\d+, ts", plan_of(nested))
+    assert tuples(nested.selectExpr("size(neighbors)")) == [(1,)] * points.count()
