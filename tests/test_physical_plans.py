@@ -18,7 +18,7 @@ from alongside.plans.catalog import QUERIES
 from alongside.schemas import SPATIAL_MEASURES
 from alongside.session import setting
 from alongside.sources.readers import read_positions
-from alongside.streaming.encounters import LiveMerge
+from alongside.streaming.encounters import LiveDetection, LiveMerge
 from tests.support import assert_same_rows, at, frame, moored, report, reports_frame, tuples
 
 
@@ -147,3 +147,11 @@ def test_neighbours_are_nested_without_a_shuffle_by_instant(spark, plan_of):
     nested = neighbors.nest_neighbors(points, neighbors.nearest_neighbors(points, 0.5, 3))
     assert not re.search(r"hashpartitioning\(seg_id#\d+, ts", plan_of(nested))
     assert tuples(nested.selectExpr("size(neighbors)")) == [(1,)] * points.count()
+
+
+def test_reports_of_open_days_are_stored_without_a_shuffle(spark, tmp_path):
+    job = LiveDetection(spark, str(tmp_path))
+    reports = reports_frame(spark, moored("a", at(), 600)).select(job.waiting.schema.names).repartition(3)
+    job.waiting.append(reports.localCheckpoint())
+    assert len(job.waiting.read().inputFiles()) == 3
+    assert_same_rows(job.waiting.read(), reports)
