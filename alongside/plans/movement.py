@@ -14,7 +14,6 @@ from alongside.operators.resample import CORRECTED_GRID
 from alongside.operators.similarity import similar_sets
 from alongside.operators.simplify import simplify
 from alongside.plans import inputs
-from alongside.sources.scratch import materialize
 
 
 def vessel_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +44,13 @@ def dark_meeting_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real reports behind each side of an encounter, which exposes meetings that rest on extrapolation."""
-    fixes = materialize(inputs.fixes(spark, data_dir))
+    fixes = inputs.stored_fixes(spark, data_dir)
     return measure_evidence(inputs.detected_encounters(spark, data_dir, fixes), fixes)
 
 
 def voyage_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each side of an encounter, the port that the vessel came from and the one that it went to next."""
-    fixes = materialize(inputs.fixes(spark, data_dir))
+    fixes = inputs.stored_fixes(spark, data_dir)
     visits = voyages.port_visits(inputs.tracks(spark, data_dir, fixes), inputs.load(spark, data_dir, "ports"))
     return voyages.place_in_voyages(inputs.detected_encounters(spark, data_dir, fixes), visits)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from contextlib import ExitStack
 from datetime import date
@@ -155,3 +156,11 @@ def test_reports_of_open_days_are_stored_without_a_shuffle(spark, tmp_path):
     job.waiting.append(reports.localCheckpoint())
     assert len(job.waiting.read().inputFiles()) == 3
     assert_same_rows(job.waiting.read(), reports)
+
+
+def test_shared_fixes_are_stored_track_by_track(spark, tmp_path):
+    rows = [row for ship in range(30) for row in moored(str(ship), at(), 60)]
+    reports_frame(spark, rows).write.parquet(inputs.path_of(str(tmp_path), "ais_positions"))
+    stored = inputs.stored_fixes(spark, str(tmp_path))
+    assert_same_rows(stored, inputs.fixes(spark, str(tmp_path)))
+    assert len(list(itertools.groupby(row.seg_id for row in stored.collect()))) == 30
