@@ -164,3 +164,10 @@ def test_shared_fixes_are_stored_track_by_track(spark, tmp_path):
     stored = inputs.stored_fixes(spark, str(tmp_path))
     assert_same_rows(stored, inputs.fixes(spark, str(tmp_path)))
     assert len(list(itertools.groupby(row.seg_id for row in stored.collect()))) == 30
+
+
+def test_lone_points_get_their_count_along_with_their_day(spark, plan_of):
+    points = two_moored_tracks(spark).where("seg_id = 'a'")
+    counts = neighbors.count_neighbors(points, 0.5)
+    assert re.search(r"hashpartitioning\(seg_id#\d+, day", plan_of(counts))
+    assert tuples(counts, "neighbor_count") == [(0,)] * points.count()
