@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -79,6 +80,34 @@ def meeting(vessel_1: str, vessel_2: str, start: datetime, minutes: int, **more)
     return raw_row(vessel_1, vessel_2, start, minutes, **{**sides, **more})
 
 
+def write_daily_meetings(folder: Path) -> str:
+    """A data set in which 'a' and 'b' lie together at sea on three days. The reports of the last day came late."""
+    reports = [
+        row
+        for seg_id in "ab"
+        for day, received in ((0, 1), (1, 2), (2, 9))
+        for row in moored(seg_id, at(hours=6, days=day), 120, 1.0, 1.0, received_at=at(days=received))
+    ]
+    content = {
+        "ais_positions": reports,
+        "vms_positions": reports,
+        "segment_info": [{"feed": "ais", "seg_id": seg_id, "vessel_id": seg_id} for seg_id in "ab"],
+        "spatial_measures": [dict(zip(schemas.SPATIAL_MEASURES.names, ("lon:+001.00_lat:+001.00", 5e4, 5e4)))],
+    }
+    for name, schema in inputs.TABLES.items():
+        rows = pa.Table.from_pylist(content.get(name, []), to_arrow_schema(schema.toNullable()))
+        pq.write_table(rows, inputs.path_of(str(folder), name))
+    return str(folder)
+
+
+def assert_tracks_travel_in_bundles(plans: Iterable[str]) -> None:
+    """There is a search for close pairs among the physical plans, and none of them shuffles single rows."""
+    searches = [plan for plan in plans if "hashpartitioning(region" in plan]
+    senders = re.findall(r"Exchange hashpartitioning.*\n(?:.*- Filter .*\n)?(.*)", "\n".join(searches))
+    assert senders
+    assert all(re.search("MapInArrow bundle|partial_collect_list", sender) for sender in senders)
+
+
 def stored_rows(folder: Path | str) -> int:
     """The rows in all Parquet files below a folder, also in those that readers skip."""
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
