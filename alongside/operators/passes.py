@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import cartesian_km
 from alongside.functions.times import seconds_between
 from alongside.operators.boxes import AXES, bounding_box, greatest_distance, grid_cube, least_distance, vector_length
+from alongside.operators.bundles import repartition_in_bundles
 from alongside.operators.resample import Grid
 from alongside.operators.skew import splittable
 from alongside.operators.spatial import SLACK_KM, as_near, cell_size_km, copies_in, pairs_sharing_a_cell, shared_cells
@@ -59,28 +60,33 @@ def candidate_steps(
     """Pairs of simultaneous steps, each once, among which are all close passes: their padded boxes share a cell."""
     # A segment has one point per grid instant at most, so this window is bounded by the calendar.
     in_time = Window.partitionBy("seg_id").orderBy("ts")
-    # A step travels with its end and not its move. The end is the next step's start, and so compresses to nothing.
+    # A step travels as the degrees of its two ends. The end is the next step's start, and so compresses to nothing.
     steps = (
-        points.repartition("seg_id")
-        .select("seg_id", "ts", *[value.alias(axis) for axis, value in zip(AXES, cartesian_km())])
-        .withColumns({end: F.lead(axis).over(in_time) for end, axis in zip(ENDS, AXES)})
-        .withColumn("seconds", seconds_between("ts", F.lead("ts").over(in_time)))
-        .withColumns(_moves())
-        .where((F.col("seconds") == grid.step_seconds) & (vector_length(MOVES) <= max_step_km))
-        .drop("seconds", *MOVES)
+        repartition_in_bundles(points.select("seg_id", "ts", "lat", "lon"), ["seg_id"])
+        .withColumns({f"end_{name}": F.lead(name).over(in_time) for name in ("ts", "lat", "lon")})
+        .where(seconds_between("ts", "end_ts") == grid.step_seconds)
+        .drop("end_ts")
     )
-    low = [F.least(axis, end) - radius_km / 2 for axis, end in zip(AXES, ENDS)]
-    high = [F.greatest(axis, end) + radius_km / 2 for axis, end in zip(AXES, ENDS)]
+    spans = list(zip(cartesian_km(), cartesian_km("end_lat", "end_lon")))
+    steps = steps.where(vector_length([end - start for start, end in spans]) <= max_step_km)
+    low = [F.least(*span) - radius_km / 2 for span in spans]
+    high = [F.greatest(*span) + radius_km / 2 for span in spans]
     cells = shared_cells(steps, low, high, max(cell_size_km(radius_km), max_step_km / 2), ["ts"])
 
     pairs = pairs_sharing_a_cell(cells.where(F.col("occupancy") <= crowd), "seg_id", ["ts"])
-    pairs = pairs.withColumns(_moves() | _moves("near_"))
-    crowded = copies_in(cells.where(F.col("occupancy") > crowd)).withColumns(_moves())
+    pairs = _in_space(_in_space(pairs), "near_")
+    crowded = _in_space(copies_in(cells.where(F.col("occupancy") > crowd)))
     return pairs if crowded.isEmpty() else pairs.union(_pairs_by_flocks(crowded, radius_km).select(pairs.columns))
 
 
-def _moves(side: str = "") -> dict[str, Column]:
-    return {side + move: F.col(side + end) - F.col(side + axis) for move, end, axis in zip(MOVES, ENDS, AXES)}
+def _in_space(steps: DataFrame, side: str = "") -> DataFrame:
+    """Replace the degrees of one side's steps by their start, end and move along the axes."""
+    degrees = [side + name for name in ("lat", "lon", "end_lat", "end_lon")]
+    ends = F.struct(*cartesian_km(*degrees[:2]), *cartesian_km(*degrees[2:]))
+    moves = {side + move: F.col(side + end) - F.col(side + axis) for move, end, axis in zip(MOVES, ENDS, AXES)}
+    # `inline` keeps later filters from being rewritten into copies of these expressions.
+    placed = steps.select("*", F.inline(F.array(ends)).alias(*[side + name for name in AXES + ENDS]))
+    return placed.withColumns(moves).drop(*degrees)
 
 
 def _pairs_by_flocks(steps: DataFrame, radius_km: float) -> DataFrame:
