@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alongside.functions.times import period
+from alongside.functions.times import micros_between, period
 from alongside.sources.scratch import materialize
 
 
@@ -40,6 +40,23 @@ def union_of(intervals: DataFrame, keys: Sequence[str], gap: int | Column = 1) -
     )
 
 
+def with_sessions_in_place(intervals: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """The intervals with a `session` that groups them as `with_sessions` does, partitioned by key.
+
+    This takes one shuffle, but all rows of a key meet in one task, so they must be bounded.
+    """
+    by_bin = Window.partitionBy(*keys).orderBy("bin")
+    first = F.min("start_time").over(by_bin.rangeBetween(Window.currentRow, Window.currentRow))
+    reached = F.max("end_time").over(by_bin.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        intervals.withColumn("bin", period("start_time", max(gap, 1)))
+        .withColumn("opens", micros_between(reached, first) >= gap)
+        .withColumn("session", F.count_if("opens").over(by_bin))
+        .dropna(subset=[*keys, "bin"])
+        .drop("bin", "opens")
+    )
+
+
 def with_sessions(intervals: DataFrame, keys: Sequence[str], gap: int) -> tuple[DataFrame, int]:
     """The intervals with their `session` and its `session_rows`, and the number of rows in the largest session.
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from alongside.functions.geo import circular_mean, gridcode, normalized_gridcode
 from alongside.functions.ids import encounter_id
 from alongside.functions.times import HOUR, MINUTE, micros_between, seconds_between
-from alongside.operators.intervals import with_sessions
+from alongside.operators.intervals import with_sessions, with_sessions_in_place
 from alongside.operators.medians import medians_by
-from alongside.operators.skew import splittable
+from alongside.operators.skew import large_groups, splittable
 from alongside.schemas import ENCOUNTERS
 from alongside.sources.scratch import materialize
 
@@ -106,18 +106,15 @@ def merge_encounters(eligible: DataFrame, merging: Merging = Merging()) -> DataF
     Means are weighted by duration, and medians are medians of the rows' medians. Since a meeting is usually
     seen from both sides, the summed point counts are about twice those of one side.
 
-    Sessions are found first and then joined to their rows, so `eligible` is stored to compute it only once.
+    The rows of a pair are shuffled once and merged in one task, unless a thin sample shows too many for that. The
+    sample only chooses the way. `eligible` is stored to compute it only once.
     """
     counted = eligible if "copies" in eligible.columns else eligible.withColumn("copies", F.lit(1))
-    stored = materialize(counted.drop("encounter_id", "gridcode"))
-    rows, largest_session = with_sessions(with_pair(stored), PAIR, merging.gap)
-    ordinary = F.col("session_rows") <= MAX_SESSION_ROWS
-    medians = [F.percentile(F.when(ordinary, F.col(name)), 0.5, F.col("copies")).alias(name) for name in _MEDIANS]
-    encounters = rows.groupBy(_SESSION).agg(*_measures(), *medians)
-    if largest_session > MAX_SESSION_ROWS:
-        huge = medians_by(rows.where(~ordinary), _SESSION, _MEDIANS, F.col("copies"))
-        encounters = encounters.join(huge.select(*_SESSION, F.struct(_MEDIANS).alias("huge")), _SESSION, "left")
-        encounters = encounters.withColumns({name: F.coalesce(name, f"huge.{name}") for name in _MEDIANS})
+    rows = with_pair(materialize(counted.drop("encounter_id", "gridcode"), codec="zstd"))
+    busy = materialize(large_groups(rows, PAIR, MAX_SESSION_ROWS))
+    encounters = _merge_ordinary_pairs(rows.join(busy, list(PAIR), "left_anti"), merging.gap)
+    if not busy.isEmpty():
+        encounters = encounters.unionByName(_merge_busy_pairs(rows.join(busy, list(PAIR), "left_semi"), merging.gap))
 
     first_segments = F.col("vessel_1_seg_ids")[0], F.col("vessel_2_seg_ids")[0]
     return (
@@ -154,6 +151,24 @@ def between_two_vessels(encounters: DataFrame) -> DataFrame:
     return encounters.where(F.col("vessel_1_id") != F.col("vessel_2_id"))
 
 
+def _merge_ordinary_pairs(rows: DataFrame, gap: int) -> DataFrame:
+    medians = [F.percentile(name, 0.5, F.col("copies")).alias(name) for name in _MEDIANS]
+    return with_sessions_in_place(rows, PAIR, gap).groupBy(_SESSION).agg(*_measures(), *medians)
+
+
+def _merge_busy_pairs(rows: DataFrame, gap: int) -> DataFrame:
+    """Sessions are found first and then joined to their rows, so no task gathers a pair or even a session."""
+    rows, largest_session = with_sessions(rows, PAIR, gap)
+    ordinary = F.col("session_rows") <= MAX_SESSION_ROWS
+    medians = [F.percentile(F.when(ordinary, F.col(name)), 0.5, F.col("copies")).alias(name) for name in _MEDIANS]
+    encounters = rows.groupBy(_SESSION).agg(*_measures(), *medians)
+    if largest_session <= MAX_SESSION_ROWS:
+        return encounters
+    huge = medians_by(rows.where(~ordinary), _SESSION, _MEDIANS, F.col("copies"))
+    encounters = encounters.join(huge.select(*_SESSION, F.struct(_MEDIANS).alias("huge")), _SESSION, "left")
+    return encounters.withColumns({name: F.coalesce(name, f"huge.{name}") for name in _MEDIANS}).drop("huge")
+
+
 def _measures() -> list[Column]:
     """The aggregates of a meeting but its medians. Its ends come from the first row, in a fixed order, to have them."""
     copies = F.col("copies")

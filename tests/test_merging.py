@@ -65,6 +65,23 @@ def test_a_meeting_too_large_for_one_task_gets_the_same_medians(spark, monkeypat
     assert_same_rows(merge(spark, rows), ordinary, tolerance=1e-12)
 
 
+def test_ordinary_pairs_are_merged_with_one_shuffle_and_no_join(spark, capsys):
+    merge(spark, [raw_row("a1", "b1", at(start), 60) for start in (0, 90, 900)]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    # Nothing is joined to the rows; the anti-join only sets the busy pairs aside.
+    assert plan.count("Join ") == plan.count("LeftAnti") == 1
+
+
+@pytest.mark.parametrize("gap_hours", [0, 1])
+def test_busy_and_ordinary_pairs_have_the_same_sessions(spark, monkeypatch, gap_hours):
+    draw = random.Random(gap_hours)
+    rows = [raw_row("a1", "b1", at(10 * draw.randrange(900)), draw.choice([0, 0, 30, 200])) for _ in range(100)] * 2
+    ordinary = merge(spark, rows, Merging(gap_hours))
+    monkeypatch.setattr("alongside.operators.merging.MAX_SESSION_ROWS", 50)
+    assert_same_rows(merge(spark, rows, Merging(gap_hours)), ordinary, tolerance=1e-12)
+
+
 def test_repeats_in_the_segment_map_count_without_multiplying_rows(spark):
     raw = [raw_row("a1", "b1", at(), 60, median_speed_knots=3.0), raw_row("a2", "b1", at(), 60)]
     vessels = frame(spark, [("a1", "a"), ("b1", "b")] * 50_000 + [("a2", "a")], schemas.SEGMENT_MAP)
