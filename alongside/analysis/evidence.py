@@ -26,7 +26,9 @@ def measure_evidence(encounters: DataFrame, fixes: DataFrame, grid: Grid = Grid(
         "hour", F.explode(F.sequence(period("start_time", HOUR), period("end_time", HOUR)))
     )
     members = side_hours.select("track", "hour", F.explode("seg_ids").alias("seg_id")).distinct()
-    summaries = _summarize_slots(with_hour(fixes).join(members, ["seg_id", "hour"]), grid.step_seconds * SECOND)
+    # Summaries that are made by track and hour meet their encounters without a shuffle of their own.
+    heard = with_hour(fixes).join(members, ["seg_id", "hour"]).repartition("track", "hour")
+    summaries = _summarize_slots(heard, grid.step_seconds * SECOND)
 
     during = [
         F.col("track") == F.col("slot_track"),
