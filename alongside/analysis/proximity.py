@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alongside.graph.components import connected_components
+from alongside.graph.components import list_components
 from alongside.operators.density import density_clusters
 from alongside.operators.neighbors import neighbor_contacts
 from alongside.operators.spatial import join_within
@@ -36,25 +36,15 @@ def match_tracks(points: DataFrame, other_points: DataFrame, radius_km: float =
 
 def find_rafts(points: DataFrame, radius_km: float = 0.5, min_segments: int = 3) -> DataFrame:
     """The groups of segments that chains of links of at most `radius_km` hold together at one instant."""
-
-    def node(seg_id: str) -> Column:
-        return F.concat_ws("|", F.unix_seconds("ts"), seg_id)
-
-    contacts = materialize(neighbor_contacts(points, radius_km))
-    edges = contacts.select(node("seg_id").alias("source"), node("huddle").alias("target"))
-    return (
-        contacts.groupBy("ts", "seg_id")
-        .agg(F.sum("contacts").alias("degree"))
-        .join(connected_components(edges), F.col("node") == node("seg_id"))
-        .groupBy("component", "ts")
-        .agg(
-            F.min("seg_id").alias("raft_id"),
-            F.sort_array(F.collect_list("seg_id")).alias("seg_ids"),
-            F.count("*").alias("segments"),
-            (F.sum("degree") / 2).cast("long").alias("links"),
-        )
-        .where(F.col("segments") >= min_segments)
-        .drop("component")
+    # Each link comes from both its ends. Written alike, the second compresses to nothing.
+    ends = F.least("seg_id", "huddle").alias("source"), F.greatest("seg_id", "huddle").alias("target")
+    edges = neighbor_contacts(points, radius_km).select("ts", *ends, F.col("contacts").alias("weight"))
+    return list_components(edges, "ts", min_segments).select(
+        "ts",
+        F.col("nodes")[0].alias("raft_id"),
+        F.col("nodes").alias("seg_ids"),
+        F.size("nodes").cast("long").alias("segments"),
+        (F.col("weight") / 2).cast("long").alias("links"),
     )
 
 

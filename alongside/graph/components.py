@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from alongside.graph import both_directions
 from alongside.operators.skew import splittable
@@ -49,6 +50,29 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels.join(splittable(names), "component").select("node", F.col("name").alias("component"))
 
 
+def list_components(edges: DataFrame, by: str, min_nodes: int = 1, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """The components with `min_nodes` or more of many graphs, one graph for each value of `by`.
+
+    `edges` has that column, which is never null, source, target and a whole `weight`. Returns `by`, the sorted
+    `nodes` and the total `weight` of the edges. Only graphs that are too large for one task are contracted; the
+    edges of the others are shuffled once.
+    """
+    edges = materialize(edges.select(by, "source", "target", F.col("weight").cast("long")), codec="zstd")
+    large = edges.groupBy(by).count().where(F.col("count") > edges_per_task)
+    large = materialize(large.select(by, F.monotonically_increasing_id().alias("graph")))
+    schema = edges.select(by, F.array("source").alias("nodes"), "weight").schema.toNullable()
+    # Tasks get times in the session's zone, but must return them in UTC.
+    types = to_arrow_schema(schema)
+
+    def one_by_one(graphs: DataFrame) -> DataFrame:
+        return graphs.groupBy(by).applyInArrow(lambda graph: _list_in_task(graph, by, min_nodes).cast(types), schema)
+
+    if large.isEmpty():
+        return one_by_one(edges)
+    contracted = _list_by_contraction(edges.join(large, by), by, edges_per_task)
+    return one_by_one(edges.join(large, by, "left_anti")).unionByName(contracted.where(F.size("nodes") >= min_nodes))
+
+
 def least_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least node connected to each: hook roots together, then flatten."""
     root = np.arange(count)
@@ -78,10 +102,42 @@ def _contracted(edges: DataFrame, clusters: DataFrame) -> DataFrame:
     return _simple(edges.where("source <> target"))
 
 
+def _list_by_contraction(edges: DataFrame, by: str, edges_per_task: int) -> DataFrame:
+    """All graphs are contracted together, kept apart by their `graph` number in front of each node."""
+
+    def node(name: str) -> Column:
+        return F.concat_ws("|", "graph", name)
+
+    links = edges.select(node("source").alias("source"), node("target").alias("target"))
+    return (
+        edges.select(by, "graph", F.stack(F.lit(2), "source", "weight", "target", F.lit(None)).alias("name", "weight"))
+        .groupBy(by, "graph", "name")
+        .agg(F.sum("weight").alias("weight"))
+        .join(connected_components(links, edges_per_task), F.col("node") == node("name"))
+        .groupBy(by, "component")
+        .agg(F.sort_array(F.collect_list("name")).alias("nodes"), F.sum("weight").alias("weight"))
+        .drop("component")
+    )
+
+
+def _list_in_task(edges: pa.Table, by: str, min_nodes: int) -> pa.Table:
+    nodes, ends = _numbered(edges["source"], edges["target"])
+    roots = least_reachable(len(nodes), *ends)
+    sizes, weights = np.bincount(roots), np.zeros(len(nodes), np.int64)
+    np.add.at(weights, roots[ends[0]], edges["weight"].to_numpy())
+    members = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), nodes.take(np.argsort(roots, kind="stable")))
+    kept = np.flatnonzero(sizes >= max(min_nodes, 1))
+    return pa.table({by: pa.repeat(edges[by][0], len(kept)), "nodes": members.take(kept), "weight": weights[kept]})
+
+
+def _numbered(sources: pa.ChunkedArray, targets: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The sorted nodes, and the place among them of each source and each target."""
+    nodes = pc.unique(pa.chunked_array(sources.chunks + targets.chunks, sources.type)).sort()
+    return nodes, [pc.index_in(column, nodes).to_numpy() for column in (sources, targets)]
+
+
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
-        sources, targets = pa.Table.from_batches(held).columns
-        nodes = pc.unique(pa.chunked_array(sources.chunks + targets.chunks, sources.type)).sort()
-        ends = [pc.index_in(column, nodes).to_numpy() for column in (sources, targets)]
+        nodes, ends = _numbered(*pa.Table.from_batches(held).columns)
         labels = pa.table({"node": nodes, "component": nodes.take(least_reachable(len(nodes), *ends))})
         yield from labels.to_batches(max_chunksize=10_000)

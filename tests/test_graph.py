@@ -105,3 +105,13 @@ def test_contacts_count_only_in_time_order(spark):
 @pytest.mark.parametrize("algorithm", [connected_components, pagerank, core_numbers, count_triangles, find_communities])
 def test_a_graph_without_edges_gives_no_rows(spark, algorithm):
     assert algorithm(frame(spark, [], EDGES)).isEmpty()
+
+
+@pytest.mark.parametrize("edges_per_task", [4, 100])
+def test_components_of_many_graphs_are_listed_alike_in_a_task_and_by_contraction(spark, stored_plans, edges_per_task):
+    graphs = {1: ["cb", "ab", "ab", "aa", "de", "xy", "yé", "éz"], 2: ["ab", "cd", "de"], 3: ["ab"]}
+    rows = [(instant, *ends, 2) for instant, links in graphs.items() for ends in links]
+    edges = frame(spark, rows, "instant int, source string, target string, weight int")
+    listed = components.list_components(edges, "instant", 3, edges_per_task)
+    assert tuples(listed) == [(1, list("abc"), 8), (1, list("xyzé"), 6), (2, list("cde"), 4)]
+    assert any("hashpartitioning(source" in plan for plan in stored_plans) == (edges_per_task == 4)
