@@ -57,6 +57,7 @@ def test_times_of_any_age_survive_the_shuffle_by_region(spark):
         ("create_raw_multi_source", 36),
         ("detection_threshold_sweep", 9),
         ("encounters_end_to_end", 3),
+        ("create_raw_encounters", 6),
     ],
 )
 def test_queries_shuffle_tracks_in_bundles(spark, tmp_path, stored_plans, name, rows):
