@@ -58,6 +58,7 @@ def test_times_of_any_age_survive_the_shuffle_by_region(spark):
         ("detection_threshold_sweep", 9),
         ("encounters_end_to_end", 3),
         ("create_raw_encounters", 6),
+        ("nearest_neighbors", 150),
     ],
 )
 def test_queries_shuffle_tracks_in_bundles(spark, tmp_path, stored_plans, name, rows):
