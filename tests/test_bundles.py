@@ -43,6 +43,13 @@ def test_reports_are_gathered_before_the_shuffle_and_keep_their_missing_values(s
     assert tuples(fixes, "ts", "lat", "speed", "course_rad") == [(at(1), 1.0, 0.1, 0.0), (at(4), 4.0, 7.0, math.pi / 2)]
 
 
+def test_a_sparse_feed_pays_for_one_list_per_track(spark):
+    rows = [report(str(ship), at(ship), float(ship), course=None) for ship in range(3)]
+    fixes = to_fixes(usable_reports(reports_frame(spark, rows)))
+    assert fixes._jdf.queryExecution().executedPlan().toString().count("partial_collect_list") == 1
+    assert tuples(fixes, "seg_id", "ts", "lat", "course_rad") == [(str(n), at(n), float(n), 0.0) for n in range(3)]
+
+
 def test_times_of_any_age_survive_the_shuffle_by_region(spark):
     times = [at(1 / 60e6, days=-30_000), at(-1 / 60e6), at()]
     points = reports_frame(spark, [report(seg_id, ts) for ts in times for seg_id in "ab"])
