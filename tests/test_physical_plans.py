@@ -137,6 +137,13 @@ def test_points_are_copied_to_their_cells_only_after_the_shuffle(spark, stored_p
     assert tuples(cells.selectExpr("occupancy", "size(copies)").distinct()) == [(2, 2)]
 
 
+def test_ships_that_share_four_cells_are_stored_in_one(spark):
+    on_an_edge = reports_frame(spark, [report("a", at(), -1e-4, 1e-4), report("b", at(), 1e-4, -1e-4)])
+    cells = spatial.cells_for_pairs(on_an_edge, 0.5, ["ts"])
+    assert tuples(cells, "occupancy") == [(2,)]
+    assert tuples(spatial.close_pairs(cells, 0.5, "seg_id", ["ts"]), "seg_id", "near_seg_id") == [("a", "b")]
+
+
 def test_pairs_are_found_once_across_the_borders_of_regions(spark, monkeypatch):
     monkeypatch.setattr(spatial, "REGION_CELLS", 2)
     chain = spark.range(500).selectExpr("id", "40 + id / 400d AS lat", "100 + id / 400d AS lon")
